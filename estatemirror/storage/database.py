@@ -72,11 +72,8 @@ class Database:
 
     def read(self, spec: TableSpec, split_by: str = "created_date") -> DataFrame:
         """The table, read in parallel by the minute and second of a required timestamp column."""
-        clock = (
-            f'MINUTE("{split_by}") * 61 + SECOND("{split_by}")'
-            if self._is_derby
-            else f'CAST(EXTRACT(MINUTE FROM "{split_by}") * 61 + EXTRACT(SECOND FROM "{split_by}") AS INTEGER)'
-        )
+        part = '{}("{}")' if self._is_derby else 'EXTRACT({} FROM "{}")'
+        clock = f"CAST({part.format('MINUTE', split_by)} * 61 + {part.format('SECOND', split_by)} AS INTEGER)"
         shares = [f"MOD({clock}, {self.connections}) = {share}" for share in range(self.connections)]
         return self.spark.read.jdbc(self.url, f'"{spec.name}"', predicates=shares, properties=self._options())
 
@@ -90,13 +87,13 @@ class Database:
                 f'ON CONFLICT ("{KEY}") DO UPDATE SET {updates}'
             ]
         values = {column.name: f'CAST(s."{column.name}" AS {self._sql_type(column)})' for column in spec.columns}
-        updates = ", ".join(f'"{name}" = {values[name]}' for name in spec.updatable)
+        staged_row = f'FROM "{staging}" s WHERE s."{KEY}" = t."{KEY}"'
+        updates = ", ".join(f'"{name}" = (SELECT {values[name]} {staged_row})' for name in spec.updatable)
         return [
             f'CREATE INDEX "{staging}_key" ON "{staging}" ("{KEY}", "copy")',
             f'DELETE FROM "{staging}" s WHERE EXISTS '
             f'(SELECT 1 FROM "{staging}" o WHERE o."{KEY}" = s."{KEY}" AND o."copy" < s."copy")',
-            f'MERGE INTO "{spec.name}" t USING "{staging}" s ON t."{KEY}" = s."{KEY}" '
-            f"WHEN MATCHED THEN UPDATE SET {updates}",
+            f'UPDATE "{spec.name}" t SET {updates} WHERE EXISTS (SELECT 1 {staged_row})',
             f'DELETE FROM "{staging}" s WHERE EXISTS (SELECT 1 FROM "{spec.name}" t WHERE t."{KEY}" = s."{KEY}")',
             f'INSERT INTO "{spec.name}" ({names}) SELECT {", ".join(values.values())} FROM "{staging}" s',
         ]
@@ -134,7 +131,8 @@ class Database:
             yield connection
             connection.commit()
         except BaseException:
-            connection.rollback()
+            if not connection.isClosed():
+                connection.rollback()
             raise
         finally:
             connection.close()
