@@ -18,10 +18,7 @@ _STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _MISTAKABLE = r"[\[{=]|\\u00(?:[57][bB]|3[dD])"
 _VALUE = rf'(?:({_LITERAL})|"((?:{_MISTAKABLE}){_STRING_BODY})")'
 
-# A quote after an ordinary character always closes a string, so the colon after it ends a key.
-# The look-ahead only lets nulls and plain words, the bulk of a page, fail early.
-_AFTER_KEY = r'(:(?!n|"\w)(?<=["\s]:)(?<=[^\s\\{\[,:]"\s{0,64}:)\s*)'
-# Steps over whole strings from the previous match on. Slower, but it reaches into arrays too.
+# Steps over whole strings from the previous match on, so that nothing inside one is taken for a value.
 _UP_TO_NEXT = rf'\G([^"\dtf-]*(?:"(?!{_MISTAKABLE}){_STRING_BODY}"[^"\dtf-]*)*+)'
 
 TRUE = "'=true'"
@@ -30,13 +27,8 @@ FALSE = "'=false'"
 NULL = "'='"
 
 
-def mark_fields(json: str) -> str:
-    """Mark the values of named fields, which is all that a typed row is made from."""
-    return f"""regexp_replace({json}, r'{_AFTER_KEY}{_VALUE}', '$1"=$2$3"')"""
-
-
-def mark_all(json: str) -> str:
-    """Mark every value, array elements included, so that ``as_json`` can restore all digits."""
+def mark(json: str) -> str:
+    """Mark the values of a JSON text. Text that was not valid JSON stays invalid."""
     return f"""regexp_replace({json}, r'{_UP_TO_NEXT}{_VALUE}', '$1"=$2$3"')"""
 
 

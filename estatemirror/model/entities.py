@@ -281,6 +281,9 @@ ALL_TABLES = (*SYNCED_TABLES, LINKS)
 # The columns by which a building names its owners and service providers.
 ROLES = tuple(column.name for column in OBJEKTS.foreign_keys)
 
+# The source fields of the account export.
+EXPORTED_FIELDS = ("Id", "Name", "FirstName", "LastName", "IsPersonAccount")
+
 UNIT_TYPES = ("apartment", "commercial", "parking", "storage")
 
 # The building columns that count units, and the type that each one counts.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from estatemirror.functions import conversion, json_values
 from estatemirror.functions.columns import evaluated_once
 from estatemirror.model.entities import ALL_TABLES
-from estatemirror.model.spec import ColumnSpec, TableSpec
+from estatemirror.model.spec import TableSpec
 from estatemirror.sources.records import landed_records
 
 FIELD_MISSING = "field_missing"
@@ -131,7 +131,7 @@ def _rules(spec: TableSpec) -> str:
 def _problem(raw: str, specs: Sequence[TableSpec]) -> str:
     other_types = sorted({column.data_type for spec in specs for column in spec.loaded} - {"string"})
     casts = " ".join(
-        f"WHEN rule.data_type = '{data_type}' THEN IF({conversion.convert(raw, data_type)} IS NULL, '{NOT_CASTABLE}', NULL)"
+        f"WHEN rule.data_type = '{data_type}' AND {conversion.convert(raw, data_type)} IS NULL THEN '{NOT_CASTABLE}'"
         for data_type in other_types
     )
     return f"""CASE

@@ -24,12 +24,18 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share before costly per-row work. Large inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+def spread(scan: DataFrame) -> DataFrame:
+    """Split a few small files over more cores before costly per-row work. Large inputs are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.hint("rebalance")
+
+
+def dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Hash rows over all shuffle partitions before a step that multiplies them.
+
+    Left alone, adaptive execution would merge the partitions while they are still small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatemirror.operators.frames import spread
-from estatemirror.operators.joins import lookup
+from estatemirror.operators.frames import dealt_out
+from estatemirror.operators.joins import lookup, with_parent
 from estatemirror.storage.scratch import materialize
 
 # Up to this many different texts in a block, comparing them costs less than indexing them.
@@ -23,23 +23,21 @@ def close_pairs(rows: DataFrame, max_edits: int, direct_limit: int = DIRECT_COMP
     ``max_edits`` characters from each leaves the same rest, which holds for every close pair. The
     work is thus spread over those rests and follows the number of near matches, not the block.
     """
-    texts = rows.select("block", "text").distinct()
-    sizes = texts.groupBy("block").agg(F.count("*").alias("texts")).where("texts > 1")
-    contested = spread(materialize(lookup(texts, sizes, "block", "inner")))
-    signatures = f"IF(texts > {direct_limit}, {_hashed_rests('text', max_edits)}, array(0L))"
-    signed = contested.selectExpr("block", "text", f"explode({signatures}) AS signature")
-    near = (
-        signed.join(signed.withColumnRenamed("text", "other").hint("shuffle_merge"), ["signature", "block"])
-        .where("text < other")
-        .select("block", "text", "other", F.levenshtein("text", "other", max_edits).alias("edits"))
-        .where("edits >= 0")
-        .distinct()
+    texts = rows.groupBy("block", "text").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    sizes = rows.groupBy("block").agg(F.count_distinct("text").alias("block_texts"))
+    texts = materialize(lookup(texts, sizes, "block", "inner").where("block_texts > 1 OR copies > 1"))
+
+    candidates = _sharing_a_rest(texts.where("block_texts > 1"), max_edits, direct_limit)
+    candidates = with_parent(candidates, "id", texts, "inner", block="block", text="text")
+    candidates = with_parent(candidates, "other_id", texts, "inner", other_block="block", other="text")
+    near = candidates.where("block = other_block").select(
+        "block", "text", "other", F.levenshtein("text", "other", max_edits).alias("edits")
     )
-    repeated = rows.groupBy("block", "text").count().where("count > 1")
-    matches = near.unionByName(repeated.selectExpr("block", "text", "text AS other", "0 AS edits"))
+    equal = texts.where("copies > 1").selectExpr("block", "text", "text AS other", "0 AS edits")
+    matches = near.where("edits >= 0").unionByName(equal)
 
     # Many rows may share one text. Dealing them out by id spreads the pairs they form over tasks.
-    first = lookup(rows, matches, ["block", "text"], "inner").repartition("id")
+    first = dealt_out(lookup(rows, matches, ["block", "text"], "inner"), "id")
     second = rows.selectExpr("id AS other_id", "block", "text AS other")
     return (
         lookup(first, second, ["block", "other"], "inner")
@@ -48,18 +46,16 @@ def close_pairs(rows: DataFrame, max_edits: int, direct_limit: int = DIRECT_COMP
     )
 
 
-def _hashed_rests(text: str, deletions: int) -> str:
-    """SQL for the hashes of all that is left of ``text`` after at most ``deletions`` deletions."""
-
-    def from_place(rest: str, place: str, left: int) -> str:
-        if left == 0:
-            return f"array(xxhash64({rest}))"
+def _sharing_a_rest(texts: DataFrame, deletions: int, direct_limit: int) -> DataFrame:
+    """The ``id`` and ``other_id`` of candidates. All texts of a small block have the empty rest."""
+    rests = dealt_out(texts, "id").selectExpr(
+        "id", "xxhash64(block) AS block", f"IF(block_texts > {direct_limit}, text, '') AS rest", "1 AS place"
+    )
+    for _ in range(deletions):
         # The place after the last character deletes nothing, which covers using fewer deletions.
-        places = f"sequence({place}, length({rest}) + 1)"
-        shorter = f"overlay({rest}, '', place{left}, 1)"
-        if left == 1:
-            return f"transform({places}, place{left} -> xxhash64({shorter}))"
-        deeper = from_place(f"rest{left}", f"place{left}", left - 1)
-        return f"flatten(transform({places}, place{left} -> transform(array({shorter}), rest{left} -> {deeper})[0]))"
-
-    return f"array_distinct({from_place(text, '1', deletions)})"
+        rests = rests.withColumn("place", F.expr("explode(sequence(place, length(rest) + 1))"))
+        rests = rests.withColumn("rest", F.expr("overlay(rest, '', place, 1)"))
+    signed = rests.select("id", F.xxhash64("block", "rest").alias("signature")).repartition("signature").distinct()
+    # The rests are hundreds of times the size of the texts, which the planner cannot know.
+    others = signed.withColumnRenamed("id", "other_id").hint("merge")
+    return signed.join(others, "signature").where("id < other_id").select("id", "other_id").distinct()

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from estatemirror.functions import json_values
-from estatemirror.model.entities import ALL_TABLES
+from estatemirror.model.entities import ALL_TABLES, EXPORTED_FIELDS
 from estatemirror.operators.frames import concurrently, union_all
 from estatemirror.plans.ingest.paging import report_endings
 from estatemirror.sources.cursors import FAILED_ENDINGS, cursor_endings, cursor_steps
 from estatemirror.sources.dataset import Dataset
-from estatemirror.sources.pages import open_pages_verbatim, pages_of
-from estatemirror.sources.records import record_texts
+from estatemirror.sources.pages import open_pages, pages_of
+from estatemirror.sources.records import raw_field, record_texts, source_fields
 from estatemirror.storage.scratch import materialize, new_folder
 from estatemirror.storage.store import ALL_ROWS, TableStore
 
@@ -32,18 +32,25 @@ ACCOUNT_EXPORT_SCHEMA = (
 
 
 def account_json_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Export the five-field account records as they came, and return what the files hold.
+    """Export the five-field account records, with their nulls and metadata, and return what the files hold.
 
     Each cursor of ``export_pages`` is followed for as long as a page names a next one. One that meets
     a bad or absent page keeps what it has read, and is listed in ``cursor_problems``.
     """
     store = TableStore(spark, output_dir or new_folder(spark, "export"))
-    opened = open_pages_verbatim(Dataset(spark, data_dir)["export_pages"])
+    opened = open_pages(Dataset(spark, data_dir)["export_pages"])
     pages = materialize(opened.withColumn("record_count", F.size("records")))
     steps = materialize(cursor_steps(pages, obey_done=False))
-    records = pages.join(steps, "page_id", "semi").selectExpr("explode(records) AS raw")
-    path = _write_lines(store, ACCOUNT_EXPORT, records.selectExpr(f"coalesce({json_values.as_json('raw')}, 'null')"))
+    attributes = f"from_json({json_values.as_json(raw_field('attributes'))}, 'map<string, string>') AS attributes"
+    accounts = (
+        pages.join(steps, "page_id", "semi")
+        .selectExpr("explode(records) AS fields")
+        .selectExpr(attributes, *source_fields(EXPORTED_FIELDS))
+    )
+    written, path = Observation(), store.new_path(ACCOUNT_EXPORT)
+    accounts.observe(written, F.count("*").alias("records")).write.json(path, ignoreNullFields=False)
     store.commit({ACCOUNT_EXPORT: {path: ALL_ROWS}})
+    logger.info("Exported %d records to %s", written.get["records"], path)
     report_endings(cursor_endings(steps).where(F.col("ending").isin(*FAILED_ENDINGS)), store)
     exported = spark.read.schema(ACCOUNT_EXPORT_SCHEMA).json(export_folder(store, ACCOUNT_EXPORT))
     flattened = exported.selectExpr("*", "attributes.type AS attributes_type", "attributes.url AS attributes_url")
@@ -55,12 +62,15 @@ def json_export(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     store = TableStore(spark, output_dir or new_folder(spark, "export"))
     pages = Dataset(spark, data_dir)["api_pages"]
     exports = {f"{spec.name}_records": record_texts(pages_of(pages, [spec])).select("record") for spec in ALL_TABLES}
-    paths = concurrently(lambda name: _write_lines(store, name, exports[name]), exports)
-    store.commit({name: {path: ALL_ROWS} for name, path in zip(exports, paths)})
+    paths = {name: store.new_path(name) for name in exports}
+    concurrently(lambda name: exports[name].write.text(paths[name]), exports)
+    store.commit({name: {path: ALL_ROWS} for name, path in paths.items()})
     return union_all(
-        spark.read.schema("Id string")
-        .json(export_folder(store, name))
-        .selectExpr(f"'{name}' AS export_name", "count(*) AS record_count", "count(Id) AS records_with_id")
+        spark.read.text(export_folder(store, name)).selectExpr(
+            f"'{name}' AS export_name",
+            "count(*) AS record_count",
+            "count(get_json_object(value, '$.Id')) AS records_with_id",
+        )
         for name in exports
     )
 
@@ -69,10 +79,3 @@ def export_folder(store: TableStore, name: str) -> str:
     """The folder that holds the current export of that name."""
     (path,) = store.parts(name)
     return path
-
-
-def _write_lines(store: TableStore, name: str, lines: DataFrame) -> str:
-    written, path = Observation(), store.new_path(name)
-    lines.observe(written, F.count("*").alias("records")).write.text(path)
-    logger.info("Exported %d records to %s", written.get["records"], path)
-    return path

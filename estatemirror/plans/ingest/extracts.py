@@ -44,14 +44,19 @@ def extract_owner_relationships(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def extract_fields(
-    spark: SparkSession, data_dir: str, *, fields: Sequence[str] = DEFAULT_FIELDS, types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields: Sequence[str] = DEFAULT_FIELDS,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Any source fields of every landed record, unfiltered and under their source names.
 
     A field that is absent or does not convert is null. See ``source_fields`` for the types.
     """
-    records = landed_records(Dataset(spark, data_dir)["api_pages"])
-    return records.selectExpr("page_id", "position", "object_name", *source_fields(fields, types))
+    values = source_fields(fields, types)
+    records = landed_records(Dataset(spark, data_dir)["api_pages"], fields=fields)
+    return records.selectExpr("page_id", "position", "object_name", *values)
 
 
 def strip_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +106,16 @@ def fill_defaults(spark: SparkSession, data_dir: str, *, spec: TableSpec = ACCOU
 
 def filter_not_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records that are not flagged as deleted. Most carry no flag at all, and are kept."""
-    records = landed_records(Dataset(spark, data_dir)["api_pages"]).where("NOT deleted")
+    records = landed_records(Dataset(spark, data_dir)["api_pages"], fields=()).where("NOT deleted")
     return records.selectExpr("page_id", "position", "run_id", "table_name", "source_id AS id")
 
 
 def filter_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live records of each incremental run that were modified strictly after the run's cutoff."""
     data = Dataset(spark, data_dir)
-    cutoffs = data["sync_runs"].where(F.col("run_mode") == INCREMENTAL).select("run_id", cutoff_column().alias("cutoff"))
-    records = landed_records(lookup(data["api_pages"], cutoffs, "run_id", "inner"))
+    polls = data["sync_runs"].where(F.col("run_mode") == INCREMENTAL)
+    cutoffs = polls.select("run_id", cutoff_column().alias("cutoff"))
+    records = landed_records(lookup(data["api_pages"], cutoffs, "run_id", "inner"), fields=())
     return records.where(~F.col("deleted") & modified_after(F.col("cutoff"))).selectExpr(
         "page_id", "position", "run_id", "table_name", "source_id AS id", "modified_at", "cutoff"
     )

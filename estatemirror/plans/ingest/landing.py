@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatemirror.sources.api import DEFAULT_SLICES, configured_api, fetch_pages, sync_requests
+from estatemirror.model.entities import ACCOUNTS, EXPORTED_FIELDS
+from estatemirror.sources.api import DEFAULT_SLICES, configured_api, fetch_pages, sliced_requests, sync_requests
 from estatemirror.sources.dataset import Dataset
 from estatemirror.sources.http_cursor import Api
 from estatemirror.sources.pages import open_pages
@@ -41,3 +42,9 @@ def land_runs(runs: DataFrame, api: Api, target: Dataset, slices: int = DEFAULT_
     Error responses are landed too, so that the sync fails the batch instead of loading part of it.
     """
     return target.append({"api_pages": fetch_pages(sync_requests(runs, slices), api), "sync_runs": runs})["api_pages"]
+
+
+def land_account_export(run: DataFrame, api: Api, target: Dataset, slices: int = DEFAULT_SLICES) -> None:
+    """Fetch the exported fields of all accounts, unfiltered, into the ``export_pages`` of ``target``."""
+    requests = sliced_requests(run, ACCOUNTS.source_object, EXPORTED_FIELDS, slices=slices)
+    target.append({"export_pages": fetch_pages(requests, api, obey_done=False)})

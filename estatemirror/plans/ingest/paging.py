@@ -13,8 +13,8 @@ from estatemirror.operators.conform import check_records, shared_columns
 from estatemirror.operators.ordered import with_total_before
 from estatemirror.sources.cursors import FAILED_ENDINGS, cursor_endings, cursor_steps
 from estatemirror.sources.dataset import Dataset
-from estatemirror.sources.pages import open_pages, open_pages_verbatim, pages_of
-from estatemirror.sources.records import is_data_key, landed_records, raw_field
+from estatemirror.sources.pages import only_fields, open_pages, page_summaries, pages_of
+from estatemirror.sources.records import is_data_key, landed_records, raw_field, record_texts
 from estatemirror.storage.scratch import materialize, new_folder
 from estatemirror.storage.store import TableStore
 
@@ -27,14 +27,13 @@ def page_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     ``seq`` numbers the records of a run and table in arrival order. Only the pages' record counts
     are put in order for that; a record adds its position to the offset of its page.
     """
-    opened = open_pages_verbatim(pages_of(Dataset(spark, data_dir)["api_pages"]))
-    pages = materialize(opened.selectExpr("page_id", "run_id", "table_name", "records", "size(records) AS size"))
-    offsets = with_total_before(pages.drop("records"), ["run_id", "table_name"], F.col("page_id"), F.col("size"), "offset")
+    pages = pages_of(Dataset(spark, data_dir)["api_pages"])
+    sizes = materialize(page_summaries(pages).select("page_id", "run_id", "table_name", "record_count"))
+    offsets = with_total_before(sizes, ["run_id", "table_name"], F.col("page_id"), F.col("record_count"), "offset")
     as_object = "IF(startswith(raw, '{'), raw, '{}')"
     keys = F.filter(F.array_distinct(F.json_object_keys(F.expr(as_object))), is_data_key)
     return (
-        pages.join(offsets.select("page_id", "offset"), "page_id")
-        .selectExpr("*", "posexplode(records) AS (position, raw)")
+        record_texts(pages.join(offsets.select("page_id", "offset"), "page_id", "left"))
         .selectExpr("*", f"json_tuple({as_object}, 'Id') AS raw_id")
         .withColumn("field_count", F.size(keys))
         .selectExpr(
@@ -57,10 +56,11 @@ def api_paged_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None
     but name no next page, are logged and listed in the table ``cursor_problems`` in ``output_dir``.
     """
     ids = f"transform(records, fields -> {raw_field('Id')})"
-    opened = open_pages(pages_of(Dataset(spark, data_dir)["api_pages"]))
+    opened = open_pages(only_fields(pages_of(Dataset(spark, data_dir)["api_pages"]), "Id"))
     pages = materialize(opened.withColumns({"record_count": F.size("records"), "records": F.expr(ids)}))
     steps = materialize(cursor_steps(pages))
-    report_endings(cursor_endings(steps).where("ending != 'done'"), TableStore(spark, output_dir or new_folder(spark, "scan")))
+    store = TableStore(spark, output_dir or new_folder(spark, "scan"))
+    report_endings(cursor_endings(steps).where("ending != 'done'"), store)
 
     read = steps.where(~F.col("ending").isin(*FAILED_ENDINGS)).select("cursor_id", "page_no", "page_id", "record_count")
     offsets = with_total_before(read, ["cursor_id"], F.col("page_no"), F.col("record_count"), "offset")
@@ -79,8 +79,7 @@ def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A cursor that stops early shortens a sync without failing it. The endings are those of
     ``cursor_steps``.
     """
-    opened = open_pages(pages_of(Dataset(spark, data_dir)["api_pages"]))
-    pages = materialize(opened.withColumn("record_count", F.size("records")).drop("records"))
+    pages = materialize(page_summaries(pages_of(Dataset(spark, data_dir)["api_pages"])))
     landed = pages.groupBy("cursor_id").agg(F.count("*").alias("pages_landed"))
     return (
         cursor_steps(pages)

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemirror.model.entities import SYNCED_TABLES
-from estatemirror.model.runs import FULL, INCREMENTAL, Run, earliest_runs
+from estatemirror.model.runs import FULL, INCREMENTAL, Run, earliest_runs, landed_run
 from estatemirror.operators.upsert import action
 from estatemirror.plans.loads.overview import compacted_overview
 from estatemirror.sources.dataset import Dataset
@@ -51,10 +50,7 @@ def sync_incremental(
     without hours looks back 24. Returns every row afterwards, with the ``action`` taken on it.
     """
     data = Dataset(spark, data_dir)
-    runs = [
-        replace(run, started_at=now or run.started_at, lookback_hours=run.lookback_hours if hours is None else hours)
-        for run in _chosen_run(data, INCREMENTAL, run_id)
-    ]
+    runs = [run.looking_back(hours, now) for run in _chosen_run(data, INCREMENTAL, run_id)]
     return _sync_and_show(data, runs, output_dir)
 
 
@@ -106,10 +102,7 @@ def _chosen_run(data: Dataset, mode: str, run_id: int | None) -> list[Run]:
     """The named run, or the first of its mode. The list is empty if no such run has landed yet."""
     if run_id is None:
         return earliest_runs(data["sync_runs"], 1, mode)
-    runs = earliest_runs(data["sync_runs"].where(F.col("run_id") == run_id), 1, mode)
-    if not runs:
-        raise ValueError(f"There is no {mode} run {run_id} in {data.folder}.")
-    return runs
+    return [landed_run(data["sync_runs"], mode, run_id)]
 
 
 def _sync_and_show(data: Dataset, runs: Sequence[Run], output_dir: str | None) -> DataFrame:

@@ -69,6 +69,8 @@ def write_validated(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     replica.store.publish({"violations": union_all(violations(tables[spec.name], spec) for spec in ALL_TABLES)})
     breaches = dict(replica.store.read("violations", "table_name string").groupBy("table_name").count().collect())
     replica.replace({name: rows for name, rows in tables.items() if name not in breaches and not rows.isEmpty()})
-    sizes = union_all(replica.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS rows_after") for name in tables)
+    sizes = union_all(
+        replica.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS rows_after") for name in tables
+    )
     found = F.coalesce(mapped(F.col("table_name"), breaches), F.lit(0)).cast("bigint")
     return sizes.select("table_name", found.alias("violations"), (found == 0).alias("accepted"), "rows_after")

@@ -99,7 +99,8 @@ def _latest(rows: DataFrame, count: int, *details: str) -> DataFrame:
 
 def _buildings_with_account(data: Dataset, key: str) -> DataFrame:
     buildings = data["objekts"].selectExpr("id AS building_id", "name AS building_name", f"{key} AS account_id")
-    return with_parent(buildings, "account_id", data["accounts"], "inner", owner_name="name", owner_email="person_email")
+    accounts = data["accounts"]
+    return with_parent(buildings, "account_id", accounts, "inner", owner_name="name", owner_email="person_email")
 
 
 def _checks(rows: DataFrame, **conditions: str) -> DataFrame:

@@ -11,8 +11,9 @@ WITH cells AS (
     SELECT 'owner_relationships' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM owner_relationships)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT table_name, column_name, count(cells.column_name) AS row_count, row_count - count(cell) AS null_count,
        CASE WHEN data_type = 'VARCHAR' THEN count(*) FILTER (trim(cell, ' ') = '') END AS blank_count,
        CASE WHEN data_type = 'VARCHAR' THEN max(length(cell))::INT END AS longest
-FROM cells JOIN information_schema.columns USING (table_name, column_name)
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN ('accounts', 'objekts', 'units', 'owner_relationships')
 GROUP BY table_name, column_name, data_type

@@ -1,12 +1,13 @@
-"""Checks of primary keys, foreign keys and ownership links. Ids always compare exactly."""
+"""Checks of primary keys, foreign keys, ownership links and contracts. Ids always compare exactly."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatemirror.functions.periods import LINK_PERIOD
-from estatemirror.model.entities import ACCOUNTS, LINKS, OBJEKTS, UNITS
+from estatemirror.functions.columns import is_true
+from estatemirror.functions.periods import CONTRACT_PERIOD, LINK_PERIOD
+from estatemirror.model.entities import ACCOUNTS, LINKS, MANAGEMENT, OBJEKTS, SINGLE_UNIT, UNITS
 from estatemirror.operators.conform import typed_columns, usable_records
 from estatemirror.operators.constraints import dangling_keys, repeated_keys
 from estatemirror.operators.frames import union_all
@@ -32,7 +33,8 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_role_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings whose owner or service provider is no known account. One join checks all twelve roles."""
     tables = Dataset(spark, data_dir).tables([ACCOUNTS, OBJEKTS])
-    return dangling_keys(tables["objekts"], OBJEKTS, tables).selectExpr("id", "column_name", "parent_key AS missing_key")
+    dangling = dangling_keys(tables["objekts"], OBJEKTS, tables)
+    return dangling.selectExpr("id", "column_name", "parent_key AS missing_key")
 
 
 def check_parent_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +83,21 @@ def check_ownership_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "same_owner_overlap": placed.where(overlaps),
     }
     return union_all(rows.selectExpr("id", f"'{name}' AS problem") for name, rows in problems.items()).distinct()
+
+
+def check_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that the roll-ups lose or count in the wrong place, one row for each problem."""
+    data = Dataset(spark, data_dir)
+    contracts = with_parent(data["customer_contracts"].distinct(), "objekt__c", data["objekts"], has_building="true")
+    contracts = with_parent(contracts, "unit__c", data["units"], unit_building="objekt__c")
+    kind, unit = F.col("contract_kind"), F.col("unit__c")
+    problems = {
+        "unknown_building": F.col("has_building").isNull(),
+        "unknown_unit": unit.isNotNull() & F.col("unit_building").isNull(),
+        "building_mismatch": F.col("unit_building") != F.col("objekt__c"),
+        "unknown_kind": ~is_true(kind.isin(MANAGEMENT, SINGLE_UNIT)),
+        "unit_missing": (kind == SINGLE_UNIT) & unit.isNull(),
+        "covers_no_day": ~is_true(CONTRACT_PERIOD.has_days()),
+    }
+    found = F.array(*[F.when(holds, name) for name, holds in problems.items()])
+    return contracts.select("id", F.explode(found).alias("problem")).where("problem IS NOT NULL")

@@ -76,7 +76,7 @@ def approx_heavy_keys(
 def approx_area_quantiles(
     spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
-    """The spread of floor areas for each spelling of a unit type, to judge whether they are plausible."""
+    """The spread of floor areas for each spelling of a unit type, to see whether they are plausible."""
     units = Dataset(spark, data_dir)["units"].selectExpr("type_of_unit__c", "wohnflache__c AS floor_area").dropna()
     return _quantiles(units, "type_of_unit__c", "floor_area", "unit_count", percentiles)
 
@@ -107,12 +107,15 @@ def _fill_profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
     names = ", ".join(f"'{name}'" for name in spec.names)
     is_text = "array(" + ", ".join(str(column.data_type == "string") for column in spec.columns) + ")[place]"
+    # One null cell per column, taken off again below, keeps the columns of an empty table listed.
+    placeholders = rows.sparkSession.range(len(spec.columns), numPartitions=1).selectExpr("int(id)", "NULL")
     return (
         rows.selectExpr(f"posexplode(array({cells})) AS (place, cell)")
+        .union(placeholders)
         .groupBy("place")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(cell IS NULL) AS null_count"),
+            F.expr("count(*) - 1 AS row_count"),
+            F.expr("count_if(cell IS NULL) - 1 AS null_count"),
             F.expr("count_if(rtrim(cell) = '') AS blanks"),
             F.expr("max(length(cell)) AS longest"),
         )
@@ -135,7 +138,8 @@ def _per_column(data: Dataset, columns: Mapping[str, Sequence[str]], aggregate:
             f"struct('{name}' AS column_name, count({name}) AS filled_rows, {aggregate.format(column=name)})"
             for name in columns[table]
         )
-        return data[table].selectExpr(f"array({lines}) AS lines").selectExpr(f"'{table}' AS table_name", "inline(lines)")
+        summary = data[table].selectExpr(f"array({lines}) AS lines")
+        return summary.selectExpr(f"'{table}' AS table_name", "inline(lines)")
 
     return union_all(map(summarize, columns))
 

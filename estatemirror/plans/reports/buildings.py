@@ -67,7 +67,11 @@ def city_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     def totals(grain: str, buildings: DataFrame, *keys: str) -> DataFrame:
         return buildings.groupBy(*keys).agg(F.lit(grain).alias("grain"), F.count("*").alias("building_count"), *sums)
 
-    grains = [totals("city_type", by_type, "city", "unit_type"), totals("city", by_building, "city"), totals("all", by_building)]
+    grains = [
+        totals("city_type", by_type, "city", "unit_type"),
+        totals("city", by_building, "city"),
+        totals("all", by_building),
+    ]
     return union_all(grains).selectExpr(
         "grain",
         "city",

@@ -85,7 +85,8 @@ def building_owner_emails(spark: SparkSession, data_dir: str, *, as_of: date = D
     has to be checked elsewhere.
     """
     data = Dataset(spark, data_dir)
-    reachable = data["accounts"].select("id", F.coalesce(tidy("person_email"), tidy("email__c")).alias("email")).dropna()
+    email = F.coalesce(tidy("person_email"), tidy("email__c"))
+    reachable = data["accounts"].select("id", email.alias("email")).dropna()
     holdings = with_parent(_current_holdings(data, as_of), "owner__c", reachable, "inner", email="email")
     return (
         with_parent(holdings, "unit__c", data["units"], "inner", building_id="objekt__c")
@@ -99,6 +100,26 @@ def ownership_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncovered_spans(_complete_links(Dataset(spark, data_dir)), ["unit__c"], LINK_PERIOD)
 
 
+def units_without_owner(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Units that have no current owner to bill or invite, with the days they were last and are next owned.
+
+    Unlike ``ownership_gaps``, this also finds units whose last link has run out, or that never had one.
+    """
+    data = Dataset(spark, data_dir)
+    histories = (
+        _complete_links(data)
+        .where(LINK_PERIOD.has_days())
+        .groupBy(F.col("unit__c").alias("id"))
+        .agg(
+            F.bool_or(LINK_PERIOD.covers(as_of)).alias("is_owned"),
+            F.max(F.when(F.col(LINK_PERIOD.end) < as_of, F.col(LINK_PERIOD.end))).alias("last_owned"),
+            F.min(F.when(F.col(LINK_PERIOD.start) > as_of, F.col(LINK_PERIOD.start))).alias("next_owned"),
+        )
+    )
+    units = data["units"].select("id", "name", "objekt__c")
+    return units.join(histories, "id", "left").where("is_owned IS NOT TRUE").drop("is_owned")
+
+
 def ownership_transfers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many units passed to a new owner in each month, with a running total.
 

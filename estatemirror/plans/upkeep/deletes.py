@@ -100,7 +100,7 @@ def propagate_source_deletes(spark: SparkSession, data_dir: str, *, output_dir:
     replica = data.working_copy(output_dir)
     tables = _tables(replica)
     gone_at_source = materialize(
-        landed_records(data["api_pages"])
+        landed_records(data["api_pages"], fields=())
         .groupBy("table_name", F.col("source_id").alias("id"))
         .agg(F.expr("max_by(deleted, struct(page_id, position)) AS deleted"))
         .where("deleted")

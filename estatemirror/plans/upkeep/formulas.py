@@ -88,7 +88,8 @@ def refresh_building_fields(
     formulas = {name: F.expr(formula) for name, formula in (UNIT_FORMULAS | {"id_name__c": LABEL}).items()}
     replica = data.working_copy(output_dir, [OBJEKTS])
     replica.replace({"objekts": buildings.withColumns(formulas | flags)})
-    return replica.read("objekts").select("id", *UNIT_COUNT_COLUMNS, *UNIT_FORMULAS, *counts, *ends, *flags, "id_name__c")
+    refreshed = [*UNIT_COUNT_COLUMNS, *UNIT_FORMULAS, *counts, *ends, *flags, "id_name__c"]
+    return replica.read("objekts").select("id", *refreshed)
 
 
 def refresh_status_formulas(
@@ -183,7 +184,10 @@ def parent_lookup_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             _new_values(units, "units", objekt_text__c="building_name"),
             _new_values(
-                links, "owner_relationships", haus_unit_description__c="unit_description", objekt_name__c="building_name"
+                links,
+                "owner_relationships",
+                haus_unit_description__c="unit_description",
+                objekt_name__c="building_name",
             ),
         ]
     )

@@ -34,7 +34,8 @@ def predict_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:
     or the floor area alone if that does better on a part of the training units.
     """
     units = Dataset(spark, data_dir)["units"]
-    units = units.withColumn("actual_type", F.when(F.col("type_of_unit__c").isin(*UNIT_TYPES), F.col("type_of_unit__c")))
+    stated_type = F.col("type_of_unit__c")
+    units = units.withColumn("actual_type", F.when(stated_type.isin(*UNIT_TYPES), stated_type))
     subset = """CASE WHEN actual_type IS NULL THEN 'unlabelled'
         WHEN second(created_date) % 5 = 0 THEN 'held_out' ELSE 'training' END"""
     units = units.withColumn("subset", F.expr(subset))

@@ -99,7 +99,7 @@ def sliced_requests(
     return bounded.withColumn("query", F.concat_ws(" WHERE ", select, where))
 
 
-def fetch_pages(requests: DataFrame, api: Api, connections: int | None = None) -> DataFrame:
+def fetch_pages(requests: DataFrame, api: Api, connections: int | None = None, obey_done: bool = True) -> DataFrame:
     """Every response to ``requests`` as a landed page, errors included.
 
     At most ``connections`` cursors are open at a time, one per core by default. A task holds one
@@ -110,7 +110,7 @@ def fetch_pages(requests: DataFrame, api: Api, connections: int | None = None) -
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for request in (request for batch in batches for request in batch.to_pylist()):
-            for page_no, (status, body) in enumerate(api.pages(request["query"])):
+            for page_no, (status, body) in enumerate(api.pages(request["query"], obey_done)):
                 if page_no == PAGES_PER_CURSOR:
                     raise OverflowError("A cursor has too many pages. Fetch in more slices.")
                 page = {

@@ -18,9 +18,9 @@ FAILED_ENDINGS = ("bad_page", "missing_page")
 def cursor_steps(opened: DataFrame, *, obey_done: bool = True) -> DataFrame:
     """One row per ``cursor_id`` and ``page_no`` that a client would have asked for.
 
-    ``opened`` has the columns of ``open_pages``, with ``record_count`` for ``records``. Of several
-    pages with one number the first to land counts. A row has that page's ``page_id``, ``good``,
-    ``record_count`` and ``total_size``, and its cursor's ``last_page_no`` and ``ending``:
+    ``opened`` has the columns of ``page_summaries``. Of several pages with one number the first to
+    land counts. A row has that page's ``page_id``, ``good``, ``record_count`` and ``total_size``,
+    and its cursor's ``last_page_no`` and ``ending``:
 
     * ``missing_page``: the page never landed, and its ``page_id`` is null;
     * ``bad_page``: it is an error or was cut off;

@@ -1,7 +1,8 @@
 """The tables of a data folder.
 
-A data folder holds ``<name>.parquet`` for each table. If it is also the root of a replica, the
-replica's committed tables take precedence, so every report runs on freshly synced data as well.
+A data folder holds ``<name>.parquet`` for each table. Pages may instead be JSON files in a folder
+``api_pages``. If the data folder is also the root of a replica, the committed tables take
+precedence, so every report runs on freshly synced data as well.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import TableSpec
+from estatemirror.operators.frames import spread
 from estatemirror.sources.pages import PAGE_SCHEMA, read_page_files
 from estatemirror.storage import folders
 from estatemirror.storage.replica import Replica, changes_of
@@ -43,13 +45,15 @@ class Dataset:
         return name in self._committed.store or folders.exists(self.spark, self._plain_path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._committed.store:
-            if name == "api_pages" and folders.exists(self.spark, f"{self.folder}/api_pages"):
-                return read_page_files(self.spark, f"{self.folder}/api_pages")
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
-        if name in self._committed.specs:
-            return self._committed.read(name)
-        return self._committed.store.read(name, SCHEMAS[name])
+        store = self._committed.store
+        if name in store:
+            rows = self._committed.read(name) if name in self._committed.specs else store.read(name, SCHEMAS[name])
+        elif name == "api_pages" and folders.exists(self.spark, f"{self.folder}/api_pages"):
+            rows = read_page_files(self.spark, f"{self.folder}/api_pages")
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
+        # JSON compresses so well that a small file of pages holds a lot of parsing.
+        return spread(rows) if name.endswith("_pages") else rows
 
     def tables(self, specs: Sequence[TableSpec] = ALL_TABLES) -> dict[str, DataFrame]:
         return {spec.name: self[spec.name] for spec in specs}
@@ -59,7 +63,7 @@ class Dataset:
         store, tables, stored = self._committed.store, {}, {}
         for name, rows in additions.items():
             path = store.write(name, rows)
-            tables[name] = (self._parts(name) if name in self else {}) | {path: ALL_ROWS}
+            tables[name] = self._parts(name) | {path: ALL_ROWS}
             stored[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         store.commit(tables)
         return stored
@@ -67,8 +71,10 @@ class Dataset:
     def working_copy(self, root: str | None = None, specs: Sequence[TableSpec] = ALL_TABLES) -> Replica:
         """A replica that starts out as the stored tables and can be changed without touching them.
 
-        No rows are copied: its first commit names the stored files. Without ``root`` it lies in a
-        new scratch folder. A ``root`` that already holds the tables is continued as it is.
+        No rows are copied: its first commit names the stored files, and a table that the folder lacks
+        starts out empty. Without ``root`` it lies in a new scratch folder. A ``root`` that already
+        holds the tables is continued as it is. With the data folder itself as ``root``, commits
+        are what later readers of the folder see.
         """
         replica = Replica(self.spark, root or new_folder(self.spark, "replica"), specs)
         parts = {}
@@ -80,8 +86,9 @@ class Dataset:
         return replica
 
     def _parts(self, name: str) -> Parts:
-        store = self._committed.store
-        return store.parts(name) if name in store else {self._plain_path(name): ALL_ROWS}
+        if name in self._committed.store:
+            return self._committed.store.parts(name)
+        return {self._plain_path(name): ALL_ROWS} if name in self else {}
 
     def _plain_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -53,14 +53,17 @@ class Api:
     pause: float = 1
     transport: Transport = http_get
 
-    def pages(self, query: str) -> Iterator[tuple[int, str]]:
-        """The status and body of each page of a query, one at a time. A bad page is the last."""
+    def pages(self, query: str, obey_done: bool = True) -> Iterator[tuple[int, str]]:
+        """The status and body of each page of a query, one at a time. A bad page is the last.
+
+        A link is followed only from a page whose ``done`` is false, or from any without ``obey_done``.
+        """
         endpoint = urlsplit(self.query_url)
         url, visited = f"{self.query_url}?{urlencode({'q': query})}", set()
         while True:
             status, body = self._get(url)
             yield status, body
-            link = _next_link(body) if status == 200 else None
+            link = _next_link(body, obey_done) if status == 200 else None
             if not link:
                 return
             if not link.startswith("/") or link in visited:
@@ -83,12 +86,12 @@ class Api:
         return status, body
 
 
-def _next_link(body: str) -> str | None:
+def _next_link(body: str, obey_done: bool) -> str | None:
     try:
         page = json.loads(body)
     except ValueError:
         return None
-    if not isinstance(page, dict) or page.get("done") is not False:
+    if not isinstance(page, dict) or (obey_done and page.get("done") is not False):
         return None
     link = page.get("nextRecordsUrl")
     return link if isinstance(link, str) else None

@@ -15,7 +15,6 @@ from estatemirror.functions import conversion, json_values
 from estatemirror.functions.columns import evaluated_once, mapped
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import TableSpec
-from estatemirror.operators.frames import spread
 
 PAGE_SCHEMA = (
     "page_id bigint, run_id bigint, object_name string, cursor_id bigint, page_no int, "
@@ -30,6 +29,7 @@ CURSORS_PER_RUN = 2**16
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"""
+_ODD_RECORDS = f"from_json(odd.pages[0].records, 'array<string>', {_STRICT_JSON})"
 
 
 def pages_of(pages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
@@ -39,30 +39,43 @@ def pages_of(pages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> DataF
     return pages.where(source.isin(*tables)).withColumn("table_name", mapped(source, tables))
 
 
+def only_fields(pages: DataFrame, *fields: str) -> DataFrame:
+    """Cut the records in each ``body`` down to some fields, which makes opening it several times cheaper.
+
+    A page stays whole if it is unusual, or if one of the fields holds anything but text or a flag,
+    whose spelling the cut might change.
+    """
+    record = f"struct<{', '.join(f'`{name}`: variant' for name in fields)}>"
+    envelope = f"struct<done: variant, nextRecordsUrl: variant, totalSize: variant, records: array<{record}>>"
+    parsed = evaluated_once(F.expr(_parse(_wrapped("body"), envelope)))
+    cut = evaluated_once(F.expr(f"IF({_whole('parsed')}, to_json(parsed.pages[0]), NULL)"))
+    respelt = rf"""cut RLIKE r'"(?:{"|".join(fields)})":(?:[-\d\[{{]|"-?Infinity")'"""
+    return (
+        pages.withColumn("parsed", parsed)
+        .withColumn("cut", cut)
+        .withColumn("body", F.expr(f"IF(cut IS NULL OR {respelt}, body, cut)"))
+        .drop("parsed", "cut")
+    )
+
+
 def open_pages(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by what it says, parsing each page once.
 
     Adds ``good``; ``has_more``, true only if ``done`` is false; ``has_link``, true if a next page
     is named; ``total_size``; and ``records``, each a map from field name to raw value.
     """
-    marked = json_values.mark_fields("body")
-    # An element that is no object spoils the direct parse. Such pages are read element by element.
-    one_by_one = f"""transform(
-        from_json(page.records, 'array<string>', {_STRICT_JSON}),
-        element -> from_json(element, '{FIELD_MAP}', {_STRICT_JSON}))"""
-    lenient = f"""named_struct('done', page.done, 'nextRecordsUrl', page.nextRecordsUrl,
-        'totalSize', page.totalSize, 'records', {one_by_one})"""
-    fallback = f"transform(array({_envelope(marked, 'string')}), page -> nvl2(page, {lenient}, NULL))[0]"
-    return _unwrap(pages, f"coalesce({_envelope(marked, f'array<{FIELD_MAP}>')}, {fallback})")
+    one_by_one = f"transform({_ODD_RECORDS}, element -> from_json(element, '{FIELD_MAP}', {_STRICT_JSON}))"
+    return _open(pages, FIELD_MAP, one_by_one)
 
 
 def open_pages_verbatim(pages: DataFrame) -> DataFrame:
-    """Like ``open_pages``, but each record stays one raw value, with every digit as written."""
-    marked = json_values.mark_all("body")
-    no_array = f"""transform(array({_envelope(marked, 'string')}), page -> nvl2(page, named_struct(
-        'done', page.done, 'nextRecordsUrl', page.nextRecordsUrl, 'totalSize', page.totalSize,
-        'records', CAST(NULL AS array<string>)), NULL))[0]"""
-    return _unwrap(pages, f"coalesce({_envelope(marked, 'array<string>')}, {no_array})")
+    """Like ``open_pages``, but each record stays one raw value."""
+    return _open(pages, "string", _ODD_RECORDS)
+
+
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """Like ``open_pages``, with only a ``record_count`` in place of the records."""
+    return open_pages(only_fields(pages)).withColumn("record_count", F.size("records")).drop("records")
 
 
 def read_page_files(spark: SparkSession, folder: str, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
@@ -90,31 +103,49 @@ def read_page_files(spark: SparkSession, folder: str, specs: Sequence[TableSpec]
     ).where("page_id IS NOT NULL")
 
 
-def _envelope(json: str, records_type: str) -> str:
-    """SQL for the parsed envelope, null unless the text is exactly one object of that shape.
+def _open(pages: DataFrame, record_type: str, odd_records: str) -> DataFrame:
+    kept = [name for name in pages.columns if name != "body"]
+    answered = f"IF(http_status = 200, {_wrapped(json_values.mark('body'))}, NULL)"
+    usual = _parse(answered, ENVELOPE_SCHEMA.format(records=f"array<{record_type}>"))
+    # The usual parse also gives up on whole pages whose records are not an array of objects.
+    odd = _parse("usual.unreadable", ENVELOPE_SCHEMA.format(records="string"))
 
-    ``from_json`` ignores whatever follows the first value, so the body is parsed as the first of
-    two array elements, where anything left over is a syntax error.
-    """
-    schema = f"pages array<{ENVELOPE_SCHEMA.format(records=records_type)}>, unreadable string"
-    parsed = f"""from_json(concat('{{"pages":[', {json}, ',null]}}'), '{schema}', {_STRICT_JSON})"""
-    whole = "parsed.unreadable IS NULL AND size(parsed.pages) = 2"
-    return f"transform(array({parsed}), parsed -> IF({whole}, parsed.pages[0], NULL))[0]"
+    def either(from_usual: str, from_odd: str) -> str:
+        return f"CASE WHEN {_whole('usual')} THEN {from_usual} WHEN {_whole('odd')} THEN {from_odd} END"
 
+    def field(name: str) -> str:
+        return either(f"usual.pages[0].{name}", f"odd.pages[0].{name}")
 
-def _unwrap(pages: DataFrame, envelope: str) -> DataFrame:
-    kept = [name for name in pages.columns if name != "body"]
-    page = evaluated_once(F.expr(f"IF(http_status = 200, {envelope}, NULL)"))
-    link = "page.nextRecordsUrl"
     return (
-        spread(pages)
-        .select(*kept, page.alias("page"))
+        pages.select(*kept, evaluated_once(F.expr(usual)).alias("usual"))
+        .select("*", evaluated_once(F.expr(odd)).alias("odd"))
         .selectExpr(
             *kept,
-            "page IS NOT NULL AS good",
-            f"page.done <=> {json_values.FALSE} AS has_more",
-            f"coalesce({link} != '' AND {json_values.is_string(link)}, false) AS has_link",
-            f"CAST({conversion.convert('page.totalSize', 'decimal(18,0)')} AS bigint) AS total_size",
-            "coalesce(page.records, array()) AS records",
+            f"coalesce({_whole('usual')} OR {_whole('odd')}, false) AS good",
+            f"{field('done')} AS done",
+            f"{field('nextRecordsUrl')} AS link",
+            f"{field('totalSize')} AS total",
+            f"{either('usual.pages[0].records', odd_records)} AS found",
+        )
+        .selectExpr(
+            *kept,
+            "good",
+            f"done <=> {json_values.FALSE} AS has_more",
+            f"coalesce(link != '' AND {json_values.is_string('link')}, false) AS has_link",
+            f"CAST({conversion.convert('total', 'decimal(18,0)')} AS bigint) AS total_size",
+            "coalesce(found, array()) AS records",
         )
     )
+
+
+def _wrapped(body: str) -> str:
+    """Make a body the first of two array elements, as ``from_json`` would ignore anything after it."""
+    return f"""concat('{{"pages":[', {body}, ',null]}}')"""
+
+
+def _parse(wrapped: str, envelope: str) -> str:
+    return f"from_json({wrapped}, 'pages array<{envelope}>, unreadable string', {_STRICT_JSON})"
+
+
+def _whole(parsed: str) -> str:
+    return f"({parsed}.unreadable IS NULL AND size({parsed}.pages) = 2 AND get({parsed}.pages, 0) IS NOT NULL)"

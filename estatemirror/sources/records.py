@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from estatemirror.functions import conversion, json_values
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import TableSpec
-from estatemirror.sources.pages import open_pages, open_pages_verbatim, pages_of
+from estatemirror.sources.pages import only_fields, open_pages, open_pages_verbatim, pages_of
 
 METADATA_PREFIX = "attributes"
 
@@ -35,7 +35,11 @@ UNLOADED_FIELD_TYPES = {
 
 
 def landed_records(
-    pages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES, *, keep_empty_pages: bool = False
+    pages: DataFrame,
+    specs: Sequence[TableSpec] = ALL_TABLES,
+    *,
+    fields: Iterable[str] | None = None,
+    keep_empty_pages: bool = False,
 ) -> DataFrame:
     """One row per landed record of the given tables. Works on streams too.
 
@@ -43,10 +47,15 @@ def landed_records(
     values), ``source_id`` (its ``Id`` as text), ``deleted`` and ``modified_at`` (its
     ``LastModifiedDate`` in UTC, null if that is unreadable).
 
+    A caller that needs few other ``fields``, or none, can say so and spare parsing the rest.
+
     With ``keep_empty_pages``, a page that is bad or has no records gives one row whose
     ``position`` is null, so that pages can be accounted for in the same pass.
     """
-    opened = open_pages(pages_of(pages, specs))
+    wanted = pages_of(pages, specs)
+    if fields is not None:
+        wanted = only_fields(wanted, *dict.fromkeys(["Id", "IsDeleted", "LastModifiedDate", *fields]))
+    opened = open_pages(wanted)
     page_columns = [name for name in pages.columns if name != "body"] + ["table_name", "good"]
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
     return opened.select(*page_columns, explode("records").alias("position", "fields")).selectExpr(

@@ -7,6 +7,7 @@ transaction in the database moves the rows from there into the real table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
@@ -15,10 +16,8 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estatemirror.model.spec import KEY, ColumnSpec, TableSpec
-from estatemirror.operators.upsert import collapse
 
 URL_SETTING = "spark.estatemirror.database.url"
 USER_VARIABLE = "ESTATEMIRROR_DB_USER"
@@ -35,7 +34,7 @@ class Database:
     """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
@@ -47,6 +46,11 @@ class Database:
         properties = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
         return cls(spark, url, properties) if url else None
 
+    @property
+    def fingerprint(self) -> str:
+        """Tells databases apart without giving away the address, which may hold a password."""
+        return hashlib.sha256(self.url.encode()).hexdigest()[:12]
+
     def create_table(self, spec: TableSpec) -> None:
         """Create the table with its primary key, unless it exists. Foreign keys are checked in Spark."""
         with self._transaction() as connection:
@@ -54,15 +58,18 @@ class Database:
                 columns = ", ".join(self._declaration(column) for column in spec.columns)
                 _execute(connection, f'CREATE TABLE "{spec.name}" ({columns}, PRIMARY KEY ("{KEY}"))')
 
-    def upsert(self, spec: TableSpec, changes: DataFrame) -> None:
-        """Apply stamped, typed records to the table, wholly or not at all."""
+    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Insert new ids and overwrite the updatable columns of known ones, wholly or not at all.
+
+        Rows with equal ids must be copies; ``collapse`` makes such rows of a batch of records.
+        """
         staging = f"{spec.name}_{uuid4().hex[:12]}"
         columns = ", ".join(f'"{column.name}" {self._sql_type(column, limited=False)}' for column in spec.columns)
         with self._transaction() as connection:
             _execute(connection, f'CREATE TABLE "{staging}" ("copy" BIGINT GENERATED ALWAYS AS IDENTITY, {columns})')
         try:
-            rows = collapse(changes, spec).selectExpr(*spec.names).repartition(self.connections)
-            rows.write.jdbc(self.url, f'"{staging}"', "append", self._options(batchsize="5000"))
+            writer = rows.selectExpr(*spec.names).repartition(self.connections).write
+            writer.jdbc(self.url, f'"{staging}"', "append", self._options(batchsize="5000"))
             with self._transaction() as connection:
                 for statement in self.merge_statements(spec, staging):
                     _execute(connection, statement)

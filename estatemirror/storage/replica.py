@@ -14,9 +14,12 @@ from pyspark.sql.types import StructType
 
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import KEY, TableSpec
-from estatemirror.operators.frames import concurrently, empty_frame
+from estatemirror.operators.frames import empty_frame
 from estatemirror.operators.upsert import LINEAGE, LINEAGE_DDL, STAMP_TYPE, upsert
-from estatemirror.storage.store import ALL_ROWS, Parts, TableStore
+from estatemirror.storage.store import Parts, TableStore
+
+# Beyond this many pending change sets, rewriting a table pays for itself in faster reads.
+MOST_CHANGE_SETS = 32
 
 
 class Replica:
@@ -64,13 +67,14 @@ class Replica:
         tables = {changes_of(name): self.pending(name) | parts for name, parts in changes.items()}
         self.store.commit(tables, event, **progress)
 
-    def replace(self, tables: Mapping[str, DataFrame], **progress: Any) -> None:
-        """Write new snapshots, which replace their tables together or not at all."""
-        if not tables:
-            return
-        paths = concurrently(lambda name: self._write_snapshot(name, tables[name]), tables)
-        snapshots = {name: {path: ALL_ROWS} for name, path in zip(tables, paths)}
-        self.store.commit(snapshots | {changes_of(name): {} for name in tables}, **progress)
+    def replace(
+        self, tables: Mapping[str, DataFrame], additions: Mapping[str, DataFrame] | None = None, **progress: Any
+    ) -> None:
+        """Write new snapshots, and ``additions`` to other tables of the store. All show together or none."""
+        if tables:
+            snapshots = {name: self._as_snapshot(name, rows) for name, rows in tables.items()}
+            parts = self.store.prepare(replacing=snapshots, adding=additions)
+            self.store.commit(parts | {changes_of(name): {} for name in tables}, **progress)
 
     def empty(self, name: str) -> None:
         """Take all rows out of a table. It keeps its columns, and no foreign key is looked at."""
@@ -84,11 +88,13 @@ class Replica:
     def _changes(self, spec: TableSpec) -> DataFrame:
         return self.store.read(changes_of(spec.name), f"{spec.ddl}, stamp {STAMP_TYPE}, state string")
 
-    def _write_snapshot(self, name: str, rows: DataFrame) -> str:
+    def _as_snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         schema = self.specs[name].schema
         schema[KEY].metadata["table_comment"] = self.specs[name].comment
         lineage = [field for field in rows.schema if field.name in LINEAGE]
-        return self.store.write(name, rows.to(StructType([*schema, *lineage])))
+        schema = StructType([*schema, *lineage])
+        # A union takes its column metadata from the first side. The optimizer drops what ``to`` sets.
+        return self.spark.createDataFrame([], schema).limit(0).union(rows.to(schema))
 
 
 def changes_of(name: str) -> str:

@@ -67,10 +67,14 @@ class TableStore:
         rows.write.parquet(path)
         return path
 
-    def extended(self, additions: Mapping[str, DataFrame]) -> dict[str, Parts]:
-        """Write more rows for some tables, side by side, and return the parts that would add them."""
-        paths = concurrently(lambda name: self.write(name, additions[name]), additions)
-        return {name: self.parts(name) | {path: ALL_ROWS} for name, path in zip(additions, paths)}
+    def prepare(
+        self, *, replacing: Mapping[str, DataFrame] | None = None, adding: Mapping[str, DataFrame] | None = None
+    ) -> dict[str, Parts]:
+        """Write rows for some tables, side by side, and return the parts that would commit them."""
+        tables = {**(replacing or {}), **(adding or {})}
+        kept = {name: self.parts(name) for name in adding or ()}
+        paths = concurrently(lambda name: self.write(name, tables[name]), tables)
+        return {name: kept.get(name, {}) | {path: ALL_ROWS} for name, path in zip(tables, paths)}
 
     def commit(self, tables: Mapping[str, Parts], event: Mapping | None = None, **progress: Any) -> None:
         """Switch ``tables`` to the given parts and save ``progress``, in one step.
@@ -83,10 +87,9 @@ class TableStore:
         self.version += 1
         self._tables, self.progress = head["tables"], head["progress"]
 
-    def publish(self, tables: Mapping[str, DataFrame], **progress: Any) -> None:
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Write ``tables`` side by side and let them replace their namesakes together."""
-        paths = concurrently(lambda name: self.write(name, tables[name]), tables)
-        self.commit({name: {path: ALL_ROWS} for name, path in zip(tables, paths)}, **progress)
+        self.commit(self.prepare(replacing=tables))
 
     def events(self, schema: str) -> DataFrame:
         """The events of all commits, as rows of ``schema``."""

@@ -21,6 +21,8 @@ from estatemirror.storage.store import ALL_ROWS, Parts, TableStore
 # A table that has grown to this many parts is rewritten as one.
 MOST_PARTS = 32
 
+_PAGES_PER_FILE = 2000
+
 
 class PageStream(ABC):
     """A job that follows a folder of Parquet pages and keeps tables in a store up to date.
@@ -102,8 +104,8 @@ def replay(pages: DataFrame, open_stream: Callable[[], PageStream]) -> PageStrea
     """
     spark = pages.sparkSession
     inbox = new_folder(spark, "inbox")
-    files_per_batch = max(spark.sparkContext.defaultParallelism, pages.rdd.getNumPartitions() // 3)
-    split = pages.agg(F.percentile_approx("page_id", 2 / 3)).first()[0]
+    split, page_count = pages.agg(F.percentile_approx("page_id", 2 / 3), F.count("*")).first()
+    files_per_batch = max(spark.sparkContext.defaultParallelism // 2, page_count // (3 * _PAGES_PER_FILE), 1)
     is_older = F.col("page_id") <= (split or 0)
     for delivery, batches in ((is_older, 2), (~is_older, 1)):
         pages.where(delivery).repartition(batches * files_per_batch, "page_id").write.parquet(inbox, mode="append")

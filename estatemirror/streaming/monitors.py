@@ -31,10 +31,11 @@ class VersionLog(PageStream):
         return versions.dropDuplicates(["table_name", "id", "last_modified_date"])
 
     def apply(self, batch: DataFrame) -> dict[str, Parts]:
-        return self.store.extended({self.name: batch})
+        return self.store.prepare(adding={self.name: batch})
 
     def versions(self) -> DataFrame:
-        return self.store.read(self.name, "table_name string, id string, last_modified_date timestamp_ntz, page_id bigint")
+        schema = "table_name string, id string, last_modified_date timestamp_ntz, page_id bigint"
+        return self.store.read(self.name, schema)
 
 
 def _latest_totals(log: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ class HourlyChanges(PageStream):
     )
 
     def transform(self, pages: DataFrame) -> DataFrame:
-        records = landed_records(pages).withColumn("modified_at", evaluated_once(F.col("modified_at")))
+        records = landed_records(pages, fields=()).withColumn("modified_at", evaluated_once(F.col("modified_at")))
         return (
             records.where("modified_at IS NOT NULL")
             .groupBy("table_name", hour_start("modified_at").alias("hour_start"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from estatemirror.operators.conform import FAULTS_TYPE
 from estatemirror.operators.upsert import STAMP_TYPE
-from estatemirror.storage.replica import Replica, changes_of
+from estatemirror.storage.replica import MOST_CHANGE_SETS, Replica, changes_of
 from estatemirror.storage.store import Parts
-from estatemirror.streaming.job import MOST_PARTS, PageStream
+from estatemirror.streaming.job import PageStream
 from estatemirror.sync.staging import USABLE, labelled, stage
 
 _SET_ASIDE = "state IN ('invalid', 'bad_page')"
@@ -34,10 +34,10 @@ class ReplicaFeed(PageStream):
         changes = {
             changes_of(part.spec.name): self.replica.pending(part.spec.name) | {part.path: USABLE} for part in staged
         }
-        return changes | self.store.extended({"set_aside": refused})
+        return changes | self.store.prepare(adding={"set_aside": refused})
 
     def after_commit(self) -> None:
-        self.replica.compact(more_than=MOST_PARTS)
+        self.replica.compact(more_than=MOST_CHANGE_SETS)
 
     def set_aside(self) -> DataFrame:
         """The invalid records with their ``faults``, and the bad pages, whose ``position`` is null."""

@@ -14,6 +14,7 @@ from estatemirror.storage.scratch import materialize
 from estatemirror.storage.store import Parts, TableStore
 from estatemirror.streaming.job import FoldedTable, PageStream
 
+_PLACE_COLUMNS = ["objekt__c", "type_of_unit__c"]
 _COUNT_COLUMNS = ["unit_count", *UNIT_COUNT_COLUMNS]
 
 # Where each unit is, by the last of its records to arrive. A deleted unit is in no building, and a
@@ -60,7 +61,7 @@ class UnitRollup(PageStream):
             store.commit(_extend(store, {PLACEMENTS: placed, COUNTS: _tally(placed.selectExpr("placed", "1 AS sign"))}))
 
     def apply(self, batch: DataFrame) -> dict[str, Parts]:
-        place = [f"IF(deleted, NULL, {typed_value(UNITS, name)}) AS {name}" for name in ("objekt__c", "type_of_unit__c")]
+        place = [f"IF(deleted, NULL, {typed_value(UNITS, name)}) AS {name}" for name in _PLACE_COLUMNS]
         records = (
             check_records(landed_records(batch, [UNITS]), [UNITS])
             .where("state != 'invalid' AND source_id IS NOT NULL")

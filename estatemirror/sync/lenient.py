@@ -17,39 +17,51 @@ from estatemirror.operators.frames import union_all
 from estatemirror.operators.graph import reaching_an_exit
 from estatemirror.operators.joins import lookup
 from estatemirror.operators.ordered import with_previous
+from estatemirror.operators.upsert import upsert
 from estatemirror.sources.pages import pages_of
 from estatemirror.sources.records import record_texts
-from estatemirror.storage.replica import Replica, changes_of
-from estatemirror.storage.scratch import materialize
+from estatemirror.storage.replica import Replica
+from estatemirror.storage.scratch import materialize, materialize_counting
 from estatemirror.sync.staging import Staged, labelled, newcomers, stage
 
 PARENT_MISSING = "parent_missing"
 
 
-def sync_leniently(replica: Replica, pages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def sync_leniently(
+    replica: Replica, pages: DataFrame, specs: Sequence[TableSpec], *, drop_copies: bool = False
+) -> DataFrame:
     """Load all records of the given tables, parents first, in one commit.
 
     The commit also adds to two tables of the replica's store: ``quarantine`` gets the invalid and
     orphan records with their JSON and ``faults``, and ``bad_pages`` the pages that held none.
+    ``drop_copies`` merges repeated stored rows, for tables whose key was never enforced.
 
     Returns:
         ``page_id``, ``position``, ``table_name``, ``id`` and ``outcome`` of every landed record:
         ``deleted``, ``invalid``, ``orphan``, ``inserted`` or ``updated``.
     """
-    store = replica.store
-    staged = stage(pages, specs, store, replica.epoch + 1)
-    new_records = materialize(newcomers(staged, {name: replica.keys(name) for name in replica.specs}))
-    verdicts = None
-    for spec in specs:
-        judged = materialize(_judge(new_records.where(F.col("table_name") == spec.name), spec, verdicts))
-        verdicts = judged if verdicts is None else verdicts.unionByName(judged)
-
-    outcomes = _outcomes(staged, verdicts)
-    orphans = verdicts.where("outcome = 'orphan'").select("stamp")
-    additions = {changes_of(part.spec.name): part.usable.join(orphans, "stamp", "anti") for part in staged}
-    additions["quarantine"] = with_record_text(outcomes.where("outcome IN ('invalid', 'orphan')"), pages, specs)
-    additions["bad_pages"] = outcomes.where("outcome = 'bad_page'").select("table_name", "page_id")
-    store.commit(store.extended(additions), epoch=replica.epoch + 2)
+    staged = stage(pages, specs, replica.store, replica.epoch + 1)
+    keys = {name: replica.keys(name) for name in replica.specs}
+    outcomes = []
+    for part in staged:
+        verdicts = materialize(_judge(newcomers([part], keys), part.spec))
+        keys[part.spec.name] = keys[part.spec.name].union(verdicts.where("outcome = 'inserted'").select(KEY))
+        outcomes.append(_outcomes(part, verdicts))
+    outcomes = materialize(union_all(outcomes))
+
+    # Written apart, the refusals have a known size, so that wide rows need not be shuffled to meet them.
+    refused = materialize(outcomes.where("outcome IN ('invalid', 'orphan')"))
+    is_refused = F.expr("stamp.page_id = page_id AND stamp.position = position")
+    merged = {}
+    for part in staged:
+        stored = replica.read(part.spec.name, lineage=True)
+        admitted = part.usable.join(refused.select("page_id", "position"), is_refused, "anti")
+        merged[part.spec.name] = upsert(stored.distinct() if drop_copies else stored, admitted, part.spec)
+    set_aside = {
+        "quarantine": with_record_text(refused, pages, specs),
+        "bad_pages": outcomes.where("outcome = 'bad_page'").select("table_name", "page_id"),
+    }
+    replica.replace(merged, set_aside, epoch=replica.epoch + 2)
     return outcomes.where("outcome != 'bad_page'").drop("faults")
 
 
@@ -60,8 +72,8 @@ def with_record_text(refused: DataFrame, pages: DataFrame, specs: Sequence[Table
     return refused.join(texts, ["page_id", "position"], "left")
 
 
-def _outcomes(staged: Sequence[Staged], verdicts: DataFrame) -> DataFrame:
-    records = labelled(staged, "stamp", "source_id", "state", "faults")
+def _outcomes(staged: Staged, verdicts: DataFrame) -> DataFrame:
+    records = labelled([staged], "stamp", "source_id", "state", "faults")
     return records.join(verdicts.select("stamp", "outcome", "unmet"), "stamp", "left").selectExpr(
         "stamp.page_id",
         "stamp.position",
@@ -74,36 +86,19 @@ def _outcomes(staged: Sequence[Staged], verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _judge(new_records: DataFrame, spec: TableSpec, earlier_tables: DataFrame | None) -> DataFrame:
+def _judge(new_records: DataFrame, spec: TableSpec) -> DataFrame:
     """The newcomers of one table that are ``inserted`` or ``orphan``. The others are updates."""
-    records = _with_unmet_needs(new_records, earlier_tables)
-    if any(key.parent == spec.name for key in spec.foreign_keys):
-        insertable = _insertable_in_hierarchy(records, spec)
-    else:
-        insertable = records.where("size(unmet) = 0")
+    in_own_table = f"need.parent_table = '{spec.name}'"
+    unmet = f"filter(needs, need -> NOT ({in_own_table} AND need.parent_key = {KEY})) AS unmet"
+    records, counts = materialize_counting(
+        new_records.selectExpr(KEY, "stamp", unmet), waiting=F.expr(f"exists(unmet, need -> {in_own_table})")
+    )
+    insertable = _insertable_in_hierarchy(records, spec) if counts["waiting"] else records.where("size(unmet) = 0")
     inserts = insertable.groupBy(KEY).agg(F.min("stamp").alias("inserted_at"))
     return (
         lookup(records, inserts, KEY)
         .where("inserted_at IS NULL OR stamp <= inserted_at")
-        .selectExpr("table_name", KEY, "stamp", "unmet", "IF(stamp = inserted_at, 'inserted', 'orphan') AS outcome")
-    )
-
-
-def _with_unmet_needs(new_records: DataFrame, earlier_tables: DataFrame | None) -> DataFrame:
-    """Turn ``needs`` into ``unmet``: without the record's own id and what earlier tables inserted."""
-    unmet = f"filter(needs, need -> need.parent_table != table_name OR need.parent_key != {KEY})"
-    records = new_records.selectExpr("table_name", KEY, "stamp", f"{unmet} AS unmet")
-    if earlier_tables is None:
-        return records
-    arrived = earlier_tables.where("outcome = 'inserted'").selectExpr(
-        "table_name AS parent_table", f"{KEY} AS parent_key", "true AS arrived"
-    )
-    needs = records.select("table_name", KEY, "stamp", F.inline_outer("unmet"))
-    still_unmet = "IF(parent_key IS NOT NULL AND arrived IS NULL, struct(column_name, parent_table, parent_key), NULL)"
-    return (
-        lookup(needs, arrived, ["parent_table", "parent_key"])
-        .groupBy("table_name", KEY, "stamp")
-        .agg(F.expr(f"sort_array(collect_list({still_unmet})) AS unmet"))
+        .selectExpr(KEY, "stamp", "unmet", "IF(stamp = inserted_at, 'inserted', 'orphan') AS outcome")
     )
 
 

@@ -16,6 +16,13 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     )
 
 
+def assert_tables_hold(actual: dict[str, DataFrame], expected: dict[str, dict[str, dict]]) -> None:
+    """Each table has, in all its columns, the rows that the model keeps by id."""
+    for name, rows in actual.items():
+        columns = rows.columns
+        assert_same_rows(rows, [[row[column] for column in columns] for row in expected[name].values()])
+
+
 def _bag(rows: DataFrame | Iterable) -> Counter:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(round(value, 7) if isinstance(value, float) else value for value in row) for row in rows)

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from estatemirror.model.entities import ACCOUNTS, ALL_TABLES, LINKS, OBJEKTS, ROLES, UNIT_TYPES, UNITS
 from estatemirror.model.spec import TableSpec
-from tests.support.builders import Number, record, row, run, to_json
+from tests.support.builders import Number, page, record, row, run, to_json
 
 ODD_VALUES = [
     *map(Number, ["0", "-0.0", "12.0", "12.50", "2.5", "-2.5", "1e2", "1.5E-1", "999.994", "999.995", "1e400"]),
@@ -24,7 +24,8 @@ ODD_VALUES = [
     *[None, None, True, False, {}, [], {"a": [Number("1.10"), "=x", {"b": True}], "{": None}, [Number("1")]],
 ]
 BROKEN_BODIES = ["", "null", "[]", '[{"records":[]}]', "<html>", '{"records":[{"Id":"a"}', '{"done":true} x', "{}{}"]
-ODD_BODIES = ["{}", '{"records":null}', '{"records":{"Id":"a"}}', '{"done":"false","nextRecordsUrl":"/n","records":"x"}']
+ODD_BODIES = ["{}", '{"records":null}', '{"records":{"Id":"a"}}']
+ODD_BODIES += ['{"done":"false","nextRecordsUrl":"/n","records":"x"}']
 
 _DAYS = [None, date(2024, 1, 1), date(2024, 12, 31), date(2025, 1, 1), date(2025, 2, 28), date(2025, 3, 1)]
 _DAYS += [date(2025, 3, 2), date(2025, 12, 31), date(2026, 1, 1), date(2026, 12, 31), date(2027, 1, 1)]
@@ -67,7 +68,8 @@ class _Maker:
         return self.pick(["", "nowhere"] if self.sometimes(0.1) else self.stored_ids[table])
 
     def time(self) -> datetime:
-        return _START.replace(microsecond=0) + timedelta(hours=self.chance.randrange(-4, 70), seconds=self.pick([0, 0, 1]))
+        hours, seconds = self.chance.randrange(-4, 70), self.pick([0, 0, 1])
+        return _START.replace(microsecond=0) + timedelta(hours=hours, seconds=seconds)
 
     def stored_tables(self) -> dict[str, list[dict]]:
         pick, key = self.pick, self.key
@@ -155,7 +157,7 @@ class _Maker:
         if self.sometimes(0.2):
             made[pick(["attributes_x", "Attributes_y", "NAME", "BillingAddress", "SystemModstamp"])] = pick(ODD_VALUES)
         if self.sometimes(dirt):
-            kind = pick([column.data_type for column in spec.loaded if self.sometimes(0.2) or column.max_length is None])
+            kind = pick([column.data_type for column in spec.loaded if self.sometimes(0.2) or not column.max_length])
             made[pick([column.source for column in spec.loaded if column.data_type == kind])] = pick(ODD_VALUES)
         if self.sometimes(dirt / 6):
             made[pick(["Id", "Name", "CreatedDate"])] = None
@@ -185,6 +187,9 @@ class _Maker:
         cursors = []
         # The last two runs land out of turn.
         for fetch in runs[:-2] + runs[:-3:-1]:
+            if fetch is runs[1]:
+                cursors += self._self_contained(fetch)
+                continue
             for spec in ALL_TABLES:
                 dirt = 0.6 if fetch["run_mode"] == "extract" else self.pick([0, 0, 0, 0, 0, 0.3])
                 unknown_parents = 0.6 if fetch["run_mode"] == "extract" else self.pick([0, 0, 0.2])
@@ -197,6 +202,17 @@ class _Maker:
         cursors.append([page | foreign for page in self.cursor([{"Id": "a1"}], 0)])
         return self._numbered(cursors)
 
+    def _self_contained(self, fetch: dict) -> list[list[dict]]:
+        """A run whose keys name only its own earlier records, so that it can fill empty tables."""
+        cursors, earlier = [], {spec.name: [] for spec in ALL_TABLES}
+        for spec in ALL_TABLES:
+            records = [self.record(spec, 0, 0) | {"IsDeleted": False} for _ in range(10)]
+            for made in records:
+                earlier[spec.name].append(made["Id"])
+                made |= {key.source: self.pick(earlier[key.parent]) for key in spec.foreign_keys if key.source}
+            cursors.append([page(0, spec, records, run_id=fetch["run_id"], fetched_at=fetch["started_at"])])
+        return cursors
+
     def export_pages(self) -> list[dict]:
         def account() -> dict:
             key = self.pick(self.stored_ids["accounts"])

@@ -1,4 +1,4 @@
-"""What the jobs that read pages must return, worked out one record at a time in plain Python.
+"""What jobs must return, worked out one record at a time in plain Python.
 
 It shares nothing with the library but the table declarations. Each public method of ``Model`` is
 named after a job and yields that job's rows.
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import cache, cached_property
+from itertools import combinations
 
 import pyarrow.parquet as pq
 
@@ -102,6 +103,16 @@ def grouped(items, key) -> dict:
     return groups
 
 
+def edit_distance(a: str, b: str) -> int:
+    above = list(range(len(b) + 1))
+    for line, letter in enumerate(a, start=1):
+        current = [line]
+        for place, other in enumerate(b):
+            current.append(min(above[place] + (letter != other), above[place + 1] + 1, current[-1] + 1))
+        above = current
+    return above[-1]
+
+
 @dataclass
 class Landed:
     page: dict
@@ -273,7 +284,8 @@ class Model(Data):
         for key, pages in grouped(self.pages, lambda p: (p["run_id"], self.specs[p["object_name"]].name)).items():
             records, bad = batches[key], [envelope(page) for page in pages].count(None)
             deleted, ids = sum(r.deleted for r in records), [r.id for r in records if r.usable]
-            yield *key, len(pages), bad, len(records), deleted, len(records) - deleted - len(ids), len(ids), len(set(ids))
+            invalid = len(records) - deleted - len(ids)
+            yield *key, len(pages), bad, len(records), deleted, invalid, len(ids), len(set(ids))
 
     def extract_accounts(self):
         return [(*r.place, *r.row.values()) for r in self.usable(ACCOUNTS)]
@@ -420,9 +432,42 @@ class Model(Data):
             for key in source.keys() | stored.keys():
                 ours, theirs = stored.get(key), source.get(key)
                 if ours != theirs:
-                    status = "missing" if not ours else "extra" if not theirs else "behind" if ours < theirs else "ahead"
+                    absent = "missing" if not ours else "extra" if not theirs else None
+                    status = absent or ("behind" if ours < theirs else "ahead")
                     yield spec.name, key, status, ours, theirs
 
+    def frozen_column_drift(self):
+        def shown(value):
+            if isinstance(value, datetime):
+                return f"{value:%Y-%m-%d %H:%M:%S.%f}".rstrip("0").rstrip(".")
+            if isinstance(value, Decimal):
+                return f"{value:f}"
+            return str(value) if isinstance(value, date) else as_text(value)
+
+        for spec in SYNCED_TABLES:
+            source = {r.id: r.row for r in self.usable(spec)}
+            for stored in (row for row in self.read(spec.name) if row["id"] in source):
+                for name in (column.name for column in spec.loaded if column.name not in UPDATED):
+                    if stored[name] != source[stored["id"]][name]:
+                        yield spec.name, stored["id"], name, shown(stored[name]), shown(source[stored["id"]][name])
+
+    def objekts_missing_city(self):
+        rows = [(b["id"], b["name"], b["address_street"], b["address_city"]) for b in self.read("objekts")]
+        return [row for row in rows if row[3] is None]
+
+    def accounts_with_email(self):
+        rows = [(a["id"], a["name"], a["person_email"], a["phone"]) for a in self.read("accounts")]
+        return [row for row in rows if row[2] is not None]
+
+    def similar_account_pairs(self):
+        names = ("name", "billing_street", "billing_postal_code")
+        stored = self.read("accounts")
+        accounts = sorted((a["id"], *((a[name] or "").strip(" ").lower() for name in names)) for a in stored)
+        for neighbours in grouped(filter(all, accounts), lambda account: account[2:]).values():
+            for a, b in combinations(neighbours, 2):
+                if abs(len(a[1]) - len(b[1])) <= 2 and (edits := edit_distance(a[1], b[1])) <= 2:
+                    yield a[0], b[0], edits
+
     def stale_overwrites(self):
         current = self.stored()
         for r in self.usable(*SYNCED_TABLES):

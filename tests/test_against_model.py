@@ -1,4 +1,4 @@
-"""Each job that reads pages returns what handling the records one at a time gives."""
+"""Each job that has no statement in SQL returns what handling its rows one at a time gives."""
 
 import pytest
 
