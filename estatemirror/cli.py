@@ -12,6 +12,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatemirror.errors import UsageError
 from estatemirror.model.entities import LINKS, SYNCED_TABLES
 from estatemirror.model.runs import DEFAULT_LOOKBACK_HOURS, EXTRACT, FULL, INCREMENTAL, Run, landed_run
 from estatemirror.plans.catalog import jobs
@@ -31,14 +32,18 @@ from estatemirror.sync.lenient import sync_leniently
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit code, which is 1 if a batch failed."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "jobs":
         for name, job in sorted(jobs().items()):
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("estatemirror").setLevel(logging.INFO)
-    return options.handler(Dataset(spark or build_session(), options.data), options) or 0
+    try:
+        return options.handler(Dataset(spark or build_session(), options.data), options) or 0
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="cursors to open for each object")
     parser.add_argument("--run-id", type=int, help="load this landed run instead of fetching a new one")
     parser.add_argument("--now", type=_utc, help="the clock, in ISO 8601 (default: when the run started)")
+    parser.add_argument("--defer-keys", action="store_true", help="let an account arrive before its new parent")
     parser.add_argument("--database", help="JDBC address of a database to deliver the synced rows to")
     parser.set_defaults(handler=_sync, command=FULL, hours=None)
     commands = parser.add_subparsers(title="commands")
@@ -64,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume, "sync, in order, the landed runs that are not finished yet")
     stream = command("stream", _stream, "sync the pages that land in a folder")
     stream.add_argument("inbox")
+    stream.add_argument("--json", action="store_true", help="it holds <run>/<object>/page-<n>.json, not Parquet")
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     command("export", _export, "fetch five fields of every account and export them as JSON")
     command("compact", _compact, "rewrite the tables with their pending changes merged in")
@@ -79,12 +86,13 @@ def _parser() -> argparse.ArgumentParser:
 def _sync(data: Dataset, options: argparse.Namespace) -> int:
     run, pages = _run_to_load(data, options)
     replica = data.working_copy(data.folder, SYNCED_TABLES)
-    return _finish(replica, sync_runs(replica, pages, [run]), options)
+    return _finish(replica, sync_runs(replica, pages, [run], defer_keys=options.defer_keys), options)
 
 
 def _resume(data: Dataset, options: argparse.Namespace) -> int:
     replica = data.working_copy(data.folder, SYNCED_TABLES)
-    return _finish(replica, sync_schedule(replica, data["api_pages"], data["sync_runs"]), options)
+    batches = sync_schedule(replica, data["api_pages"], data["sync_runs"], defer_keys=options.defer_keys)
+    return _finish(replica, batches, options)
 
 
 def _sync_links(data: Dataset, options: argparse.Namespace) -> int:
@@ -96,7 +104,8 @@ def _sync_links(data: Dataset, options: argparse.Namespace) -> int:
 
 def _stream(data: Dataset, options: argparse.Namespace) -> None:
     trigger = {"processingTime": options.every} if options.every else {}
-    ReplicaFeed(data.working_copy(data.folder, SYNCED_TABLES)).start(options.inbox, **trigger).awaitTermination()
+    feed = ReplicaFeed(data.working_copy(data.folder, SYNCED_TABLES))
+    feed.start(options.inbox, json_files=options.json, **trigger).awaitTermination()
 
 
 def _export(data: Dataset, options: argparse.Namespace) -> None:

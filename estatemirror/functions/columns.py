@@ -16,6 +16,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def mapped(key: Column, mapping: Mapping) -> Column:
     """The value that a small, fixed dictionary has for ``key``, or null."""
     pairs = [F.lit(item) for pair in mapping.items() for item in pair]

@@ -12,6 +12,8 @@ the same prefix. A parsed *raw value* is then one of
 The functions take and return SQL text, so that they nest inside lambda expressions.
 """
 
+from estatemirror.functions.columns import let
+
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _LITERAL = rf"{_NUMBER}|true|false"
 _STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
@@ -67,4 +69,5 @@ def _is_literal(raw: str) -> str:
 
 def _unmarked(json: str) -> str:
     bare_literals = rf"""regexp_replace({json}, r'"=(?<!\\"=)({_LITERAL})"', '$1')"""
-    return rf"""regexp_replace({bare_literals}, r'"=(?<!\\"=)', '"')"""
+    bare_strings = r"""regexp_replace(text, r'"=(?<!\\"=)', '"')"""
+    return let("text", bare_literals, f"""IF(contains(text, '"='), {bare_strings}, text)""")

@@ -15,6 +15,11 @@ DEFAULT_AS_OF = date(2025, 3, 1)
 OPEN_END = 2**30
 
 
+def day_number(column: str) -> Column:
+    """The days from 1970-01-01 to a date, or to the day of a zoneless time."""
+    return F.expr(f"unix_date(CAST({column} AS date))")
+
+
 @dataclass(frozen=True)
 class Period:
     """A pair of date columns that covers the days from start to end, both included.
@@ -28,12 +33,12 @@ class Period:
     @property
     def first_day(self) -> Column:
         """The start as a day number."""
-        return F.unix_date(self.start)
+        return day_number(self.start)
 
     @property
     def last_day(self) -> Column:
         """The end as a day number, ``OPEN_END`` if there is none."""
-        return F.coalesce(F.unix_date(self.end), F.lit(OPEN_END))
+        return F.coalesce(day_number(self.end), F.lit(OPEN_END))
 
     def has_days(self) -> Column:
         return self.first_day <= self.last_day

@@ -1,7 +1,7 @@
 """Checking landed records against their table and turning them into typed rows.
 
 Nearly all records are ordinary, and one pattern per table passes them at a glance. The rest are
-judged field by field against rules that travel through the plan as a constant map. All tables are
+checked field by field against rules that travel through the plan as a constant map. All tables are
 thus checked in one scan by a small expression, however wide they are, and nothing is shuffled.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatemirror.functions import conversion, json_values
-from estatemirror.functions.columns import evaluated_once
+from estatemirror.functions.columns import evaluated_once, let
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import TableSpec
 from estatemirror.sources.records import landed_records
@@ -26,6 +26,8 @@ NOT_CASTABLE = "not_castable"
 
 FAULTS_TYPE = "array<struct<column_name: string, problem: string, value: string>>"
 
+# In ``texts``, values of all other types keep the mark of a number or flag, which spares a pass over them.
+_WRITTEN_AS_STRINGS = ("string", "date", "timestamp_ntz")
 _RULE = "struct<column_name: string, data_type: string, max_length: int, required: boolean>"
 
 
@@ -80,7 +82,7 @@ def written_text(spec: TableSpec, name: str) -> str:
     """SQL for the source field of a loaded column as it was written, in a checked record."""
     column = spec[name]
     text = f"texts[{spec.loaded.index(column)}]"
-    return text if column.data_type in ("string", "date", "timestamp_ntz") else f"trim(LEADING '=' FROM {text})"
+    return text if column.data_type in _WRITTEN_AS_STRINGS else f"substring({text}, 2)"
 
 
 def per_table(specs: Sequence[TableSpec], sql: Callable[[TableSpec], str]) -> str:
@@ -111,8 +113,11 @@ def _verdict_by_field(specs: Sequence[TableSpec]) -> str:
     cell = f"named_struct('column_name', rule.column_name, 'problem', {_problem('raw', specs)}, 'value', {shown})"
     # Zipping lists the keys of the first map first, which puts the cells in column order.
     cells = f"map_values(map_zip_with({rules}, {present}, (field, rule, raw) -> IF(rule IS NULL, NULL, {cell})))"
-    return f"""transform(array({cells}), cells -> named_struct(
-        'faults', filter(cells, cell -> cell.problem IS NOT NULL), 'texts', cells.value))[0]"""
+    text = f"IF(rule.data_type IN {_WRITTEN_AS_STRINGS}, cell.value, '=' || cell.value)"
+    verdict = f"""named_struct(
+        'faults', filter(cells, cell -> cell.problem IS NOT NULL),
+        'texts', zip_with(cells, map_values({rules}), (cell, rule) -> {text}))"""
+    return let("cells", cells, verdict)
 
 
 def _rules(spec: TableSpec) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estatemirror.operators.frames import union_all
 from estatemirror.operators.joins import lookup, with_parent
-from estatemirror.storage.scratch import materialize, materialize_counting
+from estatemirror.storage.scratch import Iteration, materialize
 
 
 def chain_ends(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     (the node just before it) and ``steps``. The last three are null on and below a cycle.
     """
     state = edges.selectExpr("id", "parent AS top", "id AS below_top", "1L AS steps", "false AS arrived")
-    walking = None
+    iteration, walking = Iteration(), None
     while walking != 0:
         ahead = state.selectExpr("id AS top", "struct(top, below_top, steps, arrived) AS ahead")
         moved = lookup(state.where("NOT arrived"), ahead, "top").selectExpr(
@@ -34,7 +34,7 @@ def chain_ends(edges: DataFrame) -> DataFrame:
             "steps + coalesce(ahead.steps, 0) AS steps",
             "coalesce(ahead.arrived, true) AS arrived",
         )
-        state, counts = materialize_counting(state.where("arrived").unionByName(moved), walking=~F.col("arrived"))
+        state, counts = iteration.advance(state.where("arrived").unionByName(moved), walking=~F.col("arrived"))
         # A chain has a node at every distance from its end. If none arrived, only cycles are left.
         if counts["walking"] == walking:
             break
@@ -53,14 +53,14 @@ def subtree_sums(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     # After k steps a row sums the nodes less than 2^k below it, ``up`` is the node 2^k above it and
     # ``lowest`` is the least id on the way there. Nodes without a parent join as sums reach them.
     state = nodes.where(has_parent).selectExpr("id", "parent AS up", "id AS lowest", *amounts)
-    receivers = None
+    iteration, receivers = Iteration(), None
     while True:
         moved = with_parent(state, "up", state, next_up="up", next_lowest="lowest").selectExpr(
             "id", "next_up AS up", "least(lowest, next_lowest) AS lowest", "next_lowest < lowest AS fell", *amounts
         )
         passed_up = state.where("up IS NOT NULL").selectExpr("up AS id", "true AS received", *amounts)
         flags = [F.max(name).alias(name) for name in ("up", "lowest", "fell", "received")]
-        state, counts = materialize_counting(
+        state, counts = iteration.advance(
             union_all([moved, passed_up]).groupBy("id").agg(*flags, *sums),
             climbing=F.col("up").isNotNull(),
             receivers=F.col("received"),
@@ -90,13 +90,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and the edges between trees are treated again. Two passes at least halve a component.
     """
     edges = _between_different_nodes(edges)
-    labels = None
+    iteration, labels = Iteration(), None
     while True:
         hooks = materialize(edges.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("parent")))
         roots = chain_ends(hooks).selectExpr("id", "top AS component")
         labels = roots if labels is None else materialize(_relabel(labels, "component", roots).unionByName(roots))
         contracted = _between_different_nodes(_relabel(_relabel(edges, "a", roots), "b", roots))
-        edges, counts = materialize_counting(contracted, edges=F.lit(True))
+        edges, counts = iteration.advance(contracted, edges=F.lit(True))
         if counts["edges"] == 0:
             return labels.unionByName(labels.selectExpr("component AS id", "component").distinct())
 
@@ -107,8 +107,8 @@ def reaching_an_exit(edges: DataFrame) -> DataFrame:
     Stretches without a fork are jumped, so the number of steps follows the forks on a path and only
     the logarithm of its length.
     """
-    undecided = F.col("target").isNotNull()
-    edges, counts = materialize_counting(edges, undecided=undecided)
+    iteration, undecided = Iteration(), F.col("target").isNotNull()
+    edges, counts = iteration.advance(edges, undecided=undecided)
     while counts["undecided"]:
         onward = edges.groupBy(F.col("node").alias("via")).agg(
             F.bool_or(~undecided).alias("exits"), F.min("target").alias("least"), F.max("target").alias("greatest")
@@ -117,7 +117,7 @@ def reaching_an_exit(edges: DataFrame) -> DataFrame:
         followed = lookup(edges.selectExpr("node", "target AS via"), onward, "via", "inner").selectExpr(
             "node", "CASE WHEN exits THEN NULL WHEN least = greatest THEN least ELSE via END AS target"
         )
-        edges, counts = materialize_counting(edges.where(~undecided).unionByName(followed), undecided=undecided)
+        edges, counts = iteration.advance(edges.where(~undecided).unionByName(followed), undecided=undecided)
     return edges.select("node").distinct()
 
 

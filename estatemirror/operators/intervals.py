@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatemirror.functions.columns import evaluated_once
 from estatemirror.functions.periods import Period
 from estatemirror.operators.joins import lookup
 
@@ -72,7 +73,7 @@ def join_covering(points: DataFrame, day: Column, spans: DataFrame, keys: Sequen
     filed = spans.selectExpr("*", f"CASE {fits} ELSE {_CELL_BITS[-1]} END AS _bits").selectExpr(
         "*", "explode(sequence(shiftright(first_day, _bits), shiftright(last_day, _bits))) AS _cell"
     )
-    probes = points.select("*", day.alias("_day"), F.explode(F.lit(list(_CELL_BITS))).alias("_bits"))
+    probes = points.withColumn("_day", evaluated_once(day)).withColumn("_bits", F.explode(F.lit(list(_CELL_BITS))))
     probes = probes.selectExpr("*", "shiftright(_day, _bits) AS _cell")
     matched = lookup(probes, filed, [*keys, "_bits", "_cell"], "inner")
     return matched.where("_day BETWEEN first_day AND last_day").drop("_day", "_bits", "_cell")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatemirror.model.spec import KEY, TableSpec
+from estatemirror.operators.joins import lookup
 
 # Where a record stands in the order of application. ``epoch`` ranks whole loads, and within one
 # the order is that of arrival. ``run_id`` never decides; it is there to be looked up.
@@ -48,16 +49,20 @@ def collapse(changes: DataFrame, spec: TableSpec, within: Sequence[str] = ()) ->
 def upsert(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Merge stamped, typed records into ``table``. The result has the table's columns and lineage.
 
-    Each side meets only the other's key, lineage and updatable columns. When the changes are few
-    enough for Spark to broadcast those, the wide table streams through without a shuffle.
+    The wide table meets only the key, lineage and updatable columns of the changes. When those are
+    few enough for Spark to broadcast them, it streams through without a shuffle.
     """
     if LINEAGE[0] not in table.columns:
         table = table.withColumns({name: F.lit(None).cast(STAMP_TYPE) for name in LINEAGE})
-    collapsed = collapse(changes, spec)
-    latest = collapse(changes, spec.narrowed_to(spec.updatable))
-    kept = _meet(table, latest, spec, "NOT coalesce(rival.first_stamp < first_stamp, false)")
-    added = _meet(collapsed, table, spec, "rival IS NULL OR first_stamp < rival.first_stamp")
-    return kept.unionByName(added)
+
+    # Most records are updates. Only those that came before any stored row need all their columns.
+    inserting = lookup(changes, _as_rivals(table, spec), KEY).where("rival IS NULL OR stamp < rival.first_stamp")
+    inserted = _updated_by_rival(collapse(inserting, spec, within=["rival"]), spec)
+    rows = table.selectExpr(*spec.names, *LINEAGE).unionByName(inserted)
+
+    updates = _as_rivals(collapse(changes, spec.narrowed_to(spec.updatable)), spec)
+    not_superseded = "NOT coalesce(rival.first_stamp < first_stamp, false)"
+    return _updated_by_rival(rows.join(updates, KEY, "left").where(not_superseded), spec)
 
 
 def action(since_epoch: int = 0) -> Column:
@@ -70,13 +75,12 @@ def action(since_epoch: int = 0) -> Column:
     )
 
 
-def _meet(rows: DataFrame, rivals: DataFrame, spec: TableSpec, came_first: str) -> DataFrame:
-    """The rows that precede their rival of the same id, updated from it where it is the later."""
-    overwritten = [*spec.updatable, "last_stamp"]
-    rivals = rivals.selectExpr(KEY, f"struct(first_stamp, {', '.join(overwritten)}) AS rival")
-    rival_is_later = "coalesce(rival.last_stamp > last_stamp, rival.last_stamp IS NOT NULL)"
-    columns = [
-        f"IF({rival_is_later}, rival.{name}, {name}) AS {name}" if name in overwritten else name
-        for name in [*spec.names, *LINEAGE]
-    ]
-    return rows.join(rivals, KEY, "left").where(came_first).selectExpr(*columns)
+def _as_rivals(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each id with its lineage and updatable columns as ``rival``: all that another row of it must know."""
+    return rows.selectExpr(KEY, f"struct({', '.join([*LINEAGE, *spec.updatable])}) AS rival")
+
+
+def _updated_by_rival(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    is_later = "coalesce(rival.last_stamp > last_stamp, rival.last_stamp IS NOT NULL)"
+    updated = {name: f"IF({is_later}, rival.{name}, {name}) AS {name}" for name in [*spec.updatable, "last_stamp"]}
+    return rows.selectExpr(*[updated.get(name, name) for name in [*spec.names, *LINEAGE]])

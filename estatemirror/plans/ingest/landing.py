@@ -9,7 +9,7 @@ from estatemirror.model.entities import ACCOUNTS, EXPORTED_FIELDS
 from estatemirror.sources.api import DEFAULT_SLICES, configured_api, fetch_pages, sliced_requests, sync_requests
 from estatemirror.sources.dataset import Dataset
 from estatemirror.sources.http_cursor import Api
-from estatemirror.sources.pages import open_pages
+from estatemirror.sources.pages import page_summaries
 from estatemirror.storage.scratch import new_folder
 
 
@@ -25,13 +25,13 @@ def land_api_pages(
     target = Dataset(spark, output_dir or new_folder(spark, "landing"))
     pages = land_runs(Dataset(spark, data_dir)["sync_runs"], api or configured_api(spark), target, slices)
     return (
-        open_pages(pages)
+        page_summaries(pages)
         .groupBy("run_id", "object_name")
         .agg(
             F.expr("count_if(page_no = 0) AS cursor_count"),
             F.expr("count(*) AS page_count"),
             F.expr("count_if(NOT good) AS bad_pages"),
-            F.expr("sum(size(records)) AS record_count"),
+            F.expr("sum(record_count) AS record_count"),
         )
     )
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estatemirror.functions.periods import Period, day_number
 from estatemirror.model.entities import ALL_TABLES, SYNCED_TABLES
 from estatemirror.model.runs import FULL, INCREMENTAL, cutoff_column, earliest_runs
 from estatemirror.model.spec import TableSpec
 from estatemirror.operators.conform import shared_columns, typed_columns, usable_records
 from estatemirror.operators.frames import union_all
+from estatemirror.operators.intervals import join_covering
 from estatemirror.operators.joins import lookup
 from estatemirror.operators.ordered import with_previous
 from estatemirror.sources.dataset import Dataset
@@ -88,14 +90,12 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     runs = data["sync_runs"]
     full_pages = lookup(data["api_pages"], runs.where(F.col("run_mode") == FULL).select("run_id"), "run_id", "semi")
-    changes = usable_records(full_pages).selectExpr(
-        "table_name", *shared_columns(ALL_TABLES, "id"), "modified_at", "year(modified_at) AS year"
-    )
-    # The year gives the join an equality, so a change meets only the blind spots of its own year.
-    years = "explode(sequence(year(after), coalesce(year(until), 10000))) AS year"
-    blind_spots = _blind_spots(runs.where(F.col("run_mode") == INCREMENTAL)).selectExpr("*", years)
+    changes = usable_records(full_pages).selectExpr("table_name", *shared_columns(ALL_TABLES, "id"), "modified_at")
+    days = Period("after", "until")
+    blind_spots = _blind_spots(runs.where(F.col("run_mode") == INCREMENTAL))
+    blind_spots = blind_spots.withColumns({"first_day": days.first_day, "last_day": days.last_day})
     return (
-        lookup(changes, blind_spots, "year", "inner")
+        join_covering(changes, day_number("modified_at"), blind_spots, keys=[])
         .where("modified_at > after AND (until IS NULL OR modified_at <= until)")
         .select("table_name", "id", "modified_at", "next_run_id")
         .distinct()
@@ -103,7 +103,10 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blind_spots(runs: DataFrame) -> DataFrame:
-    """The times ``after`` a run and ``until`` the earliest cutoff of all later ones, open after the last."""
+    """The times ``after`` a run and ``until`` the earliest cutoff of all later ones, open after the last.
+
+    The windows see the schedule alone: one row per run, however much each one fetched.
+    """
     in_order = Window.partitionBy("run_mode").orderBy(F.desc("started_at"), F.desc("run_id"))
     later = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("run_mode")

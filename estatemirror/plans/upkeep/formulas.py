@@ -83,10 +83,10 @@ def refresh_building_fields(
     """
     data = Dataset(spark, data_dir)
     counts, ends, flags = _contract_counts(as_of), _contract_ends(), _running_flags(as_of)
-    buildings = _with_unit_counts(data["objekts"], data["units"])
+    replica = data.working_copy(output_dir, [OBJEKTS])
+    buildings = _with_unit_counts(replica.read("objekts", lineage=True), data["units"])
     buildings = roll_up(buildings, data["customer_contracts"].distinct(), "objekt__c", counts, ends)
     formulas = {name: F.expr(formula) for name, formula in (UNIT_FORMULAS | {"id_name__c": LABEL}).items()}
-    replica = data.working_copy(output_dir, [OBJEKTS])
     replica.replace({"objekts": buildings.withColumns(formulas | flags)})
     refreshed = [*UNIT_COUNT_COLUMNS, *UNIT_FORMULAS, *counts, *ends, *flags, "id_name__c"]
     return replica.read("objekts").select("id", *refreshed)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from estatemirror.errors import UsageError
 from estatemirror.model.entities import ALL_TABLES, LINKS
 from estatemirror.model.runs import EXTRACT, FULL, INCREMENTAL, cutoff_column
 from estatemirror.model.spec import TableSpec
@@ -37,7 +38,7 @@ def configured_api(spark: SparkSession, url: str | None = None) -> Api:
     """The API at ``url`` or in the session's settings, with the environment's token."""
     url, token = url or spark.conf.get(URL_SETTING, None), os.environ.get(TOKEN_VARIABLE)
     if not (url and token):
-        raise ValueError(f"Fetching needs the setting {URL_SETTING} and the environment variable {TOKEN_VARIABLE}.")
+        raise UsageError(f"Fetching needs the setting {URL_SETTING} and the environment variable {TOKEN_VARIABLE}.")
     return Api(url, token)
 
 
@@ -47,7 +48,7 @@ def sync_requests(runs: DataFrame, slices: int = DEFAULT_SLICES, specs: Sequence
     Full and incremental runs ask for the synced tables, and extract runs for the ownership links.
     """
     if not 0 < slices * len(specs) <= CURSORS_PER_RUN:
-        raise ValueError(f"A run takes between 1 and {CURSORS_PER_RUN // len(specs)} slices per object.")
+        raise UsageError(f"A run takes between 1 and {CURSORS_PER_RUN // len(specs)} slices per object.")
     return union_all(
         sliced_requests(
             runs.where(F.col("run_mode").isin([EXTRACT] if spec.name == LINKS.name else [FULL, INCREMENTAL])),

@@ -49,7 +49,7 @@ class Dataset:
         if name in store:
             rows = self._committed.read(name) if name in self._committed.specs else store.read(name, SCHEMAS[name])
         elif name == "api_pages" and folders.exists(self.spark, f"{self.folder}/api_pages"):
-            rows = read_page_files(self.spark, f"{self.folder}/api_pages")
+            rows = read_page_files(self.spark.read, f"{self.folder}/api_pages")
         else:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
         # JSON compresses so well that a small file of pages holds a lot of parsing.

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from estatemirror.functions import conversion, json_values
-from estatemirror.functions.columns import evaluated_once, mapped
+from estatemirror.functions.columns import evaluated_once, let, mapped
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import TableSpec
 
@@ -47,15 +48,9 @@ def only_fields(pages: DataFrame, *fields: str) -> DataFrame:
     """
     record = f"struct<{', '.join(f'`{name}`: variant' for name in fields)}>"
     envelope = f"struct<done: variant, nextRecordsUrl: variant, totalSize: variant, records: array<{record}>>"
-    parsed = evaluated_once(F.expr(_parse(_wrapped("body"), envelope)))
-    cut = evaluated_once(F.expr(f"IF({_whole('parsed')}, to_json(parsed.pages[0]), NULL)"))
+    cut = let("parsed", _parse(_wrapped("body"), envelope), f"IF({_whole('parsed')}, to_json(parsed.pages[0]), NULL)")
     respelt = rf"""cut RLIKE r'"(?:{"|".join(fields)})":(?:[-\d\[{{]|"-?Infinity")'"""
-    return (
-        pages.withColumn("parsed", parsed)
-        .withColumn("cut", cut)
-        .withColumn("body", F.expr(f"IF(cut IS NULL OR {respelt}, body, cut)"))
-        .drop("parsed", "cut")
-    )
+    return pages.withColumn("body", F.expr(let("cut", cut, f"IF(cut IS NULL OR {respelt}, body, cut)")))
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
@@ -78,29 +73,33 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     return open_pages(only_fields(pages)).withColumn("record_count", F.size("records")).drop("records")
 
 
-def read_page_files(spark: SparkSession, folder: str, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
+def read_page_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, specs: Sequence[TableSpec] = ALL_TABLES
+) -> DataFrame:
     """Read files laid out as ``<run number>/<object>/page-<number>.json`` as landed pages.
 
     The pages of one run and object form one cursor and are numbered from 0. Spark lists no file of
     zero bytes, so such a page shows up as missing rather than bad.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="page-*.json")
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="page-*.json")
     run, source, number = (
-        F.regexp_extract("_metadata.file_path", r"(\d+)/([^/]+)/page-(\d+)\.json$", part) for part in (1, 2, 3)
+        F.regexp_extract("_metadata.file_path", r"(\d*)/([^/]+)/page-(\d+)\.json$", part) for part in (1, 2, 3)
     )
     cursors = {spec.source_object: index for index, spec in enumerate(specs)}
-    cursor_id = run.try_cast("bigint") * CURSORS_PER_RUN + mapped(source, cursors)
+    unnumbered = F.raise_error(F.format_string("The run folder of %s has no number", "_metadata.file_path"))
+    run_id = F.when(run == "", unnumbered).otherwise(run.cast("bigint"))
+    cursor_id = run_id * CURSORS_PER_RUN + mapped(source, cursors)
     written = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL '0.000001' SECOND")
-    return files.select(
+    return files.where(source.isin(*cursors)).select(
         (cursor_id * PAGES_PER_CURSOR + number.try_cast("int")).alias("page_id"),
-        run.try_cast("bigint").alias("run_id"),
+        run_id.alias("run_id"),
         source.alias("object_name"),
         cursor_id.alias("cursor_id"),
         number.try_cast("int").alias("page_no"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01'") + written).alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
-    ).where("page_id IS NOT NULL")
+    )
 
 
 def _open(pages: DataFrame, record_type: str, odd_records: str) -> DataFrame:

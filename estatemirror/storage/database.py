@@ -17,6 +17,7 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from estatemirror.errors import UsageError
 from estatemirror.model.spec import KEY, ColumnSpec, TableSpec
 
 URL_SETTING = "spark.estatemirror.database.url"
@@ -66,9 +67,11 @@ class Database:
         staging = f"{spec.name}_{uuid4().hex[:12]}"
         columns = ", ".join(f'"{column.name}" {self._sql_type(column, limited=False)}' for column in spec.columns)
         with self._transaction() as connection:
-            _execute(connection, f'CREATE TABLE "{staging}" ("copy" BIGINT GENERATED ALWAYS AS IDENTITY, {columns})')
+            _execute(connection, f'CREATE TABLE "{staging}" ("copy" VARCHAR(36), {columns})')
         try:
-            writer = rows.selectExpr(*spec.names).repartition(self.connections).write
+            # Unlike Spark's uuid(), this comes out differently when a task is tried again.
+            copy = "java_method('java.util.UUID', 'randomUUID') AS copy"
+            writer = rows.repartition(self.connections).selectExpr(copy, *spec.names).write
             writer.jdbc(self.url, f'"{staging}"', "append", self._options(batchsize="5000"))
             with self._transaction() as connection:
                 for statement in self.merge_statements(spec, staging):
@@ -77,11 +80,15 @@ class Database:
             with self._transaction() as connection:
                 _execute(connection, f'DROP TABLE "{staging}"')
 
-    def read(self, spec: TableSpec, split_by: str = "created_date") -> DataFrame:
-        """The table, read in parallel by the minute and second of a required timestamp column."""
-        part = '{}("{}")' if self._is_derby else 'EXTRACT({} FROM "{}")'
-        clock = f"CAST({part.format('MINUTE', split_by)} * 61 + {part.format('SECOND', split_by)} AS INTEGER)"
-        shares = [f"MOD({clock}, {self.connections}) = {share}" for share in range(self.connections)]
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The table, read over all connections at once."""
+        # Derby has no hash function, so there the clock time of creation scatters the rows.
+        scatter = (
+            'CAST(MINUTE("created_date") * 61 + SECOND("created_date") AS INTEGER)'
+            if self._is_derby
+            else f'hashtext("{KEY}") & 2147483647'
+        )
+        shares = [f"MOD({scatter}, {self.connections}) = {share}" for share in range(self.connections)]
         return self.spark.read.jdbc(self.url, f'"{spec.name}"', predicates=shares, properties=self._options())
 
     def merge_statements(self, spec: TableSpec, staging: str) -> list[str]:
@@ -129,10 +136,9 @@ class Database:
     @contextmanager
     def _transaction(self) -> Iterator:
         jvm = self.spark._jvm
-        # Spark's own factory also finds JDBC libraries that were added with --jars.
-        settings = jvm.PythonUtils.toScalaMap(self._options(url=self.url, dbtable="unused"))
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        properties = jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -152,7 +158,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     It stands in where no server may run. The executors of a cluster could not reach it.
     """
     if spark.sparkContext.master.split("[")[0] != "local":
-        raise RuntimeError(f"A cluster cannot use an embedded database. Set {URL_SETTING}.")
+        raise UsageError(f"A cluster cannot use an embedded database. Set {URL_SETTING}.")
     jvm = spark._jvm
     jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
     address = f"jdbc:derby:memory:{uuid4().hex}"

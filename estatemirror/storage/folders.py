@@ -8,30 +8,30 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in a form that means the same from any working directory."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -45,8 +45,8 @@ def create_text(spark: SparkSession, path: str, text: str, draft_folder: str) ->
     Raises:
         FileExistsError: If ``path`` is taken. It is left as it is.
     """
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{draft_folder}/{uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{draft_folder}/{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text, "utf-8"))
@@ -58,6 +58,7 @@ def create_text(spark: SparkSession, path: str, text: str, draft_folder: str) ->
         raise FileExistsError(path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

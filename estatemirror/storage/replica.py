@@ -55,8 +55,11 @@ class Replica:
         return ids.union(self._changes(self.specs[name]).select(KEY)) if self.pending(name) else ids
 
     def count(self, name: str) -> int:
-        keys = self.keys(name)
-        return (keys.distinct() if self.pending(name) else keys).count()
+        ids = self.store.read(name, f"{KEY} string")
+        if self.pending(name):
+            changed = self._changes(self.specs[name]).select(KEY).distinct()
+            ids = ids.join(changed, KEY, "anti").union(changed)
+        return ids.count()
 
     def pending(self, name: str) -> Parts:
         """The change sets that the table's snapshot does not hold yet."""
@@ -78,7 +81,7 @@ class Replica:
 
     def empty(self, name: str) -> None:
         """Take all rows out of a table. It keeps its columns, and no foreign key is looked at."""
-        self.store.commit({name: {}, changes_of(name): {}})
+        self.replace({name: empty_frame(self.spark, self.specs[name].ddl)})
 
     def compact(self, more_than: int = 0) -> None:
         """Rewrite the tables that have more than the given number of pending change sets."""

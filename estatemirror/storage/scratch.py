@@ -15,6 +15,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from estatemirror.errors import UsageError
+from estatemirror.storage import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,17 +28,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "step"))
 
 
 def materialize_counting(rows: DataFrame, /, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, and in the same pass count the rows that meet each named condition."""
-    observation = Observation()
-    counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return materialize(rows.observe(observation, *counters)), observation.get
+    return Iteration().advance(rows, **conditions)
+
+
+class Iteration:
+    """The successive states of a loop, of which only the latest takes up space."""
+
+    def __init__(self):
+        self._own_folder: str | None = None
+
+    def advance(self, rows: DataFrame, /, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+        """Like ``materialize_counting``. The state that the call before returned can no longer be read."""
+        spark, observation = rows.sparkSession, Observation()
+        counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        superseded, self._own_folder = self._own_folder, new_folder(spark, "step")
+        state = _written(rows.observe(observation, *counters), self._own_folder)
+        if superseded:
+            file_system, location = folders.locate(spark, superseded)
+            file_system.delete(location, True)
+        return state, observation.get
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -44,7 +65,7 @@ def _shared_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        raise UsageError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return _single_machine_root()
 
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from estatemirror.sources.pages import PAGE_SCHEMA
+from estatemirror.sources.pages import PAGE_SCHEMA, read_page_files
+from estatemirror.storage import folders
 from estatemirror.storage.scratch import new_folder
 from estatemirror.storage.store import ALL_ROWS, Parts, TableStore
 
@@ -23,19 +25,42 @@ MOST_PARTS = 32
 
 _PAGES_PER_FILE = 2000
 
+Stream = TypeVar("Stream", bound="PageStream")
 
-class PageStream(ABC):
-    """A job that follows a folder of Parquet pages and keeps tables in a store up to date.
 
-    What a batch writes becomes visible in one commit, together with the batch's number. A batch that
-    Spark offers again after a restart is recognized by that number and not applied twice.
-    """
+class PageStream(ABC):
+    """A job that follows a folder of landed pages and keeps its progress and results in a store."""
 
     name: str
-    output_mode = "append"
 
     def __init__(self, store: TableStore):
         self.store = store
+        self.checkpoint = f"{store.root}/streams/{self.name}"
+
+    @abstractmethod
+    def writer(self, pages: DataFrame) -> DataStreamWriter:
+        """What to make of the stream of pages, and where to put it."""
+
+    def start(self, inbox: str, files_per_batch: int = 1000, json_files: bool = False, **trigger) -> StreamingQuery:
+        """Go on from the stored progress. Without a ``trigger`` it stops once the inbox is read.
+
+        The inbox holds Parquet files of pages, or with ``json_files`` a file per page by run and object.
+        """
+        reader = self.store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        pages = read_page_files(reader, inbox) if json_files else reader.schema(PAGE_SCHEMA).parquet(inbox)
+        writer = self.writer(pages).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+class CommittingStream(PageStream):
+    """A stream that changes tables of its store.
+
+    What a batch writes becomes visible in one commit, together with the batch's number. A batch that
+    Spark offers again after a restart is recognized by that number and not applied twice.
+    """
+
+    def writer(self, pages: DataFrame) -> DataStreamWriter:
+        return self.transform(pages).writeStream.outputMode("update").foreachBatch(self.process)
 
     def transform(self, pages: DataFrame) -> DataFrame:
         """The streaming part of the job. Its output is handed to ``apply`` batch by batch."""
@@ -48,18 +73,6 @@ class PageStream(ABC):
     def after_commit(self) -> None:
         """Upkeep between batches, which a restart may skip or repeat."""
 
-    def start(self, inbox: str, files_per_batch: int = 1000, **trigger) -> StreamingQuery:
-        """Go on from the stored progress. Without a ``trigger`` it stops once the inbox is read."""
-        reader = self.store.spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-        return (
-            self.transform(reader.parquet(inbox))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply and commit one batch, unless that has been done before."""
         marker = f"{self.name}_batch"
@@ -96,19 +109,24 @@ class FoldedTable:
         return {self.name: parts | {store.write(self.name, rows): ALL_ROWS}}
 
 
-def replay(pages: DataFrame, open_stream: Callable[[], PageStream]) -> PageStream:
-    """Backfill a stream from a table of landed pages, and return it once it has caught up.
+def replay(pages: DataFrame, open_stream: Callable[[], Stream]) -> Stream:
+    """Backfill a new stream from a table of landed pages, and return it once it has caught up.
 
     The older pages are delivered first and read in two batches. The stream then stops, and a newly
     opened one reads the rest, knowing only what the first left in storage.
     """
-    spark = pages.sparkSession
+    spark, first = pages.sparkSession, open_stream()
+    if folders.exists(spark, first.checkpoint):
+        raise FileExistsError(f"{first.checkpoint} has read pages before, and a backfill would repeat them.")
     inbox = new_folder(spark, "inbox")
     split, page_count = pages.agg(F.percentile_approx("page_id", 2 / 3), F.count("*")).first()
     files_per_batch = max(spark.sparkContext.defaultParallelism // 2, page_count // (3 * _PAGES_PER_FILE), 1)
-    is_older = F.col("page_id") <= (split or 0)
-    for delivery, batches in ((is_older, 2), (~is_older, 1)):
+
+    def feed(stream: Stream, delivery: Column, batches: int) -> Stream:
         pages.where(delivery).repartition(batches * files_per_batch, "page_id").write.parquet(inbox, mode="append")
-        stream = open_stream()
         stream.start(inbox, files_per_batch).awaitTermination()
-    return stream
+        return stream
+
+    is_older = F.col("page_id") <= (split or 0)
+    feed(first, is_older, batches=2)
+    return feed(open_stream(), ~is_older, batches=1)

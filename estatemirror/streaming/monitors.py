@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from estatemirror.functions.columns import evaluated_once, hour_start
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.operators.conform import shared_columns, usable_records
 from estatemirror.sources.records import landed_records
 from estatemirror.storage.store import Parts
-from estatemirror.streaming.job import FoldedTable, PageStream
+from estatemirror.streaming.job import CommittingStream, FoldedTable, PageStream
 
 LATE_AFTER_HOURS = 24
 
@@ -24,18 +25,20 @@ class VersionLog(PageStream):
 
     name = "version_log"
 
-    def transform(self, pages: DataFrame) -> DataFrame:
+    def writer(self, pages: DataFrame) -> DataStreamWriter:
         versions = usable_records(pages).selectExpr(
             "table_name", *shared_columns(ALL_TABLES, "id", "last_modified_date"), "page_id"
         )
-        return versions.dropDuplicates(["table_name", "id", "last_modified_date"])
-
-    def apply(self, batch: DataFrame) -> dict[str, Parts]:
-        return self.store.prepare(adding={self.name: batch})
+        first_deliveries = versions.dropDuplicates(["table_name", "id", "last_modified_date"])
+        return first_deliveries.writeStream.format("parquet").option("path", self._folder)
 
     def versions(self) -> DataFrame:
         schema = "table_name string, id string, last_modified_date timestamp_ntz, page_id bigint"
-        return self.store.read(self.name, schema)
+        return self.store.spark.read.schema(schema).parquet(self._folder)
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.store.root}/{self.name}"
 
 
 def _latest_totals(log: DataFrame) -> DataFrame:
@@ -44,11 +47,10 @@ def _latest_totals(log: DataFrame) -> DataFrame:
     return log.groupBy(*keys).agg(*[F.max(name).alias(name) for name in log.columns if name not in keys])
 
 
-class HourlyChanges(PageStream):
+class HourlyChanges(CommittingStream):
     """Counts records by table and hour of modification, with one row of state for each hour."""
 
     name = "hourly_changes"
-    output_mode = "update"
     _totals = FoldedTable(
         name,
         "table_name string, hour_start timestamp_ntz, record_count bigint, deleted_count bigint, "

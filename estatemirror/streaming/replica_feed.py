@@ -8,14 +8,17 @@ from estatemirror.operators.conform import FAULTS_TYPE
 from estatemirror.operators.upsert import STAMP_TYPE
 from estatemirror.storage.replica import MOST_CHANGE_SETS, Replica, changes_of
 from estatemirror.storage.store import Parts
-from estatemirror.streaming.job import PageStream
+from estatemirror.streaming.job import CommittingStream, FoldedTable
 from estatemirror.sync.staging import USABLE, labelled, stage
 
-_SET_ASIDE = "state IN ('invalid', 'bad_page')"
-_SET_ASIDE_SCHEMA = f"table_name string, stamp {STAMP_TYPE}, source_id string, state string, faults {FAULTS_TYPE}"
+SET_ASIDE = FoldedTable(
+    "set_aside",
+    f"table_name string, stamp {STAMP_TYPE}, source_id string, state string, faults {FAULTS_TYPE}",
+    lambda log: log.distinct(),
+)
 
 
-class ReplicaFeed(PageStream):
+class ReplicaFeed(CommittingStream):
     """Merges the usable records of each batch into a replica, and sets the rest aside.
 
     Rows remember when their first and last record arrived, so a page that is read out of turn still
@@ -30,17 +33,17 @@ class ReplicaFeed(PageStream):
 
     def apply(self, batch: DataFrame) -> dict[str, Parts]:
         staged = stage(batch, list(self.replica.specs.values()), self.store, self.replica.epoch)
-        refused = labelled(staged, "stamp", "source_id", "state", "faults").where(_SET_ASIDE)
+        refused = labelled(staged, "stamp", "source_id", "state", "faults").where("state IN ('invalid', 'bad_page')")
         changes = {
             changes_of(part.spec.name): self.replica.pending(part.spec.name) | {part.path: USABLE} for part in staged
         }
-        return changes | self.store.prepare(adding={"set_aside": refused})
+        return changes | SET_ASIDE.extended(self.store, refused)
 
     def after_commit(self) -> None:
         self.replica.compact(more_than=MOST_CHANGE_SETS)
 
     def set_aside(self) -> DataFrame:
         """The invalid records with their ``faults``, and the bad pages, whose ``position`` is null."""
-        return self.store.read("set_aside", _SET_ASIDE_SCHEMA).selectExpr(
+        return SET_ASIDE.read(self.store).selectExpr(
             "stamp.page_id", "stamp.position", "table_name", "source_id AS id", "state", "faults"
         )

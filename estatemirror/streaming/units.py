@@ -12,7 +12,7 @@ from estatemirror.operators.joins import lookup, with_parent
 from estatemirror.sources.records import landed_records
 from estatemirror.storage.scratch import materialize
 from estatemirror.storage.store import Parts, TableStore
-from estatemirror.streaming.job import FoldedTable, PageStream
+from estatemirror.streaming.job import CommittingStream, FoldedTable
 
 _PLACE_COLUMNS = ["objekt__c", "type_of_unit__c"]
 _COUNT_COLUMNS = ["unit_count", *UNIT_COUNT_COLUMNS]
@@ -43,7 +43,7 @@ HELD_UNITS = FoldedTable(
 )
 
 
-class UnitRollup(PageStream):
+class UnitRollup(CommittingStream):
     """Keeps each building's unit counts current while units are added, moved, retyped and deleted.
 
     A batch takes the units that it changes out of their old building's counts and puts them into
@@ -85,7 +85,7 @@ class UnitRollup(PageStream):
         return COUNTS.read(self.store).where("unit_count > 0").selectExpr("objekt__c", "unit_count", *by_type)
 
 
-class UnitsAwaitingBuilding(PageStream):
+class UnitsAwaitingBuilding(CommittingStream):
     """Holds the units of buildings that are not stored, and matches them once the building lands."""
 
     name = "units_awaiting_building"

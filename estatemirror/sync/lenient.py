@@ -44,7 +44,7 @@ def sync_leniently(
     keys = {name: replica.keys(name) for name in replica.specs}
     outcomes = []
     for part in staged:
-        verdicts = materialize(_judge(newcomers([part], keys), part.spec))
+        verdicts = materialize(_admit(newcomers([part], keys), part.spec))
         keys[part.spec.name] = keys[part.spec.name].union(verdicts.where("outcome = 'inserted'").select(KEY))
         outcomes.append(_outcomes(part, verdicts))
     outcomes = materialize(union_all(outcomes))
@@ -86,7 +86,7 @@ def _outcomes(staged: Staged, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _judge(new_records: DataFrame, spec: TableSpec) -> DataFrame:
+def _admit(new_records: DataFrame, spec: TableSpec) -> DataFrame:
     """The newcomers of one table that are ``inserted`` or ``orphan``. The others are updates."""
     in_own_table = f"need.parent_table = '{spec.name}'"
     unmet = f"filter(needs, need -> NOT ({in_own_table} AND need.parent_key = {KEY})) AS unmet"

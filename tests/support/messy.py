@@ -161,6 +161,8 @@ class _Maker:
             made[pick([column.source for column in spec.loaded if column.data_type == kind])] = pick(ODD_VALUES)
         if self.sometimes(dirt / 6):
             made[pick(["Id", "Name", "CreatedDate"])] = None
+        if self.sometimes(dirt / 6):
+            made[pick(["Name", "CreatedById"])] = pick(["😀" * 19, "x" * 80 + "  ", "ü" * 256 + " "])
         if self.sometimes(dirt / 6):
             del made[pick(list(made))]
         if self.sometimes(0.1):

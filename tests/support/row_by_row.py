@@ -64,7 +64,7 @@ def convert(value, data_type: str):
     number = Decimal(value).quantize(Decimal(10) ** -scale, ROUND_HALF_UP, Context(prec=60))
     if data_type == "int":
         return int(number) if -(2**31) <= number < 2**31 else None
-    return number if abs(number) < 10 ** (precision - scale) else None
+    return number + 0 if abs(number) < 10 ** (precision - scale) else None
 
 
 def problem(fields: dict, column: ColumnSpec) -> str | None:

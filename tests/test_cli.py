@@ -62,20 +62,42 @@ def test_a_failed_batch_fails_the_command_and_resume_goes_on_after_it(spark, tab
     assert_same_rows(TableStore(spark, folder).read("accounts").select("id"), [("a1",)])
 
 
-def test_stream(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    write_table(tmp_path / "inbox" / "0.parquet", "api_pages", [page(1, UNITS, [record(UNITS, "u1")])])
-    assert cli.main(["--data", str(tmp_path / "data"), "stream", str(tmp_path / "inbox")], spark) == 0
+@pytest.mark.parametrize("flags", [[], ["--json"]])
+def test_stream(spark, tmp_path, flags):
+    inbox, landed = tmp_path / "inbox", page(1, UNITS, [record(UNITS, "u1")])
+    path = inbox / ("1/Hausunit__c/page-0.json" if flags else "0.parquet")
+    path.parent.mkdir(parents=True)
+    path.write_text(landed["body"]) if flags else write_table(path, "api_pages", [landed])
+    assert cli.main(["--data", str(tmp_path / "data"), "stream", str(inbox), *flags], spark) == 0
     assert Dataset(spark, tmp_path / "data")["units"].first().id == "u1"
 
 
 def test_export(spark, serve, tmp_path):
-    serve({"attributes": {"type": "Account"}, "Id": "a1"})
+    firm = {"attributes": {"type": "Account"}, "Id": "a1", "Name": "Bau KG", "FirstName": None, "LastName": None}
+    firm["IsPersonAccount"] = False
+    serve(firm)
     assert cli.main(["--data", str(tmp_path), "--slices", "1", "export"], spark) == 0
     lines = spark.read.text(export_folder(TableStore(spark, tmp_path), ACCOUNT_EXPORT))
-    assert_same_rows(lines, [('{"attributes":{"type":"Account"},"Id":"a1"}',)])
+    assert_same_rows(lines, [(to_json(firm),)])
 
 
 def test_jobs_are_listed_with_what_they_do(capsys):
     assert cli.main(["jobs"]) == 0
     assert "The number of rows in each synced table." in capsys.readouterr().out
+
+
+def test_deferred_keys_admit_a_child_before_its_parent_but_no_unknown_parent(spark, tables):
+    pages = [
+        page(1, ACCOUNTS, [record(ACCOUNTS, "child", parent_id="parent"), record(ACCOUNTS, "parent")]),
+        page(2, ACCOUNTS, [record(ACCOUNTS, "early", parent_id="late")], run_id=2),
+        page(3, ACCOUNTS, [record(ACCOUNTS, "late")], run_id=3),
+    ]
+    folder = tables(sync_runs=[run(1), run(2), run(3)], api_pages=pages)
+    assert cli.main(["--data", folder, "--defer-keys", "resume"], spark) == 1
+    assert_same_rows(Dataset(spark, folder)["accounts"].select("id"), [("child",), ("parent",), ("late",)])
+
+
+def test_a_missing_setting_is_explained(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["--data", str(tmp_path)], spark)
+    assert "ESTATEMIRROR_API_TOKEN" in capsys.readouterr().err

@@ -34,7 +34,7 @@ def test_any_record_comes_back_as_it_was_written(spark, records, gap, ascii_only
 
 
 def test_escaped_first_characters_are_not_mistaken_for_marks(spark):
-    body = r'{"records":[{"a":"=1","b":"{","c":"[","d":"true"}]}'
+    body = r'{"records":[{"a":"\u003d1","b":"\u007B","c":"\u005b","d":"\u0074rue"}]}'
     assert parse(record_texts(pages_with(spark, [body])).first().record) == {"a": "=1", "b": "{", "c": "[", "d": "true"}
 
 

@@ -14,6 +14,7 @@ from estatemirror.operators.joins import lookup
 from estatemirror.operators.ordered import with_previous, with_total_before
 from estatemirror.operators.similarity import close_pairs
 from estatemirror.operators.upsert import STAMP_TYPE, upsert
+from estatemirror.storage.scratch import Iteration
 from tests.support.compare import assert_same_rows
 from tests.support.row_by_row import edit_distance
 
@@ -21,8 +22,8 @@ from tests.support.row_by_row import edit_distance
 @pytest.fixture
 def steps(monkeypatch):
     """Counts the steps that a graph operator takes."""
-    taken, write = [], graph.materialize_counting
-    monkeypatch.setattr(graph, "materialize_counting", lambda rows, **named: taken.append(1) or write(rows, **named))
+    taken, advance = [], Iteration.advance
+    monkeypatch.setattr(Iteration, "advance", lambda *given, **named: taken.append(1) or advance(*given, **named))
     return taken
 
 

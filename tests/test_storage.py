@@ -11,7 +11,7 @@ from estatemirror.model.entities import ALL_TABLES, LINKS, OBJEKTS, UNITS
 from estatemirror.plans.loads.tables import create_tables, write_validated
 from estatemirror.sources.dataset import Dataset
 from estatemirror.storage.replica import Replica
-from estatemirror.storage.scratch import materialize, new_folder
+from estatemirror.storage.scratch import Iteration, materialize, new_folder
 from estatemirror.storage.store import TableStore
 from tests.support.builders import row
 from tests.support.compare import assert_same_rows
@@ -40,6 +40,16 @@ def test_working_files_go_to_the_checkpoint_folder_of_the_session(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_state_and_leaves_its_input_alone(spark):
+    working_files = Path(new_folder(spark, "step")).parent
+    start = state = materialize(spark.range(4))
+    before, iteration = set(working_files.iterdir()), Iteration()
+    for _ in range(3):
+        state, counts = iteration.advance(state.selectExpr("id - 1 AS id"), negative=F.col("id") < 0)
+    assert counts == {"negative": 3} and state.count() == start.count() == 4
+    assert len(set(working_files.iterdir()) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -29,7 +29,7 @@ def folder(tmp_path) -> Path:
 
 @pytest.fixture
 def rough_ride(model, tmp_path, monkeypatch):
-    """Feeds a stream shuffled pages. Each batch dies once just after its commit, and logs are folded often."""
+    """Feeds a stream shuffled pages. Each batch is run a second time after a restart, and logs are folded often."""
     monkeypatch.setattr(job, "MOST_PARTS", 2)
     monkeypatch.setattr(replica_feed, "MOST_CHANGE_SETS", 1)
     pages = random.Random(1).sample(model.pages, len(model.pages))
@@ -39,11 +39,11 @@ def rough_ride(model, tmp_path, monkeypatch):
     def feed(open_stream):
         for number in range(3):
             write_table(inbox / f"{number}.parquet", "api_pages", pages[number::3])
-            dying = open_stream()
-            upkeep = dying.after_commit
-            dying.after_commit = lambda: upkeep() or 1 / 0
-            with pytest.raises(Exception, match="ZeroDivisionError"):
-                dying.start(str(inbox)).awaitTermination()
+            stream = open_stream()
+            stream.start(str(inbox)).awaitTermination()
+            # Without these, it is as if the job had died after writing the batch but before Spark noted that.
+            for note in (str(number), f".{number}.crc"):
+                Path(stream.checkpoint.removeprefix("file:"), "commits", note).unlink()
         restarted = open_stream()
         restarted.start(str(inbox)).awaitTermination()
         return restarted
@@ -76,6 +76,12 @@ def test_version_log_backfill(spark, data_dir):
     assert_one_row_per_version(stream_distinct_versions(spark, data_dir), model_of(data_dir))
 
 
+def test_a_second_backfill_is_refused(spark, messy_dir, folder):
+    stream_distinct_versions(spark, messy_dir, output_dir=folder)
+    with pytest.raises(FileExistsError):
+        stream_distinct_versions(spark, messy_dir, output_dir=folder)
+
+
 def test_hourly_changes(spark, model, folder, rough_ride):
     monitor = rough_ride(lambda: HourlyChanges(TableStore(spark, folder)))
     assert_same_rows(monitor.totals(), model.stream_hourly_changes())
