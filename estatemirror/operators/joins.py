@@ -14,7 +14,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Adaptive execution splits an oversized partition only when both sides were shuffled just for
     the join and no later step counts on its partitioning. That fails for a plain equi-join next to
     an aggregation on the same key. A null-safe comparison hashes the keys differently from an
-    aggregation, so the split is always possible. Null keys still match nothing, and Spark still
+    aggregation, so the split stays possible. Null keys still match nothing, and Spark still
     broadcasts a side whose size it has found to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)

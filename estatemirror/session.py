@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, and the tables are wide.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from estatemirror.plans.catalog import jobs
 from estatemirror.session import build_session
 from tests.support.builders import write_tables
 from tests.support.messy import messy_tables
@@ -13,9 +15,11 @@ from tests.support.messy import messy_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -51,6 +55,28 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def job_results(request, spark):
+    """The columns and rows of each job ``name`` on each ``data_dir`` that the module's selected tests use.
+
+    Jobs on tiny inputs mostly wait for the scheduler, so they are run side by side.
+    """
+    catalog = jobs()
+
+    def outcome(name: str, folder: str):
+        result = catalog[name](spark, folder)
+        return result.columns, result.collect()
+
+    futures = {}
+    with ThreadPoolExecutor(4) as pool:
+        for item in request.session.items:
+            if item.module is request.module and "job_results" in item.fixturenames:
+                case = item.callspec.params["name"], request.getfixturevalue(f"{item.callspec.params['data_dir']}_dir")
+                futures[case] = pool.submit(outcome, *case)
+        yield lambda name, folder: futures[name, folder].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Writes the given rows as a data folder, in which all other tables are empty."""

@@ -2,7 +2,6 @@
 
 import pytest
 
-from estatemirror.plans.catalog import jobs
 from tests.support.builders import to_json
 from tests.support.compare import assert_same_rows
 from tests.support.row_by_row import MODELLED_JOBS, model_of, parse
@@ -12,8 +11,8 @@ ENDING_IN_JSON = ("page_records_scan", "extract_fields", "strip_metadata")
 
 
 @pytest.mark.parametrize("name", MODELLED_JOBS)
-def test_job_equals_the_row_by_row_model(spark, data_dir, name):
-    rows = jobs()[name](spark, data_dir).collect()
+def test_job_equals_the_row_by_row_model(job_results, data_dir, name):
+    _, rows = job_results(name, data_dir)
     if name in ENDING_IN_JSON:
         rows = [(*row[:-1], row[-1] and to_json(parse(row[-1]))) for row in rows]
     assert_same_rows(rows, getattr(model_of(data_dir), name)())

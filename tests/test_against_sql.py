@@ -3,17 +3,17 @@
 import duckdb
 import pytest
 
-from estatemirror.plans.catalog import jobs, plain_sql
+from estatemirror.plans.catalog import plain_sql
 from estatemirror.sources.dataset import SCHEMAS
 from tests.support.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", plain_sql())
-def test_job_equals_its_sql(spark, data_dir, name):
+def test_job_equals_its_sql(job_results, data_dir, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(plain_sql()[name])
-        result = jobs()[name](spark, data_dir)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        columns, rows = job_results(name, data_dir)
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())

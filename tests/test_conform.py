@@ -106,3 +106,9 @@ def test_a_field_list_takes_each_name_once_and_nothing_but_names():
     assert len(source_fields(["Id", "Name", "Id"])) == 2
     with pytest.raises(ValueError):
         source_fields(["Id') OR ('"])
+
+
+def test_a_full_record_with_a_late_fault_is_refused_without_endless_backtracking(spark):
+    filled = {column.name: "text" for column in ACCOUNTS.loaded if column.data_type == "string"}
+    rows = conformed(spark, ACCOUNTS, [record(ACCOUNTS, "a", **filled, person_last_cu_update_date="never")] * 200)
+    assert {row.state for row in rows} == {"invalid"}

@@ -13,6 +13,7 @@ from estatemirror.storage.store import TableStore
 from estatemirror.sync import batches
 from tests.support.builders import Number, page, record, row, run
 from tests.support.compare import assert_same_rows, assert_tables_hold
+from tests.support.messy import messy_tables
 from tests.support.row_by_row import model_of, parse
 
 
@@ -93,8 +94,11 @@ def test_an_older_run_that_is_synced_later_overwrites(spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize("dying_after", ["committed", "failed"])
-def test_a_crash_between_commits_loses_and_repeats_nothing(spark, messy_dir, tmp_path, monkeypatch, dying_after):
-    data, model = Dataset(spark, messy_dir), model_of(messy_dir)
+def test_a_crash_between_commits_loses_and_repeats_nothing(spark, tables, tmp_path, monkeypatch, dying_after):
+    rows = messy_tables(seed=1)
+    rows["api_pages"].append(page(-99, ACCOUNTS, run_id=3, http_status=500))
+    data_dir = tables(**rows)
+    data, model = Dataset(spark, data_dir), model_of(data_dir)
     expected_tables, expected_ledger = model.sync(model.runs("full", "incremental"))
     monkeypatch.setattr(batches, "RUNS_PER_PASS", 4)
 
