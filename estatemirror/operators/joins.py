@@ -16,6 +16,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     an aggregation on the same key. A null-safe comparison hashes the keys differently from an
     aggregation, so the split stays possible. Null keys still match nothing, and Spark still
     broadcasts a side whose size it has found to be small.
+
+    A side that comes straight from another ``lookup`` on the same key is not shuffled again, so it
+    has to be materialized first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     hidden = {key: f"_looked_up_{key}" for key in keys}

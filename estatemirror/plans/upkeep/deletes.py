@@ -109,7 +109,7 @@ def propagate_source_deletes(spark: SparkSession, data_dir: str, *, output_dir:
         name: with_parent(rows.select("id"), "id", gone_at_source.where(F.col("table_name") == name), "semi")
         for name, rows in tables.items()
     }
-    marked_accounts = marked.pop("accounts")
+    marked_accounts = materialize(marked.pop("accounts"))
     doomed = cascade(tables, marked)
     still_named = blockers(survivors(tables, doomed), "accounts", marked_accounts)
     still_named = still_named.selectExpr("parent_key AS id", "'blocked' AS outcome").distinct()
