@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -30,12 +31,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.hint("rebalance")
 
 
-def dealt_out(rows: DataFrame, key: str) -> DataFrame:
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions before a step that multiplies them.
 
     Left alone, adaptive execution would merge the partitions while they are still small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -45,5 +50,5 @@ def concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[R
         return [job(item) for item in items]
     session = SparkSession.active()
     with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(session)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(session)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -39,7 +39,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str, draft_folder: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes, draft_folder: str) -> None:
     """Make a small file appear whole, by writing it in ``draft_folder`` and renaming it.
 
     Raises:
@@ -49,7 +49,7 @@ def create_text(spark: SparkSession, path: str, text: str, draft_folder: str) ->
     _, draft = locate(spark, f"{draft_folder}/{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not file_system.exists(location.getParent()):

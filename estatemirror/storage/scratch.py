@@ -9,6 +9,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -20,15 +23,24 @@ from estatemirror.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach."""
     return f"{_shared_root(spark)}/estatemirror/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them without their lineage."""
-    return _written(rows, new_folder(rows.sparkSession, "step"))
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once and return them without their lineage. ``options`` go to the Parquet writer."""
+    return written(rows, _step_folder(rows.sparkSession), **options)
+
+
+def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and in the same pass compute each named aggregate over all rows."""
+    observation = Observation()
+    observed = rows.observe(observation, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return materialize(observed), observation.get
 
 
 def materialize_counting(rows: DataFrame, /, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -46,17 +58,41 @@ class Iteration:
         """Like ``materialize_counting``. The state that the call before returned can no longer be read."""
         spark, observation = rows.sparkSession, Observation()
         counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-        superseded, self._own_folder = self._own_folder, new_folder(spark, "step")
-        state = _written(rows.observe(observation, *counters), self._own_folder)
+        superseded, self._own_folder = self._own_folder, _step_folder(spark)
+        state = written(rows.observe(observation, *counters) if counters else rows, self._own_folder)
         if superseded:
-            file_system, location = folders.locate(spark, superseded)
-            file_system.delete(location, True)
-        return state, observation.get
+            _remove_step_folder(spark, superseded)
+        return state, observation.get if counters else {}
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Release what is materialized inside the block when it ends. What must last has to be ``written``."""
+    made: list[str] = []
+    token = _short_lived_folders.set(made)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for folder in made:
+            _remove_step_folder(spark, folder)
+
+
+def written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """``rows`` as read back from a new Parquet folder."""
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _step_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "step")
+    _short_lived_folders.get([]).append(folder)
+    return folder
+
+
+def _remove_step_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = folders.locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -83,7 +83,7 @@ class TableStore:
         """
         head = {"tables": self._tables | dict(tables), "progress": self.progress | progress, "event": event}
         path = self._commit_path(self.version + 1)
-        folders.create_text(self.spark, path, json.dumps(head), f"{self.root}/drafts")
+        folders.create_file(self.spark, path, json.dumps(head).encode(), f"{self.root}/drafts")
         self.version += 1
         self._tables, self.progress = head["tables"], head["progress"]
 
