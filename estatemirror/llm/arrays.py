@@ -71,6 +71,12 @@ class Ragged:
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def of_lists(cls, lists: pa.ListArray, values: pa.Array | None = None) -> Ragged:
+        """The rows of a list column, holding its elements or else ``values``. A null is an empty row."""
+        values = lists.flatten() if values is None else values
+        return cls(np.asarray(values), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+
     @classmethod
     def of_rows(cls, rows: Sequence[np.ndarray | Sequence[int]], dtype: type) -> Ragged:
         values = np.concatenate([np.asarray(row, dtype) for row in (*rows, ())])

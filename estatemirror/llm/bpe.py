@@ -82,7 +82,7 @@ class Tokenizer:
         return Ragged(ids.values, ids.offsets[np.searchsorted(starts, texts.offsets)])
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
-        ids = Ragged(lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+        ids = Ragged.of_lists(lists, lists.flatten().fill_null(-1))
         tokens = self._spellings.take(pa.array(ids.values, mask=(ids.values < 0) | (ids.values >= self.size)))
         spelled = Ragged.of_bytes(tokens)
         unreadable = (ids.where(np.asarray(tokens.is_null())).lengths > 0) | np.asarray(lists.is_null())

@@ -8,33 +8,117 @@ Where an operator's output is bulky they give its SHA-256 digest, by which two r
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatemirror.llm import bpe, language_id, quality, token_counts
-from estatemirror.llm.arrays import Ragged, offsets_of
+from estatemirror.llm import (
+    bpe,
+    class_lm,
+    decontamination,
+    language_id,
+    near_duplicates,
+    quality,
+    token_counts,
+    training_shards,
+    url_filter,
+)
+from estatemirror.llm.arrays import Ragged
 from estatemirror.llm.runtime import arrow_function
-from estatemirror.storage.scratch import materialize
+from estatemirror.storage.scratch import materialize, new_folder
+
+# The host, path and verdict of each URL rule that applies unless others are given.
+URL_RULES = (
+    ("com", "/", url_filter.ALLOW),
+    ("example.com", "/en/", url_filter.BLOCK),
+    ("www.example.com", "/en/", url_filter.ALLOW),
+    ("net", "/es/", url_filter.BLOCK),
+    ("net", "/fr/", url_filter.BLOCK),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def plain_sql() -> dict[str, str]:
+    """What some of the jobs return, stated in DuckDB's SQL over views named like the tables."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*.sql"))}
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the size of its set of five-word shingles and its group at a similarity of 0.8."""
+    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 13-word windows of the benchmark, and from which items."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a class bigram model. A seventh is ``held_out`` of learning."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = class_lm.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of the ids and the decoded bytes."""
-    tokenizer = bpe.load_tokenizer(rank_file)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    return encoded.select(
+    return encode_with_digests(read_table(spark, data_dir, "documents"), bpe.load_tokenizer(rank_file)).drop("token_ids")
+
+
+def encode_with_digests(documents: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
+    """The ids of every row, their digest as little-endian 32-bit integers, and that of what they decode to."""
+    return bpe.encode(documents, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         arrow_function(_id_digests, "string")("token_ids").alias("ids_sha256"),
         F.sha2(tokenizer.decoded("token_ids"), 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Whether every page is allowed or blocked, and by which rule. A page that no rule fits is allowed."""
+    if rules is None:
+        rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+        rules = spark.range(0, 1, 1, 1).select(F.inline(rows).alias("host", "path", "verdict"))
+    judged = url_filter.judge(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def training_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = "epoch 0", rank_file: str | None = None
+) -> DataFrame:
+    """Write all documents as shards of 2048-token sequences, and list every slot as read back from the files.
+
+    The shards go to ``output_dir``, or else to a new folder in the shared working space.
+    """
+    folder = output_dir or new_folder(spark, "shards")
+    training_shards.write_shards(read_table(spark, data_dir, "documents"), bpe.load_tokenizer(rank_file), folder, key)
+    return training_shards.read_shards(spark, folder).withColumn("record_sha256", F.sha2("record", 256)).drop("record")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A fifth is ``held_out`` of learning, to measure accuracy on."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, of=5))
@@ -72,5 +156,4 @@ def _in_fold(fold: int, *, of: int) -> Column:
 
 
 def _id_digests(lists: pa.ListArray) -> pa.Array:
-    ids = Ragged(lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy()))
-    return pa.array([hashlib.sha256(row).hexdigest() for row in ids])
+    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in Ragged.of_lists(lists)])

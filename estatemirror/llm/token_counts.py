@@ -61,7 +61,7 @@ def count_by_span(documents: DataFrame, tokenizer: Tokenizer, spans: Column, rul
 
     def kernel(texts: Ragged, lists: pa.ListArray) -> pa.StructArray:
         starts, ends = lists.flatten().flatten()
-        rows = Ragged(starts.fill_null(0).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+        rows = Ragged.of_lists(lists, starts.fill_null(0))
         return _attribute(texts, tokenizer, rows, ends.fill_null(len(texts.values)).to_numpy(), rule)
 
     bounds = spans.cast("array<struct<start: bigint, end: bigint>>")
