@@ -11,6 +11,8 @@ from estatemirror.storage.scratch import materialize
 
 # Up to this many different texts in a block, comparing them costs less than indexing them.
 DIRECT_COMPARISON_LIMIT = 32
+# The pairs between the rows of two texts are produced in tiles with about this many rows on a side.
+TILE_SIDE = 128
 
 
 def close_pairs(rows: DataFrame, max_edits: int, direct_limit: int = DIRECT_COMPARISON_LIMIT) -> DataFrame:
@@ -28,19 +30,35 @@ def close_pairs(rows: DataFrame, max_edits: int, direct_limit: int = DIRECT_COMP
     texts = materialize(lookup(texts, sizes, "block", "inner").where("block_texts > 1 OR copies > 1"))
 
     candidates = _sharing_a_rest(texts.where("block_texts > 1"), max_edits, direct_limit)
-    candidates = with_parent(candidates, "id", texts, "inner", block="block", text="text")
-    candidates = with_parent(candidates, "other_id", texts, "inner", other_block="block", other="text")
-    near = candidates.where("block = other_block").select(
-        "block", "text", "other", F.levenshtein("text", "other", max_edits).alias("edits")
+    candidates = with_parent(candidates, "id", texts, "inner", block="block", text="text", copies="copies")
+    candidates = with_parent(
+        candidates, "other_id", texts, "inner", other_block="block", other="text", other_copies="copies"
     )
-    equal = texts.where("copies > 1").selectExpr("block", "text", "text AS other", "0 AS edits")
-    matches = near.where("edits >= 0").unionByName(equal)
+    edits = F.levenshtein("text", "other", max_edits)
+    near = candidates.where("block = other_block").withColumn("edits", edits).where("edits >= 0")
+    equal = texts.where("copies > 1").selectExpr(
+        "block", "text", "copies", "text AS other", "copies AS other_copies", "0 AS edits"
+    )
+    matches = near.select(*equal.columns).union(equal).withColumn("match", F.monotonically_increasing_id())
+    return _pairs_of_rows(rows, materialize(matches))
+
+
+def _pairs_of_rows(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Pair each row of one text with each of the other. Tiles are join keys, so a huge group is spread out."""
+
+    def side(text: str, copies: str, partner_copies: str) -> DataFrame:
+        sizes = f"ceil({copies} / {TILE_SIDE}) AS strips", f"ceil({partner_copies} / {TILE_SIDE}) AS partner_strips"
+        own = matches.selectExpr("match", "edits", "block", f"{text} AS text", *sizes)
+        return dealt_out(lookup(rows, own, ["block", "text"], "inner"), "id").selectExpr(
+            "match", "edits", "id", "pmod(xxhash64(id), strips)", "explode(sequence(0, partner_strips - 1))"
+        )
 
-    # Many rows may share one text. Dealing them out by id spreads the pairs they form over tasks.
-    first = dealt_out(lookup(rows, matches, ["block", "text"], "inner"), "id")
-    second = rows.selectExpr("id AS other_id", "block", "text AS other")
+    tile = ["match", "edits", "row", "column"]
+    first = side("text", "copies", "other_copies").toDF("match", "edits", "id", "row", "column")
+    second = side("other", "other_copies", "copies").toDF("match", "edits", "other_id", "column", "row")
     return (
-        lookup(first, second, ["block", "other"], "inner")
+        dealt_out(first, *tile)
+        .join(dealt_out(second, *tile).hint("merge"), tile)
         .where("edits > 0 OR id < other_id")
         .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b", "edits")
     )

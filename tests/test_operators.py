@@ -123,6 +123,14 @@ def test_close_pairs_are_all_found(spark, max_edits, direct_limit):
     assert_same_rows(close_pairs(frame, max_edits, direct_limit), expected)
 
 
+def test_the_pairs_of_one_large_group_are_spread_evenly(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    settings({"spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(12_000).selectExpr("id", "'one address' AS block", "'one name' AS text")
+    shares = [pairs for _, pairs in close_pairs(rows, 2).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 12_000 * 11_999 // 2 and max(shares) < 2 * sum(shares) / 16
+
+
 def test_lookup_matches_no_null_key(spark):
     rows = spark.createDataFrame([(None, 1), ("a", 2), ("A", 3)], "key string, n int")
     table = spark.createDataFrame([(None, "null"), ("a", "found")], "key string, value string")
