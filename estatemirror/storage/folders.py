@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    file_system, location = locate(spark, folder)
-    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+def last_entry(spark: SparkSession, folder: str, glob: str) -> str | None:
+    """The greatest name in a folder that matches ``glob``. The other names are not brought into Python."""
+    file_system, pattern = locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{glob}")
+    in_order = file_system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def list_entries(spark: SparkSession, folder: str) -> list[str]:

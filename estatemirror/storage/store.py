@@ -4,13 +4,16 @@ Data is only ever written to new folders. A numbered commit file then names the
 up each table, together with the job's progress. Readers follow the newest commit, so they never
 see the output of a job that died half way, and a restarted job knows exactly what is done.
 
+Paths under the root are saved relative to it, so a store can be copied or moved.
+
 A store has one writer at a time. A writer that finds its commit number taken fails.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 from typing import Any
 from uuid import uuid4
 
@@ -31,12 +34,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = folders.qualified(spark, root)
-        self.version = folders.count_entries(spark, f"{self.root}/commits")
+        newest = folders.last_entry(spark, f"{self.root}/commits", "[0-9]" * 12 + ".json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         self._tables: dict[str, Parts] = {}
         self.progress: dict[str, Any] = {}
         if self.version:
             head = json.loads(folders.read_text(spark, self._commit_path(self.version)))
-            self._tables, self.progress = head["tables"], head["progress"]
+            self._tables, self.progress = _with_paths(head["tables"], self._resolved), head["progress"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -81,11 +85,13 @@ class TableStore:
 
         ``event`` is kept with this commit alone; ``events`` reads them all back.
         """
-        head = {"tables": self._tables | dict(tables), "progress": self.progress | progress, "event": event}
+        tables, progress = self._tables | dict(tables), self.progress | progress
+        saved = _with_paths(tables, lambda path: path.removeprefix(f"{self.root}/"))
+        head = {"tables": saved, "progress": progress, "event": event}
         path = self._commit_path(self.version + 1)
         folders.create_file(self.spark, path, json.dumps(head).encode(), f"{self.root}/drafts")
         self.version += 1
-        self._tables, self.progress = head["tables"], head["progress"]
+        self._tables, self.progress = tables, progress
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Write ``tables`` side by side and let them replace their namesakes together."""
@@ -106,3 +112,10 @@ class TableStore:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
+
+    def _resolved(self, path: str) -> str:
+        return path if re.match(r"[\w+.-]+:/", path) else f"{self.root}/{path}"
+
+
+def _with_paths(tables: Mapping[str, Parts], change: Callable[[str], str]) -> dict[str, Parts]:
+    return {name: {change(path): condition for path, condition in parts.items()} for name, parts in tables.items()}

@@ -1,5 +1,6 @@
 """Commits are all or nothing, and working files go to the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -36,6 +37,14 @@ def test_a_writer_that_fell_behind_cannot_commit(spark, tmp_path):
     assert TableStore(spark, tmp_path).progress == {"winner": "first"}
 
 
+def test_a_copy_of_a_store_reads_its_own_newest_commit(spark, tmp_path):
+    for size in (1, 2, 3):
+        TableStore(spark, tmp_path / "original").publish({"a": spark.range(size)})
+    shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("*01.json*"))
+    rows = TableStore(spark, tmp_path / "copy").read("a")
+    assert rows.count() == 3 and all("/copy/" in path for path in rows.inputFiles())
+
+
 def test_working_files_go_to_the_checkpoint_folder_of_the_session(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
