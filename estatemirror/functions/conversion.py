@@ -11,8 +11,8 @@ _CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _OFFSET = r"Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?"
 _TIMESTAMP = rf"\A({_DAY}T{_CLOCK})(?:{_OFFSET})?\z"
 _DATE = rf"\A{_DAY}\z"
-# A JSON number, or a string of plain digits. The exponent is bounded to keep rounding cheap.
-_NUMBER = r"\A(?:=-?[\d.]+(?:[eE][+-]?\d{1,4})?|-?\d+(?:\.\d+)?)\z"
+# A JSON number, or a string of plain digits.
+_NUMBER = r"\A(?:=-?[\d.]+(?:[eE][+-]?\d+)?|-?\d+(?:\.\d+)?)\z"
 
 _EVERYDAY_DATE = r"[12]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 _EVERYDAY_FORMS = {
@@ -37,6 +37,10 @@ def cast(text: str, data_type: str) -> str:
         return text
     if data_type == "int":
         text = cast(text, "decimal(10,0)")
+    elif data_type.startswith("decimal"):
+        # A value with an extreme exponent is zero or too large for any decimal, and would take ages to round.
+        size = f"abs(try_cast({text} AS double))"
+        text = f"CASE WHEN {size} < 1e-50 THEN '0' WHEN {size} < 1e50 THEN {text} END"
     elif data_type == "timestamp_ntz":
         text = _timestamp_part(text, 1)
     return f"try_cast({text} AS {data_type})"

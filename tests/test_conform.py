@@ -42,6 +42,9 @@ def test_values_that_fit(spark):
         ("count_vertrage__c", Number("12.0"), 12),
         ("count_vertrage__c", Number("-2.5"), -3),
         ("count_vertrage__c", Number("1e3"), 1000),
+        ("count_vertrage__c", Number("1e00001"), 10),
+        ("count_vertrage__c", Number("0e99999999999"), 0),
+        ("wohnflache__c", Number("1e-999999999"), Decimal("0.00")),
         ("accounting_id__c", Number("12.50"), "12.50"),
         ("accounting_id__c", True, "true"),
         ("owner_note__c", '{"a": 1}', '{"a": 1}'),
@@ -57,6 +60,8 @@ def test_values_that_fit(spark):
 def test_values_that_do_not_fit(spark):
     cases = [
         ("wohnflache__c", Number("999.995"), "not_castable"),
+        ("wohnflache__c", Number("1e999999999"), "not_castable"),
+        ("wohnflache__c", Number("1e2147483647"), "not_castable"),
         ("wohnflache__c", "57,5", "not_castable"),
         ("wohnflache__c", "", "not_castable"),
         ("count_vertrage__c", Number("2147483648"), "not_castable"),
