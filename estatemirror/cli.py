@@ -13,22 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemirror.errors import UsageError
-from estatemirror.model.entities import LINKS, SYNCED_TABLES
+from estatemirror.model.entities import ALL_TABLES, LINKS, SYNCED_TABLES
 from estatemirror.model.runs import DEFAULT_LOOKBACK_HOURS, EXTRACT, FULL, INCREMENTAL, Run, landed_run
 from estatemirror.plans.catalog import jobs
 from estatemirror.plans.ingest.exports import account_json_export
 from estatemirror.plans.ingest.landing import land_account_export, land_runs
 from estatemirror.session import build_session
-from estatemirror.sources.api import DEFAULT_SLICES, configured_api
+from estatemirror.sources.api import configured_api
 from estatemirror.sources.dataset import SCHEMAS, Dataset
+from estatemirror.sources.requests import DEFAULT_SLICES, Selection
 from estatemirror.storage.database import Database
 from estatemirror.storage.replica import MOST_CHANGE_SETS, Replica
 from estatemirror.storage.scratch import new_folder
 from estatemirror.streaming.replica_feed import ReplicaFeed
-from estatemirror.sync.batches import Batch, sync_runs, sync_schedule
+from estatemirror.sync.batches import Batch, sync_runs, sync_schedule, unfinished_runs
 from estatemirror.sync.delivery import deliver
 from estatemirror.sync.lenient import sync_leniently
 
+logger = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit code, which is 1 if a batch failed."""
@@ -51,10 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", default="data", help="folder of the landed pages and the tables (default: data)")
     parser.add_argument("--api-url", help="query endpoint of the CRM")
     parser.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="cursors to open for each object")
+    parser.add_argument("--extra-field", action="append", default=[], help="a source field to fetch but not load")
+    parser.add_argument("--deleted", action="store_true", help="fetch deleted records too, so that they can be found")
     parser.add_argument("--run-id", type=int, help="load this landed run instead of fetching a new one")
     parser.add_argument("--now", type=_utc, help="the clock, in ISO 8601 (default: when the run started)")
     parser.add_argument("--defer-keys", action="store_true", help="let an account arrive before its new parent")
     parser.add_argument("--database", help="JDBC address of a database to deliver the synced rows to")
+    parser.add_argument("--constraints", action="store_true", help="give the database foreign keys and comments")
     parser.set_defaults(handler=_sync, command=FULL, hours=None)
     commands = parser.add_subparsers(title="commands")
 
@@ -73,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--json", action="store_true", help="it holds <run>/<object>/page-<n>.json, not Parquet")
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     command("export", _export, "fetch five fields of every account and export them as JSON")
+    command("deliver", _deliver, "bring the database up to the tables, such as after a reset or a repair")
     command("compact", _compact, "rewrite the tables with their pending changes merged in")
     command("jobs", None, "list the checks, reports and other jobs")
     job = command("run", _run_job, "run one of those jobs")
@@ -86,7 +93,13 @@ def _parser() -> argparse.ArgumentParser:
 def _sync(data: Dataset, options: argparse.Namespace) -> int:
     run, pages = _run_to_load(data, options)
     replica = data.working_copy(data.folder, SYNCED_TABLES)
-    return _finish(replica, sync_runs(replica, pages, [run], defer_keys=options.defer_keys), options)
+    earlier, batches = data["sync_runs"].where(F.col("run_id") < run.run_id), []
+    if options.run_id is None:
+        batches += sync_schedule(replica, data["api_pages"], earlier, defer_keys=options.defer_keys)
+    else:
+        for skipped in unfinished_runs(replica, earlier):
+            logger.warning("Run %d has landed but is not finished. The command resume loads it.", skipped.run_id)
+    return _finish(replica, batches + sync_runs(replica, pages, [run], defer_keys=options.defer_keys), options)
 
 
 def _resume(data: Dataset, options: argparse.Namespace) -> int:
@@ -116,6 +129,14 @@ def _export(data: Dataset, options: argparse.Namespace) -> None:
     account_json_export(spark, landing.folder, output_dir=data.folder)
 
 
+def _deliver(data: Dataset, options: argparse.Namespace) -> None:
+    database = Database.configured(data.spark, options.database)
+    if not database:
+        raise UsageError("Name the database with --database.")
+    replica = data.working_copy(data.folder, [spec for spec in ALL_TABLES if spec.name in data])
+    deliver(replica, database, constraints=options.constraints)
+
+
 def _compact(data: Dataset, options: argparse.Namespace) -> None:
     Replica(data.spark, data.folder).compact()
 
@@ -145,13 +166,14 @@ def _run_to_load(data: Dataset, options: argparse.Namespace) -> tuple[Run, DataF
     api = configured_api(data.spark, options.api_url)
     last_id = data["sync_runs"].agg(F.max("run_id")).first()[0] if "sync_runs" in data else None
     run = Run((last_id or 0) + 1, options.command, options.now or _utc(), options.hours)
-    return run, land_runs(_as_frame(data.spark, run), api, data, options.slices)
+    selection = Selection(extra_fields=options.extra_field, deleted=options.deleted)
+    return run, land_runs(_as_frame(data.spark, run), api, data, options.slices, selection)
 
 
 def _finish(replica: Replica, batches: Sequence[Batch], options: argparse.Namespace) -> int:
     replica.compact(more_than=0 if options.command == FULL else MOST_CHANGE_SETS)
     if database := Database.configured(replica.spark, options.database):
-        deliver(replica, database)
+        deliver(replica, database, constraints=options.constraints)
     return int(any(batch.status == "failed" for batch in batches))
 
 

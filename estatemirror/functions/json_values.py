@@ -3,7 +3,7 @@
 ``from_json`` into strings sends decimals through a double, and gives the same text for ``true``
 and ``"true"``, or for an object and a string that looks like one. So the JSON is *marked* first:
 numbers and flags become strings that start with ``=``, and strings that could be mistaken get
-the same prefix. A parsed *raw value* is then one of
+the same prefix. Keys stay as they are. A parsed *raw value* is then one of
 
 * ``=12.50``, ``=true``: a number or a flag, as written;
 * ``{...}``, ``[...]``: an object or an array;
@@ -12,16 +12,25 @@ the same prefix. A parsed *raw value* is then one of
 The functions take and return SQL text, so that they nest inside lambda expressions.
 """
 
+from uuid import uuid4
+
 from estatemirror.functions.columns import let
 
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _LITERAL = rf"{_NUMBER}|true|false"
 _STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _MISTAKABLE = r"[\[{=]|\\u00(?:[57][bB]|3[dD])"
-_VALUE = rf'(?:({_LITERAL})|"((?:{_MISTAKABLE}){_STRING_BODY})")'
+_VALUE = rf'(?:({_LITERAL})(?!\s*:)|"((?:{_MISTAKABLE}){_STRING_BODY})")'
 
 # Steps over whole strings from the previous match on, so that nothing inside one is taken for a value.
-_UP_TO_NEXT = rf'\G([^"\dtf-]*(?:"(?!{_MISTAKABLE}){_STRING_BODY}"[^"\dtf-]*)*+)'
+_PLAIN_OR_KEY = rf'"(?:(?!{_MISTAKABLE})|(?={_STRING_BODY}"\s*:)){_STRING_BODY}"'
+_UP_TO_NEXT = rf'\G([^"\dtf-]*(?:{_PLAIN_OR_KEY}[^"\dtf-]*)*+)'
+
+STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"""
+# ``from_json`` ignores what follows a value. A text is therefore parsed between two seals that it
+# cannot know, and it is one whole value only if it comes out as the single element between them.
+SEAL = uuid4().hex
 
 TRUE = "'=true'"
 FALSE = "'=false'"
@@ -34,6 +43,12 @@ def mark(json: str) -> str:
     return f"""regexp_replace({json}, r'{_UP_TO_NEXT}{_VALUE}', '$1"=$2$3"')"""
 
 
+def whole_value(json: str) -> str:
+    """The raw value of a text that is exactly one JSON value, else null."""
+    sealed = f"""from_json(concat('["{SEAL}",', {mark(json)}, ',"{SEAL}"]'), 'array<string>', {STRICT_OPTIONS})"""
+    return let("sealed", sealed, f"IF(size(sealed) = 3 AND get(sealed, 2) = '{SEAL}', get(sealed, 1), NULL)")
+
+
 def is_nested(raw: str) -> str:
     """Whether a raw value is an object or an array."""
     return f"(startswith({raw}, '{{') OR startswith({raw}, '['))"
@@ -68,6 +83,6 @@ def _is_literal(raw: str) -> str:
 
 
 def _unmarked(json: str) -> str:
-    bare_literals = rf"""regexp_replace({json}, r'"=(?<!\\"=)({_LITERAL})"', '$1')"""
-    bare_strings = r"""regexp_replace(text, r'"=(?<!\\"=)', '"')"""
+    bare_literals = rf"""regexp_replace({json}, r'"=(?<!\\"=)({_LITERAL})"(?!\s*:)', '$1')"""
+    bare_strings = rf"""regexp_replace(text, r'"=(?<!\\"=)(?!{_STRING_BODY}"\s*:)', '"')"""
     return let("text", bare_literals, f"""IF(contains(text, '"='), {bare_strings}, text)""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from estatemirror.functions import conversion, json_values
 from estatemirror.functions.columns import evaluated_once, let
 from estatemirror.model.entities import ALL_TABLES
+from estatemirror.model.site import at_this_site
 from estatemirror.model.spec import TableSpec
 from estatemirror.sources.records import landed_records
 
@@ -39,6 +40,7 @@ def check_records(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -
     ``state`` is ``deleted``, else ``invalid`` if there is a fault, else ``usable``.
     ``texts`` holds the loaded fields in column order, for ``typed_columns``.
     """
+    specs = at_this_site(records.sparkSession, specs)
     verdict = f"coalesce({per_table(specs, _verdict_at_a_glance)}, {_verdict_by_field(specs)})"
     return records.select("*", evaluated_once(F.expr(verdict)).alias("verdict")).selectExpr(
         *records.columns,

@@ -56,9 +56,17 @@ def pointers(rows: DataFrame, foreign_keys: Iterable[ColumnSpec], *carried: str)
     return rows.selectExpr(*carried, f"inline(array({entries}))").where("parent_key IS NOT NULL")
 
 
-def unresolved(keys: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of ``pointers`` that name no row of their parent table."""
-    return lookup(keys, all_keys(parents).toDF("parent_table", "parent_key"), ["parent_table", "parent_key"], "anti")
+def unresolved(keys: DataFrame, parents: Mapping[str, DataFrame], of_a_batch: bool = False) -> DataFrame:
+    """The rows of ``pointers`` that name no row of their parent table.
+
+    With ``of_a_batch`` the parents are first cut down to those that are named. Spark broadcasts the
+    names if it finds them few, and then the parent tables are scanned but not shuffled.
+    """
+    target = ["parent_table", "parent_key"]
+    stored = all_keys(parents).toDF(*target)
+    if of_a_batch:
+        stored = stored.join(keys.select(*target).distinct(), target, "semi")
+    return lookup(keys, stored, target, "anti")
 
 
 def dangling_keys(rows: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:

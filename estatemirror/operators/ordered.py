@@ -36,6 +36,22 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Column, value: Co
     return looked_back.select(*rows.columns, F.coalesce("_inside", "_carried").alias(name))
 
 
+def expanded_and_numbered(
+    rows: DataFrame, keys: Sequence[str], order: str, expand: Callable[[DataFrame], DataFrame], name: str
+) -> DataFrame:
+    """``expand(rows)``, numbered as ``name`` from 0 among equal keys, by ``order`` and then as they come out.
+
+    ``expand`` must not shuffle. It runs once, after the only shuffle of the rows.
+    """
+    expanded = expand(rows.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order))
+    marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    blocks = materialize(expanded.withColumns(marks))
+    stretches = blocks.groupBy("_block", *keys).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+    shift = F.coalesce(F.sum("_rows").over(_earlier(keys, "_block")), F.lit(0)) - F.col("_first")
+    shifted = blocks.join(materialize(stretches.withColumn("_shift", shift)), ["_block", *keys])
+    return shifted.select(*expanded.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
 def _look_back(
     rows: DataFrame,
     keys: Sequence[str],

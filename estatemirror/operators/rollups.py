@@ -35,9 +35,3 @@ def roll_up(
 def child_counts(children: DataFrame, key: str, name: str) -> DataFrame:
     """The parent's ``id`` and, as ``name``, its number of children, for parents that have any."""
     return children.groupBy(F.col(key).alias(KEY)).agg(F.count("*").alias(name))
-
-
-def most_common(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """For each ``key`` the non-null ``value`` that most of its rows have, the least one on a tie."""
-    tallies = rows.select(key, value).dropna().groupBy(key, value).count()
-    return tallies.groupBy(key).agg(F.min_by(value, F.struct(-F.col("count"), value)).alias(value))

@@ -50,13 +50,14 @@ def upsert(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Merge stamped, typed records into ``table``. The result has the table's columns and lineage.
 
     The wide table meets only the key, lineage and updatable columns of the changes. When those are
-    few enough for Spark to broadcast them, it streams through without a shuffle.
+    few enough for Spark to broadcast them, it streams through, and only rows that they name are shuffled.
     """
     if LINEAGE[0] not in table.columns:
         table = table.withColumns({name: F.lit(None).cast(STAMP_TYPE) for name in LINEAGE})
 
     # Most records are updates. Only those that came before any stored row need all their columns.
-    inserting = lookup(changes, _as_rivals(table, spec), KEY).where("rival IS NULL OR stamp < rival.first_stamp")
+    named = table.join(changes.select(KEY).distinct(), KEY, "semi")
+    inserting = lookup(changes, _as_rivals(named, spec), KEY).where("rival IS NULL OR stamp < rival.first_stamp")
     inserted = _updated_by_rival(collapse(inserting, spec, within=["rival"]), spec)
     rows = table.selectExpr(*spec.names, *LINEAGE).unionByName(inserted)
 

@@ -18,7 +18,7 @@ from estatemirror.model.spec import TableSpec
 from estatemirror.operators.conform import live_records, typed_columns, typed_value, usable_records, written_text
 from estatemirror.operators.joins import lookup
 from estatemirror.sources.dataset import Dataset
-from estatemirror.sources.records import is_data_key, landed_records, modified_after, source_fields
+from estatemirror.sources.records import is_data_key, landed_records, source_fields
 
 DEFAULT_FIELDS = ("Id", "Name", "OwnerId", "IsDeleted", "SystemModstamp", "BillingAddress")
 
@@ -111,12 +111,15 @@ def filter_not_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live records of each incremental run that were modified strictly after the run's cutoff."""
+    """The live records of each incremental run that were modified strictly after the run's cutoff.
+
+    A record without a readable time is not among them, although a sync keeps it in order to refuse it.
+    """
     data = Dataset(spark, data_dir)
     polls = data["sync_runs"].where(F.col("run_mode") == INCREMENTAL)
     cutoffs = polls.select("run_id", cutoff_column().alias("cutoff"))
     records = landed_records(lookup(data["api_pages"], cutoffs, "run_id", "inner"), fields=())
-    return records.where(~F.col("deleted") & modified_after(F.col("cutoff"))).selectExpr(
+    return records.where("NOT deleted AND modified_at > cutoff").selectExpr(
         "page_id", "position", "run_id", "table_name", "source_id AS id", "modified_at", "cutoff"
     )
 

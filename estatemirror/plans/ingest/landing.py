@@ -1,16 +1,40 @@
-"""Fetching runs from the live API and landing their pages."""
+"""Fetching runs, landing their pages, and explaining the requests that failed."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatemirror.functions import json_values
+from estatemirror.functions.columns import evaluated_once, let, mapped
 from estatemirror.model.entities import ACCOUNTS, EXPORTED_FIELDS
-from estatemirror.sources.api import DEFAULT_SLICES, configured_api, fetch_pages, sliced_requests, sync_requests
+from estatemirror.operators.frames import union_all
+from estatemirror.operators.joins import lookup
+from estatemirror.plans.ingest.paging import report_endings
+from estatemirror.sources.api import URL_SETTING, configured_api, fetch_pages, split_large
+from estatemirror.sources.cursors import FAILED_ENDINGS, cursor_endings, cursor_steps
 from estatemirror.sources.dataset import Dataset
 from estatemirror.sources.http_cursor import Api
-from estatemirror.sources.pages import page_summaries
-from estatemirror.storage.scratch import new_folder
+from estatemirror.sources.pages import bad_pages, page_summaries, pages_of
+from estatemirror.sources.requests import (
+    DEFAULT_SLICES,
+    Selection,
+    asked_query,
+    modified_after,
+    object_requests,
+    query_text,
+    run_objects,
+    sync_requests,
+)
+from estatemirror.storage.scratch import materialize, new_folder
+from estatemirror.storage.store import TableStore
+
+logger = logging.getLogger(__name__)
+
+# Why a page with this status is bad. Any other status is an "http_error".
+FAILURE_REASONS = {400: "bad_query", 401: "unauthorized", 200: "unreadable"}
 
 
 def land_api_pages(
@@ -19,32 +43,94 @@ def land_api_pages(
     *,
     api: Api | None = None,
     slices: int = DEFAULT_SLICES,
+    selection: Selection = Selection(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fetch every run of ``sync_runs`` into the data folder ``output_dir`` and count what landed."""
-    target = Dataset(spark, output_dir or new_folder(spark, "landing"))
-    pages = land_runs(Dataset(spark, data_dir)["sync_runs"], api or configured_api(spark), target, slices)
-    return (
-        page_summaries(pages)
-        .groupBy("run_id", "object_name")
-        .agg(
-            F.expr("count_if(page_no = 0) AS cursor_count"),
-            F.expr("count(*) AS page_count"),
-            F.expr("count_if(NOT good) AS bad_pages"),
-            F.expr("sum(record_count) AS record_count"),
-        )
+    """Land the pages of every run of ``sync_runs`` in the data folder ``output_dir``, and list them as stored.
+
+    The answers come from ``api``, or from the API in the session's settings. Without either, the runs
+    are replayed from the answers recorded in ``api_pages``, which land unchanged. A run that has pages
+    in ``output_dir`` is not fetched again. Slices that ended in a bad or absent page are logged and
+    listed in its table ``cursor_problems``.
+    """
+    source, target = Dataset(spark, data_dir), Dataset(spark, output_dir or new_folder(spark, "landing"))
+    runs = due = source["sync_runs"]
+    if "api_pages" in target:
+        due = runs.join(target["api_pages"].select("run_id").distinct(), "run_id", "anti")
+    if api or spark.conf.get(URL_SETTING, None):
+        land_runs(due, api or configured_api(spark), target, slices, selection)
+    else:
+        logger.warning("No API is configured. Replaying the answers that are recorded in %s.", source.folder)
+        _add_runs(target, due, _recorded_answers(source["api_pages"], due))
+
+    landed = lookup(target["api_pages"], run_objects(runs), ["run_id", "object_name"], "inner")
+    pages = materialize(page_summaries(landed.withColumn("body_sha256", F.sha2("body", 256))))
+    failed = cursor_endings(cursor_steps(pages)).where(F.col("ending").isin(*FAILED_ENDINGS))
+    report_endings(failed, TableStore(spark, target.folder))
+    return pages.select("run_id", "object_name", "cursor_id", "page_no", "http_status", "body_sha256", "modified_after")
+
+
+def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each bad page of the sync and the export is bad, with the server's whole answer and the query.
+
+    ``error_code`` and ``message`` are the server's own, if it answered with a JSON error or a list of them.
+    """
+    data = Dataset(spark, data_dir)
+    cutoffs = data["sync_runs"].select("run_id", modified_after())
+    synced = lookup(bad_pages(pages_of(data["api_pages"])), cutoffs, "run_id")
+    failures = [synced.withColumns({"job": F.lit("sync"), "query": asked_query(spark, F.col("modified_after"))})]
+    if "export_pages" in data:
+        query = F.coalesce("query", query_text(F.lit(", ".join(EXPORTED_FIELDS)), F.lit(ACCOUNTS.source_object)))
+        labels = {"job": F.lit("export"), "table_name": F.lit(ACCOUNTS.name), "query": query}
+        failures.append(bad_pages(data["export_pages"]).withColumns(labels))
+
+    first = "IF(startswith(raw, '['), get(from_json(raw, 'array<string>'), 0), raw)"
+    error = f"from_json({let('raw', json_values.whole_value('body'), first)}, 'errorCode string, message string')"
+    code, message = (
+        F.expr(f"IF({json_values.is_string(raw)}, {json_values.as_text(raw)}, NULL)")
+        for raw in ("error.errorCode", "error.message")
+    )
+    explained = union_all(failures).withColumn("error", evaluated_once(F.expr(error)))
+    return explained.select(
+        "job",
+        "page_id",
+        "run_id",
+        "table_name",
+        "http_status",
+        F.coalesce(mapped(F.col("http_status"), FAILURE_REASONS), F.lit("http_error")).alias("reason"),
+        code.alias("error_code"),
+        message.alias("message"),
+        F.col("body").alias("answer"),
+        "modified_after",
+        "query",
     )
 
 
-def land_runs(runs: DataFrame, api: Api, target: Dataset, slices: int = DEFAULT_SLICES) -> DataFrame:
+def land_runs(
+    runs: DataFrame, api: Api, target: Dataset, slices: int = DEFAULT_SLICES, selection: Selection = Selection()
+) -> DataFrame:
     """Fetch ``runs`` and add them and their pages to ``target`` in one commit. Returns the landed pages.
 
     Error responses are landed too, so that the sync fails the batch instead of loading part of it.
     """
-    return target.append({"api_pages": fetch_pages(sync_requests(runs, slices), api), "sync_runs": runs})["api_pages"]
+    api = api.with_deleted() if selection.deleted else api
+    return _add_runs(target, runs, fetch_pages(split_large(sync_requests(runs, slices, selection), api), api))
 
 
 def land_account_export(run: DataFrame, api: Api, target: Dataset, slices: int = DEFAULT_SLICES) -> None:
     """Fetch the exported fields of all accounts, unfiltered, into the ``export_pages`` of ``target``."""
-    requests = sliced_requests(run, ACCOUNTS.source_object, EXPORTED_FIELDS, slices=slices)
+    requests = split_large(object_requests(run, ACCOUNTS.source_object, EXPORTED_FIELDS, slices), api)
     target.append({"export_pages": fetch_pages(requests, api, obey_done=False)})
+
+
+def _recorded_answers(recorded: DataFrame, runs: DataFrame) -> DataFrame:
+    """The recorded pages that a client gets by reading each cursor of ``runs`` to its end."""
+    pages = lookup(recorded, run_objects(runs), ["run_id", "object_name"], "inner")
+    reached = materialize(cursor_steps(materialize(page_summaries(pages))).select("page_id"))
+    query = asked_query(recorded.sparkSession, F.col("modified_after"))
+    return pages.join(reached, "page_id", "semi").withColumn("query", query).select(*recorded.columns)
+
+
+def _add_runs(target: Dataset, runs: DataFrame, pages: DataFrame) -> DataFrame:
+    unlisted = runs.join(target["sync_runs"].select("run_id"), "run_id", "anti") if "sync_runs" in target else runs
+    return target.append({"api_pages": pages, "sync_runs": unlisted})["api_pages"]

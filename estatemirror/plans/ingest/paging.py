@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemirror.functions import json_values
+from estatemirror.functions.columns import let
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.operators.conform import check_records, shared_columns
-from estatemirror.operators.ordered import with_total_before
+from estatemirror.operators.ordered import expanded_and_numbered, with_total_before
 from estatemirror.sources.cursors import FAILED_ENDINGS, cursor_endings, cursor_steps
 from estatemirror.sources.dataset import Dataset
 from estatemirror.sources.pages import only_fields, open_pages, page_summaries, pages_of
@@ -24,29 +25,19 @@ logger = logging.getLogger(__name__)
 def page_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed record with its JSON text, whether it is deleted, invalid or repeated.
 
-    ``seq`` numbers the records of a run and table in arrival order. Only the pages' record counts
-    are put in order for that; a record adds its position to the offset of its page.
+    ``seq`` numbers the records of a run and table in arrival order.
     """
-    pages = pages_of(Dataset(spark, data_dir)["api_pages"])
-    sizes = materialize(page_summaries(pages).select("page_id", "run_id", "table_name", "record_count"))
-    offsets = with_total_before(sizes, ["run_id", "table_name"], F.col("page_id"), F.col("record_count"), "offset")
     as_object = "IF(startswith(raw, '{'), raw, '{}')"
     keys = F.filter(F.array_distinct(F.json_object_keys(F.expr(as_object))), is_data_key)
-    return (
-        record_texts(pages.join(offsets.select("page_id", "offset"), "page_id", "left"))
-        .selectExpr("*", f"json_tuple({as_object}, 'Id') AS raw_id")
-        .withColumn("field_count", F.size(keys))
-        .selectExpr(
-            "page_id",
-            "position",
-            "run_id",
-            "table_name",
-            "offset + position AS seq",
-            f"{json_values.as_display('raw_id')} AS id",
-            "field_count",
-            f"coalesce({json_values.as_json('raw')}, 'null') AS record",
-        )
-    )
+    key = F.expr(let("raw_id", f"from_json({as_object}, 'Id string').Id", json_values.as_display("raw_id")))
+
+    def records(pages: DataFrame) -> DataFrame:
+        described = record_texts(pages).withColumns({"id": key, "field_count": F.size(keys)})
+        return described.select("page_id", "position", "run_id", "table_name", "id", "field_count", "record")
+
+    landed = pages_of(Dataset(spark, data_dir)["api_pages"])
+    numbered = expanded_and_numbered(landed, ["run_id", "table_name"], "page_id", records, "seq")
+    return numbered.select("page_id", "position", "run_id", "table_name", "seq", "id", "field_count", "record")
 
 
 def api_paged_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

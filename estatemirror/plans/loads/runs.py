@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemirror.model.entities import SYNCED_TABLES
-from estatemirror.model.runs import FULL, INCREMENTAL, Run, earliest_runs, landed_run
+from estatemirror.model.runs import FULL, INCREMENTAL, Run, chosen_run, earliest_runs
 from estatemirror.operators.upsert import action
 from estatemirror.plans.loads.overview import compacted_overview
 from estatemirror.sources.dataset import Dataset
@@ -32,7 +32,7 @@ def sync_full(
     Returns every row afterwards, with the ``action`` that the run took on it.
     """
     data = Dataset(spark, data_dir)
-    return _sync_and_show(data, _chosen_run(data, FULL, run_id), output_dir)
+    return _sync_and_show(data, chosen_run(data["sync_runs"], FULL, run_id), output_dir)
 
 
 def sync_incremental(
@@ -50,7 +50,7 @@ def sync_incremental(
     without hours looks back 24. Returns every row afterwards, with the ``action`` taken on it.
     """
     data = Dataset(spark, data_dir)
-    runs = [run.looking_back(hours, now) for run in _chosen_run(data, INCREMENTAL, run_id)]
+    runs = [run.looking_back(hours, now) for run in chosen_run(data["sync_runs"], INCREMENTAL, run_id)]
     return _sync_and_show(data, runs, output_dir)
 
 
@@ -67,7 +67,7 @@ def reset_and_reload(
     for name in children_first:
         replica.empty(name)
         logger.info("%s has %d rows after the reset", name, replica.count(name))
-    for batch in sync_runs(replica, data["api_pages"], _chosen_run(data, FULL, run_id)):
+    for batch in sync_runs(replica, data["api_pages"], chosen_run(data["sync_runs"], FULL, run_id)):
         logger.info("%s has %d rows after the reload", batch.table_name, batch.rows_after)
     return compacted_overview(replica, "created_date")
 
@@ -98,13 +98,6 @@ def sync_restart(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return compacted_overview(resumed, F.col("last_stamp.run_id").alias("last_run_id")).drop("amount")
 
 
-def _chosen_run(data: Dataset, mode: str, run_id: int | None) -> list[Run]:
-    """The named run, or the first of its mode. The list is empty if no such run has landed yet."""
-    if run_id is None:
-        return earliest_runs(data["sync_runs"], 1, mode)
-    return [landed_run(data["sync_runs"], mode, run_id)]
-
-
 def _sync_and_show(data: Dataset, runs: Sequence[Run], output_dir: str | None) -> DataFrame:
     replica = data.working_copy(output_dir, SYNCED_TABLES)
     first_epoch = replica.epoch + 1

@@ -48,7 +48,7 @@ def replica_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored values that differ from their id's last usable record and that no sync will fix.
 
-    An update overwrites only three columns. Only ``reset_and_reload`` refreshes the others.
+    An update overwrites only three columns. ``repair_stored_rows`` refreshes the others.
     """
     data = Dataset(spark, data_dir)
     return union_all(_frozen_differences(data[spec.name], data["api_pages"], spec) for spec in SYNCED_TABLES)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemirror.functions.columns import ascii_lower
-from estatemirror.model.entities import ALL_TABLES
+from estatemirror.model.site import at_this_site
 from estatemirror.model.spec import ColumnSpec
 from estatemirror.operators.conform import FIELD_MISSING, NOT_CASTABLE, NULL_VALUE, TOO_LONG, live_records, per_table
 from estatemirror.sources.dataset import Dataset
@@ -21,7 +21,7 @@ from estatemirror.sources.records import is_data_key, landed_records
 
 def check_fields_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded fields that a record lacks. A null is present; a key in another case is not."""
-    fields = _column_map(lambda column: (column.name, column.source), "string")
+    fields = _column_map(spark, lambda column: (column.name, column.source), "string")
     return _faults(spark, data_dir, FIELD_MISSING, f"({fields})[column_name] AS source_field")
 
 
@@ -32,7 +32,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text with more code points than its column takes, not counting trailing spaces."""
-    limits = _column_map(lambda column: (column.name, column.max_length), "int")
+    limits = _column_map(spark, lambda column: (column.name, column.max_length), "int")
     details = f"({limits})[column_name] AS max_length", "length(rtrim(value)) AS actual_length"
     return _faults(spark, data_dir, TOO_LONG, *details)
 
@@ -53,7 +53,7 @@ def source_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", F.map_keys("fields").alias("keys"))
         .agg(F.count("*").alias("records"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"))
     )
-    loaded = F.expr(_column_map(lambda column: (column.source.lower(), column.source), "string"))
+    loaded = F.expr(_column_map(spark, lambda column: (column.source.lower(), column.source), "string"))
     return (
         layouts.withColumn("field_name", F.explode(F.array_distinct("keys")))
         .where(is_data_key(F.col("field_name")))
@@ -77,9 +77,9 @@ def _faults(spark: SparkSession, data_dir: str, problem: str, *details: str) ->
     )
 
 
-def _column_map(entry: Callable[[ColumnSpec], tuple], value_type: str) -> str:
+def _column_map(spark: SparkSession, entry: Callable[[ColumnSpec], tuple], value_type: str) -> str:
     """SQL for a constant map with one entry for each loaded column of the row's table."""
     return per_table(
-        ALL_TABLES,
+        at_this_site(spark),
         lambda spec: f"from_json('{json.dumps(dict(map(entry, spec.loaded)))}', 'map<string, {value_type}>')",
     )

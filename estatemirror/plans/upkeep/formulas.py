@@ -7,20 +7,19 @@ Stored copies are ignored, and copies of one contract or link count once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatemirror.functions.columns import is_true, mapped, tidy
+from estatemirror.functions.columns import is_true, tidy
 from estatemirror.functions.periods import CONTRACT_PERIOD, DEFAULT_AS_OF, LINK_PERIOD
 from estatemirror.model.entities import MANAGEMENT, OBJEKTS, SINGLE_UNIT, UNIT_COUNT_COLUMNS
-from estatemirror.operators.frames import union_all
+from estatemirror.operators.frames import empty_frame, union_all
 from estatemirror.operators.intervals import unbroken_spans
 from estatemirror.operators.joins import lookup, with_parent
-from estatemirror.operators.rollups import most_common, roll_up
-from estatemirror.sources.dataset import Dataset
+from estatemirror.operators.rollups import roll_up
+from estatemirror.sources.dataset import SCHEMAS, Dataset
 
 UNIT_FORMULAS = {
     "difference_we__c": "try_subtract(anzahl_we__c, apartment_unit__c)",
@@ -34,7 +33,6 @@ LAST_END_COLUMNS = {MANAGEMENT: "verwaltervertragsende__c", SINGLE_UNIT: "vertra
 RUNNING_FLAGS = {MANAGEMENT: "check_today_with_last_vertrage_date__c", SINGLE_UNIT: "check_today_with_last_sev_date__c"}
 LABEL = "concat_ws(' ', objekt_id__c, name)"
 
-OTHER_CITIES = "Sonstige"
 VIEW_LINK = '<a href="/%s" target="_blank">Öffnen</a>'
 
 
@@ -93,25 +91,22 @@ def refresh_building_fields(
 
 
 def refresh_status_formulas(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: date = DEFAULT_AS_OF,
-    notice_days: int = 183,
-    city_groups: Mapping[str, str] | None = None,
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, notice_days: int = 183
 ) -> DataFrame:
     """The five text formulas of each building, and in ``stale_columns`` those whose stored copy differs.
 
-    * ``city_group__c``: from ``city_groups``, keyed by the lower-case city; else the group that most
-      buildings of the city carry; else the catch-all group.
+    * ``city_group__c``: the group last entered for its city in ``city_groups``, whatever the city's case
+      and outer spaces.
     * ``management_level__c``: ``premium`` with both a management and a single-unit contract in force,
       ``standard`` with the first alone, ``basic`` with the second alone.
-    * ``property_manager__c``: the name of the user in charge. Users are not mirrored, so it is the
-      name that most buildings with the same ``owner_id`` carry.
+    * ``property_manager__c``: the name that ``users`` has for its ``owner_id``.
     * ``verwaltungsstatus__c``: ``active`` under a management contract, or ``notice given`` if cover
       ends within ``notice_days`` even with renewals; else ``onboarding`` if one is to come, and
       ``ended`` if all are past.
     * ``view_link__c``: the link that opens the building.
+
+    Where ``city_groups`` or ``users`` is absent or has no answer, the stored value is kept and its
+    column is named in ``not_recomputed``.
     """
     data = Dataset(spark, data_dir)
     buildings = data["objekts"].withColumn("city", tidy("address_city"))
@@ -123,17 +118,15 @@ def refresh_status_formulas(
         "has_unit_contract": (F.col("contract_kind") == SINGLE_UNIT) & today.between(first, last),
     }
     spans = unbroken_spans(data["customer_contracts"], ["objekt__c", "contract_kind"], CONTRACT_PERIOD)
-    facts = roll_up(buildings, spans, "objekt__c", maxima=cover)
-    facts = lookup(facts, most_common(buildings, "city", "city_group__c").toDF("city", "usual_group"), "city")
-    managers = most_common(buildings, "owner_id", "property_manager__c").toDF("owner_id", "usual_manager")
+    facts = _with_group_and_user(roll_up(buildings, spans, "objekt__c", maxima=cover), data)
 
     managed, has_unit_contract = F.col("managed_until").isNotNull(), F.col("has_unit_contract")
     fresh = {
-        "city_group__c": F.coalesce(mapped(F.col("city"), city_groups or {}), "usual_group", F.lit(OTHER_CITIES)),
+        "city_group__c": F.coalesce("listed_group", "city_group__c"),
         "management_level__c": (
             F.when(managed & has_unit_contract, "premium").when(managed, "standard").when(has_unit_contract, "basic")
         ),
-        "property_manager__c": F.col("usual_manager"),
+        "property_manager__c": F.coalesce("user_name", "property_manager__c"),
         "verwaltungsstatus__c": (
             F.when(F.col("managed_until") > today + notice_days, "active")
             .when(managed, "notice given")
@@ -143,9 +136,10 @@ def refresh_status_formulas(
         "view_link__c": F.format_string(VIEW_LINK, F.url_encode("id")),
     }
     stale = F.concat_ws(",", *[F.when(~value.eqNullSafe(F.col(name)), name) for name, value in fresh.items()])
-    return lookup(facts, managers, "owner_id").select(
-        "id", *[value.alias(name) for name, value in fresh.items()], stale.alias("stale_columns")
-    )
+    looked_up = {"city_group__c": "listed_group", "property_manager__c": "user_name"}
+    kept = F.concat_ws(",", *[F.when(F.isnull(answer), name) for name, answer in looked_up.items()])
+    values = [value.alias(name) for name, value in fresh.items()]
+    return facts.select("id", *values, stale.alias("stale_columns"), kept.alias("not_recomputed"))
 
 
 def unit_contract_summary(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -193,6 +187,16 @@ def parent_lookup_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_group_and_user(buildings: DataFrame, data: Dataset) -> DataFrame:
+    """Add ``listed_group`` and ``user_name``. A blank one is no answer."""
+    entries, users = (
+        data[name] if name in data else empty_frame(data.spark, SCHEMAS[name]) for name in ("city_groups", "users")
+    )
+    by_city = entries.where("trim(city_group) != ''").groupBy(tidy("city").alias("city"))
+    grouped = lookup(buildings, by_city.agg(F.trim(F.max_by("city_group", "entry_id")).alias("listed_group")), "city")
+    return with_parent(grouped, "owner_id", users, user_name="nullif(trim(name), '')")
+
+
 def _with_unit_counts(buildings: DataFrame, units: DataFrame) -> DataFrame:
     counts = {name: F.col("type_of_unit__c") == unit_type for name, unit_type in UNIT_COUNT_COLUMNS.items()}
     return roll_up(buildings, units, "objekt__c", counts)

@@ -1,13 +1,9 @@
-"""Fetching from the live API with many cursors at once.
-
-A cursor can only be read page by page, so each object is cut into slices of time, and every slice
-is a query of its own in a task of its own.
-"""
+"""Fetching from the live API with many cursors at once, each in a task of its own."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -18,90 +14,59 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from estatemirror.errors import UsageError
-from estatemirror.model.entities import ALL_TABLES, LINKS
-from estatemirror.model.runs import EXTRACT, FULL, INCREMENTAL, cutoff_column
-from estatemirror.model.spec import TableSpec
-from estatemirror.operators.frames import union_all
 from estatemirror.sources import http_cursor
 from estatemirror.sources.http_cursor import Api
-from estatemirror.sources.pages import CURSORS_PER_RUN, PAGE_SCHEMA, PAGES_PER_CURSOR
+from estatemirror.sources.pages import PAGE_SCHEMA
+from estatemirror.sources.requests import slice_query, slice_seconds, split
+from estatemirror.storage.scratch import Iteration
 
 URL_SETTING = "spark.estatemirror.api.url"
+VERSION_SETTING = "spark.estatemirror.api.version"
 TOKEN_VARIABLE = "ESTATEMIRROR_API_TOKEN"
 
-DEFAULT_SLICES = 8
-# Slices of a whole object are spread over this many days before the run. The first has no lower end.
-HISTORY_DAYS = 3650
+MOST_RECORDS_PER_SLICE = 200_000
+# A slice is cut at least this finely, so that a burst of records is hemmed in within a few rounds.
+_LEAST_PARTS = 16
 
 
 def configured_api(spark: SparkSession, url: str | None = None) -> Api:
-    """The API at ``url`` or in the session's settings, with the environment's token."""
+    """The API at ``url`` or in the session's settings, with the environment's token.
+
+    The address is that of the query endpoint or, if the settings name a version, that of the server.
+    """
     url, token = url or spark.conf.get(URL_SETTING, None), os.environ.get(TOKEN_VARIABLE)
     if not (url and token):
         raise UsageError(f"Fetching needs the setting {URL_SETTING} and the environment variable {TOKEN_VARIABLE}.")
+    if version := spark.conf.get(VERSION_SETTING, None):
+        url = f"{url.rstrip('/')}/services/data/v{version.removeprefix('v')}/query"
     return Api(url, token)
 
 
-def sync_requests(runs: DataFrame, slices: int = DEFAULT_SLICES, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """The queries for the rows of ``sync_runs``: the loaded fields of all records that are not deleted.
+def split_large(requests: DataFrame, api: Api, most_records: int = MOST_RECORDS_PER_SLICE) -> DataFrame:
+    """Cut slices again until none announces more than ``most_records``, or it spans a single second.
 
-    Full and incremental runs ask for the synced tables, and extract runs for the ownership links.
+    Otherwise the records of one bulk import would all come through one cursor, page after page.
     """
-    if not 0 < slices * len(specs) <= CURSORS_PER_RUN:
-        raise UsageError(f"A run takes between 1 and {CURSORS_PER_RUN // len(specs)} slices per object.")
-    return union_all(
-        sliced_requests(
-            runs.where(F.col("run_mode").isin([EXTRACT] if spec.name == LINKS.name else [FULL, INCREMENTAL])),
-            spec.source_object,
-            [column.source for column in spec.loaded],
-            condition="IsDeleted = false",
-            slices=slices,
-            first_cursor=place * slices,
-        )
-        for place, spec in enumerate(specs)
-    )
-
-
-def sliced_requests(
-    runs: DataFrame,
-    source_object: str,
-    fields: Sequence[str],
-    *,
-    condition: str | None = None,
-    slices: int = DEFAULT_SLICES,
-    first_cursor: int = 0,
-) -> DataFrame:
-    """One ``query`` per run and slice, for the records with ``after < sliced_by <= until``.
-
-    The slices of a run neither overlap nor leave a gap, and the last has no upper end. An incremental
-    run slices the time since its cutoff. Other runs slice by creation time, which does not change
-    while they are reading.
-    """
-    incremental = F.col("run_mode") == INCREMENTAL
-    start = F.when(incremental, cutoff_column()).otherwise(F.expr(f"started_at - INTERVAL {HISTORY_DAYS} DAYS"))
-    width = f"make_dt_interval(0, 0, 0, ((started_at - start) div INTERVAL 1 SECOND) div {slices})"
-    origin = "start - make_dt_interval(0, 0, 0, extract(SECOND FROM start) % 1)"
-    bounded = runs.select(
-        "*", start.alias("start"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
-    ).select(
-        "run_id",
-        F.lit(source_object).alias("object_name"),
-        (F.col("run_id") * CURSORS_PER_RUN + first_cursor + F.col("slice")).alias("cursor_id"),
-        F.when(incremental, "LastModifiedDate").otherwise("CreatedDate").alias("sliced_by"),
-        F.when(incremental | (F.col("slice") > 0), F.expr(f"{origin} + {width} * slice")).alias("after"),
-        F.when(F.col("slice") < slices - 1, F.expr(f"{origin} + {width} * (slice + 1)")).alias("until"),
-    )
-    limits = [
-        F.expr(f"concat(sliced_by, ' {comparison} ', replace(CAST({bound} AS string), ' ', 'T'), 'Z')")
-        for comparison, bound in ((">", "after"), ("<=", "until"))
-    ]
-    where = F.nullif(F.concat_ws(" AND ", F.lit(condition), *limits), F.lit(""))
-    select = F.lit(f"SELECT {', '.join(dict.fromkeys(fields))} FROM {source_object}")
-    return bounded.withColumn("query", F.concat_ws(" WHERE ", select, where))
+
+    def announced(queries: pa.Array) -> pa.Array:
+        return pa.array([query and api.total_size(query) for query in queries.to_pylist()], pa.int64())
+
+    cloudpickle.register_pickle_by_value(http_cursor)
+    asked = F.arrow_udf(announced, "bigint").asNondeterministic()(F.when(F.isnull("records"), slice_query(F.lit("Id"))))
+    too_large = (F.col("records") > most_records) & (slice_seconds() > 1)
+    requests, iteration = requests.withColumn("records", F.lit(None).cast("bigint")), Iteration()
+    while True:
+        sized = _over_connections(requests).withColumn("records", F.coalesce("records", asked))
+        requests, counts = iteration.advance(sized, too_large=too_large)
+        if not counts["too_large"]:
+            return requests
+        parts = F.when(too_large, F.greatest(F.ceil(2 * F.col("records") / most_records), F.lit(_LEAST_PARTS)))
+        marked = requests.withColumns({"parts": parts, "records": F.when(~too_large, F.col("records"))})
+        requests = split(marked, F.coalesce("parts", F.lit(1)))
 
 
 def fetch_pages(requests: DataFrame, api: Api, connections: int | None = None, obey_done: bool = True) -> DataFrame:
-    """Every response to ``requests`` as a landed page, errors included.
+    """Every response to ``requests`` as a landed page with its query, errors included.
 
     At most ``connections`` cursors are open at a time, one per core by default. A task holds one
     page at a time, and a task that is lost reads its cursors anew. Write the result before using
@@ -112,10 +77,10 @@ def fetch_pages(requests: DataFrame, api: Api, connections: int | None = None, o
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for request in (request for batch in batches for request in batch.to_pylist()):
             for page_no, (status, body) in enumerate(api.pages(request["query"], obey_done)):
-                if page_no == PAGES_PER_CURSOR:
-                    raise OverflowError("A cursor has too many pages. Fetch in more slices.")
+                if page_no == request["most_pages"]:
+                    raise OverflowError(f"A cursor has more than its share of {page_no} page ids.")
                 page = {
-                    "page_id": request["cursor_id"] * PAGES_PER_CURSOR + page_no,
+                    "page_id": request["cursor_id"] + page_no,
                     "page_no": page_no,
                     "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),
                     "http_status": status,
@@ -124,6 +89,9 @@ def fetch_pages(requests: DataFrame, api: Api, connections: int | None = None, o
                 yield pa.RecordBatch.from_pylist([request | page], schema)
 
     cloudpickle.register_pickle_by_value(http_cursor)
-    tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
-    dealt = requests.select("run_id", "object_name", "cursor_id", "query").repartition(tasks)
-    return dealt.mapInArrow(follow, PAGE_SCHEMA)
+    cursors = requests.select("run_id", "object_name", "cursor_id", "most_pages", "query")
+    return _over_connections(cursors, connections).mapInArrow(follow, PAGE_SCHEMA)
+
+
+def _over_connections(requests: DataFrame, connections: int | None = None) -> DataFrame:
+    return requests.repartition(connections or requests.sparkSession.sparkContext.defaultParallelism)

@@ -1,6 +1,6 @@
 """The tables of a data folder.
 
-A data folder holds ``<name>.parquet`` for each table. Pages may instead be JSON files in a folder
+A data folder holds ``<name>.parquet`` for each table. More pages may lie as JSON files in a folder
 ``api_pages``. If the data folder is also the root of a replica, the committed tables take
 precedence, so every report runs on freshly synced data as well.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import TableSpec
-from estatemirror.operators.frames import spread
-from estatemirror.sources.pages import PAGE_SCHEMA, read_page_files
+from estatemirror.operators.frames import spread, union_all
+from estatemirror.sources.page_files import read_page_files
+from estatemirror.sources.pages import PAGE_SCHEMA
 from estatemirror.storage import folders
 from estatemirror.storage.replica import Replica, changes_of
 from estatemirror.storage.scratch import new_folder
@@ -24,12 +25,15 @@ from estatemirror.storage.store import ALL_ROWS, Parts
 SCHEMAS = {spec.name: spec.ddl for spec in ALL_TABLES} | {
     "api_pages": PAGE_SCHEMA,
     "export_pages": (
-        "page_id bigint, cursor_id bigint, page_no int, fetched_at timestamp_ntz, http_status int, body string"
+        "page_id bigint, cursor_id bigint, page_no int, fetched_at timestamp_ntz, http_status int, body string, "
+        "query string"
     ),
     "sync_runs": "run_id bigint, run_mode string, started_at timestamp_ntz, lookback_hours int",
     "customer_contracts": (
         "id string, objekt__c string, unit__c string, contract_kind string, start_date date, end_date date"
     ),
+    "users": "id string, name string",
+    "city_groups": "entry_id bigint, city string, city_group string",
 }
 
 
@@ -42,16 +46,17 @@ class Dataset:
         self.folder = self._committed.store.root
 
     def __contains__(self, name: str) -> bool:
-        return name in self._committed.store or folders.exists(self.spark, self._plain_path(name))
+        return name in self._committed.store or self._has_plain_table(name) or self._has_page_files(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         store = self._committed.store
+        sources = [read_page_files(self.spark, f"{self.folder}/{name}")] if self._has_page_files(name) else []
         if name in store:
-            rows = self._committed.read(name) if name in self._committed.specs else store.read(name, SCHEMAS[name])
-        elif name == "api_pages" and folders.exists(self.spark, f"{self.folder}/api_pages"):
-            rows = read_page_files(self.spark.read, f"{self.folder}/api_pages")
-        else:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
+            is_mirrored = name in self._committed.specs
+            sources.append(self._committed.read(name) if is_mirrored else store.read(name, SCHEMAS[name]))
+        elif not sources or self._has_plain_table(name):
+            sources.append(self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name)))
+        rows = union_all(sources)
         # JSON compresses so well that a small file of pages holds a lot of parsing.
         return spread(rows) if name.endswith("_pages") else rows
 
@@ -88,7 +93,13 @@ class Dataset:
     def _parts(self, name: str) -> Parts:
         if name in self._committed.store:
             return self._committed.store.parts(name)
-        return {self._plain_path(name): ALL_ROWS} if name in self else {}
+        return {self._plain_path(name): ALL_ROWS} if self._has_plain_table(name) else {}
+
+    def _has_plain_table(self, name: str) -> bool:
+        return folders.exists(self.spark, self._plain_path(name))
+
+    def _has_page_files(self, name: str) -> bool:
+        return name == "api_pages" and folders.exists(self.spark, f"{self.folder}/{name}")
 
     def _plain_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

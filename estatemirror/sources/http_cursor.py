@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
@@ -72,6 +72,17 @@ class Api:
             visited.add(link)
             url = f"{endpoint.scheme}://{endpoint.netloc}{link}"
 
+    def total_size(self, query: str) -> int:
+        """How many records the first page of a query announces, or 0 if it does not say."""
+        status, body = next(self.pages(query))
+        total = _envelope(body).get("totalSize") if status == 200 else None
+        return total if type(total) is int else 0
+
+    def with_deleted(self) -> Api:
+        """The sister endpoint, which also finds deleted records."""
+        url = self.query_url.rstrip("/")
+        return replace(self, query_url=f"{url}All") if url.endswith("/query") else self
+
     def _get(self, url: str) -> tuple[int, str]:
         headers = {"Authorization": f"Bearer {self.token}", "Accept": "application/json"}
         for attempt in range(self.attempts):
@@ -86,12 +97,15 @@ class Api:
         return status, body
 
 
-def _next_link(body: str, obey_done: bool) -> str | None:
+def _envelope(body: str) -> dict:
     try:
         page = json.loads(body)
     except ValueError:
-        return None
-    if not isinstance(page, dict) or (obey_done and page.get("done") is not False):
-        return None
+        return {}
+    return page if isinstance(page, dict) else {}
+
+
+def _next_link(body: str, obey_done: bool) -> str | None:
+    page = _envelope(body)
     link = page.get("nextRecordsUrl")
-    return link if isinstance(link, str) else None
+    return link if isinstance(link, str) and (not obey_done or page.get("done") is False) else None

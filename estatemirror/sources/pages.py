@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from estatemirror.functions import conversion, json_values
 from estatemirror.functions.columns import evaluated_once, let, mapped
@@ -19,18 +18,15 @@ from estatemirror.model.spec import TableSpec
 
 PAGE_SCHEMA = (
     "page_id bigint, run_id bigint, object_name string, cursor_id bigint, page_no int, "
-    "fetched_at timestamp_ntz, http_status int, body string"
+    "fetched_at timestamp_ntz, http_status int, body string, query string"
 )
-ENVELOPE_SCHEMA = "struct<done: string, nextRecordsUrl: string, totalSize: string, records: {records}>"
+ENVELOPE_SCHEMA = "done: string, nextRecordsUrl: string, totalSize: string, records: {records}"
 FIELD_MAP = "map<string, string>"
 
-# Page ids that this library hands out rise with the run, the cursor and the page number.
-PAGES_PER_CURSOR = 2**24
-CURSORS_PER_RUN = 2**16
+PAGES_PER_RUN = 2**30
+RUN_ID_RULE = "A run id is a number below 2^32, such as 7 or 20250301, or a time such as 20250301020000."
 
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"""
-_ODD_RECORDS = f"from_json(odd.pages[0].records, 'array<string>', {_STRICT_JSON})"
+_ODD_RECORDS = f"from_json(odd.pages[1].records, 'array<string>', {json_values.STRICT_OPTIONS})"
 
 
 def pages_of(pages: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
@@ -47,8 +43,8 @@ def only_fields(pages: DataFrame, *fields: str) -> DataFrame:
     whose spelling the cut might change.
     """
     record = f"struct<{', '.join(f'`{name}`: variant' for name in fields)}>"
-    envelope = f"struct<done: variant, nextRecordsUrl: variant, totalSize: variant, records: array<{record}>>"
-    cut = let("parsed", _parse(_wrapped("body"), envelope), f"IF({_whole('parsed')}, to_json(parsed.pages[0]), NULL)")
+    envelope = f"done: variant, nextRecordsUrl: variant, totalSize: variant, records: array<{record}>"
+    cut = let("parsed", _parse(_wrapped("body"), envelope), f"IF({_whole('parsed')}, to_json(parsed.pages[1]), NULL)")
     respelt = rf"""cut RLIKE r'"(?:{"|".join(fields)})":(?:[-\d\[{{]|"-?Infinity")'"""
     return pages.withColumn("body", F.expr(let("cut", cut, f"IF(cut IS NULL OR {respelt}, body, cut)")))
 
@@ -57,10 +53,13 @@ def open_pages(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by what it says, parsing each page once.
 
     Adds ``good``; ``has_more``, true only if ``done`` is false; ``has_link``, true if a next page
-    is named; ``total_size``; and ``records``, each a map from field name to raw value.
+    is named; ``total_size``; and ``records``, each a map from field name to raw value. Of a key
+    that a record repeats, the last value counts.
     """
-    one_by_one = f"transform({_ODD_RECORDS}, element -> from_json(element, '{FIELD_MAP}', {_STRICT_JSON}))"
-    return _open(pages, FIELD_MAP, one_by_one)
+    as_map = f"from_json(element, '{FIELD_MAP}', {json_values.STRICT_OPTIONS})"
+    one_by_one = f"transform({_ODD_RECORDS}, element -> {as_map})"
+    records = F.expr(f"transform(records, fields -> {_last_of_each_key('fields')})")
+    return _open(pages, FIELD_MAP, one_by_one).withColumn("records", records)
 
 
 def open_pages_verbatim(pages: DataFrame) -> DataFrame:
@@ -73,33 +72,25 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     return open_pages(only_fields(pages)).withColumn("record_count", F.size("records")).drop("records")
 
 
-def read_page_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, specs: Sequence[TableSpec] = ALL_TABLES
-) -> DataFrame:
-    """Read files laid out as ``<run number>/<object>/page-<number>.json`` as landed pages.
+def bad_pages(pages: DataFrame) -> DataFrame:
+    """The pages that are bad, as they landed."""
+    judged = page_summaries(pages.withColumn("answer", F.col("body"))).where("NOT good")
+    return judged.withColumnRenamed("answer", "body").select(*pages.columns)
 
-    The pages of one run and object form one cursor and are numbered from 0. Spark lists no file of
-    zero bytes, so such a page shows up as missing rather than bad.
+
+def first_page_id(run_id: str) -> Column:
+    """Where the page ids that this library hands out for a run begin. They rise with the run.
+
+    It is null for a run id that does not follow ``RUN_ID_RULE``.
     """
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="page-*.json")
-    run, source, number = (
-        F.regexp_extract("_metadata.file_path", r"(\d*)/([^/]+)/page-(\d+)\.json$", part) for part in (1, 2, 3)
-    )
-    cursors = {spec.source_object: index for index, spec in enumerate(specs)}
-    unnumbered = F.raise_error(F.format_string("The run folder of %s has no number", "_metadata.file_path"))
-    run_id = F.when(run == "", unnumbered).otherwise(run.cast("bigint"))
-    cursor_id = run_id * CURSORS_PER_RUN + mapped(source, cursors)
-    written = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL '0.000001' SECOND")
-    return files.where(source.isin(*cursors)).select(
-        (cursor_id * PAGES_PER_CURSOR + number.try_cast("int")).alias("page_id"),
-        run_id.alias("run_id"),
-        source.alias("object_name"),
-        cursor_id.alias("cursor_id"),
-        number.try_cast("int").alias("page_no"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + written).alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
-    )
+    digits = f"CAST({run_id} AS string)"
+    time = f"regexp_replace(rpad({digits}, 14, '0'), '(....)(..)(..)(..)(..)(..)', '$1-$2-$3 $4:$5:$6')"
+    seconds = f"(try_cast({time} AS timestamp_ntz) - TIMESTAMP_NTZ '2000-01-01') div INTERVAL 1 SECOND"
+    rank = rf"""CASE
+        WHEN {run_id} BETWEEN 0 AND {2**32 - 1} THEN {run_id}
+        WHEN {digits} RLIKE r'^20(\d\d){{5,6}}$' THEN {2**32} + {seconds}
+    END"""
+    return F.expr(rank) * PAGES_PER_RUN
 
 
 def _open(pages: DataFrame, record_type: str, odd_records: str) -> DataFrame:
@@ -113,7 +104,7 @@ def _open(pages: DataFrame, record_type: str, odd_records: str) -> DataFrame:
         return f"CASE WHEN {_whole('usual')} THEN {from_usual} WHEN {_whole('odd')} THEN {from_odd} END"
 
     def field(name: str) -> str:
-        return either(f"usual.pages[0].{name}", f"odd.pages[0].{name}")
+        return either(f"usual.pages[1].{name}", f"odd.pages[1].{name}")
 
     return (
         pages.select(*kept, evaluated_once(F.expr(usual)).alias("usual"))
@@ -124,7 +115,7 @@ def _open(pages: DataFrame, record_type: str, odd_records: str) -> DataFrame:
             f"{field('done')} AS done",
             f"{field('nextRecordsUrl')} AS link",
             f"{field('totalSize')} AS total",
-            f"{either('usual.pages[0].records', odd_records)} AS found",
+            f"{either('usual.pages[1].records', odd_records)} AS found",
         )
         .selectExpr(
             *kept,
@@ -137,14 +128,24 @@ def _open(pages: DataFrame, record_type: str, odd_records: str) -> DataFrame:
     )
 
 
+def _last_of_each_key(fields: str) -> str:
+    """``from_json`` keeps every entry of a repeated key, and a lookup would find the first."""
+    keys = f"map_keys({fields})"
+    is_last = f"NOT array_contains(slice({keys}, place + 2, size({fields})), entry.key)"
+    without_repeats = f"map_from_entries(filter(map_entries({fields}), (entry, place) -> {is_last}))"
+    return f"IF(size(array_distinct({keys})) < size({fields}), {without_repeats}, {fields})"
+
+
 def _wrapped(body: str) -> str:
-    """Make a body the first of two array elements, as ``from_json`` would ignore anything after it."""
-    return f"""concat('{{"pages":[', {body}, ',null]}}')"""
+    seal = f'{{"seal":"{json_values.SEAL}"}}'
+    return f"""concat('{{"pages":[{seal},', {body}, ',{seal}]}}')"""
 
 
 def _parse(wrapped: str, envelope: str) -> str:
-    return f"from_json({wrapped}, 'pages array<{envelope}>, unreadable string', {_STRICT_JSON})"
+    schema = f"pages array<struct<seal: string, {envelope}>>, unreadable string"
+    return f"from_json({wrapped}, '{schema}', {json_values.STRICT_OPTIONS})"
 
 
 def _whole(parsed: str) -> str:
-    return f"({parsed}.unreadable IS NULL AND size({parsed}.pages) = 2 AND get({parsed}.pages, 0) IS NOT NULL)"
+    seals = " AND ".join(f"get({parsed}.pages, {place}).seal = '{json_values.SEAL}'" for place in (0, 2))
+    return f"({parsed}.unreadable IS NULL AND {seals} AND get({parsed}.pages, 1) IS NOT NULL)"

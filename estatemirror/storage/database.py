@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -53,32 +53,49 @@ class Database:
         return hashlib.sha256(self.url.encode()).hexdigest()[:12]
 
     def create_table(self, spec: TableSpec) -> None:
-        """Create the table with its primary key, unless it exists. Foreign keys are checked in Spark."""
+        """Create the table with its primary key, unless it exists."""
         with self._transaction() as connection:
             if not _has_table(connection, spec.name):
                 columns = ", ".join(self._declaration(column) for column in spec.columns)
                 _execute(connection, f'CREATE TABLE "{spec.name}" ({columns}, PRIMARY KEY ("{KEY}"))')
 
+    def add_constraints(self, specs: Sequence[TableSpec]) -> None:
+        """Enforce the foreign keys among these tables, and set their comments where the database has any."""
+        with self._transaction() as connection:
+            for spec in specs:
+                for statement in self.constraint_statements(spec, specs, _foreign_keys(connection, spec.name)):
+                    _execute(connection, statement)
+
+    def drop_foreign_keys(self, specs: Sequence[TableSpec]) -> None:
+        """Stop enforcing those that ``add_constraints`` made."""
+        with self._transaction() as connection:
+            for spec in specs:
+                own = {_constraint_name(spec, key) for key in spec.foreign_keys}
+                for name in own & _foreign_keys(connection, spec.name):
+                    _execute(connection, f'ALTER TABLE "{spec.name}" DROP CONSTRAINT "{name}"')
+
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert new ids and overwrite the updatable columns of known ones, wholly or not at all.
 
         Rows with equal ids must be copies; ``collapse`` makes such rows of a batch of records.
         """
-        staging = f"{spec.name}_{uuid4().hex[:12]}"
-        columns = ", ".join(f'"{column.name}" {self._sql_type(column, limited=False)}' for column in spec.columns)
-        with self._transaction() as connection:
-            _execute(connection, f'CREATE TABLE "{staging}" ("copy" VARCHAR(36), {columns})')
-        try:
-            # Unlike Spark's uuid(), this comes out differently when a task is tried again.
-            copy = "java_method('java.util.UUID', 'randomUUID') AS copy"
-            writer = rows.repartition(self.connections).selectExpr(copy, *spec.names).write
-            writer.jdbc(self.url, f'"{staging}"', "append", self._options(batchsize="5000"))
+        self.load({spec: rows})
+
+    def load(self, tables: Mapping[TableSpec, DataFrame], emptying: Sequence[TableSpec] = ()) -> None:
+        """Empty some tables and ``upsert`` into some, in one transaction. Both are given parents first."""
+        with ExitStack() as stack:
+            staged = {spec: stack.enter_context(self._staged(spec, rows)) for spec, rows in tables.items()}
+            statements = [f'DELETE FROM "{spec.name}"' for spec in reversed(emptying)]
+            statements += [sql for spec, staging in staged.items() for sql in self.merge_statements(spec, staging)]
             with self._transaction() as connection:
-                for statement in self.merge_statements(spec, staging):
+                for statement in statements:
                     _execute(connection, statement)
-        finally:
-            with self._transaction() as connection:
-                _execute(connection, f'DROP TABLE "{staging}"')
+
+    def count(self, spec: TableSpec) -> int:
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            found = statement.executeQuery(f'SELECT COUNT(*) FROM "{spec.name}"')
+            found.next()
+            return found.getLong(1)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table, read over all connections at once."""
@@ -112,6 +129,41 @@ class Database:
             f'INSERT INTO "{spec.name}" ({names}) SELECT {", ".join(values.values())} FROM "{staging}" s',
         ]
 
+    def constraint_statements(
+        self, spec: TableSpec, among: Sequence[TableSpec], existing: Collection[str]
+    ) -> list[str]:
+        """The SQL for a table's comments, and for its keys to the tables ``among`` that are not ``existing``."""
+        statements = [
+            f'ALTER TABLE "{spec.name}" ADD CONSTRAINT "{name}" FOREIGN KEY ("{key.name}") '
+            f'REFERENCES "{key.parent}" ("{KEY}") ON DELETE {"CASCADE" if key.cascade else "NO ACTION"}'
+            for key in spec.foreign_keys
+            if (name := _constraint_name(spec, key)) not in existing and key.parent in [other.name for other in among]
+        ]
+        comments = {f'TABLE "{spec.name}"': spec.comment}
+        comments |= {f'COLUMN "{spec.name}"."{column.name}"': column.comment for column in spec.columns}
+        return statements + [
+            "COMMENT ON {} IS '{}'".format(subject, comment.replace("'", "''"))
+            for subject, comment in comments.items()
+            if comment and not self._is_derby
+        ]
+
+    @contextmanager
+    def _staged(self, spec: TableSpec, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds the rows, some perhaps twice, until the block ends."""
+        staging = f"{spec.name}_{uuid4().hex[:12]}"
+        columns = ", ".join(f'"{column.name}" {self._sql_type(column, limited=False)}' for column in spec.columns)
+        with self._transaction() as connection:
+            _execute(connection, f'CREATE TABLE "{staging}" ("copy" VARCHAR(36), {columns})')
+        try:
+            # Unlike Spark's uuid(), this comes out differently when a task is tried again.
+            copy = "java_method('java.util.UUID', 'randomUUID') AS copy"
+            writer = rows.repartition(self.connections).selectExpr(copy, *spec.names).write
+            writer.jdbc(self.url, f'"{staging}"', "append", self._options(batchsize="5000"))
+            yield staging
+        finally:
+            with self._transaction() as connection:
+                _execute(connection, f'DROP TABLE "{staging}"')
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
@@ -178,6 +230,15 @@ def _has_table(connection, name: str) -> bool:
         found.close()
 
 
+def _constraint_name(spec: TableSpec, key: ColumnSpec) -> str:
+    return f"{spec.name}_{key.name}_fkey"
+
+
+def _foreign_keys(connection, table: str) -> set[str]:
+    with closing(connection.getMetaData().getImportedKeys(None, connection.getSchema(), table)) as found:
+        return {found.getString("FK_NAME") for _ in iter(found.next, False)}
+
+
 def _execute(connection, sql: str) -> None:
     statement = connection.createStatement()
     try:

@@ -70,10 +70,21 @@ class Replica:
         tables = {changes_of(name): self.pending(name) | parts for name, parts in changes.items()}
         self.store.commit(tables, event, **progress)
 
+    def rewrites(self, name: str) -> int:
+        """How often a table was changed by something other than records, which its lineage does not show."""
+        return self.store.progress.get(f"{name}_rewrites", 0)
+
     def replace(
         self, tables: Mapping[str, DataFrame], additions: Mapping[str, DataFrame] | None = None, **progress: Any
     ) -> None:
         """Write new snapshots, and ``additions`` to other tables of the store. All show together or none."""
+        rewrites = {f"{name}_rewrites": self.rewrites(name) + 1 for name in tables}
+        self.write_merged(tables, additions, **rewrites, **progress)
+
+    def write_merged(
+        self, tables: Mapping[str, DataFrame], additions: Mapping[str, DataFrame] | None = None, **progress: Any
+    ) -> None:
+        """``replace``, for snapshots that differ from the current rows only by upserted records."""
         if tables:
             snapshots = {name: self._as_snapshot(name, rows) for name, rows in tables.items()}
             parts = self.store.prepare(replacing=snapshots, adding=additions)
@@ -86,7 +97,7 @@ class Replica:
     def compact(self, more_than: int = 0) -> None:
         """Rewrite the tables that have more than the given number of pending change sets."""
         due = [name for name in self.specs if len(self.pending(name)) > more_than]
-        self.replace({name: self.read(name, lineage=True) for name in due})
+        self.write_merged({name: self.read(name, lineage=True) for name in due})
 
     def _changes(self, spec: TableSpec) -> DataFrame:
         return self.store.read(changes_of(spec.name), f"{spec.ddl}, stamp {STAMP_TYPE}, state string")

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from estatemirror.sources.pages import PAGE_SCHEMA, read_page_files
+from estatemirror.session import OFF_HEAP_STATE, unless_set
+from estatemirror.sources.page_files import stream_page_files
+from estatemirror.sources.pages import PAGE_SCHEMA
 from estatemirror.storage import folders
-from estatemirror.storage.scratch import new_folder
+from estatemirror.storage.scratch import new_folder, short_lived
 from estatemirror.storage.store import ALL_ROWS, Parts, TableStore
 
-# A table that has grown to this many parts is rewritten as one.
+# Once a log has this many parts of one level, they are folded into one of the next.
 MOST_PARTS = 32
 
 _PAGES_PER_FILE = 2000
@@ -45,11 +47,14 @@ class PageStream(ABC):
         """Go on from the stored progress. Without a ``trigger`` it stops once the inbox is read.
 
         The inbox holds Parquet files of pages, or with ``json_files`` a file per page by run and object.
+        Keyed state is kept in RocksDB, off the heap, unless the session names a state store.
         """
-        reader = self.store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        pages = read_page_files(reader, inbox) if json_files else reader.schema(PAGE_SCHEMA).parquet(inbox)
+        spark = self.store.spark
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        pages = stream_page_files(spark, reader, inbox) if json_files else reader.schema(PAGE_SCHEMA).parquet(inbox)
         writer = self.writer(pages).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with unless_set(spark, OFF_HEAP_STATE):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 class CommittingStream(PageStream):
@@ -80,7 +85,8 @@ class CommittingStream(PageStream):
             # Spark saves the state of a stateful step only if all its output is read.
             batch.write.format("noop").mode("append").save()
             return
-        self.store.commit(self.apply(batch), **{marker: batch_id})
+        with short_lived(self.store.spark):
+            self.store.commit(self.apply(batch), **{marker: batch_id})
         self.after_commit()
 
 
@@ -88,7 +94,8 @@ class CommittingStream(PageStream):
 class FoldedTable:
     """A table kept as a log of partial rows, which ``fold`` reduces to the final ones in any order.
 
-    A batch only appends its own rows, so its cost does not grow with the table.
+    A batch only appends its own rows, so its cost does not grow with the table. Parts of like size are
+    folded together, which rewrites a row a logarithmic number of times.
     """
 
     name: str
@@ -102,11 +109,13 @@ class FoldedTable:
         return self.fold(self.log(store))
 
     def extended(self, store: TableStore, rows: DataFrame) -> dict[str, Parts]:
-        """Write ``rows`` and return the parts to commit. A long log is folded into one part."""
-        parts = store.parts(self.name)
-        if len(parts) >= MOST_PARTS:
-            parts, rows = {}, self.fold(self.log(store).unionByName(rows))
-        return {self.name: parts | {store.write(self.name, rows): ALL_ROWS}}
+        """Write ``rows`` and return the parts to commit."""
+        parts, level = store.parts(self.name), 0
+        while len(full := [path for path in parts if f"/{self.name}-level{level}-" in path]) >= MOST_PARTS:
+            rows = rows.unionByName(store.spark.read.schema(self.schema).parquet(*full))
+            parts, level = {path: ALL_ROWS for path in parts if path not in full}, level + 1
+        path = store.write(f"{self.name}-level{level}", self.fold(rows) if level else rows)
+        return {self.name: parts | {path: ALL_ROWS}}
 
 
 def replay(pages: DataFrame, open_stream: Callable[[], Stream]) -> Stream:
@@ -120,11 +129,13 @@ def replay(pages: DataFrame, open_stream: Callable[[], Stream]) -> Stream:
         raise FileExistsError(f"{first.checkpoint} has read pages before, and a backfill would repeat them.")
     inbox = new_folder(spark, "inbox")
     split, page_count = pages.agg(F.percentile_approx("page_id", 2 / 3), F.count("*")).first()
-    files_per_batch = max(spark.sparkContext.defaultParallelism // 2, page_count // (3 * _PAGES_PER_FILE), 1)
+    pages_per_file = min(_PAGES_PER_FILE, page_count // (2 * spark.sparkContext.defaultParallelism) + 1)
 
     def feed(stream: Stream, delivery: Column, batches: int) -> Stream:
-        pages.where(delivery).repartition(batches * files_per_batch, "page_id").write.parquet(inbox, mode="append")
-        stream.start(inbox, files_per_batch).awaitTermination()
+        delivered = set(folders.list_entries(spark, inbox))
+        pages.where(delivery).write.option("maxRecordsPerFile", pages_per_file).parquet(inbox, mode="append")
+        files = {name for name in folders.list_entries(spark, inbox) if name.endswith(".parquet")} - delivered
+        stream.start(inbox, -(-len(files) // batches) or 1).awaitTermination()
         return stream
 
     is_older = F.col("page_id") <= (split or 0)

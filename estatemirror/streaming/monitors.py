@@ -19,8 +19,7 @@ LATE_AFTER_HOURS = 24
 class VersionLog(PageStream):
     """Appends each version of a record to a log the first time that a poll delivers it.
 
-    Versions may come again at any distance, so the state holds a key for each. At scale, run it with
-    Spark's RocksDB state store, which keeps those keys off the heap.
+    Versions may come again at any distance, so the state holds a key for each.
     """
 
     name = "version_log"

@@ -86,7 +86,10 @@ class UnitRollup(CommittingStream):
 
 
 class UnitsAwaitingBuilding(CommittingStream):
-    """Holds the units of buildings that are not stored, and matches them once the building lands."""
+    """Holds the units of buildings that are not stored, and matches them once the building lands.
+
+    What is stored is cut down to the buildings that a batch names before any of it is shuffled.
+    """
 
     name = "units_awaiting_building"
 
@@ -101,12 +104,14 @@ class UnitsAwaitingBuilding(CommittingStream):
             f"IF({is_unit}, {typed_value(UNITS, 'objekt__c')}, {typed_value(OBJEKTS, 'id')}) AS objekt__c",
             "fetched_at",
         )
-        sightings = with_parent(sightings, "objekt__c", self.stored_buildings, "anti")
         sightings = materialize(sightings.groupBy("id", "objekt__c").agg(F.min("fetched_at").alias("fetched_at")))
+        stored = self.stored_buildings.join(sightings.selectExpr("objekt__c AS id").distinct(), "id", "semi")
+        sightings = materialize(with_parent(sightings, "objekt__c", stored, "anti"))
         units = sightings.where("id IS NOT NULL").withColumnRenamed("fetched_at", "unit_fetched_at")
         buildings = sightings.where("id IS NULL").selectExpr("objekt__c", "fetched_at AS building_fetched_at")
 
-        landed = LANDED_BUILDINGS.fold(LANDED_BUILDINGS.log(self.store).unionByName(buildings))
+        named = LANDED_BUILDINGS.log(self.store).join(units.select("objekt__c").distinct(), "objekt__c", "semi")
+        landed = LANDED_BUILDINGS.fold(named.unionByName(buildings))
         released = lookup(HELD_UNITS.log(self.store).drop("building_fetched_at"), buildings, "objekt__c", "inner")
         matches = lookup(units, landed, "objekt__c").unionByName(released)
         return _extend(self.store, {LANDED_BUILDINGS: buildings, HELD_UNITS: HELD_UNITS.fold(matches)})

@@ -12,18 +12,31 @@ from estatemirror.storage.replica import Replica
 logger = logging.getLogger(__name__)
 
 
-def deliver(replica: Replica, database: Database) -> None:
-    """Upsert the rows that a record has touched since the last delivery, or all rows the first time.
+def deliver(replica: Replica, database: Database, *, constraints: bool = False) -> None:
+    """Bring the database's tables up to those of the replica, in one transaction.
 
-    Each table is one transaction, and its progress is saved afterwards. A delivery that dies in
-    between is repeated by the next, which changes nothing twice. Deletes are not passed on.
+    After syncs alone, that is an upsert of the rows that a record has touched since the last delivery,
+    or of all rows the first time. A table that has since been reset, repaired or deleted from is
+    replaced whole, and so are the tables that point to it. Progress is saved afterwards, so a delivery
+    that dies is repeated by the next, which changes nothing twice.
+
+    With ``constraints`` the tables also get their foreign keys and comments.
     """
+    tables, replaced, rewrites, progress = {}, [], {}, {}
     for name, spec in replica.specs.items():
-        marker = f"delivered_{name}_to_{database.fingerprint}"
-        rows = replica.read(name, lineage=True)
-        if marker in replica.store.progress:
-            rows = rows.where(F.col("last_stamp.epoch") >= replica.store.progress[marker])
+        parents = {key.parent for key in spec.foreign_keys}
+        rewrites[name] = replica.rewrites(name) + sum(rewrites.get(parent, 0) for parent in parents)
+        marker = f"delivery_of_{name}_to_{database.fingerprint}"
+        last = replica.store.progress.get(marker)
+        progress[marker] = {"epoch": replica.epoch, "rewrites": rewrites[name]}
+        tables[spec] = replica.read(name, lineage=True)
+        if last and last["rewrites"] != rewrites[name]:
+            replaced.append(spec)
+        elif last:
+            tables[spec] = tables[spec].where(F.col("last_stamp.epoch") >= last["epoch"])
         database.create_table(spec)
-        database.upsert(spec, rows)
-        replica.store.commit({}, **{marker: replica.epoch})
-        logger.info("Delivered %s to the database", name)
+    database.load(tables, emptying=replaced)
+    replica.store.commit({}, **progress)
+    logger.info("Delivered %s to the database", ", ".join(replica.specs))
+    if constraints:
+        database.add_constraints(list(tables))

@@ -34,6 +34,7 @@ def sync_leniently(
 
     The commit also adds to two tables of the replica's store: ``quarantine`` gets the invalid and
     orphan records with their JSON and ``faults``, and ``bad_pages`` the pages that held none.
+    What an earlier load has set aside is not added again.
     ``drop_copies`` merges repeated stored rows, for tables whose key was never enforced.
 
     Returns:
@@ -61,7 +62,11 @@ def sync_leniently(
         "quarantine": with_record_text(refused, pages, specs),
         "bad_pages": outcomes.where("outcome = 'bad_page'").select("table_name", "page_id"),
     }
-    replica.replace(merged, set_aside, epoch=replica.epoch + 2)
+    for name, key in (("quarantine", ["page_id", "position"]), ("bad_pages", ["page_id"])):
+        if name in replica.store:
+            rows = set_aside[name]
+            set_aside[name] = rows.join(replica.store.read(name), key, "anti").select(*rows.columns)
+    replica.write_merged(merged, set_aside, epoch=replica.epoch + 2)
     return outcomes.where("outcome != 'bad_page'").drop("faults")
 
 

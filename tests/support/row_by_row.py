@@ -6,6 +6,7 @@ named after a job and yields that job's rows.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import Counter, defaultdict
@@ -86,6 +87,16 @@ def envelope(page: dict) -> dict | None:
     return body if page["http_status"] == 200 and isinstance(body, dict) else None
 
 
+def error_texts(body: str) -> list[str | None]:
+    try:
+        error = parse(body)
+    except ValueError:
+        error = None
+    error = error[0] if isinstance(error, list) and error else error
+    values = [error.get(key) if isinstance(error, dict) else None for key in ("errorCode", "message")]
+    return [value if type(value) is str else None for value in values]
+
+
 def elements(page: dict) -> list:
     records = (envelope(page) or {}).get("records")
     return records if isinstance(records, list) else []
@@ -252,6 +263,31 @@ class Model(Data):
                 field_count = sum(not key.startswith("attributes") for key in r.fields)
                 yield *r.place, r.run_id, r.table, seq, r.source_id, field_count, to_json(r.element)
 
+    def land_api_pages(self):
+        for run in self.runs("full", "incremental", "extract"):
+            wanted = [spec.source_object for spec in ([LINKS] if run["run_mode"] == "extract" else SYNCED_TABLES)]
+            recorded = [p for p in self.pages if p["run_id"] == run["run_id"] and p["object_name"] in wanted]
+            for pages in grouped(recorded, lambda page: page["cursor_id"]).values():
+                read, ending = walk(pages)
+                last = [page for page in pages if page["page_no"] == len(read)][: ending == "bad_page"]
+                for page in read + last:
+                    facts = [page[name] for name in ("run_id", "object_name", "cursor_id", "page_no", "http_status")]
+                    since = cutoff(run) if run["run_mode"] == "incremental" else None
+                    yield *facts, hashlib.sha256(page["body"].encode()).hexdigest(), since
+
+    def failed_requests(self):
+        cutoffs = {run["run_id"]: cutoff(run) for run in self.runs("incremental")}
+        for page in (page for page in self.pages + self.read("export_pages") if envelope(page) is None):
+            spec, since = self.specs.get(page.get("object_name")), cutoffs.get(page.get("run_id"))
+            query = "SELECT Id, Name, FirstName, LastName, IsPersonAccount FROM Account"
+            if spec:
+                query = f"SELECT {', '.join(c.source for c in spec.loaded)} FROM {spec.source_object}"
+                query += " WHERE IsDeleted = false" + (f" AND LastModifiedDate > {since.isoformat()}Z" if since else "")
+            status = page["http_status"]
+            reason = {400: "bad_query", 401: "unauthorized", 200: "unreadable"}.get(status, "http_error")
+            where = "sync" if spec else "export", page["page_id"], page.get("run_id"), (spec or ACCOUNTS).name
+            yield *where, status, reason, *error_texts(page["body"]), page["body"], since, query
+
     def api_paged_scan(self):
         for cursor_id, pages in grouped(self.pages, lambda page: page["cursor_id"]).items():
             read, ending = walk(pages)
@@ -327,7 +363,7 @@ class Model(Data):
 
     def filter_modified_since(self):
         for run in self.runs("incremental"):
-            for r in (record for record in self.landed if record.in_batch_of(run)):
+            for r in (record for record in self.landed if record.modified_at and record.in_batch_of(run)):
                 yield *r.place, r.run_id, r.table, r.source_id, r.modified_at, cutoff(run)
 
     def check_fields_present(self):
@@ -393,6 +429,26 @@ class Model(Data):
     def sync_to_database(self):
         return overview(self.merge({name: {} for name in PARENT_AND_AMOUNT}, *SYNCED_TABLES))
 
+    def reload_database(self):
+        reloaded = {row[:2]: row[2:-1] for row in self.reset_and_reload()}
+        for key in (row[:2] for row in self.sync_to_database()):
+            yield *key, "reloaded" if key in reloaded else "removed", *reloaded.get(key, [None] * 5)
+
+    def repair_stored_rows(self):
+        stored = self.stored()
+        for spec in SYNCED_TABLES:
+            newest = {r.id: r.row for r in sorted(self.usable(spec), key=lambda r: r.row["last_modified_date"])}
+            for key, row in stored[spec.name].items():
+                source, outcome, changed = newest.get(key), "unseen", []
+                if source:
+                    changed = [column for column in spec.loaded if row[column.name] != source[column.name]]
+                    dangling = any(c.parent and source[c.name] not in (None, *stored[c.parent]) for c in changed)
+                    outcome = "blocked" if dangling else "repaired" if changed else "current"
+                    outcome = "ahead" if row["last_modified_date"] > source["last_modified_date"] else outcome
+                after, count = (source, len(changed)) if outcome == "repaired" else (row, 0)
+                shown = [after[name] for name in ("name", "last_modified_date", *PARENT_AND_AMOUNT[spec.name])]
+                yield spec.name, key, outcome, count, *shown
+
     def sync_owner_relationships(self):
         merged = self.merge(self.stored(), LINKS, check_keys=True)[LINKS.name]
         return [[row[name] for name in (*LINKS.names, "action")] for row in merged.values()]

@@ -62,6 +62,16 @@ def test_a_failed_batch_fails_the_command_and_resume_goes_on_after_it(spark, tab
     assert_same_rows(TableStore(spark, folder).read("accounts").select("id"), [("a1",)])
 
 
+def test_a_run_that_was_passed_over_is_reported_and_loaded_before_the_next_fetch(spark, tables, serve, caplog):
+    pages = [page(number, ACCOUNTS, [record(ACCOUNTS, f"a{number}")], run_id=number) for number in (1, 2)]
+    folder = tables(sync_runs=[run(1), run(2)], api_pages=pages)
+    assert cli.main(["--data", folder, "--run-id", "2", "full"], spark) == 0
+    assert "Run 1 has landed but is not finished" in caplog.text
+    serve(record(ACCOUNTS, "a3", parent_id="a1"))
+    assert cli.main(["--data", folder, "--slices", "1"], spark) == 0
+    assert_same_rows(Dataset(spark, folder)["accounts"].select("id"), [("a1",), ("a2",), ("a3",)])
+
+
 @pytest.mark.parametrize("flags", [[], ["--json"]])
 def test_stream(spark, tmp_path, flags):
     inbox, landed = tmp_path / "inbox", page(1, UNITS, [record(UNITS, "u1")])

@@ -6,9 +6,12 @@ import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from estatemirror.model.entities import ACCOUNTS, UNITS
+from estatemirror.model.entities import ACCOUNTS, OBJEKTS, SYNCED_TABLES, UNITS
+from estatemirror.plans.loads.runs import reset_and_reload
+from estatemirror.sources.dataset import Dataset
 from estatemirror.storage.database import URL_SETTING, Database, embedded_database
-from tests.support.builders import row
+from estatemirror.sync.delivery import deliver
+from tests.support.builders import page, record, row, run
 from tests.support.compare import assert_same_rows
 
 
@@ -58,6 +61,37 @@ def test_a_load_that_fails_at_its_last_step_leaves_no_trace(spark, database, mon
     assert_same_rows(database.read(UNITS).select("id", "name"), [("u1", "stored u1")])
 
 
+def test_a_reset_reaches_the_database_and_its_keys_stay_enforced(spark, database, tables, tmp_path):
+    records = record(ACCOUNTS, "a1"), record(OBJEKTS, "b1"), record(UNITS, "u1", objekt__c="b1")
+    source = dict(zip(SYNCED_TABLES, records))
+    folder = tables(
+        accounts=[row(ACCOUNTS, "a1", parent_id="gone"), row(ACCOUNTS, "gone")],
+        objekts=[row(OBJEKTS, "b0", eigentumer__c="gone")],
+        units=[row(UNITS, "u1", objekt__c="b0")],
+        sync_runs=[run(1)],
+        api_pages=[page(number, spec, [source[spec]]) for number, spec in enumerate(source)],
+    )
+    deliver(Dataset(spark, folder).working_copy(tmp_path, SYNCED_TABLES), database, constraints=True)
+    reset_and_reload(spark, folder, output_dir=tmp_path)
+    replica = Dataset(spark, folder).working_copy(tmp_path, SYNCED_TABLES)
+    deliver(replica, database, constraints=True)
+    for spec in SYNCED_TABLES:
+        assert_same_rows(database.read(spec), replica.read(spec.name))
+
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.upsert(UNITS, units(spark, row(UNITS, "u2", objekt__c="b0")))
+    database.load({}, emptying=[OBJEKTS])
+    assert [database.count(spec) for spec in SYNCED_TABLES] == [1, 0, 0]
+
+
+def test_the_comments_for_postgresql_are_set_in_duckdb_which_shares_their_syntax(spark):
+    statements = Database(spark, "jdbc:postgresql://db.invalid/crm").constraint_statements(OBJEKTS, [], [])
+    with duckdb.connect() as other:
+        other.sql(f"CREATE TABLE objekts ({' TEXT, '.join(OBJEKTS.names)} TEXT); {'; '.join(statements)}")
+        comments = other.sql("SELECT column_name, comment FROM duckdb_columns WHERE table_name = 'objekts'").fetchall()
+    assert_same_rows(comments, [(column.name, column.comment) for column in OBJEKTS.columns])
+
+
 def test_the_statement_for_postgresql_upserts_in_duckdb_which_shares_its_syntax(spark):
     spec = UNITS.narrowed_to(["name", "bauart__c"])
     with duckdb.connect() as other:

@@ -2,19 +2,36 @@
 
 import io
 import json
+import re
 from datetime import datetime
+from itertools import pairwise
 from urllib.error import HTTPError
+from urllib.parse import unquote_plus
 
 import pytest
 
-from estatemirror.model.entities import ACCOUNTS, LINKS, SYNCED_TABLES, UNITS
-from estatemirror.plans.ingest.landing import land_api_pages
+from estatemirror.model.entities import ACCOUNTS, LINKS, UNITS
+from estatemirror.model.site import FIELDS_SETTING
+from estatemirror.plans.ingest.extracts import extract_accounts
+from estatemirror.plans.ingest.landing import failed_requests, land_api_pages
 from estatemirror.plans.ingest.paging import paging_audit
+from estatemirror.plans.loads.runs import sync_incremental
 from estatemirror.sources import http_cursor
-from estatemirror.sources.api import sync_requests
+from estatemirror.sources.api import (
+    MOST_RECORDS_PER_SLICE,
+    TOKEN_VARIABLE,
+    URL_SETTING,
+    VERSION_SETTING,
+    configured_api,
+    split_large,
+)
 from estatemirror.sources.dataset import SCHEMAS, Dataset
 from estatemirror.sources.http_cursor import NO_ANSWER, Api
-from tests.support.builders import run
+from estatemirror.sources.requests import Selection, object_requests, sync_requests
+from estatemirror.storage.replica import Replica
+from estatemirror.storage.store import TableStore
+from estatemirror.sync.batches import read_ledger
+from tests.support.builders import page, record, run, to_json
 from tests.support.compare import assert_same_rows
 
 URL = "https://crm.invalid/data/query"
@@ -97,9 +114,71 @@ def test_every_response_is_landed_for_the_other_jobs_to_read(spark, tables, tmp_
             return 200, json.dumps({"done": False, "nextRecordsUrl": link, "records": [{}, {}]})
         return (403, "[]") if url.endswith("/broken") else (200, '{"records":[{}]}')
 
-    api = Api(URL, "made-up", transport=transport)
-    landed = land_api_pages(spark, tables(sync_runs=[run(1)]), api=api, slices=3, output_dir=tmp_path)
-    counts = {spec.source_object: (3, 6, 3, 6) if spec is ACCOUNTS else (3, 6, 0, 9) for spec in SYNCED_TABLES}
-    assert_same_rows(landed, [(1, name, *numbers) for name, numbers in counts.items()])
+    api, folder = Api(URL, "made-up", transport=transport), tables(sync_runs=[run(20250301)])
+    for _ in range(2):
+        landed = land_api_pages(spark, folder, api=api, slices=3, output_dir=tmp_path)
+        assert_same_rows(landed.groupBy("page_no", "http_status").count(), [(0, 200, 9), (1, 200, 6), (1, 403, 3)])
     assert_same_rows(paging_audit(spark, tmp_path).groupBy("ending").count(), [("bad_page", 3), ("done", 6)])
     assert Dataset(spark, tmp_path)["sync_runs"].count() == 1
+    assert TableStore(spark, tmp_path).read("cursor_problems").count() == 3
+    queries = {failure.query for failure in failed_requests(spark, tmp_path).collect()}
+    assert len(queries) == 3 and all("CreatedDate" in query and "made-up" not in query for query in queries)
+
+
+def test_a_slice_that_announces_too_many_records_is_split_until_it_is_small(spark):
+    def transport(url, headers, timeout):
+        """An import made a record every millisecond for one hour."""
+        bounds = dict(re.findall(r"CreatedDate (\S+) (\S+)Z", unquote_plus(url)))
+        start, end = max(bounds.get(">", ""), "2024-05-01T10:00:00"), min(bounds.get("<=", "9"), "2024-05-01T11:00:00")
+        seconds = (datetime.fromisoformat(end) - datetime.fromisoformat(start)).total_seconds()
+        return 200, json.dumps({"totalSize": max(0, 1000 * int(seconds))})
+
+    whole = object_requests(spark.createDataFrame([run(1)], SCHEMAS["sync_runs"]), "Account", ["Name"], slices=2)
+    slices = split_large(whole, Api(URL, "made-up", transport=transport)).orderBy("cursor_id").collect()
+    sizes = [json.loads(transport(piece.query, {}, 0)[1])["totalSize"] for piece in slices]
+    assert sum(sizes) == 3_600_000 and max(sizes) <= MOST_RECORDS_PER_SLICE
+    assert all(one.until == following.after for one, following in pairwise(slices))
+    assert ">" not in slices[0].query and "<=" not in slices[-1].query
+
+
+def test_site_fields_are_asked_for_and_loaded_and_deleted_records_can_be_fetched(spark, tables, settings):
+    settings({FIELDS_SETTING: "accounts.campaign__pc=Acme_campaign__pc"})
+    account = record(ACCOUNTS, "a1", Acme_campaign__pc="spring")
+    del account["Campaign__pc"]
+    body = to_json({"records": [account, record(ACCOUNTS, "gone", IsDeleted=True)]})
+
+    def transport(url, headers, timeout):
+        return (200, body if "FROM+Account" in url else "{}") if url.startswith(f"{URL}All?") else (404, "")
+
+    folder, selection = tables(sync_runs=[run(1)]), Selection({"units": ["Id"]}, ["SystemModstamp"], deleted=True)
+    api = Api(URL, "made-up", transport=transport)
+    land_api_pages(spark, folder, api=api, slices=1, selection=selection, output_dir=folder)
+    queries = dict(Dataset(spark, folder)["api_pages"].select("object_name", "query").collect())
+    assert queries["Hausunit__c"] == "SELECT Id, SystemModstamp, IsDeleted FROM Hausunit__c"
+    assert " Acme_campaign__pc," in queries["Account"] and " Campaign__pc" not in queries["Account"]
+    assert_same_rows(extract_accounts(spark, folder).select("id", "campaign__pc"), [("a1", "spring")])
+
+
+def test_the_endpoint_follows_from_address_and_version(spark, settings, monkeypatch):
+    settings({URL_SETTING: "https://crm.invalid/", VERSION_SETTING: "60.0"})
+    monkeypatch.setenv(TOKEN_VARIABLE, "made-up")
+    assert configured_api(spark).query_url == "https://crm.invalid/services/data/v60.0/query"
+
+
+def test_a_failure_is_explained_alike_in_the_report_and_the_ledger(spark, tables, tmp_path):
+    answers = {
+        '[{"message":"Expired","errorCode":"INVALID_SESSION_ID"}]': (401, "INVALID_SESSION_ID", "Expired"),
+        ' {"errorCode":7,"message":"=[x]"} ': (400, None, "=[x]"),
+        '[[{"message":"too deep"}]]': (500, None, None),
+        '["{\\"message\\":\\"only text\\"}"]': (500, None, None),
+        '{"message":"one"},{"message":"too many"}': (200, None, None),
+    }
+    pages = [page(number, ACCOUNTS, body=body, http_status=answers[body][0]) for number, body in enumerate(answers)]
+    folder = tables(sync_runs=[run(1, "incremental")], api_pages=pages)
+    failures = failed_requests(spark, folder).orderBy("page_id").collect()
+    assert {row.answer: (row.http_status, row.error_code, row.message) for row in failures} == answers
+
+    sync_incremental(spark, folder, output_dir=tmp_path)
+    assert read_ledger(Replica(spark, tmp_path)).where("status = 'failed'").first().reasons == [
+        f"bad pages: 5, first page 0, status 401, query: {failures[0].query}, answer: {failures[0].answer}"
+    ]

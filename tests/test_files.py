@@ -2,16 +2,33 @@
 
 from pathlib import Path
 
+import pytest
+
+from estatemirror.errors import UsageError
 from estatemirror.model.entities import ACCOUNTS, UNITS
-from estatemirror.plans.ingest.exports import ACCOUNT_EXPORT, account_json_export, export_folder
+from estatemirror.plans.ingest.exports import ACCOUNT_EXPORT, account_json_export, export_folder, json_export
 from estatemirror.plans.ingest.paging import api_paged_scan, page_records_scan, paging_audit
+from estatemirror.plans.loads.runs import sync_run_ledger
+from estatemirror.sources.dataset import SCHEMAS, Dataset
 from estatemirror.storage.store import TableStore
-from tests.support.builders import page, to_json
+from tests.support.builders import Number, page, record, run, to_json
 from tests.support.compare import assert_same_rows
 
 MORE = {"done": False, "nextRecordsUrl": "/next"}
 
 
+def write_pages(folder, files: dict[str, dict | None]) -> None:
+    for name, body in files.items():
+        path = Path(folder, "api_pages", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("" if body is None else to_json(body, gap="\n"), encoding="utf-8")
+
+
+def exported_text(store: TableStore, name: str) -> str:
+    files = Path(export_folder(store, name).removeprefix("file:")).glob("part-*")
+    return "".join(path.read_text(encoding="utf-8") for path in files)
+
+
 def test_a_folder_of_json_pages_serves_as_landed_pages(spark, tmp_path):
     files = {
         "run-7/Account/page-0000.json": MORE | {"records": [{"Id": "a1"}, {"Id": "a2"}]},
@@ -19,10 +36,7 @@ def test_a_folder_of_json_pages_serves_as_landed_pages(spark, tmp_path):
         "run-7/Contact/page-0000.json": {"records": [{"Id": "ignored"}]},
         "8/Hausunit__c/page-0.json": {"records": [{"Id": "ü1"}]},
     }
-    for name, body in files.items():
-        path = tmp_path / "api_pages" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(to_json(body, gap="\n"), encoding="utf-8")
+    write_pages(tmp_path, files)
     assert_same_rows(
         page_records_scan(spark, tmp_path).select("run_id", "table_name", "seq", "id"),
         [(7, "accounts", 0, "a1"), (7, "accounts", 1, "a2"), (7, "accounts", 2, "a3"), (8, "units", 0, "ü1")],
@@ -30,6 +44,44 @@ def test_a_folder_of_json_pages_serves_as_landed_pages(spark, tmp_path):
     assert_same_rows(paging_audit(spark, tmp_path).select("ending", "records_read"), [("done", 3), ("done", 1)])
 
 
+def test_dated_folders_are_runs_of_their_own_in_order(spark, tmp_path):
+    runs = {"2025-03-01": 20250301, "20250302": 20250302, "2025-04-01": 20250401, "2025-04-01 02.30": 202504010230}
+    write_pages(tmp_path, {f"{name}/Account/page-0.json": {"records": [{"Id": name}]} for name in runs})
+    scanned = page_records_scan(spark, tmp_path).orderBy("page_id").collect()
+    assert [(row.id, row.run_id) for row in scanned] == list(runs.items())
+    assert len({row.page_id for row in scanned}) == len(runs)
+
+
+@pytest.mark.parametrize("names", [("2025-1-11/0", "2025-11-1/1"), ("7/1", "7/01"), ("latest/0",), ("99999999999/0",)])
+def test_names_that_cannot_be_numbered_apart_are_refused(spark, tmp_path, names):
+    write_pages(tmp_path, {name.replace("/", "/Account/page-") + ".json": {} for name in names})
+    with pytest.raises(UsageError):
+        Dataset(spark, tmp_path)["api_pages"]
+
+
+def test_an_empty_or_absent_page_file_fails_its_batch(spark, tables):
+    last = {"records": [record(ACCOUNTS, "a1")]}
+    cursors = [{0: MORE, 1: None, 2: last}, {0: MORE | last}, {0: None}, {0: {}, 2: last}, {0: MORE, 1: last}]
+    folder = tables(sync_runs=[run(number) for number in range(len(cursors))])
+    for run_id, cursor in enumerate(cursors):
+        write_pages(folder, {f"{run_id}/Account/page-{number}.json": body for number, body in cursor.items()})
+    ledger = sync_run_ledger(spark, folder).where("table_name = 'accounts'").orderBy("run_id")
+    assert [line.status for line in ledger.collect()] == ["failed"] * 4 + ["committed"]
+
+
+def test_page_files_stay_visible_after_a_fetch(spark, tmp_path):
+    write_pages(tmp_path, {"1/Account/page-0.json": {}})
+    fetched = spark.createDataFrame([page(5, ACCOUNTS, run_id=2)], SCHEMAS["api_pages"])
+    Dataset(spark, tmp_path).append({"api_pages": fetched})
+    assert_same_rows(Dataset(spark, tmp_path)["api_pages"].select("run_id"), [(1,), (2,)])
+
+
+def test_whole_records_are_exported_as_they_were_written(spark, tables, tmp_path):
+    records = [{"attributes": {"type": "x"}, "Id": "ü", "Area": Number("12.50"), "Note": None}, {"=a": ["=1", True]}]
+    json_export(spark, tables(api_pages=[page(1, UNITS, records)]), output_dir=tmp_path)
+    assert exported_text(TableStore(spark, tmp_path), "units_records").splitlines() == list(map(to_json, records))
+
+
 def test_an_export_keeps_nulls_and_letters_and_replaces_the_one_before(spark, tables, tmp_path, caplog):
     caplog.set_level("INFO", "estatemirror")
     account_json_export(spark, tables(export_pages=[page(1, ACCOUNTS, [{"Id": "earlier"}])]), output_dir=tmp_path)
@@ -40,8 +92,7 @@ def test_an_export_keeps_nulls_and_letters_and_replaces_the_one_before(spark, ta
     account_json_export(spark, tables(export_pages=pages), output_dir=tmp_path)
 
     store = TableStore(spark, tmp_path)
-    files = Path(export_folder(store, ACCOUNT_EXPORT).removeprefix("file:")).glob("part-*")
-    assert "".join(path.read_text(encoding="utf-8") for path in files) == to_json(account) + "\n"
+    assert exported_text(store, ACCOUNT_EXPORT) == to_json(account) + "\n"
     assert_same_rows(store.read("cursor_problems"), [(1, 1, 2, "bad_page")])
     assert "Exported 1 records" in caplog.text
 

@@ -33,6 +33,21 @@ def test_any_record_comes_back_as_it_was_written(spark, records, gap, ascii_only
     assert [to_json(parse(text)) for text in texts] == [to_json(record) for record in records]
 
 
+@settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.dictionaries(awkward_text, json_values), min_size=30, max_size=40), st.sampled_from(["", " \n"]))
+def test_keys_come_back_as_they_were_written(spark, records, gap):
+    records.append({"[old]": None, "=x": "=x", "=1": True, "{": {}})
+    keys = landed_records(pages_with(spark, [to_json({"records": records}, gap)])).selectExpr("map_keys(fields)")
+    assert [found for found, in keys.collect()] == [list(record) for record in records]
+
+
+@pytest.mark.parametrize("fields", [None, ["Name"]])
+def test_the_last_value_of_a_repeated_key_counts(spark, fields):
+    body = '{"records":[{"Id":"first","Name":"a","Id":"last"},{"Name":"a","Id":"first","Id":null,"Name":"b"}]}'
+    records = landed_records(pages_with(spark, [body]), fields=fields)
+    assert_same_rows(records.selectExpr("source_id", "fields['Name']"), [("last", "a"), (None, "b")])
+
+
 def test_escaped_first_characters_are_not_mistaken_for_marks(spark):
     body = r'{"records":[{"a":"\u003d1","b":"\u007B","c":"\u005b","d":"\u0074rue"}]}'
     assert parse(record_texts(pages_with(spark, [body])).first().record) == {"a": "=1", "b": "{", "c": "[", "d": "true"}
@@ -46,6 +61,8 @@ def test_a_page_is_good_only_if_it_is_one_whole_json_object(spark, opener):
     bodies = [whole[:place] for place in places] + [whole[:place] + whole[place + 1 :] for place in places]
     bodies += [whole[:place] + extra + whole[place:] for place in places for extra in '"}],0']
     bodies += [*BROKEN_BODIES, *ODD_BODIES, "{'done':true}", '{"records":[1,{}]}', '{"records":[1,{}]']
+    bodies += ['{true:false,"records":[]}', '{"done":true,7:1}', '{77 :1}', '{"records":[]},null],"x":[1', "{},{}"]
+    bodies += ['{},null]} x', '{},null],"pages":[{}', '{}],"pages":[{},{}', '{"seal":7,"=":1,"[":[1]}']
 
     opened = opener(pages_with(spark, bodies))
     count = "record_count" if opener is page_summaries else "size(records)"

@@ -1,14 +1,22 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from estatemirror.model.entities import ACCOUNTS, SYNCED_TABLES
+from estatemirror.model.entities import OBJEKTS, SYNCED_TABLES, UNITS
 from estatemirror.model.runs import Run
 from estatemirror.plans.catalog import jobs
 from estatemirror.sources.dataset import Dataset
+from estatemirror.sources.pages import PAGE_SCHEMA
+from estatemirror.storage.scratch import materialize, new_folder
+from estatemirror.storage.store import TableStore
+from estatemirror.streaming.units import HELD_UNITS, LANDED_BUILDINGS, UnitRollup, UnitsAwaitingBuilding
 from estatemirror.sync.batches import sync_runs
+from estatemirror.sync.staging import newcomers, stage
 from tests.support.builders import FETCHED_AT, page, record, row
 
 # Jobs that only declare a plan, so that their result's plan is all the work they do.
@@ -48,11 +56,55 @@ def test_pages_are_scanned_and_parsed_once(plan, name):
     assert (text.count("FileScan"), text.count("regexp_replace(body")) == (1, 1)
 
 
-def test_a_small_batch_is_merged_without_shuffling_the_wide_table(spark, tables, tmp_path):
-    pages = [page(1, ACCOUNTS, [record(ACCOUNTS, "a1")])]
-    data = Dataset(spark, tables(accounts=[row(ACCOUNTS, "a1")], api_pages=pages))
+def shuffled_rows(frame) -> int:
+    """Compute a frame, and count the rows that went through its shuffles."""
+
+    def count(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return count(node.executedPlan() if name.startswith("Adaptive") else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(count(node.children().apply(place)) for place in range(node.children().size()))
+
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    return count(execution.executedPlan())
+
+
+def test_a_small_batch_shuffles_only_the_stored_rows_that_it_names(spark, tables, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    keys = [f"{number * 0x9E3779B97F4A7C15 % 2**64:x}" for number in range(20_000)]
+    pages = [page(1, UNITS, [record(UNITS, key, objekt__c=keys[1]) for key in (keys[0], "new")])]
+    stored = {spec.name: [row(spec, key) for key in keys] for spec in (OBJEKTS, UNITS)}
+    data = Dataset(spark, tables(api_pages=pages, **stored))
     replica = data.working_copy(tmp_path, SYNCED_TABLES)
-    snapshot = replica.store.parts("accounts")
+    assert shuffled_rows(replica.keys("units").join(replica.keys("objekts"), "id")) == 2 * len(keys)
+
+    staged = stage(data["api_pages"], [UNITS], replica.store, 1)
+    assert shuffled_rows(newcomers(staged, {name: replica.keys(name) for name in replica.specs})) < 20
+    snapshot = replica.store.parts("units")
     sync_runs(replica, data["api_pages"], [Run(1, "full", FETCHED_AT)])
-    assert replica.store.parts("accounts") == snapshot
-    assert "SortMergeJoin" not in replica.read("accounts")._jdf.queryExecution().executedPlan().toString()
+    assert replica.store.parts("units") == snapshot and shuffled_rows(replica.read("units")) < 20
+
+
+@pytest.mark.parametrize("stream_type", [UnitRollup, UnitsAwaitingBuilding])
+def test_a_one_page_batch_shuffles_no_stored_state_and_leaves_no_working_files(
+    spark, tmp_path, monkeypatch, settings, stream_type
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    columns = "hex(xxhash64(id)) AS id", "hex(xxhash64(-id)) AS objekt__c", "'' AS type_of_unit__c"
+    many, store = spark.range(20_000).selectExpr(*columns), TableStore(spark, tmp_path)
+    stream = stream_type(store, materialize(many))
+    times = {name: F.lit(None).cast("timestamp_ntz") for name in ("unit_fetched_at", "building_fetched_at")}
+    store.publish({table.name: many.withColumns(times) for table in (LANDED_BUILDINGS, HELD_UNITS)})
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def measured_write(writer, path):
+        shuffled.append(shuffled_rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    working_files = Path(new_folder(spark, "step")).parent
+    before = set(working_files.iterdir())
+    stream.process(materialize(spark.createDataFrame([page(1, UNITS, [record(UNITS, "u1")])], PAGE_SCHEMA)), 0)
+    assert 0 < sum(shuffled) < 20 and len(set(working_files.iterdir()) - before) == 1

@@ -7,6 +7,7 @@ import pytest
 
 from estatemirror.model.entities import SYNCED_TABLES
 from estatemirror.plans.loads.streams import stream_distinct_versions
+from estatemirror.session import OFF_HEAP_STATE
 from estatemirror.sources.dataset import Dataset
 from estatemirror.storage.store import TableStore
 from estatemirror.streaming import job, replica_feed
@@ -76,6 +77,14 @@ def test_version_log_backfill(spark, data_dir):
     assert_one_row_per_version(stream_distinct_versions(spark, data_dir), model_of(data_dir))
 
 
+def test_state_is_kept_off_the_heap_in_a_session_that_names_no_state_store(spark, messy_dir, folder, settings):
+    settings(OFF_HEAP_STATE)
+    for name in OFF_HEAP_STATE:
+        spark.conf.unset(name)
+    stream_distinct_versions(spark, messy_dir, output_dir=folder)
+    assert "RocksDBStateStoreProvider" in (folder / "streams" / VersionLog.name / "offsets" / "0").read_text()
+
+
 def test_a_second_backfill_is_refused(spark, messy_dir, folder):
     stream_distinct_versions(spark, messy_dir, output_dir=folder)
     with pytest.raises(FileExistsError):

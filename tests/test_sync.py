@@ -121,11 +121,12 @@ def test_a_crash_between_commits_loses_and_repeats_nothing(spark, tables, tmp_pa
     assert_tables_hold(Dataset(spark, tmp_path).tables(SYNCED_TABLES), expected_tables)
 
 
-def test_the_quarantine_keeps_refused_records_with_their_json_and_reasons(spark, tables, tmp_path):
+def test_the_quarantine_keeps_refused_records_once_with_their_json_and_reasons(spark, tables, tmp_path):
     invalid = record(UNITS, "u1", objekt__c="b1", wohnflache__c=Number("1000.00"))
     orphan = record(UNITS, "u2", objekt__c="nowhere")
     pages = [page(1, UNITS, [invalid, orphan, record(UNITS, "u2", objekt__c="b1")]), page(2, UNITS, http_status=503)]
-    sync_quarantine(spark, tables(objekts=[row(OBJEKTS, "b1")], api_pages=pages), output_dir=tmp_path)
+    for _ in range(2):
+        sync_quarantine(spark, tables(objekts=[row(OBJEKTS, "b1")], api_pages=pages), output_dir=tmp_path)
 
     store = TableStore(spark, tmp_path)
     kept = store.read("quarantine").orderBy("position").collect()

@@ -9,8 +9,9 @@ from estatemirror.model.entities import ACCOUNTS, LINKS, OBJEKTS, UNITS
 from estatemirror.plans.quality.keys import check_primary_key
 from estatemirror.plans.upkeep.deletes import delete_blockers, delete_cascade, propagate_source_deletes, reset_tables
 from estatemirror.plans.upkeep.formulas import refresh_building_fields, refresh_status_formulas
+from estatemirror.plans.upkeep.repairs import repair_stored_rows
 from estatemirror.sources.dataset import Dataset
-from tests.support.builders import row
+from tests.support.builders import page, record, row
 from tests.support.compare import assert_same_rows
 
 
@@ -92,21 +93,36 @@ def test_status_and_level_follow_the_contracts(spark, tables):
     )
 
 
-def test_city_group_and_manager_follow_the_majority(spark, tables):
+def test_city_group_and_manager_are_looked_up_or_left_as_they_are(spark, tables):
     link = '<a href="/b1" target="_blank">Öffnen</a>'
     buildings = [
         row(OBJEKTS, "b1", address_city="Kiel", city_group__c="Nord", property_manager__c="Kim", view_link__c=link),
-        row(OBJEKTS, "b2", address_city=" KIEL", city_group__c="Nord"),
-        row(OBJEKTS, "b3", address_city="kiel", city_group__c="Ost", owner_id="other"),
-        row(OBJEKTS, "b4", address_city="Ulm", city_group__c="Nord"),
-        row(OBJEKTS, "b5", city_group__c="Nord"),
+        row(OBJEKTS, "b2", address_city=" KIEL", city_group__c="Ost", property_manager__c="Ali", owner_id="left"),
+        row(OBJEKTS, "b3", address_city="Ulm", city_group__c="Süd", owner_id="blank"),
+        row(OBJEKTS, "b4"),
     ]
-    result = sorted(refresh_status_formulas(spark, tables(objekts=buildings), city_groups={"ulm": "Süd"}).collect())
-    assert [(building.city_group__c, building.property_manager__c) for building in result] == [
-        ("Nord", "Kim"),
-        ("Nord", "Kim"),
-        ("Nord", None),
-        ("Süd", "Kim"),
-        ("Sonstige", "Kim"),
-    ]
-    assert [building.stale_columns for building in result[:2]] == ["", "property_manager__c,view_link__c"]
+    entries = [("Kiel", "Ost"), ("kiel ", "Nord"), ("Kiel", None), (None, "Nirgends")]
+    folder = tables(
+        objekts=buildings,
+        users=[{"id": "x", "name": " Kim"}, {"id": "blank", "name": ""}],
+        city_groups=[{"entry_id": n, "city": city, "city_group": group} for n, (city, group) in enumerate(entries)],
+    )
+    refreshed = refresh_status_formulas(spark, folder)
+    assert_same_rows(
+        refreshed.select("city_group__c", "property_manager__c", "stale_columns", "not_recomputed"),
+        [
+            ("Nord", "Kim", "", ""),
+            ("Nord", "Ali", "city_group__c,view_link__c", "property_manager__c"),
+            ("Süd", None, "view_link__c", "city_group__c,property_manager__c"),
+            (None, "Kim", "property_manager__c,view_link__c", "city_group__c"),
+        ],
+    )
+
+
+def test_a_repair_changes_all_loaded_columns_and_no_others_and_only_once(spark, tables, tmp_path):
+    stored = row(OBJEKTS, "b1", address_city="Kiel", anzahl_we__c=3, total_vertrage__c=5)
+    folder = tables(objekts=[stored], api_pages=[page(1, OBJEKTS, [record(OBJEKTS, "b1", address_city="Ulm")])])
+    for outcome in ("repaired", "current"):
+        assert repair_stored_rows(spark, folder, output_dir=tmp_path).first().outcome == outcome
+        repaired = Dataset(spark, tmp_path)["objekts"].select("address_city", "anzahl_we__c", "total_vertrage__c")
+        assert_same_rows(repaired, [("Ulm", None, 5)])
