@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatemirror.errors import UsageError
-from estatemirror.llm.arrays import HashIndex, Ragged, offsets_of, ranges
+from estatemirror.llm.arrays import HashIndex, Ragged, ranges
 from estatemirror.llm.runtime import SLICE_BYTES, arrow_function, on_texts, with_fields
 from estatemirror.llm.texts import BLANK, SPACE, character_kinds, character_starts, code_points
 

@@ -39,6 +39,7 @@ DISCOUNT = 0.75
 # A word's key begins with the group of its ending. The end of a text has the key 0, which no word has.
 _ENDING_BYTES, _ENDING_BITS = 3, 11
 _ENDINGS, _HASH_BITS = 1 << _ENDING_BITS, 64 - _ENDING_BITS
+MOST_COMMON_WORDS = (1 << exchange.UNIT_BITS) - _ENDINGS - 1
 _COUNTED_AT_ONCE = 3 << 20
 _PARTIAL_SCORES = (
     "struct<n_tokens: bigint, n_known: bigint, log_counts: double, score: double,"
@@ -67,7 +68,8 @@ class _Scorer:
         transitions = clustering.transitions
         sizes, followers = transitions.sum(axis=1), np.maximum(np.count_nonzero(transitions, axis=1), 1)
         frequencies = (sizes + 1) / (sizes + 1).sum()
-        self._log_transitions = np.log10((transitions + np.outer(followers, frequencies)) / (sizes + followers)[:, None])
+        smoothed = (transitions + np.outer(followers, frequencies)) / (sizes + followers)[:, None]
+        self._log_transitions = np.log10(smoothed)
         self._log_sizes = np.log10(sizes + 1)
         self._unseen = 1 + DISCOUNT * np.bincount(self._class_of, words_by_unit, len(sizes))
 
@@ -77,7 +79,8 @@ class _Scorer:
         units, counts = self._head.look_up(tokens.values)
         classes, is_word = self._class_of[units], units > 0
         log_weights = np.log10(np.where(counts > 0, counts - DISCOUNT, self._unseen[classes]))
-        log_probabilities = self._log_transitions[np.roll(classes, 1), classes] + (log_weights - self._log_sizes[classes]) * is_word
+        log_emissions = (log_weights - self._log_sizes[classes]) * is_word
+        log_probabilities = self._log_transitions[np.roll(classes, 1), classes] + log_emissions
         outside = is_word & (counts == 0)
         unresolved = tokens.where(outside)
         return struct_of(
@@ -85,7 +88,9 @@ class _Scorer:
             n_known=tokens.holding(counts > 0).reduce(),
             log_counts=tokens.holding(np.log10(counts + 1)).reduce(),
             score=tokens.holding(log_probabilities).reduce(),
-            unresolved=unresolved.to_lists(struct_of(word=unresolved.values.view(np.int64), assumed=log_weights[outside])),
+            unresolved=unresolved.to_lists(
+                struct_of(word=unresolved.values.view(np.int64), assumed=log_weights[outside])
+            ),
         )
 
 
@@ -107,7 +112,8 @@ class ClassModel:
         unigrams, to compare with. Other columns are not looked at.
         """
         partial_scores = F.inline(F.array(on_texts(self._scorer, _PARTIAL_SCORES, "text")))
-        scored = materialize(documents.select("doc_id", partial_scores).withColumn("row", F.monotonically_increasing_id()))
+        numbered = documents.select("doc_id", partial_scores).withColumn("row", F.monotonically_increasing_id())
+        scored = materialize(numbered)
         resolved = lookup(scored.select("row", F.inline("unresolved")), self.vocabulary, "word", "inner")
         corrections = resolved.groupBy("row").agg(
             F.count("*").alias("more_n_known"),
@@ -138,8 +144,8 @@ def fit(
         common_words: At most this many of the head's words move on their own.
         head_words: At most this many words are sent to the tasks. Beyond the common ones it affects only speed.
     """
-    if classes < 1 or not 0 <= common_words < (1 << exchange.UNIT_BITS) - _ENDINGS:
-        raise UsageError(f"A model has at least one class and fewer than {(1 << exchange.UNIT_BITS) - _ENDINGS} common words.")
+    if classes < 1 or not 0 <= common_words <= MOST_COMMON_WORDS:
+        raise UsageError(f"A model has at least one class and at most {MOST_COMMON_WORDS} common words.")
     spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
     with frugal(spark):
         counted = texts.mapInArrow(_count_words, "word bigint, times bigint").groupBy("word")

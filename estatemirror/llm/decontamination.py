@@ -86,8 +86,8 @@ def longest_matches(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rul
     def longest(matches: DataFrame) -> DataFrame:
         return matches.groupBy("item_id", "item_word").agg(best.alias("best")).select("item_id", "item_word", "best.*")
 
-    by_block = (texts.mapInArrow(partial(_longest_in_shards, items, rule), schema) for items in _blocks(benchmark, rule))
-    return longest(union_all(materialize(longest(matches)) for matches in by_block))
+    searches = (partial(_longest_in_shards, items, rule) for items in _blocks(benchmark, rule))
+    return longest(union_all(materialize(longest(texts.mapInArrow(search, schema))) for search in searches))
 
 
 class _Items:

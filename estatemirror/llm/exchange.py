@@ -138,18 +138,21 @@ def _moves(current: Clustering, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     class_of, size = current.class_of, len(current.transitions)
     for block, left, right, counts in _read_blocks(batches):
         units = np.arange(block or _BLOCKS, len(class_of), _BLOCKS)
-        # The units of other blocks share one last row, and loops have a last column.
-        row_of = np.full(len(class_of), len(units))
-        row_of[units] = np.arange(len(units))
-        after, before = (
-            np.bincount(
-                row_of[own] * (size + 1) + np.where(own == other, size, class_of[other]), counts, (len(units) + 1) * (size + 1)
-            ).reshape(-1, size + 1)
-            for own, other in ((left, right), (right, left))
-        )
+        after, before = (_neighbours(units, *ends, counts, current) for ends in ((left, right), (right, left)))
         gains = np.zeros((len(units), size))
-        for row in np.flatnonzero(after[:-1].any(axis=1)):
+        for row in np.flatnonzero(after.any(axis=1)):
             neighbours = after[row, :-1], before[row, :-1], after[row, -1]
             gains[row, 1:] = move_gains(current.transitions, class_of[units[row]], *neighbours)[1:]
         moves = pa.record_batch({"gain": gains.max(axis=1), "unit": units, "target": gains.argmax(axis=1)})
         yield moves.filter(gains.max(axis=1) > _LEAST_GAIN)
+
+
+def _neighbours(
+    units: np.ndarray, own: np.ndarray, other: np.ndarray, counts: np.ndarray, current: Clustering
+) -> np.ndarray:
+    """For each of ``units``, its bigrams by the class at their other end. Loops have a last column."""
+    width = len(current.transitions) + 1
+    row_of = np.full(len(current.class_of), len(units))
+    row_of[units] = np.arange(len(units))
+    cells = row_of[own] * width + np.where(own == other, width - 1, current.class_of[other])
+    return np.bincount(cells, counts, (len(units) + 1) * width).reshape(-1, width)[: len(units)]

@@ -68,7 +68,8 @@ def subtract(old: Column | str, new: Column | str, cells: int = CELLS) -> Column
 
     def kernel(*sides: pa.BinaryArray) -> pa.StructArray:
         fit = np.logical_and(*[Ragged.of_bytes(side).lengths == size for side in sides])
-        one, other = (Ragged.of_bytes(pc.if_else(fit, side, bytes(size))).values.view(_CELL).reshape(-1, cells) for side in sides)
+        usable = (Ragged.of_bytes(pc.if_else(fit, side, bytes(size))) for side in sides)
+        one, other = (tables.values.view(_CELL).reshape(-1, cells) for tables in usable)
         changes, solved = _peel(one, other)
         paragraphs = one["count"].sum(axis=1) // _CELLS_PER_DIGEST
         return pc.if_else(fit & solved, _differences(changes, paragraphs, np.full(len(one), cells)), None)
@@ -143,9 +144,10 @@ def _peel(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pure = (np.abs(cells["count"]) == 1) & (_checksums(cells["digests"]) == cells["checksums"])
         if not pure.any():
             break
-        changes = np.rec.fromarrays([watched[pure] // left.shape[1], cells["digests"][pure], cells["count"][pure]], _CHANGE)
-        changes = _in_order(changes)
-        found.append(changes := changes[run_heads(changes["row"]) | run_heads(changes["digest"])])
+        freed = [watched[pure] // left.shape[1], cells["digests"][pure], cells["count"][pure]]
+        changes = _in_order(np.rec.fromarrays(freed, _CHANGE))
+        changes = changes[run_heads(changes["row"]) | run_heads(changes["digest"])]
+        found.append(changes)
         watched = _enter(left, changes["row"], changes["digest"], -changes["sign"])
     solved, changes = ~left.view(np.uint64).any(axis=1), np.concatenate(found)
     return changes[solved[changes["row"]]], solved

@@ -139,7 +139,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             by_language[language].append(grams)
         for language, rows in by_language.items():
             grams, counts = _counted(np.concatenate(rows))
-            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "times": counts})
+            labels = pa.repeat(language, len(grams))
+            yield pa.record_batch({"lang": labels, "gram": grams.view(np.int64), "times": counts})
 
 
 @cache

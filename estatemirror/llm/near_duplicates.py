@@ -49,6 +49,7 @@ from estatemirror.storage.scratch import materialize, materialize_measuring, new
 
 # The two halves of a set's 128-bit digest. The first alone names the set as the owner of a shingle.
 _DIGEST = ["owner", "check"]
+_DESCRIPTION = "struct<owner: bigint, check: bigint, size: bigint>"
 # A shingle is cut to 32 bits within its bucket. A clash can only make it look shared, which is safe.
 _CLAIM = np.dtype([("shingle", "<u4"), ("owner", "<i8")])
 _SEVERAL_OWNERS = 0
@@ -145,7 +146,8 @@ def _lasting(rows: DataFrame) -> DataFrame:
 def _with_leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``document``, ``size`` and ``leader``, the least document of its component, for every row."""
     rows, sets, links = _join(documents, similarity, spanning=True)
-    grouped = sets.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    linked = sets.join(connected_components(links), "id", "left")
+    grouped = linked.withColumn("component", F.coalesce("component", "id"))
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(grouped, leaders, "component").select(*_DIGEST, "leader")
     return lookup(rows, led, _DIGEST).withColumn("leader", F.coalesce("leader", "document"))
@@ -153,14 +155,16 @@ def _with_leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _join(documents: DataFrame, similarity: Similarity, spanning: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The digest of each row's set, the sets that have copies or may have links, and the links between their ids."""
-    digests = on_texts(partial(_described, similarity.width), "struct<owner: bigint, check: bigint, size: bigint>", "text")
+    digests = on_texts(partial(_described, similarity.width), _DESCRIPTION, "text")
     texts = documents.select(_document_key().alias("document"), "text")
     rows, measured = materialize_measuring(texts.select("document", F.inline(F.array(digests))), shingles=F.sum("size"))
 
     private = _private_shingles(documents, similarity, measured["shingles"] or 0)
-    distinct = rows.where("size > 0").groupBy(*_DIGEST, "size").agg(F.min("document").alias("first"), F.count("*").alias("copies"))
+    by_set = rows.where("size > 0").groupBy(*_DIGEST, "size")
+    distinct = by_set.agg(F.min("document").alias("first"), F.count("*").alias("copies"))
     may_link = f"100 * (size - coalesce(private, 0)) >= {similarity.percent} * size"
-    screened = distinct.join(private, "owner", "left").withColumn("may_link", F.expr(may_link)).where("may_link OR copies > 1")
+    judged = distinct.join(private, "owner", "left").withColumn("may_link", F.expr(may_link))
+    screened = judged.where("may_link OR copies > 1")
     numbered = screened.select(F.monotonically_increasing_id().alias("id"), *_DIGEST, "first", "may_link")
     sets, measured = materialize_measuring(numbered, candidates=F.count_if("may_link"))
 

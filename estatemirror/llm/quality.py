@@ -28,7 +28,17 @@ ACCEPT_FROM = 0.3
 
 # Sizes enter as logarithms and shares as arcsines of their roots, which evens out their spread.
 SIZES = ("words", "word_length", "word_length_spread", "words_per_line")
-SHARES = ("capitals", "digits", "punctuation", "symbols", "short_words", "distinct_words", "commonest_word", "echoed_words", "repeated_lines")
+SHARES = (
+    "capitals",
+    "digits",
+    "punctuation",
+    "symbols",
+    "short_words",
+    "distinct_words",
+    "commonest_word",
+    "echoed_words",
+    "repeated_lines",
+)
 STATISTICS = SIZES + SHARES
 
 _CAPITAL, _PUNCTUATION = SPACE + 1, SPACE + 2

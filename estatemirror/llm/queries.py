@@ -84,7 +84,8 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of the ids and the decoded bytes."""
-    return encode_with_digests(read_table(spark, data_dir, "documents"), bpe.load_tokenizer(rank_file)).drop("token_ids")
+    documents = read_table(spark, data_dir, "documents")
+    return encode_with_digests(documents, bpe.load_tokenizer(rank_file)).drop("token_ids")
 
 
 def encode_with_digests(documents: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
@@ -108,7 +109,11 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: DataFrame | None = N
 
 
 def training_order(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = "epoch 0", rank_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: str = "epoch 0",
+    rank_file: str | None = None,
 ) -> DataFrame:
     """Write all documents as shards of 2048-token sequences, and list every slot as read back from the files.
 
@@ -146,7 +151,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = materialize(quality.statistics_of(read_table(spark, data_dir, "documents")))
     held_out = _in_fold(0, of=5)
     model = quality.fit(statistics, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = statistics.select("doc_id", held_out.alias("held_out"), model.score_statistics("statistics").alias("score"))
+    score = model.score_statistics("statistics")
+    scored = statistics.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPT_FROM).cast("int"))
 
 

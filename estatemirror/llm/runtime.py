@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from estatemirror.llm.arrays import Ragged, run_heads
+from estatemirror.session import unless_set
 from estatemirror.storage import folders
 from estatemirror.storage.scratch import new_folder, short_lived
 
@@ -56,15 +57,8 @@ def prepare(spark: SparkSession) -> None:
 def frugal(spark: SparkSession) -> Iterator[None]:
     """For a job of several written steps: free each step's shuffle as it ends, and the steps with the block."""
     prepare(spark)
-    unset = spark.conf.get(_CLEANUP_SETTING, None) is None
-    if unset:
-        spark.conf.set(_CLEANUP_SETTING, True)
-    try:
-        with short_lived(spark):
-            yield
-    finally:
-        if unset:
-            spark.conf.unset(_CLEANUP_SETTING)
+    with unless_set(spark, {_CLEANUP_SETTING: "true"}), short_lived(spark):
+        yield
 
 
 def whole_text(text: Column | str = "text") -> Column:

@@ -54,11 +54,13 @@ def links(sets: DataFrame, count: int, percent: int, boundary: int | None = None
 
     members = _members(_signatures(prefixes, boundary, percent), percent)
     paired = with_parent(lookup(members, sets, "id", "inner"), "pivot", sets, "inner", others="tokens")
-    near = _similar(F.size(F.array_intersect("tokens", "others")).cast("bigint"), F.col("size"), F.size("others"), percent)
+    overlap = F.size(F.array_intersect("tokens", "others")).cast("bigint")
+    near = _similar(overlap, F.col("size"), F.size("others"), percent)
     compared = materialize(paired.select("pivot", "id", "size", near.alias("near")))
 
     to_pivots = compared.where("near").selectExpr("pivot AS a", "id AS b")
-    among_members = _tile_links(compared.withColumn("open", ~F.col("near") | F.lit(not spanning)), sets, percent, spanning)
+    is_open = ~F.col("near") if spanning else F.lit(True)
+    among_members = _tile_links(compared.withColumn("open", is_open), sets, percent, spanning)
     return to_pivots.union(among_members).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
@@ -111,7 +113,8 @@ def _signatures(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
     """One row per set and list. ``reach`` bounds its overlap with a set that it first meets there."""
     subsets = """flatten(transform(prefix, (second, place) -> transform(slice(prefix, 1, place), first ->
         struct(xxhash64(first.token, second.token) AS list, shared - place + 1 AS reach))))"""
-    tokens = "transform(slice(prefix, 1, spare + 1), (only, place) -> struct(only.token AS list, shared - place AS reach))"
+    tokens = """transform(slice(prefix, 1, spare + 1), (only, place) ->
+        struct(only.token AS list, shared - place AS reach))"""
     # A tiny set under a low threshold can be linked by a single token, which no subset would show.
     listed = f"100 * size >= {percent * boundary} OR size * {percent} <= 100"
     both = f"concat(IF(size < {boundary}, {subsets}, array()), IF({listed}, {tokens}, array()))"
@@ -163,7 +166,8 @@ def _overlaps(rows: Ragged, columns: Ragged) -> np.ndarray:
     postings = []
     for side in (rows, columns):
         shared = side.where(np.isin(side.values, tokens))
-        postings.append((len(side), shared.owners(), *np.divmod(np.searchsorted(tokens, shared.values), _LISTS_AT_ONCE)))
+        turns, places = np.divmod(np.searchsorted(tokens, shared.values), _LISTS_AT_ONCE)
+        postings.append((len(side), shared.owners(), turns, places))
     counts = np.zeros((len(rows), len(columns)), np.int64)
     for turn in range(-(-len(tokens) // _LISTS_AT_ONCE)):
         listed = []

@@ -20,7 +20,8 @@ ASCII_NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isal
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
+_WHITE_SPACE += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -99,7 +100,7 @@ def character_kinds() -> np.ndarray:
     kinds = np.full(len(characters), OTHER, np.uint8)
     kinds[np.asarray(pc.utf8_is_alpha(characters))] = LETTER
     kinds[np.asarray(pc.utf8_is_numeric(characters))] = NUMBER
-    kinds[list(_WHITE_SPACE)] = SPACE
+    kinds[_WHITE_SPACE] = SPACE
     return kinds
 
 

@@ -40,7 +40,8 @@ _ANCHORS = {
     "last": lambda starts, ends: ends - 1,
     "middle": lambda starts, ends: (starts + ends) >> 1,
 }
-_RESULT = "struct<n_tokens: bigint, sections: array<struct<start: int, end: int, n_tokens: bigint, n_crossing: bigint>>>"
+_SECTION = "struct<start: int, end: int, n_tokens: bigint, n_crossing: bigint>"
+_RESULT = f"struct<n_tokens: bigint, sections: array<{_SECTION}>>"
 
 
 def count_by_span(documents: DataFrame, tokenizer: Tokenizer, spans: Column, rule: str = "middle") -> DataFrame:
@@ -88,7 +89,12 @@ def count_by_section(
 
 
 def count_by_field(
-    rows: DataFrame, tokenizer: Tokenizer, keys: Sequence[str], fields: Sequence[str], separator: str = "\n", rule: str = "middle"
+    rows: DataFrame,
+    tokenizer: Tokenizer,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    separator: str = "\n",
+    rule: str = "middle",
 ) -> DataFrame:
     """``keys``, ``field`` and ``n_tokens`` for each row and field, when the fields are encoded as one text.
 
@@ -100,7 +106,8 @@ def count_by_field(
     spans = F.array(*[F.struct(start.alias("start"), end.alias("end")) for start, end in zip(cuts, cuts[1:])])
     joined = rows.select(F.struct(*keys).alias("key"), F.concat(*parts).alias("text"), spans.alias("spans"))
     counts = F.map_from_arrays(F.lit(list(fields)), "sections.n_tokens")
-    return count_by_span(joined, tokenizer, F.col("spans"), rule).select("key.*", F.explode(counts).alias("field", "n_tokens"))
+    counted = count_by_span(joined, tokenizer, F.col("spans"), rule)
+    return counted.select("key.*", F.explode(counts).alias("field", "n_tokens"))
 
 
 def _attribute(texts: Ragged, tokenizer: Tokenizer, starts: Ragged, ends: np.ndarray, rule: str) -> pa.StructArray:

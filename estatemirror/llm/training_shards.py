@@ -149,7 +149,8 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for slots, ids in _read_shard(folder, layout, shard, first_slot):
-                yield pa.record_batch({"slot": slots, "sequence": layout.order.inverse(slots), "record": ids.to_binary()})
+                sequences = layout.order.inverse(slots)
+                yield pa.record_batch({"slot": slots, "sequence": sequences, "record": ids.to_binary()})
 
     shards = spark.range(first_slot // layout.per_shard, layout.shards, 1, shuffle_partitions(spark))
     return shards.mapInArrow(read, "slot bigint, sequence bigint, record binary").selectExpr(
@@ -182,7 +183,8 @@ def _encoded_runs(documents: DataFrame, tokenizer: Tokenizer, token_type: str) -
     texts = documents.select("doc_id", F.xxhash64(whole_text()).alias("tie"), whole_text().alias("text"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     in_blocks = ordered.select(F.spark_partition_id().alias("block"), "text")
-    runs = materialize(in_blocks.mapInArrow(encode, "block int, start bigint, size bigint, ids binary"), compression="zstd")
+    encoded = in_blocks.mapInArrow(encode, "block int, start bigint, size bigint, ids binary")
+    runs = materialize(encoded, compression="zstd")
     sizes = dict(runs.groupBy("block").sum("size").collect())
     return runs, offsets_of([sizes.get(block, 0) for block in range(max(sizes, default=-1) + 1)])
 
@@ -197,7 +199,9 @@ def _write_wave(runs: DataFrame, block_offsets: np.ndarray, layout: Layout, shar
         raise RuntimeError(f"Some of the shards from {shards.start} on got no tokens.")
 
 
-def _cut(block_offsets: np.ndarray, layout: Layout, shards: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    block_offsets: np.ndarray, layout: Layout, shards: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut runs where sequences end, and give each piece its ``position`` among all tokens in training order."""
     for batch in batches:
         starts = block_offsets[batch["block"].to_numpy()] + batch["start"].to_numpy()
@@ -205,11 +209,13 @@ def _cut(block_offsets: np.ndarray, layout: Layout, shards: range, batches: Iter
         counts = (ends - 1) // layout.length - starts // layout.length + 1
         sequences = ranges(starts // layout.length, counts)
         origins = sequences * layout.length
-        low, high = np.maximum(origins, np.repeat(starts, counts)), np.minimum(origins + layout.length, np.repeat(ends, counts))
+        low = np.maximum(origins, np.repeat(starts, counts))
+        high = np.minimum(origins + layout.length, np.repeat(ends, counts))
         ids = Ragged(Ragged.of_bytes(batch["ids"]).values.view(layout.token_type), offsets_of(high - low))
         slots = layout.order.forward(sequences)
         shard = slots // layout.per_shard
-        pieces = pa.record_batch({"shard": shard, "position": slots * layout.length + low - origins, "ids": ids.to_binary()})
+        positions = slots * layout.length + low - origins
+        pieces = pa.record_batch({"shard": shard, "position": positions, "ids": ids.to_binary()})
         yield pieces.filter((shard >= shards.start) & (shard < shards.stop))
 
 
@@ -244,4 +250,5 @@ def _read_shard(folder: str, layout: Layout, shard: int, first_slot: int) -> Ite
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(folder, safe="/:@") if urlsplit(folder).scheme else Path(folder).resolve().as_uri())
+    uri = quote(folder, safe="/:@") if urlsplit(folder).scheme else Path(folder).resolve().as_uri()
+    return FileSystem.from_uri(uri)

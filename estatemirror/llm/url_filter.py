@@ -12,11 +12,10 @@ so a site with millions of path rules costs no more than any other. Neither side
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatemirror.functions.columns import ascii_lower
 from estatemirror.llm.range_blocks import RangeBlocks
 from estatemirror.operators.frames import union_all
 from estatemirror.operators.joins import lookup
@@ -43,18 +42,20 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame
             verdict other than ``allow`` and ``block``, are ignored. If a rule is given with both, it blocks.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.drop("host", "path", "rule", "verdict").withColumns({"host": _lower(host), "path": path})
+    parsed = pages.drop("host", "path", "rule", "verdict").withColumns({"host": ascii_lower(host), "path": path})
     addresses = materialize(parsed.select("host", "path").distinct())
     usable = rules.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK))
-    rules = usable.groupBy(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+    rules = usable.groupBy(ascii_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     rules = materialize(rules.agg(F.max("verdict").alias("verdict")))
 
     site = F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit("."))
     rule_sites = rules.select(site.alias("key"), site.alias("entry")).distinct()
-    under_sites = _with_stack(addresses.withColumn("key", site), rule_sites).select("host", "path", F.explode("stack").alias("site"))
+    hosted = _with_stack(addresses.withColumn("key", site), rule_sites)
+    under_sites = hosted.select("host", "path", F.explode("stack").alias("site"))
 
     key, name = F.concat("site", F.lit("/"), "path").alias("key"), F.concat("host", "path")
-    entry = F.struct(F.length(name).alias("length"), F.length("host").alias("host_length"), name.alias("rule"), "verdict")
+    precedence = F.length(name).alias("length"), F.length("host").alias("host_length")
+    entry = F.struct(*precedence, name.alias("rule"), "verdict")
     rule_paths = rules.withColumn("site", site).select(key, entry.alias("entry"))
     under_paths = _with_stack(materialize(under_sites.select("host", "path", key)), rule_paths)
 
@@ -93,7 +94,3 @@ def _with_stack(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _position(key: Column, salt: Column | None = None) -> Column:
     """Without a salt it sorts before all salted positions with the same key."""
     return F.struct(key.alias("key"), (F.lit(None).cast("bigint") if salt is None else salt).alias("salt"))
-
-
-def _lower(host: Column) -> Column:
-    return F.translate(host, ascii_uppercase, ascii_lowercase)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import base64
+import os
 import random
 import re
+from functools import cache
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatemirror.llm import bpe
 from estatemirror.llm.arrays import Ragged
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -38,6 +45,9 @@ ODD_ROWS = [
     (907, LONG_TEXT),
 ]
 
+# Bits of text that meet every branch of the pattern by which a tokenizer splits.
+FRAGMENTS = ["'", "s", "t", "re", "ll", "S", " ", "  ", "\n", "\x1c", "\u00a0", "the", "é", "日", "😀", "1", "½", "!"]
+
 
 def documents(spark: SparkSession, rows: list[tuple], *more: str, key: str = "doc_id") -> DataFrame:
     """Rows of an id, a text and ``more`` strings."""
@@ -57,3 +67,19 @@ def ragged(*texts: str | None) -> Ragged:
 
 def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
     return re.findall(pattern, (text or "").translate(_LOWER))
+
+
+class Tokenizers(NamedTuple):
+    own: bpe.Tokenizer
+    library: tiktoken.Encoding
+
+
+@cache
+def tokenizers(name: str = bpe.DEFAULT_RANK_FILE) -> Tokenizers:
+    path = Path(os.environ[bpe.FOLDER_VARIABLE], name)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    return Tokenizers(bpe.load_tokenizer(str(path)), library_encoding(ranks))
+
+
+def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -1,8 +1,4 @@
-import base64
-import os
 import sys
-from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -12,20 +8,7 @@ from hypothesis import strategies as st
 
 from estatemirror.errors import UsageError
 from estatemirror.llm import bpe
-from tests.llm.samples import ODD_ROWS, documents, ragged, with_clashes
-
-FRAGMENTS = ["'", "s", "t", "re", "ll", "S", " ", "  ", "\n", "\x1c", "\u00a0", "the", "é", "日", "😀", "1", "½", "!"]
-
-
-def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-@cache
-def both(name: str = bpe.DEFAULT_RANK_FILE) -> tuple[bpe.Tokenizer, tiktoken.Encoding]:
-    path = Path(os.environ[bpe.FOLDER_VARIABLE], name)
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
-    return bpe.load_tokenizer(str(path)), library_encoding(ranks)
+from tests.llm.samples import FRAGMENTS, ODD_ROWS, documents, library_encoding, ragged, tokenizers, with_clashes
 
 
 def assert_same_ids(tokenizer: bpe.Tokenizer, library: tiktoken.Encoding, texts: list[str]) -> None:
@@ -38,17 +21,17 @@ def assert_same_ids(tokenizer: bpe.Tokenizer, library: tiktoken.Encoding, texts:
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=20))
 def test_ids_equal_those_of_tiktoken(name, texts):
-    assert_same_ids(*both(name), texts)
+    assert_same_ids(*tokenizers(name), texts)
 
 
 def test_pieces_of_every_length_merge_alike():
     texts = [unit * count for unit in ("a", " ", "=", "ab", "日") for count in (*range(1, 70), 128, 129, 256, 257, 3000)]
-    assert_same_ids(*both(), [*texts, "<|endoftext|>"])
+    assert_same_ids(*tokenizers(), [*texts, "<|endoftext|>"])
 
 
 def test_characters_all_over_unicode_split_alike():
     points = [point for point in range(0, sys.maxunicode, 7) if not 0xD800 <= point < 0xE000 and point < 0x34000]
-    assert_same_ids(*both(), ["".join(f"{chr(point)}'s {chr(point)}1" for point in points)])
+    assert_same_ids(*tokenizers(), ["".join(f"{chr(point)}'s {chr(point)}1" for point in points)])
 
 
 def test_a_piece_that_is_a_token_is_taken_whole_even_if_no_merges_lead_there():
@@ -63,11 +46,11 @@ def test_a_vocabulary_must_cover_all_bytes():
 
 def test_ids_that_stand_for_nothing_decode_to_null():
     lists = pa.array([[64, 65], [], None, [64, None], [-1], [10**6]], pa.list_(pa.int32()))
-    assert both()[0].decode(lists).to_pylist() == [b"ab", b"", None, None, None, None]
+    assert tokenizers().own.decode(lists).to_pylist() == [b"ab", b"", None, None, None, None]
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    tokenizer, library = both()
+    tokenizer, library = tokenizers()
     rows = with_clashes(documents(spark, ODD_ROWS), "TOKEN_IDS", "decoded")
     result = bpe.decode(bpe.encode(rows, tokenizer), tokenizer).collect()
     assert [(row.doc_id, row.text, row["with.dot"]) for row in result] == [(*row, "mine") for row in ODD_ROWS]
@@ -77,7 +60,7 @@ def test_odd_rows_make_the_round_trip(spark):
 
 
 def test_broken_utf8_is_read_as_the_replacement_character(spark):
-    tokenizer = both()[0]
+    tokenizer = tokenizers().own
     # The bytes are damaged on purpose.
     broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
     assert bpe.decode(bpe.encode(broken, tokenizer), tokenizer).select("decoded").first()[0] == "a\ufffdb".encode()

@@ -22,7 +22,8 @@ def findings(text: str | None, items: list[tuple], rule: Rule) -> tuple:
         for at in (at for at in range(len(words)) if tuple(words[at : at + size]) in windows):
             hit.update(range(at, at + size))
             ids.add(item_id)
-    return len(words), sorted(hit), sorted(map(str, ids - {None})), bool(hit) and 100 * len(hit) >= rule.percent * len(words)
+    contaminated = bool(hit) and 100 * len(hit) >= rule.percent * len(words)
+    return len(words), sorted(hit), sorted(map(str, ids - {None})), contaminated
 
 
 def assert_findings(spark, rows, items, rule):
@@ -73,11 +74,13 @@ def test_one_word_repeated_on_both_sides_is_no_trouble(spark):
 def test_each_suffix_gets_its_longest_match_and_first_place(spark):
     chance = random.Random(5)
     items, rows = ([(-number, babble(chance, 25)) for number in range(count)] for count in (8, 40))
-    places = [(doc_id, at, words[at:]) for doc_id, text in rows for words in [words_of(text, WORD)] for at in range(len(words))]
+    texts = {doc_id: words_of(text, WORD) for doc_id, text in rows}
+    places = [(doc_id, at, words[at:]) for doc_id, words in texts.items() for at in range(len(words))]
     expected = []
     for item_id, item in ((item_id, words_of(text, WORD)) for item_id, text in items):
         for start in range(len(item)):
-            shortfall, *place = min((-len(os.path.commonprefix([item[start:], rest])), *place) for *place, rest in places)
+            matches = ((-len(os.path.commonprefix([item[start:], rest])), *place) for *place, rest in places)
+            shortfall, *place = min(matches)
             expected.append((str(item_id), start, -shortfall, *place))
     rule = Rule(window=3, block_characters=120)
     assert_same_rows(longest_matches(documents(spark, rows), documents(spark, items, key="item_id"), rule), expected)

@@ -27,7 +27,8 @@ def compared(spark):
         "new",
         compare("text", "new").alias("difference"),
         subtract(fingerprint("text"), fingerprint("new")).alias("from_stored"),
-        *[F.array(function("text"), function("new")).alias(function.__name__) for function in (fingerprint, paragraph_digests)],
+        F.array(fingerprint("text"), fingerprint("new")).alias("fingerprint"),
+        F.array(paragraph_digests("text"), paragraph_digests("new")).alias("paragraph_digests"),
     ).collect()
 
 
@@ -44,7 +45,8 @@ def test_peeling_recovers_exactly_the_changed_paragraphs(compared):
 def test_tables_grow_with_the_difference_and_not_with_the_text(compared):
     assert compared[0].difference.cells == CELLS
     assert max(row.difference.cells for row in compared) > 1000
-    assert all(row.difference.cells <= CELLS + 12 * len(row.difference.removed + row.difference.added) for row in compared)
+    for _, removed, added, cells in (row.difference for row in compared):
+        assert cells <= CELLS + 12 * len(removed + added)
 
 
 def test_stored_fingerprints_give_the_same_unless_a_retry_was_needed(compared):

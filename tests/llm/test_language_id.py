@@ -44,7 +44,8 @@ def test_predictions_equal_out_of_place_distances_worked_out_by_hand(spark, size
     rows = [*ODD_ROWS, (1, "der Garten und das Dach"), (2, "THE OTHER HOUSE"), (3, "улицы и дом"), (4, "12 + 3 = 15 😀")]
     profiles = language_id.fit(with_clashes(documents(spark, TRAINING, "lang"), "gram", "rank"), size)
     result = language_id.identify(with_clashes(documents(spark, rows), "score", "lang_pred"), profiles)
-    assert_same_rows(result.select("doc_id", "lang_pred", "score"), [(doc_id, *nearest(text, size)) for doc_id, text in rows])
+    expected = [(doc_id, *nearest(text, size)) for doc_id, text in rows]
+    assert_same_rows(result.select("doc_id", "lang_pred", "score"), expected)
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark):

@@ -55,7 +55,8 @@ def stored_sets(spark, sets):
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
-    rows = [*enumerate(mutated_texts()), *ODD_ROWS, (908, LONG_TEXT[:-9000]), (None, "ONE"), (909, "One id with a first text")]
+    copies_of_odd_rows = [(908, LONG_TEXT[:-9000]), (None, "ONE"), (909, "One id with a first text")]
+    rows = [*enumerate(mutated_texts()), *ODD_ROWS, *copies_of_odd_rows]
     sets = [shingles(text) for _, text in rows]
     groups = components(len(rows), linked_pairs(sets))
     least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
@@ -67,7 +68,8 @@ def test_links_and_members_give_every_similar_pair(spark):
     texts = mutated_texts()
     sets = [shingles(text, 2) for text in texts]
     first = [sets.index(tokens) if tokens else number for number, tokens in enumerate(sets)]
-    links, members = near_duplicates.find_links(documents(spark, list(enumerate(texts))), Similarity(width=2, percent=70))
+    frame = documents(spark, list(enumerate(texts)))
+    links, members = near_duplicates.find_links(frame, Similarity(width=2, percent=70))
     assert_same_rows(members, enumerate(first))
     assert_same_rows(links, [(a, b) for a, b in linked_pairs(sets, 70) if first[a] == a and first[b] == b])
 
@@ -76,7 +78,8 @@ def test_links_and_members_give_every_similar_pair(spark):
 def test_the_boundary_does_not_change_the_links(spark, percent, boundary):
     chance = random.Random(2)
     sets = [frozenset(chance.sample(range(16), chance.randint(1, 14))) for _ in range(250)]
-    assert_same_rows(set_join.links(stored_sets(spark, sets), len(sets), percent, boundary), linked_pairs(sets, percent))
+    links = set_join.links(stored_sets(spark, sets), len(sets), percent, boundary)
+    assert_same_rows(links, linked_pairs(sets, percent))
 
 
 def test_subsets_are_chosen_where_lists_are_long_and_prefixes_short(spark):
@@ -93,14 +96,16 @@ def test_a_large_group_is_connected_without_listing_its_pairs(spark, monkeypatch
     monkeypatch.setattr(set_join, "TILE_SETS", 150)
     chance = random.Random(3)
     sets = [frozenset(chance.sample(range(40), chance.randint(24, 39))) for _ in range(700)]
-    links, all_pairs = set_join.links(stored_sets(spark, sets), len(sets), 80, spanning=True).collect(), linked_pairs(sets)
+    links = set_join.links(stored_sets(spark, sets), len(sets), 80, spanning=True).collect()
+    all_pairs = linked_pairs(sets)
     assert set(map(tuple, links)) <= all_pairs and len(links) < len(all_pairs) / 5
     assert components(len(sets), links) == components(len(sets), all_pairs)
 
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(5, 100)
-    frame = with_clashes(documents(spark, [(3, text), (2, f"{text} more"), (None, text), *ODD_ROWS]), "document", "row", "leads")
+    rows = [(3, text), (2, f"{text} more"), (None, text), *ODD_ROWS]
+    frame = with_clashes(documents(spark, rows), "document", "row", "leads")
     kept = near_duplicates.keep_one_of_each(frame)
     assert kept.columns == frame.columns
     assert_same_rows(kept.select("doc_id", "text"), [(2, f"{text} more"), *dict.fromkeys(ODD_ROWS)])

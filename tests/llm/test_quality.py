@@ -45,7 +45,8 @@ def test_scores_equal_those_of_the_textbook_formula(spark):
 
 def test_new_junk_goes_and_new_prose_stays(spark, model):
     text = prose(99, 70)
-    frame = with_clashes(documents(spark, [(1, text), (2, text.upper()), (3, "spam " * 70), (4, None), (5, " ")]), "score")
+    rows = [(1, text), (2, text.upper()), (3, "spam " * 70), (4, None), (5, " ")]
+    frame = with_clashes(documents(spark, rows), "score")
     assert quality.keep_good(frame, model).collect() == frame.collect()[:1]
 
 

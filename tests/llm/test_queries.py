@@ -12,8 +12,7 @@ import pytest
 
 import corpus_pipeline
 from estatemirror.llm import queries
-from tests.llm.samples import ODD_ROWS, documents, with_clashes
-from tests.llm.test_bpe import both
+from tests.llm.samples import ODD_ROWS, documents, tokenizers, with_clashes
 from tests.support.compare import assert_same_rows
 
 
@@ -24,8 +23,10 @@ def corpus_dir() -> str:
 
 @pytest.fixture(scope="module")
 def corpus(corpus_dir) -> pd.DataFrame:
-    rows = pd.read_parquet(f"{corpus_dir}/documents.parquet").merge(pd.read_parquet(f"{corpus_dir}/labels.parquet"), how="left")
-    return rows.assign(ids=rows.text.map(both()[1].encode_ordinary), checksum=rows.doc_id.map(lambda n: zlib.crc32(b"%d" % n)))
+    texts, labels = (pd.read_parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
+    rows = texts.merge(labels, how="left")
+    checksums = rows.doc_id.map(lambda doc_id: zlib.crc32(b"%d" % doc_id))
+    return rows.assign(ids=rows.text.map(tokenizers().library.encode_ordinary), checksum=checksums)
 
 
 def stated_in_sql(name: str, folder: str, **tables: pd.DataFrame) -> pd.DataFrame:
@@ -69,7 +70,8 @@ def test_every_token_gets_a_slot(spark, corpus_dir, corpus):
 
 
 def test_every_token_gets_a_sentence(spark, corpus_dir, corpus):
-    rows = beside(corpus, queries.sentence_token_counts(spark, corpus_dir).groupBy("doc_id", "doc_tokens").sum("n_tokens"))
+    sentences = queries.sentence_token_counts(spark, corpus_dir)
+    rows = beside(corpus, sentences.groupBy("doc_id", "doc_tokens").sum("n_tokens"))
     assert list(rows["sum(n_tokens)"]) == list(rows.doc_tokens) == list(rows.ids.map(len))
 
 

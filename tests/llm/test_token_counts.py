@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 
 from estatemirror.errors import UsageError
 from estatemirror.llm import token_counts
-from tests.llm.samples import ODD_ROWS, documents, with_clashes
-from tests.llm.test_bpe import FRAGMENTS, both
+from tests.llm.samples import FRAGMENTS, ODD_ROWS, documents, tokenizers, with_clashes
 
 
 def token_characters(text: str) -> list[list[int]]:
     """The characters of which each token holds a byte."""
-    library = both()[1]
+    library = tokenizers().library
     character_of_byte = [number for number, character in enumerate(text) for _ in character.encode()]
     cuts = accumulate(map(len, library.decode_tokens_bytes(library.encode_ordinary(text))), initial=0)
     return [sorted(set(character_of_byte[start:end])) for start, end in pairwise(cuts)]
@@ -21,13 +20,15 @@ def token_characters(text: str) -> list[list[int]]:
 @pytest.mark.parametrize("rule", ["first", "middle", "last"])
 def test_counts_equal_those_of_trying_every_token_on_every_span(spark, rule):
     chance = random.Random(rule)
-    bounds = [None, *range(-2, 45)]
+    fragments, bounds = [*FRAGMENTS, " international"], [None, *range(-2, 45)]
     rows = [
-        ("".join(chance.choices([*FRAGMENTS, " international"], k=size % 15)), [chance.choices(bounds, k=2) for _ in range(6)])
+        ("".join(chance.choices(fragments, k=size % 15)), [chance.choices(bounds, k=2) for _ in range(6)])
         for size in range(150)
     ]
-    frame = spark.createDataFrame([*rows, (None, [None]), ("x", None)], "text string, spans array<struct<a: int, b: int>>")
-    *result, of_null_text, of_null_spans = token_counts.count_by_span(frame, both()[0], F.col("spans"), rule).collect()
+    schema = "text string, spans array<struct<a: int, b: int>>"
+    frame = spark.createDataFrame([*rows, (None, [None]), ("x", None)], schema)
+    counted = token_counts.count_by_span(frame, tokenizers().own, F.col("spans"), rule)
+    *result, of_null_text, of_null_spans = counted.collect()
     assert (of_null_text.sections, of_null_spans.sections) == ([(0, 0, 0, 0)], [])
     for row in result:
         tokens = token_characters(row.text)
@@ -40,11 +41,13 @@ def test_counts_equal_those_of_trying_every_token_on_every_span(spark, rule):
 
 
 def test_the_sentences_of_odd_rows_add_up(spark):
-    tokenizer, library = both()
-    result = token_counts.count_by_section(with_clashes(documents(spark, ODD_ROWS), "n_tokens", "sections"), tokenizer).collect()
+    tokenizer, library = tokenizers()
+    frame = with_clashes(documents(spark, ODD_ROWS), "n_tokens", "sections")
+    result = token_counts.count_by_section(frame, tokenizer).collect()
     assert [(row.doc_id, row.text) for row in result] == ODD_ROWS
     for row in result:
-        assert sum(section.n_tokens for section in row.sections) == row.n_tokens == len(library.encode_ordinary(row.text or ""))
+        assert row.n_tokens == len(library.encode_ordinary(row.text or ""))
+        assert row.n_tokens == sum(section.n_tokens for section in row.sections)
         assert "".join(row.text[section.start : section.end] for section in row.sections) == (row.text or "")
     assert token_counts.count_by_section(documents(spark, []), tokenizer).collect() == []
 
@@ -52,10 +55,10 @@ def test_the_sentences_of_odd_rows_add_up(spark):
 @pytest.mark.parametrize(("rule", "expected"), [("first", [2, 1]), ("middle", [1, 2])])
 def test_the_rule_decides_a_token_that_spans_two_fields(spark, rule, expected):
     rows = spark.createDataFrame([(1, "Hello", "wide world")], "id int, title string, text string")
-    counts = token_counts.count_by_field(rows, both()[0], ["id"], ["title", "text"], separator=" ", rule=rule)
+    counts = token_counts.count_by_field(rows, tokenizers().own, ["id"], ["title", "text"], separator=" ", rule=rule)
     assert counts.collect() == [(1, "title", expected[0]), (1, "text", expected[1])]
 
 
 def test_an_unknown_rule_is_refused(spark):
     with pytest.raises(UsageError):
-        token_counts.count_by_section(documents(spark, []), both()[0], rule="nearest")
+        token_counts.count_by_section(documents(spark, []), tokenizers().own, rule="nearest")

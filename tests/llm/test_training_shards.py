@@ -5,8 +5,7 @@ import pytest
 
 from estatemirror.errors import UsageError
 from estatemirror.llm.training_shards import read_layout, read_shards, sequences_from, shard_name, write_shards
-from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
-from tests.llm.test_bpe import both
+from tests.llm.samples import ODD_ROWS, documents, prose, tokenizers, with_clashes
 
 ROWS = [*[(-number, prose(number, number)) for number in range(1, 120)], *ODD_ROWS]
 
@@ -18,7 +17,8 @@ def files(folder: str) -> dict[str, bytes]:
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     path = str(tmp_path_factory.mktemp("shards") / "with a blank")
-    write_shards(with_clashes(documents(spark, ROWS), "block", "tie"), both()[0], path, "a key", length=500, per_shard=300)
+    frame = with_clashes(documents(spark, ROWS), "block", "tie")
+    write_shards(frame, tokenizers().own, path, "a key", length=500, per_shard=300)
     return path
 
 
@@ -32,14 +32,15 @@ def test_undoing_the_permutation_gives_back_the_documents_in_order(folder):
     assert len(filling) < 500 and set(filling) <= {layout.end_of_text}
 
     *encoded, rest = np.split(stream, np.flatnonzero(stream == layout.end_of_text) + 1)
-    texts = [both()[1].decode(ids[:-1].tolist()) for ids in encoded]
+    texts = [tokenizers().library.decode(ids[:-1].tolist()) for ids in encoded]
     expected = sorted((-np.inf if doc_id is None else doc_id, text or "") for doc_id, text in ROWS)
     assert not len(rest) and sorted(zip([doc_id for doc_id, _ in expected], texts, strict=True)) == expected
 
 
 def test_the_files_do_not_depend_on_how_the_work_is_split(spark, folder, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "7"})
-    write_shards(documents(spark, ROWS[::-1]).repartition(3), both()[0], str(tmp_path), "a key", 500, 300, waves=1)
+    reordered = documents(spark, ROWS[::-1]).repartition(3)
+    write_shards(reordered, tokenizers().own, str(tmp_path), "a key", length=500, per_shard=300, waves=1)
     assert files(str(tmp_path)) == files(folder)
 
 
@@ -55,9 +56,9 @@ def test_reading_resumes_at_any_slot(spark, folder, slot):
 
 def test_existing_shards_are_not_overwritten(spark, folder):
     with pytest.raises(UsageError):
-        write_shards(documents(spark, ROWS), both()[0], folder, "another key")
+        write_shards(documents(spark, ROWS), tokenizers().own, folder, "another key")
 
 
 def test_no_documents_give_no_shards(spark, tmp_path):
-    assert write_shards(documents(spark, []), both()[0], str(tmp_path), "a key").shards == 0
+    assert write_shards(documents(spark, []), tokenizers().own, str(tmp_path), "a key").shards == 0
     assert read_shards(spark, str(tmp_path)).collect() == list(sequences_from(str(tmp_path))) == []

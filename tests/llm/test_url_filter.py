@@ -6,7 +6,9 @@ from tests.llm.samples import with_clashes, words_of
 from tests.support.compare import assert_same_rows
 
 RULE_SCHEMA = "host string, path string, verdict string"
-ODD_URLS = [None, "", "no scheme/a", "x://", "x://A.B", "x://a.b:80/a", "x://É.b/é?a#b", "x://b#/a", "x://b/a://a/", "x://b/" + "a" * 50_000]
+# All addresses and rules here are made up.
+ODD_URLS = [None, "", "no scheme/a", "x://", "x://A.B", "x://a.b:80/a", "x://É.b/é?a#b", "x://b#/a", "x://b/a://a/"]
+ODD_URLS += ["x://b/" + "a" * 50_000]
 
 
 def by_hand(url: str | None, rules: list[tuple], default: str) -> tuple:
@@ -15,13 +17,15 @@ def by_hand(url: str | None, rules: list[tuple], default: str) -> tuple:
     fitting = [
         (len(site + start), len(site), site + start, verdict)
         for site, start, verdict in ((site and site.lower(), start or "", verdict) for site, start, verdict in rules)
-        if site is not None and verdict in ("allow", "block") and f".{host}".endswith(f".{site}") and path.startswith(start)
+        if site is not None and verdict in ("allow", "block")
+        if f".{host}".endswith(f".{site}") and path.startswith(start)
     ]
     return host, path, *max(fitting, default=(0, 0, None, default))[2:]
 
 
 def assert_verdicts(spark, urls, rules, default="allow"):
-    pages = with_clashes(spark.createDataFrame([(url,) for url in urls], "url string"), "host", "RULE", "key", "block", "entry")
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    pages = with_clashes(pages, "host", "RULE", "key", "block", "entry")
     judged = judge(pages, spark.createDataFrame(rules, RULE_SCHEMA), default)
     expected = [(url, "mine", *by_hand(url, rules, default)) for url in urls]
     assert_same_rows(judged.select("url", "key", "host", "path", "rule", "verdict"), expected)
