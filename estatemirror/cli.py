@@ -24,7 +24,7 @@ from estatemirror.sources.dataset import SCHEMAS, Dataset
 from estatemirror.sources.requests import DEFAULT_SLICES, Selection
 from estatemirror.storage.database import Database
 from estatemirror.storage.replica import MOST_CHANGE_SETS, Replica
-from estatemirror.storage.scratch import new_folder
+from estatemirror.storage.scratch import new_folder, short_lived
 from estatemirror.streaming.replica_feed import ReplicaFeed
 from estatemirror.sync.batches import Batch, sync_runs, sync_schedule, unfinished_runs
 from estatemirror.sync.delivery import deliver
@@ -44,7 +44,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("estatemirror").setLevel(logging.INFO)
     try:
-        return options.handler(Dataset(spark or build_session(), options.data), options) or 0
+        spark = spark or build_session()
+        with short_lived(spark):
+            return options.handler(Dataset(spark, options.data), options) or 0
     except UsageError as error:
         parser.error(str(error))
 

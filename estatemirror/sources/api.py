@@ -90,7 +90,8 @@ def fetch_pages(requests: DataFrame, api: Api, connections: int | None = None, o
 
     cloudpickle.register_pickle_by_value(http_cursor)
     cursors = requests.select("run_id", "object_name", "cursor_id", "most_pages", "query")
-    return _over_connections(cursors, connections).mapInArrow(follow, PAGE_SCHEMA)
+    # In this order the pages of a run and object land together, which lets later scans skip the others.
+    return _over_connections(cursors, connections).sortWithinPartitions("cursor_id").mapInArrow(follow, PAGE_SCHEMA)
 
 
 def _over_connections(requests: DataFrame, connections: int | None = None) -> DataFrame:

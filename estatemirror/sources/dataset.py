@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import TableSpec
-from estatemirror.operators.frames import spread, union_all
+from estatemirror.operators.frames import spread
 from estatemirror.sources.page_files import read_page_files
 from estatemirror.sources.pages import PAGE_SCHEMA
 from estatemirror.storage import folders
@@ -49,16 +49,10 @@ class Dataset:
         return name in self._committed.store or self._has_plain_table(name) or self._has_page_files(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        store = self._committed.store
-        sources = [read_page_files(self.spark, f"{self.folder}/{name}")] if self._has_page_files(name) else []
-        if name in store:
-            is_mirrored = name in self._committed.specs
-            sources.append(self._committed.read(name) if is_mirrored else store.read(name, SCHEMAS[name]))
-        elif not sources or self._has_plain_table(name):
-            sources.append(self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name)))
-        rows = union_all(sources)
-        # JSON compresses so well that a small file of pages holds a lot of parsing.
-        return spread(rows) if name.endswith("_pages") else rows
+        if not self._has_page_files(name):
+            return self._from_parquet(name)
+        files = read_page_files(self.spark, f"{self.folder}/{name}")
+        return files.unionByName(self._from_parquet(name)) if self._parts(name) else files
 
     def tables(self, specs: Sequence[TableSpec] = ALL_TABLES) -> dict[str, DataFrame]:
         return {spec.name: self[spec.name] for spec in specs}
@@ -90,6 +84,15 @@ class Dataset:
             replica.store.commit(parts, epoch=max(replica.epoch, self._committed.epoch))
         return replica
 
+    def _from_parquet(self, name: str) -> DataFrame:
+        store = self._committed.store
+        if name in store:
+            rows = self._committed.read(name) if name in self._committed.specs else store.read(name, SCHEMAS[name])
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
+        # JSON compresses so well that a small file of pages holds a lot of parsing.
+        return spread(rows) if name.endswith("_pages") else rows
+
     def _parts(self, name: str) -> Parts:
         if name in self._committed.store:
             return self._committed.store.parts(name)
