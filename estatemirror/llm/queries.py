@@ -27,6 +27,7 @@ from estatemirror.llm import (
 )
 from estatemirror.llm.arrays import Ragged
 from estatemirror.llm.runtime import arrow_function
+from estatemirror.operators.frames import spread
 from estatemirror.storage.scratch import materialize, new_folder
 
 # The host, path and verdict of each URL rule that applies unless others are given.
@@ -40,7 +41,9 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of the data folder. Documents that lie in too few files to keep all cores busy are spread out."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread(table) if name == "documents" else table
 
 
 def plain_sql() -> dict[str, str]:
