@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatemirror.errors import UsageError
-from estatemirror.llm.arrays import HashIndex, Ragged, ranges, struct_of
+from estatemirror.llm.arrays import HashIndex, Ragged, ranges, struct_of, sum_by_key
 from estatemirror.llm.runtime import on_texts, prepare, text_slices, whole_text, with_fields
 from estatemirror.llm.texts import BLANK, LETTER, character_kinds, code_points, combining_marks, lower_case
 
@@ -33,6 +33,8 @@ MOST_LANGUAGES = 300
 ACCEPT_FROM = 0.1
 
 _CHARACTER_BITS = 21
+_GAP = np.array([BLANK, BLANK], np.uint32)
+_STRETCH = 1 << 18
 
 
 class LanguageProfiles:
@@ -53,7 +55,8 @@ class LanguageProfiles:
         return on_texts(self._nearest, "struct<lang_pred: string, score: double>", text)
 
     def _nearest(self, texts: Ragged) -> pa.StructArray:
-        profiles = Ragged.of_rows([_most_frequent(grams, self.size) for grams in _ngrams(texts)], np.uint64)
+        characters = code_points(texts)
+        profiles = Ragged.of_rows([_most_frequent(text, self.size) for text in characters], np.uint64)
         places, own_ranks = self._index.find(profiles.values), ranges(0, profiles.lengths)
         farthest = profiles.lengths * self.size
         least, nearest = farthest + 1, np.zeros(len(texts), np.int64)
@@ -63,7 +66,6 @@ class LanguageProfiles:
             distances = profiles.holding(np.minimum(np.abs(ranks[places] - own_ranks), self.size)).reduce()
             nearest[distances < least] = number
             least = np.minimum(least, distances)
-        characters = code_points(texts)
         nearest *= characters.holding(character_kinds().take(characters.values) == LETTER).reduce() > 0
         scores = np.where(nearest > 0, 1 - least / np.maximum(farthest, 1), 0.0)
         return struct_of(lang_pred=pa.array([UNDETERMINED, *self.languages]).take(nearest), score=scores)
@@ -107,38 +109,37 @@ def keep_identified(documents: DataFrame, profiles: LanguageProfiles, accept_fro
     return documents.where(profiles.guess("text")["score"] >= accept_from)
 
 
-def _ngrams(texts: Ragged) -> Ragged:
-    """The three n-grams that start at each character, packed into integers, with 0 where there is none."""
-    characters = code_points(texts)
-    letters = np.insert(_word_characters().take(characters.values), characters.offsets, BLANK)
-    letters = np.append(letters, np.uint32(BLANK)).astype(np.uint64)
-    in_word = letters != BLANK
-    pairs = letters[:-2] << _CHARACTER_BITS | letters[1:-1]
-    grams = np.empty((len(pairs), 3), np.uint64)
-    grams[:, 0] = letters[:-2] * in_word[:-2]
-    grams[:, 1] = pairs * (in_word[:-2] | in_word[1:-1])
-    grams[:, 2] = (pairs << _CHARACTER_BITS | letters[2:]) * in_word[1:-1]
-    return Ragged(grams.ravel(), 3 * (characters.offsets + np.arange(len(texts) + 1)))
+def _ngrams(letters: np.ndarray) -> np.ndarray:
+    """The three n-grams that start at each but the last two letters, as integers, with 0 where there is none."""
+    letters = letters.astype(np.uint64)
+    in_word, pairs = letters != BLANK, letters[:-2] << _CHARACTER_BITS | letters[1:-1]
+    triples = pairs << _CHARACTER_BITS | letters[2:]
+    first, second = in_word[:-2], in_word[1:-1]
+    return np.concatenate([letters[:-2] * first, pairs * (first | second), triples * second])
 
 
-def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = np.unique(grams, return_counts=True)
-    first = np.searchsorted(distinct, np.uint64(1))
-    return distinct[first:], counts[first:]
+def _counted(*texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in the code points of some texts, and their counts. A long text is taken in stretches."""
+    letters = _word_characters()[np.concatenate([part for text in texts for part in (_GAP, text)] + [_GAP])]
+    grams, counts = np.unique(_ngrams(letters[: _STRETCH + 2]), return_counts=True)
+    for start in range(_STRETCH, len(letters) - 2, _STRETCH):
+        more, more_counts = np.unique(_ngrams(letters[start : start + _STRETCH + 2]), return_counts=True)
+        grams, counts = sum_by_key(np.append(grams, more), np.append(counts, more_counts))
+    return grams[1:], counts[1:]
 
 
-def _most_frequent(grams: np.ndarray, size: int) -> np.ndarray:
-    distinct, counts = _counted(grams)
-    return distinct[np.argsort(-counts, kind="stable")[:size]]
+def _most_frequent(text: np.ndarray, size: int) -> np.ndarray:
+    grams, counts = _counted(text)
+    return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for columns, texts in text_slices(batches):
         by_language = defaultdict(list)
-        for language, grams in zip(columns["lang"].to_pylist(), _ngrams(texts)):
-            by_language[language].append(grams)
+        for language, text in zip(columns["lang"].to_pylist(), code_points(texts)):
+            by_language[language].append(text)
         for language, rows in by_language.items():
-            grams, counts = _counted(np.concatenate(rows))
+            grams, counts = _counted(*rows)
             labels = pa.repeat(language, len(grams))
             yield pa.record_batch({"lang": labels, "gram": grams.view(np.int64), "times": counts})
 
