@@ -11,7 +11,7 @@ both, and a second one soon after, so only a prefix of each set has to be looked
 The boundary is the size at which the estimated cost of both together is least.
 
 A list may hold a third of all sets, so the sets that meet are never expanded into pairs. Each is
-first compared with its list's *pivot*, the member made of the commonest tokens. What that leaves
+first compared with its list's *pivot*, a member of usual size and common tokens. What that leaves
 open is counted in tiles of bounded size, which are spread over the cluster.
 """
 
@@ -21,7 +21,7 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatemirror.llm.arrays import Ragged
@@ -36,6 +36,8 @@ LARGEST_BOUNDARY = 128
 # Each side of a tile holds about this many sets or tokens, whichever is reached first.
 TILE_SETS, TILE_TOKENS = 512, 1 << 19
 _LISTS_AT_ONCE = 4096
+# Logarithms are summed as integers, so that a repeated task picks the same pivot.
+_LOG_STEPS = 1024
 
 
 def links(sets: DataFrame, count: int, percent: int, boundary: int | None = None, spanning: bool = False) -> DataFrame:
@@ -103,7 +105,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ordered = by_set.agg(
         F.sort_array(F.collect_list(F.struct("listed", "token"))).alias("ordered"),
         F.count("*").alias("shared"),
-        (F.sum("listed") / F.col("size")).alias("commonness"),
+        (F.sum(F.log2("listed")) / F.col("size")).alias("commonness"),
         F.expr(f"int(count(*) - (size * {percent} + 99) div 100)").alias("spare"),
     )
     return ordered.where("spare >= 0").withColumn("prefix", F.expr("slice(ordered, 1, spare + 2)")).drop("ordered")
@@ -122,13 +124,33 @@ def _signatures(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def _members(signatures: DataFrame, percent: int) -> DataFrame:
-    """The sets that each ``pivot`` gathers from its lists, less those out of reach of even the smallest there."""
-    lists = signatures.groupBy("list").agg(
-        F.max_by("id", F.struct("commonness", "id")).alias("pivot"), F.min("size").alias("smallest")
+    """The sets that each ``pivot`` gathers from its lists, less those that no set there is within reach of.
+
+    A list is summed up by classes of size, of which there are eight to each doubling. That keeps a short
+    excerpt of a common text from becoming its pivot, or from making all its holders look within reach.
+    """
+    log_size = F.floor(_LOG_STEPS * F.log2("size"))
+    classes = signatures.groupBy("list", F.floor(8 * F.log2("size"))).agg(
+        F.count("*").alias("sets"),
+        F.sum(log_size).alias("log_sizes"),
+        F.expr("struct(min(size) AS size, max(reach) AS reach, IF(count(*) = 1, min(id), NULL) AS only) AS bound"),
+        F.max(F.struct("commonness", "id", "size")).alias("commonest"),
+    )
+    lists = classes.groupBy("list").agg(
+        F.sum("sets").alias("sets"),
+        (F.sum("log_sizes") / F.sum("sets") / _LOG_STEPS).alias("usual"),
+        F.collect_list("bound").alias("bounds"),
+        F.collect_list("commonest").alias("nominees"),
     )
-    within_reach = _similar(F.col("reach"), F.col("size"), F.col("smallest"), percent)
-    gathered = lookup(signatures, lists, "list", "inner").where(within_reach & (F.col("id") != F.col("pivot")))
-    return gathered.select("pivot", "id").distinct()
+    typicality = "log2(one.commonness) - abs(log2(one.size) - usual)"
+    pivot = f"array_max(transform(nominees, one -> struct({typicality}, one.id AS id))).id AS pivot"
+    gathered = lookup(signatures, lists.where("sets > 1").selectExpr("list", "bounds", pivot), "list", "inner")
+
+    def within_reach(bound: Column) -> Column:
+        has_others = ~bound["only"].eqNullSafe(F.col("id"))
+        return has_others & _similar(F.least("reach", bound["reach"]), F.col("size"), bound["size"], percent)
+
+    return gathered.where(F.exists("bounds", within_reach)).where("id != pivot").select("pivot", "id").distinct()
 
 
 def _tile_links(members: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:

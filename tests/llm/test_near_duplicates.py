@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +102,23 @@ def test_a_large_group_is_connected_without_listing_its_pairs(spark, monkeypatch
     assert components(len(sets), links) == components(len(sets), all_pairs)
 
 
+def test_excerpts_do_not_make_a_group_of_near_copies_or_of_templates_quadratic(spark, monkeypatch):
+    chance, fresh = random.Random(4), iter(range(1000, 10**6))
+    near_copies = [{*chance.sample(range(100), 96), *islice(fresh, 4)} for _ in range(300)]
+    unrelated_but_for_a_template = [{*range(100, 185), *islice(fresh, 15)} for _ in range(300)]
+    excerpts = [set(range(start, start + size)) for size in (5, 50) for start in range(0, 185, size)]
+    sets, left_open, in_tiles = [*near_copies, *unrelated_but_for_a_template, *excerpts], [], set_join._tile_links
+
+    def counting(members, *arguments):
+        left_open.append(members.where("open").count())
+        return in_tiles(members, *arguments)
+
+    monkeypatch.setattr(set_join, "_tile_links", counting)
+    links = set_join.links(stored_sets(spark, sets), len(sets), 80, boundary=1, spanning=True).collect()
+    assert components(len(sets), links) == components(len(sets), linked_pairs(sets))
+    assert left_open == [0]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(5, 100)
     rows = [(3, text), (2, f"{text} more"), (None, text), *ODD_ROWS]
