@@ -65,8 +65,8 @@ def land_api_pages(
 
     landed = lookup(target["api_pages"], run_objects(runs), ["run_id", "object_name"], "inner")
     pages = materialize(page_summaries(landed.withColumn("body_sha256", F.sha2("body", 256))))
-    failed = cursor_endings(cursor_steps(pages)).where(F.col("ending").isin(*FAILED_ENDINGS))
-    report_endings(failed, TableStore(spark, target.folder))
+    failed = cursor_endings(_steps_by_slice(pages)).where(F.col("ending").isin(*FAILED_ENDINGS))
+    report_endings(failed.select("cursor_id.*", "page_no", "page_id", "ending"), TableStore(spark, target.folder))
     return pages.select("run_id", "object_name", "cursor_id", "page_no", "http_status", "body_sha256", "modified_after")
 
 
@@ -126,11 +126,16 @@ def land_account_export(run: DataFrame, api: Api, target: Dataset, slices: int =
 def _recorded_answers(recorded: DataFrame, runs: DataFrame) -> DataFrame:
     """The recorded pages that a client gets by reading each cursor of ``runs`` to its end."""
     pages = lookup(recorded, run_objects(runs), ["run_id", "object_name"], "inner")
-    reached = materialize(cursor_steps(materialize(page_summaries(pages))).select("page_id"))
+    reached = materialize(_steps_by_slice(materialize(page_summaries(pages))).select("page_id"))
     query = asked_query(recorded.sparkSession, F.col("modified_after"))
     return pages.join(reached, "page_id", "semi").withColumn("query", query).select(*recorded.columns)
 
 
+def _steps_by_slice(summaries: DataFrame) -> DataFrame:
+    """``cursor_steps``, where a cursor id means something only within its run and object."""
+    return cursor_steps(summaries.withColumn("cursor_id", F.struct("run_id", "object_name", "cursor_id")))
+
+
 def _add_runs(target: Dataset, runs: DataFrame, pages: DataFrame) -> DataFrame:
     unlisted = runs.join(target["sync_runs"].select("run_id"), "run_id", "anti") if "sync_runs" in target else runs
     return target.append({"api_pages": pages, "sync_runs": unlisted})["api_pages"]

@@ -125,6 +125,13 @@ def test_every_response_is_landed_for_the_other_jobs_to_read(spark, tables, tmp_
     assert len(queries) == 3 and all("CreatedDate" in query and "made-up" not in query for query in queries)
 
 
+def test_recorded_cursors_of_different_runs_and_objects_are_replayed_apart(spark, tables):
+    slices = [(1, ACCOUNTS), (1, UNITS), (2, UNITS)]
+    pages = [page(number, spec, run_id=run_id, cursor_id=0) for number, (run_id, spec) in enumerate(slices)]
+    landed = land_api_pages(spark, tables(sync_runs=[run(1), run(2)], api_pages=pages))
+    assert_same_rows(landed.select("run_id", "object_name"), [(run_id, spec.source_object) for run_id, spec in slices])
+
+
 def test_a_slice_that_announces_too_many_records_is_split_until_it_is_small(spark):
     def transport(url, headers, timeout):
         """An import made a record every millisecond for one hour."""
