@@ -59,13 +59,13 @@ def pointers(rows: DataFrame, foreign_keys: Iterable[ColumnSpec], *carried: str)
 def unresolved(keys: DataFrame, parents: Mapping[str, DataFrame], of_a_batch: bool = False) -> DataFrame:
     """The rows of ``pointers`` that name no row of their parent table.
 
-    With ``of_a_batch`` the parents are first cut down to those that are named. Spark broadcasts the
+    With ``of_a_batch`` the parents are first cut down to the ids that are named. Spark broadcasts the
     names if it finds them few, and then the parent tables are scanned but not shuffled.
     """
     target = ["parent_table", "parent_key"]
     stored = all_keys(parents).toDF(*target)
     if of_a_batch:
-        stored = stored.join(keys.select(*target).distinct(), target, "semi")
+        stored = stored.join(keys.select("parent_key").distinct(), "parent_key", "semi")
     return lookup(keys, stored, target, "anti")
 
 

@@ -58,8 +58,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
     """
     as_map = f"from_json(element, '{FIELD_MAP}', {json_values.STRICT_OPTIONS})"
     one_by_one = f"transform({_ODD_RECORDS}, element -> {as_map})"
-    records = F.expr(f"transform(records, fields -> {_last_of_each_key('fields')})")
-    return _open(pages, FIELD_MAP, one_by_one).withColumn("records", records)
+    return _open(pages, FIELD_MAP, one_by_one).withColumn("records", F.expr(_last_of_each_key("records")))
 
 
 def open_pages_verbatim(pages: DataFrame) -> DataFrame:
@@ -128,12 +127,16 @@ def _open(pages: DataFrame, record_type: str, odd_records: str) -> DataFrame:
     )
 
 
-def _last_of_each_key(fields: str) -> str:
-    """``from_json`` keeps every entry of a repeated key, and a lookup would find the first."""
-    keys = f"map_keys({fields})"
-    is_last = f"NOT array_contains(slice({keys}, place + 2, size({fields})), entry.key)"
-    without_repeats = f"map_from_entries(filter(map_entries({fields}), (entry, place) -> {is_last}))"
-    return f"IF(size(array_distinct({keys})) < size({fields}), {without_repeats}, {fields})"
+def _last_of_each_key(records: str) -> str:
+    """``from_json`` keeps every entry of a repeated key, and a lookup would find the first.
+
+    Most records have the keys of the one before them, and need not be searched for repeats again.
+    """
+    new_layouts = f"filter({records}, (fields, place) -> NOT map_keys(fields) <=> map_keys(get({records}, place - 1)))"
+    has_repeats = f"exists({new_layouts}, fields -> size(array_distinct(map_keys(fields))) < size(fields))"
+    is_last = "NOT array_contains(slice(map_keys(fields), place + 2, size(fields)), entry.key)"
+    without_repeats = f"map_from_entries(filter(map_entries(fields), (entry, place) -> {is_last}))"
+    return f"IF({has_repeats}, transform({records}, fields -> {without_repeats}), {records})"
 
 
 def _wrapped(body: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from estatemirror.model.entities import ALL_TABLES
 from estatemirror.model.spec import KEY, TableSpec
-from estatemirror.operators.frames import empty_frame
+from estatemirror.operators.frames import concurrently, empty_frame
 from estatemirror.operators.upsert import LINEAGE, LINEAGE_DDL, STAMP_TYPE, upsert
 from estatemirror.storage.store import Parts, TableStore
 
@@ -97,7 +97,7 @@ class Replica:
     def compact(self, more_than: int = 0) -> None:
         """Rewrite the tables that have more than the given number of pending change sets."""
         due = [name for name in self.specs if len(self.pending(name)) > more_than]
-        self.write_merged({name: self.read(name, lineage=True) for name in due})
+        self.write_merged(dict(zip(due, concurrently(lambda name: self.read(name, lineage=True), due))))
 
     def _changes(self, spec: TableSpec) -> DataFrame:
         return self.store.read(changes_of(spec.name), f"{spec.ddl}, stamp {STAMP_TYPE}, state string")
