@@ -13,6 +13,9 @@ The boundary is the size at which the estimated cost of both together is least.
 A list may hold a third of all sets, so the sets that meet are never expanded into pairs. Each is
 first compared with its list's *pivot*, a member of usual size and common tokens. What that leaves
 open is counted in tiles of bounded size, which are spread over the cluster.
+
+Sets of one size that differ only in tokens which no other set has, like pages filled in from one
+template, are *twins*. They overlap alike with every set, so for components one stands in for all.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from estatemirror.llm.arrays import Ragged
 from estatemirror.operators.frames import dealt_out
 from estatemirror.operators.joins import lookup, with_parent
-from estatemirror.storage.scratch import materialize
+from estatemirror.storage.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -50,20 +53,16 @@ def links(sets: DataFrame, count: int, percent: int, boundary: int | None = None
             and a large group of similar sets no longer gives a quadratic number of rows.
     """
     prefixes = materialize(_prefixes(sets, percent))
+    entrants, has_twins = _stand_ins(prefixes) if spanning else (prefixes, False)
     if boundary is None:
-        boundary = cheapest_boundary(prefixes, count, percent)
+        boundary = cheapest_boundary(entrants, count, percent)
     log.info("Of %d sets, those with fewer than %d tokens enumerate subsets.", count, boundary)
 
-    members = _members(_signatures(prefixes, boundary, percent), percent)
-    paired = with_parent(lookup(members, sets, "id", "inner"), "pivot", sets, "inner", others="tokens")
-    overlap = F.size(F.array_intersect("tokens", "others")).cast("bigint")
-    near = _similar(overlap, F.col("size"), F.size("others"), percent)
-    compared = materialize(paired.select("pivot", "id", "size", near.alias("near")))
-
-    to_pivots = compared.where("near").selectExpr("pivot AS a", "id AS b")
-    is_open = ~F.col("near") if spanning else F.lit(True)
-    among_members = _tile_links(compared.withColumn("open", is_open), sets, percent, spanning)
-    return to_pivots.union(among_members).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    found = _verified(_members(_signatures(entrants, boundary, percent), percent), sets, percent, spanning)
+    if has_twins:
+        found = materialize(found)
+        found = found.union(_twin_links(prefixes, entrants, found, percent))
+    return found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def cheapest_boundary(prefixes: DataFrame, count: int, percent: int) -> int:
@@ -98,7 +97,10 @@ def _similar(overlap, size, other_size, percent: int):
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest tokens that each set shares with any other. A partner can lack at most ``spare`` shared ones."""
+    """The rarest tokens that each set shares with any other. A partner can lack at most ``spare`` shared ones.
+
+    Twins have the same ``pattern``, a 128-bit digest of their size and all their shared tokens.
+    """
     postings = sets.select("id", "size", F.explode("tokens").alias("token"))
     lengths = postings.groupBy("token").agg(F.count("*").alias("listed")).where("listed > 1")
     by_set = lookup(postings, lengths, "token", "inner").repartition("id").groupBy("id", "size")
@@ -108,7 +110,30 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         (F.sum(F.log2("listed")) / F.col("size")).alias("commonness"),
         F.expr(f"int(count(*) - (size * {percent} + 99) div 100)").alias("spare"),
     )
-    return ordered.where("spare >= 0").withColumn("prefix", F.expr("slice(ordered, 1, spare + 2)")).drop("ordered")
+    summaries = {
+        "prefix": F.expr("slice(ordered, 1, spare + 2)"),
+        "pattern": F.expr("struct(xxhash64(ordered.token, size) AS low, xxhash64(size, ordered.token) AS high)"),
+    }
+    return ordered.where("spare >= 0").withColumns(summaries).drop("ordered")
+
+
+def _stand_ins(prefixes: DataFrame) -> tuple[DataFrame, bool]:
+    """The set of least id with each pattern, and whether any of them has ``twins``."""
+    firsts = prefixes.groupBy("pattern", "size", "shared", "spare", "prefix").agg(
+        F.min("id").alias("id"), F.max("commonness").alias("commonness"), (F.count("*") > 1).alias("twins")
+    )
+    stored, counts = materialize_counting(firsts, twins=F.col("twins"))
+    return stored, counts["twins"] > 0
+
+
+def _twin_links(prefixes: DataFrame, stand_ins: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """One link for each twin that has any: to its stand-in if the two are similar, else to a partner of that."""
+    partners = found.selectExpr("stack(2, a, b, b, a) AS (id, partner)").groupBy("id").agg(F.min("partner").alias("a"))
+    alike = _similar(F.col("shared"), F.col("size"), F.col("size"), percent)
+    partnered = stand_ins.where("twins").join(partners, "id", "left")
+    anchors = partnered.select("pattern", "id", F.when(alike, F.col("id")).otherwise(F.col("a")).alias("a"))
+    twins = lookup(prefixes.selectExpr("pattern", "id AS b"), anchors.where("a IS NOT NULL"), "pattern", "inner")
+    return twins.where("b != id").select("a", "b")
 
 
 def _signatures(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
@@ -153,6 +178,18 @@ def _members(signatures: DataFrame, percent: int) -> DataFrame:
     return gathered.where(F.exists("bounds", within_reach)).where("id != pivot").select("pivot", "id").distinct()
 
 
+def _verified(members: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """The links ``a``, ``b`` of members to their pivots and to each other. Some may come more than once."""
+    paired = with_parent(lookup(members, sets, "id", "inner"), "pivot", sets, "inner", others="tokens")
+    overlap = F.size(F.array_intersect("tokens", "others")).cast("bigint")
+    near = _similar(overlap, F.col("size"), F.size("others"), percent)
+    compared = materialize(paired.select("pivot", "id", "size", near.alias("near")))
+
+    to_pivots = compared.where("near").selectExpr("pivot AS a", "id AS b")
+    is_open = ~F.col("near") if spanning else F.lit(True)
+    return to_pivots.union(_tile_links(compared.withColumn("open", is_open), sets, percent, spanning))
+
+
 def _tile_links(members: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """The links of the ``open`` members of each pivot, the rows of its tiles, to all its members, the columns."""
     weight = F.greatest("size", F.lit(TILE_TOKENS // TILE_SETS))

@@ -119,6 +119,24 @@ def test_excerpts_do_not_make_a_group_of_near_copies_or_of_templates_quadratic(s
     assert left_open == [0]
 
 
+def test_sets_filled_in_from_few_templates_enter_the_join_once_each(spark, monkeypatch):
+    fresh, entered, signatures = iter(range(1000, 10**6)), [], set_join._signatures
+    # Twins that are alike, that are linked only through a partner, and that are linked with nothing.
+    templates = [(range(95), 5), (range(88), 12), (range(90), 4), (range(10, 96), 14), (range(200, 285), 15)]
+    sets = [{*shared, *islice(fresh, private)} for _ in range(120) for shared, private in templates]
+
+    def counting(prefixes, *arguments):
+        entered.append(prefixes.count())
+        return signatures(prefixes, *arguments)
+
+    monkeypatch.setattr(set_join, "_signatures", counting)
+    links = set_join.links(stored_sets(spark, sets), len(sets), 80, spanning=True).collect()
+    all_pairs, groups = linked_pairs(sets), components(len(sets), links)
+    assert set(map(tuple, links)) <= all_pairs and groups == components(len(sets), all_pairs)
+    assert (1, 6) not in all_pairs and 6 in groups[1] and groups[4] == {4}
+    assert entered == [len(templates)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(5, 100)
     rows = [(3, text), (2, f"{text} more"), (None, text), *ODD_ROWS]
