@@ -8,15 +8,17 @@ Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z
 *window* is ``window`` consecutive words of an item, or all the words of a shorter one. A document
 word is *hit* if it lies in an occurrence of a window.
 
-The benchmark travels to the tasks in blocks of bounded size, and each block costs one pass over
-the corpus. An item without words, or with a null text, matches nothing.
+The benchmark is searched in blocks of bounded size. A bounded number of them travel to the tasks
+together, and share one pass over the corpus and its suffix arrays. An item without words, or with a
+null text, matches nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatemirror.errors import UsageError
 from estatemirror.llm.arrays import Ragged, offsets_of, ranges, struct_of
 from estatemirror.llm.runtime import on_texts, prepare, text_slices, unused_name, whole_text, with_fields
 from estatemirror.llm.suffix_array import SuffixIndex
@@ -46,12 +49,18 @@ class Rule:
     Attributes:
         window: How many consecutive words of an item make a match.
         percent: The least share of a document's words that must be hit. At least one must be.
-        block_characters: How much of the benchmark is searched in one pass. It does not affect results.
+        block_characters: How much of the benchmark a task searches at a time. It does not affect results.
+        blocks_per_pass: How many such blocks are sent along on one pass over the corpus. Nor does this.
     """
 
     window: int = 13
     percent: int = 5
     block_characters: int = 4 << 20
+    blocks_per_pass: int = 8
+
+    def __post_init__(self):
+        if min(self.window, self.blocks_per_pass) < 1:
+            raise UsageError("A window has at least one word, and a pass at least one block.")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -86,7 +95,7 @@ def longest_matches(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rul
     def longest(matches: DataFrame) -> DataFrame:
         return matches.groupBy("item_id", "item_word").agg(best.alias("best")).select("item_id", "item_word", "best.*")
 
-    searches = (partial(_longest_in_shards, items, rule) for items in _blocks(benchmark, rule))
+    searches = (partial(_longest_in_shards, blocks, rule) for blocks in _passes(benchmark, rule))
     return longest(union_all(materialize(longest(texts.mapInArrow(search, schema))) for search in searches))
 
 
@@ -102,7 +111,7 @@ class _Items:
 class _Shard:
     """Some documents, indexed, and the longest match in them for each suffix of a block of items."""
 
-    def __init__(self, texts: Ragged, items: _Items, rule: Rule):
+    def __init__(self, texts: Ragged, items: _Items, rule: Rule, order: np.ndarray | None):
         words = Words.of(texts, ASCII_NOT_ALPHANUMERIC)
         self.n_words = np.diff(words.offsets)
         encoded = pa.concat_arrays([words.spellings(), items.spellings]).dictionary_encode()
@@ -110,7 +119,7 @@ class _Shard:
         ends = len(encoded.dictionary) + np.arange(len(lengths))
         symbols, offsets = np.insert(encoded.indices.to_numpy(), np.cumsum(lengths), ends), offsets_of(lengths + 1)
         self.document_offsets = offsets[: len(texts) + 1]
-        self.index = SuffixIndex(symbols, self.document_offsets[-1], rule.window)
+        self.index = SuffixIndex(symbols, self.document_offsets[-1], rule.window, order)
 
         self.suffix_items = np.repeat(np.arange(len(items.lengths)), items.lengths)
         self.suffix_words = ranges(0, items.lengths)
@@ -132,6 +141,21 @@ class _Shard:
         return np.searchsorted(self.document_offsets, places, "right") - 1
 
 
+def _searched(texts: Ragged, blocks: Sequence[_Items], rule: Rule) -> Iterator[tuple[_Items, _Shard]]:
+    """Words are numbered as they first appear, the documents' first, so one suffix array serves every block."""
+    order = None
+    for items in blocks:
+        shard = _Shard(texts, items, rule, order)
+        order = shard.index.order
+        yield items, shard
+
+
+def _passes(benchmark: DataFrame, rule: Rule) -> Iterator[list[_Items]]:
+    blocks = _blocks(benchmark, rule)
+    while some := list(islice(blocks, rule.blocks_per_pass)):
+        yield some
+
+
 def _blocks(benchmark: DataFrame, rule: Rule) -> Iterator[_Items]:
     """At least one block. A block exceeds its size only if a single item does."""
     rows, size = [], 0
@@ -148,18 +172,23 @@ def _with_findings(documents: DataFrame, benchmark: DataFrame, rule: Rule) -> tu
     """``documents`` with one more column, to which each block has added what it found, and its name."""
     name, iteration = unused_name(documents, "findings"), Iteration()
     searched = documents.withColumn(name, F.lit(None).cast(_FINDINGS))
-    for number, items in enumerate(_blocks(benchmark, rule)):
+    for number, blocks in enumerate(_passes(benchmark, rule)):
         if number:
             # Parquet refuses some column names that a DataFrame may have.
             stored, _ = iteration.advance(searched.toDF(*map(str, range(len(searched.columns)))))
             searched = stored.toDF(*searched.columns)
-        kernel = partial(_add_findings, items, rule)
+        kernel = partial(_after_pass, blocks, rule)
         searched = searched.withColumn(name, on_texts(kernel, _FINDINGS, "text", F.col(name), size=SHARD_BYTES))
     return searched, name
 
 
-def _add_findings(items: _Items, rule: Rule, texts: Ragged, earlier: pa.StructArray) -> pa.StructArray:
-    shard = _Shard(texts, items, rule)
+def _after_pass(blocks: Sequence[_Items], rule: Rule, texts: Ragged, findings: pa.StructArray) -> pa.StructArray:
+    for items, shard in _searched(texts, blocks, rule):
+        findings = _add_findings(shard, items, rule, findings)
+    return findings
+
+
+def _add_findings(shard: _Shard, items: _Items, rule: Rule, earlier: pa.StructArray) -> pa.StructArray:
     window_lengths = np.minimum(items.lengths, rule.window)[shard.suffix_items]
     matched = np.flatnonzero(shard.longest >= window_lengths)
     places, lengths, windows = shard.occurrences(matched, window_lengths[matched])
@@ -200,18 +229,20 @@ def _item_ids(
     return pa.array([sorted(ids - {None}) for ids in found], pa.list_(pa.string()))
 
 
-def _longest_in_shards(items: _Items, rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longest_in_shards(
+    blocks: Sequence[_Items], rule: Rule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for columns, texts in text_slices((batch.sort_by("doc_id") for batch in batches), SHARD_BYTES):
-        shard = _Shard(texts, items, rule)
-        matched = np.flatnonzero(shard.longest)
-        first = shard.first_occurrences(matched)
-        documents = shard.documents_at(first)
-        yield pa.record_batch(
-            {
-                "item_id": items.ids.take(shard.suffix_items[matched]),
-                "item_word": shard.suffix_words[matched],
-                "n_words": shard.longest[matched],
-                "doc_id": columns["doc_id"].take(documents),
-                "doc_word": first - shard.document_offsets[documents],
-            }
-        )
+        for items, shard in _searched(texts, blocks, rule):
+            matched = np.flatnonzero(shard.longest)
+            first = shard.first_occurrences(matched)
+            documents = shard.documents_at(first)
+            yield pa.record_batch(
+                {
+                    "item_id": items.ids.take(shard.suffix_items[matched]),
+                    "item_word": shard.suffix_words[matched],
+                    "n_words": shard.longest[matched],
+                    "doc_id": columns["doc_id"].take(documents),
+                    "doc_word": first - shard.document_offsets[documents],
+                }
+            )

@@ -34,11 +34,13 @@ class SuffixIndex:
     Every text in ``symbols`` ends with a symbol of its own, so no match runs past an end. The first
     ``exact`` symbols of a match are compared one by one. How far it reaches beyond them is found with
     64-bit rolling hashes, so that long and repetitive texts do not take quadratic time.
+
+    The ``order`` of an earlier index can be given if its indexed symbols sort in the same way.
     """
 
-    def __init__(self, symbols: np.ndarray, indexed: int, exact: int):
+    def __init__(self, symbols: np.ndarray, indexed: int, exact: int, order: np.ndarray | None = None):
         self._symbols, self._exact = symbols, exact
-        self.order = suffix_array(symbols[:indexed])
+        self.order = suffix_array(symbols[:indexed]) if order is None else order
 
     def longest_matches(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each stretch, the length of its longest prefix that occurs."""

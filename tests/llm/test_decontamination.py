@@ -39,12 +39,20 @@ def assert_findings(spark, rows, items, rule):
     assert_same_rows(kept.select("doc_id", "text"), [(row.doc_id, row.text) for row in result if not row.contaminated])
 
 
-@pytest.mark.parametrize("block_characters", [100, 10_000])
-def test_findings_equal_those_of_sliding_every_window(spark, block_characters):
+@pytest.mark.parametrize(("block_characters", "blocks_per_pass"), [(100, 1), (50, 3), (10_000, 8)])
+def test_findings_equal_those_of_sliding_every_window(spark, block_characters, blocks_per_pass):
     chance = random.Random(4)
     items = [(chance.choice([None, 2, 9, 10, 11]), "a b " + babble(chance, 14)) for _ in range(12)]
     rows = [(number, babble(chance, 40)) for number in range(200)]
-    assert_findings(spark, rows, items, Rule(window=6, percent=40, block_characters=block_characters))
+    assert_findings(spark, rows, items, Rule(6, 40, block_characters, blocks_per_pass))
+
+
+def test_the_blocks_of_one_pass_leave_the_corpus_unwritten(spark):
+    items = [(number, prose(number, 20)) for number in range(8)]
+    rows, benchmark = documents(spark, items), documents(spark, items, key="item_id")
+    found = find_contamination(rows, benchmark, Rule(block_characters=1))
+    assert found.inputFiles() == []
+    assert_same_rows(found.select("doc_id", "n_hit"), [(number, 20) for number, _ in items])
 
 
 def test_odd_rows_and_items(spark):
@@ -82,5 +90,5 @@ def test_each_suffix_gets_its_longest_match_and_first_place(spark):
             matches = ((-len(os.path.commonprefix([item[start:], rest])), *place) for *place, rest in places)
             shortfall, *place = min(matches)
             expected.append((str(item_id), start, -shortfall, *place))
-    rule = Rule(window=3, block_characters=120)
+    rule = Rule(window=3, block_characters=60, blocks_per_pass=2)
     assert_same_rows(longest_matches(documents(spark, rows), documents(spark, items, key="item_id"), rule), expected)
