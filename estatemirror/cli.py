@@ -117,10 +117,14 @@ def _sync_links(data: Dataset, options: argparse.Namespace) -> int:
     return _finish(replica, [], options)
 
 
-def _stream(data: Dataset, options: argparse.Namespace) -> None:
+def _stream(data: Dataset, options: argparse.Namespace) -> int:
     trigger = {"processingTime": options.every} if options.every else {}
     feed = ReplicaFeed(data.working_copy(data.folder, SYNCED_TABLES))
     feed.start(options.inbox, json_files=options.json, **trigger).awaitTermination()
+    lost, first = feed.lost_pages().agg(F.count("*"), F.min(F.struct("run_id", "object_name", "page_no"))).first()
+    if lost:
+        logger.warning("Page files that are empty or absent: %d, first run %d, %s, page %d", lost, *first)
+    return int(lost > 0)
 
 
 def _export(data: Dataset, options: argparse.Namespace) -> None:

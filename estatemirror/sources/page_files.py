@@ -49,6 +49,11 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([empty_frame(spark, PAGE_SCHEMA), pages, explained])
 
 
+def lost_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The bad pages that stand for empty and absent files. No stream is ever handed those."""
+    return read_page_files(spark, folder).where(F.col("http_status") == NO_ANSWER)
+
+
 def stream_page_files(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
     """The files as they land. The names that are there at the start are checked like those of a batch."""
     read_page_files(spark, folder)

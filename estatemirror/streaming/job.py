@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from estatemirror.operators.frames import empty_frame
 from estatemirror.session import OFF_HEAP_STATE, unless_set
-from estatemirror.sources.page_files import stream_page_files
+from estatemirror.sources.page_files import lost_page_files, stream_page_files
 from estatemirror.sources.pages import PAGE_SCHEMA
 from estatemirror.storage import folders
 from estatemirror.storage.scratch import new_folder, short_lived
@@ -38,6 +39,7 @@ class PageStream(ABC):
     def __init__(self, store: TableStore):
         self.store = store
         self.checkpoint = f"{store.root}/streams/{self.name}"
+        self._inbox_marker = f"{self.name}_json_inbox"
 
     @abstractmethod
     def writer(self, pages: DataFrame) -> DataStreamWriter:
@@ -52,10 +54,22 @@ class PageStream(ABC):
         spark = self.store.spark
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         pages = stream_page_files(spark, reader, inbox) if json_files else reader.schema(PAGE_SCHEMA).parquet(inbox)
+        if json_files and self.store.progress.get(self._inbox_marker) != (folder := folders.qualified(spark, inbox)):
+            self.store.commit({}, **{self._inbox_marker: folder})
         writer = self.writer(pages).option("checkpointLocation", self.checkpoint)
         with unless_set(spark, OFF_HEAP_STATE):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def lost_pages(self) -> DataFrame:
+        """The pages of a JSON inbox whose file is empty, or promised but absent.
+
+        They are looked up in the inbox when asked for, since an absent file may still land.
+        """
+        spark, inbox = self.store.spark, self.store.progress.get(self._inbox_marker)
+        if inbox and folders.exists(spark, inbox):
+            return lost_page_files(spark, inbox)
+        return empty_frame(spark, PAGE_SCHEMA)
+
 
 class CommittingStream(PageStream):
     """A stream that changes tables of its store.

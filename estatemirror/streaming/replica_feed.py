@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from estatemirror.operators.conform import FAULTS_TYPE
+from estatemirror.operators.frames import union_all
 from estatemirror.operators.upsert import STAMP_TYPE
+from estatemirror.sources.pages import pages_of
 from estatemirror.storage.replica import MOST_CHANGE_SETS, Replica, changes_of
 from estatemirror.storage.store import Parts
 from estatemirror.streaming.job import CommittingStream, FoldedTable
@@ -43,7 +45,9 @@ class ReplicaFeed(CommittingStream):
         self.replica.compact(more_than=MOST_CHANGE_SETS)
 
     def set_aside(self) -> DataFrame:
-        """The invalid records with their ``faults``, and the bad pages, whose ``position`` is null."""
-        return SET_ASIDE.read(self.store).selectExpr(
+        """The invalid records with their ``faults``, and the bad and lost pages, whose ``position`` is null."""
+        refused = SET_ASIDE.read(self.store).selectExpr(
             "stamp.page_id", "stamp.position", "table_name", "source_id AS id", "state", "faults"
         )
+        lost = pages_of(self.lost_pages(), list(self.replica.specs.values()))
+        return union_all([refused, lost.selectExpr("page_id", "table_name", "'bad_page' AS state")])

@@ -5,12 +5,14 @@ from urllib.parse import unquote_plus
 import pytest
 
 from estatemirror import cli
-from estatemirror.model.entities import ACCOUNTS, LINKS, OBJEKTS, UNITS
+from estatemirror.model.entities import ACCOUNTS, LINKS, OBJEKTS, SYNCED_TABLES, UNITS
 from estatemirror.plans.ingest.exports import ACCOUNT_EXPORT, export_folder
 from estatemirror.sources.dataset import Dataset
 from estatemirror.sources.http_cursor import Api
 from estatemirror.storage.database import embedded_database
+from estatemirror.storage.replica import Replica
 from estatemirror.storage.store import TableStore
+from estatemirror.streaming.replica_feed import ReplicaFeed
 from tests.support.builders import page, record, run, to_json, write_table
 from tests.support.compare import assert_same_rows
 
@@ -82,6 +84,20 @@ def test_stream(spark, tmp_path, flags):
     assert Dataset(spark, tmp_path / "data")["units"].first().id == "u1"
 
 
+def test_a_stream_fails_and_sets_pages_aside_while_their_files_are_empty_or_absent(spark, tmp_path, caplog):
+    cursor, folder = tmp_path / "inbox/1/Hausunit__c", str(tmp_path / "data")
+    cursor.mkdir(parents=True)
+    for number, body in {0: page(1, UNITS, [record(UNITS, "u1")])["body"], 1: "", 3: "{}"}.items():
+        (cursor / f"page-{number}.json").write_text(body)
+    assert cli.main(["--data", folder, "stream", str(tmp_path / "inbox"), "--json"], spark) == 1
+    assert "absent: 2, first run 1, Hausunit__c, page 1" in caplog.text
+    assert Dataset(spark, folder)["units"].first().id == "u1"
+
+    (cursor / "page-2.json").write_text("{}")
+    reopened = ReplicaFeed(Replica(spark, folder, SYNCED_TABLES))
+    assert_same_rows(reopened.set_aside().select("table_name", "state"), [("units", "bad_page")])
+
+
 def test_export(spark, serve, tmp_path):
     firm = {"attributes": {"type": "Account"}, "Id": "a1", "Name": "Bau KG", "FirstName": None, "LastName": None}
     firm["IsPersonAccount"] = False
