@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,11 +20,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def last_entry(spark: SparkSession, folder: str, glob: str) -> str | None:
-    """The greatest name in a folder that matches ``glob``. The other names are not brought into Python."""
+def last_entries(spark: SparkSession, folder: str, glob: str) -> Iterator[str]:
+    """The names in a folder that match ``glob``, greatest first. Each is brought into Python only when asked for."""
     file_system, pattern = locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{glob}")
-    in_order = file_system.globStatus(pattern)
-    return in_order[-1].getPath().getName() if in_order else None
+    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(pattern) or ()))
 
 
 def list_entries(spark: SparkSession, folder: str) -> list[str]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Mapping
+from itertools import chain
 from typing import Any
 from uuid import uuid4
 
@@ -24,6 +25,9 @@ from estatemirror.storage import folders
 
 ALL_ROWS = "true"
 
+# Later commits lie in subfolders of this many, so opening a store does not list all that a stream ever made.
+COMMITS_PER_FOLDER = 1000
+
 # The folders of one table, each with a SQL condition for the rows in it that count.
 Parts = dict[str, str]
 
@@ -34,8 +38,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = folders.qualified(spark, root)
-        newest = folders.last_entry(spark, f"{self.root}/commits", "[0-9]" * 12 + ".json")
-        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self.version = self._newest_version()
         self._tables: dict[str, Parts] = {}
         self.progress: dict[str, Any] = {}
         if self.version:
@@ -101,7 +104,7 @@ class TableStore:
         """The events of all commits, as rows of ``schema``."""
         if not self.version:
             return empty_frame(self.spark, schema)
-        commits = self.spark.read.schema(f"event struct<{schema}>").json(f"{self.root}/commits")
+        commits = self.spark.read.json(f"{self.root}/commits", f"event struct<{schema}>", recursiveFileLookup=True)
         return commits.where("event IS NOT NULL").select("event.*")
 
     def unused_folders(self) -> list[str]:
@@ -110,8 +113,18 @@ class TableStore:
         names = folders.list_entries(self.spark, f"{self.root}/parts")
         return [path for name in names if (path := f"{self.root}/parts/{name}") not in used]
 
+    def _newest_version(self) -> int:
+        """A writer that died may have left the last subfolder empty."""
+        commits = f"{self.root}/commits"
+        for subfolder in chain(folders.last_entries(self.spark, commits, "from-*"), [""]):
+            for name in folders.last_entries(self.spark, f"{commits}/{subfolder}", "[0-9]" * 12 + ".json"):
+                return int(name.removesuffix(".json"))
+        return 0
+
     def _commit_path(self, version: int) -> str:
-        return f"{self.root}/commits/{version:012d}.json"
+        first = version - version % COMMITS_PER_FOLDER
+        subfolder = f"from-{first:012d}/" if first else ""
+        return f"{self.root}/commits/{subfolder}{version:012d}.json"
 
     def _resolved(self, path: str) -> str:
         return path if re.match(r"[\w+.-]+:/", path) else f"{self.root}/{path}"

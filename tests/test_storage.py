@@ -45,6 +45,18 @@ def test_a_copy_of_a_store_reads_its_own_newest_commit(spark, tmp_path):
     assert rows.count() == 3 and all("/copy/" in path for path in rows.inputFiles())
 
 
+def test_many_commits_are_spread_over_folders_of_which_the_last_may_be_empty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("estatemirror.storage.store.COMMITS_PER_FOLDER", 3)
+    for number in range(1, 9):
+        TableStore(spark, tmp_path).commit({}, {"number": number}, last=number)
+    (tmp_path / "commits" / f"from-{9:012d}").mkdir()
+    store = TableStore(spark, tmp_path)
+    assert (store.version, store.progress) == (8, {"last": 8})
+    assert len(list((tmp_path / "commits").glob("*.json"))) == 2
+    store.commit({}, {"number": 9})
+    assert_same_rows(TableStore(spark, tmp_path).events("number int"), [(number,) for number in range(1, 10)])
+
+
 def test_working_files_go_to_the_checkpoint_folder_of_the_session(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
