@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estatemirror.model.spec import KEY, ColumnSpec, TableSpec
 from estatemirror.operators.conform import NULL_VALUE, TOO_LONG
 from estatemirror.operators.frames import union_all
-from estatemirror.operators.joins import lookup
+from estatemirror.operators.joins import cut_down_to, lookup
 
 REPEATED_KEY = "repeated_key"
 
@@ -59,14 +59,11 @@ def pointers(rows: DataFrame, foreign_keys: Iterable[ColumnSpec], *carried: str)
 def unresolved(keys: DataFrame, parents: Mapping[str, DataFrame], of_a_batch: bool = False) -> DataFrame:
     """The rows of ``pointers`` that name no row of their parent table.
 
-    With ``of_a_batch`` the parents are first cut down to the ids that are named. Spark broadcasts the
-    names if it finds them few, and then the parent tables are scanned but not shuffled.
+    With ``of_a_batch`` the keys are expected to be few, and large parents are first cut down to them.
     """
     target = ["parent_table", "parent_key"]
     stored = all_keys(parents).toDF(*target)
-    if of_a_batch:
-        stored = stored.join(keys.select("parent_key").distinct(), "parent_key", "semi")
-    return lookup(keys, stored, target, "anti")
+    return lookup(keys, cut_down_to(stored, keys, "parent_key") if of_a_batch else stored, target, "anti")
 
 
 def dangling_keys(rows: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:

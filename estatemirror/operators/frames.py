@@ -31,6 +31,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.hint("rebalance")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether all that a stored table is read from, with every column, is within Spark's broadcast limit."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

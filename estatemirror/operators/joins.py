@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatemirror.operators.frames import is_small
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, of which any share may have one key, to ``table`` on equally named columns.
@@ -27,6 +29,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, F.expr(condition), how).drop(*hidden.values())
 
 
+def cut_down_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Enough of a stored table to join ``batch`` with it on ``key``, so that the rest is scanned but not shuffled.
+
+    Spark broadcasts the batch's keys if it finds them few. A table that can itself be broadcast stays
+    whole, which spares two stages.
+    """
+    return table if is_small(table) else table.join(batch.select(key).distinct(), key, "semi")
+
+
 def with_parent(rows: DataFrame, key: str, parent: DataFrame, how: str = "left", **columns: str) -> DataFrame:
     """Follow the foreign key ``key`` and add the parent's columns, given as ``new_name="column"``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatemirror.model.spec import KEY, TableSpec
-from estatemirror.operators.joins import lookup
+from estatemirror.operators.joins import cut_down_to, lookup
 
 # Where a record stands in the order of application. ``epoch`` ranks whole loads, and within one
 # the order is that of arrival. ``run_id`` never decides; it is there to be looked up.
@@ -56,7 +56,7 @@ def upsert(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
         table = table.withColumns({name: F.lit(None).cast(STAMP_TYPE) for name in LINEAGE})
 
     # Most records are updates. Only those that came before any stored row need all their columns.
-    named = table.join(changes.select(KEY).distinct(), KEY, "semi")
+    named = cut_down_to(table, changes, KEY)
     inserting = lookup(changes, _as_rivals(named, spec), KEY).where("rival IS NULL OR stamp < rival.first_stamp")
     inserted = _updated_by_rival(collapse(inserting, spec, within=["rival"]), spec)
     rows = table.selectExpr(*spec.names, *LINEAGE).unionByName(inserted)

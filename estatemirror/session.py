@@ -21,6 +21,8 @@ SETTINGS = {
     **OFF_HEAP_STATE,
     # A sync has more stages than the default of 100, and would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The session has one user. Isolated, each copy that a stream makes of it would compile all code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution describes the plan anew after every stage, and the tables are wide.

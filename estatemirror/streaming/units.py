@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estatemirror.model.entities import OBJEKTS, UNIT_COUNT_COLUMNS, UNITS
 from estatemirror.operators.conform import check_records, typed_value, usable_records
 from estatemirror.operators.frames import concurrently
-from estatemirror.operators.joins import lookup, with_parent
+from estatemirror.operators.joins import cut_down_to, lookup, with_parent
 from estatemirror.sources.records import landed_records
 from estatemirror.storage.scratch import materialize
 from estatemirror.storage.store import Parts, TableStore
@@ -105,7 +105,7 @@ class UnitsAwaitingBuilding(CommittingStream):
             "fetched_at",
         )
         sightings = materialize(sightings.groupBy("id", "objekt__c").agg(F.min("fetched_at").alias("fetched_at")))
-        stored = self.stored_buildings.join(sightings.selectExpr("objekt__c AS id").distinct(), "id", "semi")
+        stored = cut_down_to(self.stored_buildings, sightings.selectExpr("objekt__c AS id"), "id")
         sightings = materialize(with_parent(sightings, "objekt__c", stored, "anti"))
         units = sightings.where("id IS NOT NULL").withColumnRenamed("fetched_at", "unit_fetched_at")
         buildings = sightings.where("id IS NULL").selectExpr("objekt__c", "fetched_at AS building_fetched_at")
