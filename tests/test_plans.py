@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estatemirror.model.entities import OBJEKTS, SYNCED_TABLES, UNITS
 from estatemirror.model.runs import Run
+from estatemirror.operators.joins import cut_down_to
 from estatemirror.plans.catalog import jobs
 from estatemirror.sources.dataset import Dataset
 from estatemirror.sources.pages import PAGE_SCHEMA
@@ -18,6 +19,7 @@ from estatemirror.streaming.units import HELD_UNITS, LANDED_BUILDINGS, UnitRollu
 from estatemirror.sync.batches import sync_runs
 from estatemirror.sync.staging import newcomers, stage
 from tests.support.builders import FETCHED_AT, page, record, row
+from tests.support.compare import assert_same_rows
 
 # Jobs that only declare a plan, so that their result's plan is all the work they do.
 LAZY_MODULES = ("checklist", "records", "profiles", "picklists", "extracts", "formulas", "ownership", "buildings")
@@ -85,6 +87,15 @@ def test_a_small_batch_shuffles_only_the_stored_rows_that_it_names(spark, tables
     snapshot = replica.store.parts("units")
     sync_runs(replica, data["api_pages"], [Run(1, "full", FETCHED_AT)])
     assert replica.store.parts("units") == snapshot and shuffled_rows(replica.read("units")) < 20
+    names = {key: f"stored {key}" for key in keys} | {key: f"fetched {key}" for key in (keys[0], "new")}
+    assert_same_rows(replica.read("units").select("id", "name"), names.items())
+
+
+def test_only_a_table_too_large_to_broadcast_is_cut_down_to_a_batch(spark, settings):
+    table, batch = materialize(spark.range(1000)), spark.range(998, 1002)
+    assert cut_down_to(table, batch, "id") is table
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    assert_same_rows(cut_down_to(table, batch, "id"), [(998,), (999,)])
 
 
 @pytest.mark.parametrize("stream_type", [UnitRollup, UnitsAwaitingBuilding])
