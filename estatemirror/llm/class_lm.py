@@ -3,34 +3,36 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end after each text.
-They are told apart by 64-bit hashes. ``exchange`` finds the classes. A common word moves between
-classes on its own. A rarer word has too few neighbours to be placed well, so it moves with the
-others that end like it, and that gives a class to unseen words too.
+They are told apart by 64-bit hashes. ``exchange`` finds the classes. Every word of a small least
+count moves between classes on its own, however many there are. A rarer word has too few neighbours
+to be placed well, so it moves with the others that end like it, and that gives a class to unseen
+words too.
 
 Transitions are interpolated with the class frequencies (Witten-Bell). Emissions are discounted by a
 constant, and each class gives what that frees to its unseen words.
 
-Every word and bigram of the training texts is counted. The vocabulary stays a table. A bounded
-head of it goes to the tasks, and the remaining words of a text are joined with the table.
+Every word and bigram of the training texts is counted. The vocabulary, with its classes, stays a table.
+A bounded head of it goes to the tasks, and the remaining words of a text are joined with the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatemirror.errors import UsageError
 from estatemirror.llm import exchange
 from estatemirror.llm.arrays import HashIndex, Ragged, mix, struct_of
-from estatemirror.llm.runtime import PARCEL_SCHEMA, frugal, on_texts, text_slices, whole_text
+from estatemirror.llm.runtime import arrow_function, frugal, on_texts, text_slices, whole_text
 from estatemirror.llm.texts import Words
-from estatemirror.operators.frames import shuffle_partitions
 from estatemirror.operators.joins import lookup
 from estatemirror.storage.scratch import materialize, new_folder, written
 
@@ -39,58 +41,79 @@ DISCOUNT = 0.75
 # A word's key begins with the group of its ending. The end of a text has the key 0, which no word has.
 _ENDING_BYTES, _ENDING_BITS = 3, 11
 _ENDINGS, _HASH_BITS = 1 << _ENDING_BITS, 64 - _ENDING_BITS
-MOST_COMMON_WORDS = (1 << exchange.UNIT_BITS) - _ENDINGS - 1
 _COUNTED_AT_ONCE = 3 << 20
+_UNRESOLVED = "array<struct<word: bigint, by_ending: bigint, before: bigint, after: bigint>>"
 _PARTIAL_SCORES = (
-    "struct<n_tokens: bigint, n_known: bigint, log_counts: double, score: double,"
-    " unresolved: array<struct<word: bigint, assumed: double>>>"
+    f"struct<n_tokens: bigint, n_known: bigint, log_counts: double, score: double, unresolved: {_UNRESOLVED}>"
 )
 
 
 class _Head:
-    """The end and the commonest words, most frequent first. The first ``own`` are units of their own."""
+    """The end and the commonest words, with their labels: units while a model learns, and classes when it scores."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, own: int):
-        self._index, self.counts, self.own = HashIndex(keys), np.append(counts, 0), min(own, len(keys))
+    def __init__(self, words: DataFrame, by_ending: np.ndarray):
+        keys, counts, labels = map(np.asarray, words.select("word", "times", "label").toArrow().columns)
+        if 0 not in keys:
+            keys, counts, labels = (np.append(column, 0) for column in (keys, counts, labels))
+        self._index, self._by_ending = HashIndex(keys.view(np.uint64)), by_ending
+        self._counts, self._labels = np.append(counts, 0), np.append(labels, -1)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each token, and its count, which is 0 outside the head."""
+        """The label and the count of each token, which are -1 and 0 outside the head."""
         places = self._index.find(keys)
-        by_ending = self.own + (keys >> _HASH_BITS).view(np.int64)
-        return np.where((places >= 0) & (places < self.own), places, by_ending), self.counts[places]
+        return self._labels[places], self._counts[places]
+
+    def unresolved(self, tokens: Ragged, labels: np.ndarray) -> pa.ListArray:
+        """The words of each text outside the head, with the labels of their endings and their neighbours."""
+        words, places = tokens.where(labels < 0), np.flatnonzero(labels < 0)
+        return words.to_lists(
+            struct_of(
+                word=words.values.view(np.int64),
+                by_ending=self._by_ending[words.values >> _HASH_BITS],
+                before=labels[places - 1],
+                after=labels[places + 1],
+            )
+        )
 
 
-class _Scorer:
-    """The part of a model that goes to the tasks."""
+class _Probabilities:
+    """The log10 probabilities of transitions and emissions. Those that involve the unknown class -1 count as 0."""
 
-    def __init__(self, head: _Head, clustering: exchange.Clustering, words_by_unit: np.ndarray):
-        self._head, self._class_of = head, clustering.class_of
-        transitions = clustering.transitions
+    def __init__(self, transitions: np.ndarray, words_by_class: np.ndarray):
         sizes, followers = transitions.sum(axis=1), np.maximum(np.count_nonzero(transitions, axis=1), 1)
         frequencies = (sizes + 1) / (sizes + 1).sum()
         smoothed = (transitions + np.outer(followers, frequencies)) / (sizes + followers)[:, None]
-        self._log_transitions = np.log10(smoothed)
+        self._log_transitions = np.pad(np.log10(smoothed), (0, 1))
         self._log_sizes = np.log10(sizes + 1)
-        self._unseen = 1 + DISCOUNT * np.bincount(self._class_of, words_by_unit, len(sizes))
+        self._unseen = 1 + DISCOUNT * words_by_class
+
+    def of_tokens(self, before: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        log_weights = np.log10(np.where(counts > 0, counts - DISCOUNT, self._unseen[classes]))
+        return self._log_transitions[before, classes] + (log_weights - self._log_sizes[classes]) * (classes > 0)
+
+    def of_resolved(self, *columns: pa.Array) -> pa.Array:
+        """What a word outside the head adds: itself, and the transition from it to a token of the head."""
+        before, classes, after, counts = map(np.asarray, columns)
+        return pa.array(self.of_tokens(before, classes, counts) + self._log_transitions[classes, after])
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that goes to the tasks."""
+
+    head: _Head
+    probabilities: _Probabilities
 
     def __call__(self, texts: Ragged) -> pa.StructArray:
-        """Scores that take each word outside the head as unseen, and those words, for the table to correct."""
+        """Scores that leave out each word outside the head, and those words, for the table to add."""
         tokens = _tokens(texts)
-        units, counts = self._head.look_up(tokens.values)
-        classes, is_word = self._class_of[units], units > 0
-        log_weights = np.log10(np.where(counts > 0, counts - DISCOUNT, self._unseen[classes]))
-        log_emissions = (log_weights - self._log_sizes[classes]) * is_word
-        log_probabilities = self._log_transitions[np.roll(classes, 1), classes] + log_emissions
-        outside = is_word & (counts == 0)
-        unresolved = tokens.where(outside)
+        classes, counts = self.head.look_up(tokens.values)
         return struct_of(
             n_tokens=tokens.lengths,
             n_known=tokens.holding(counts > 0).reduce(),
             log_counts=tokens.holding(np.log10(counts + 1)).reduce(),
-            score=tokens.holding(log_probabilities).reduce(),
-            unresolved=unresolved.to_lists(
-                struct_of(word=unresolved.values.view(np.int64), assumed=log_weights[outside])
-            ),
+            score=tokens.holding(self.probabilities.of_tokens(np.roll(classes, 1), classes, counts)).reduce(),
+            unresolved=self.head.unresolved(tokens, classes),
         )
 
 
@@ -114,11 +137,12 @@ class ClassModel:
         partial_scores = F.inline(F.array(on_texts(self._scorer, _PARTIAL_SCORES, "text")))
         numbered = documents.select("doc_id", partial_scores).withColumn("row", F.monotonically_increasing_id())
         scored = materialize(numbered)
-        resolved = lookup(scored.select("row", F.inline("unresolved")), self.vocabulary, "word", "inner")
-        corrections = resolved.groupBy("row").agg(
-            F.count("*").alias("more_n_known"),
+        resolved = _resolved(scored, self.vocabulary.withColumnRenamed("class", "label"))
+        score = arrow_function(self._scorer.probabilities.of_resolved, "double")("before", "label", "after", "times")
+        corrections = resolved.withColumn("score", score).groupBy("row").agg(
+            F.count_if(F.col("times") > 0).alias("more_n_known"),
             F.sum(F.log10(F.col("times") + 1)).alias("more_log_counts"),
-            F.sum(F.log10(F.col("times") - DISCOUNT) - F.col("assumed")).alias("more_score"),
+            F.sum("score").alias("more_score"),
         )
         totals = scored.join(corrections, "row", "left").withColumns(
             {name: F.expr(f"{name} + coalesce(more_{name}, 0)") for name in ("n_known", "log_counts", "score")}
@@ -134,33 +158,30 @@ class ClassModel:
 
 
 def fit(
-    documents: DataFrame, classes: int = 32, sweeps: int = 4, common_words: int = 8192, head_words: int = 1 << 19
+    documents: DataFrame, classes: int = 32, sweeps: int = 4, least_count: int = 2, head_words: int = 1 << 19
 ) -> ClassModel:
     """Learn from the whole ``text`` of every row. Null is empty, repeated rows count again, and no rows will do.
 
     Args:
         classes: How many classes of words there are.
         sweeps: How often each word may change its class.
-        common_words: At most this many of the head's words move on their own.
-        head_words: At most this many words are sent to the tasks. Beyond the common ones it affects only speed.
+        least_count: Every word that occurs at least this often moves on its own.
+        head_words: At most this many words are sent to the tasks. It affects only speed.
     """
-    if classes < 1 or not 0 <= common_words <= MOST_COMMON_WORDS:
-        raise UsageError(f"A model has at least one class and at most {MOST_COMMON_WORDS} common words.")
+    if min(classes, least_count) < 1:
+        raise UsageError("A model has at least one class, and the least count is at least one.")
     spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
     with frugal(spark):
         counted = texts.mapInArrow(_count_words, "word bigint, times bigint").groupBy("word")
-        vocabulary = written(counted.agg(F.sum("times").alias("times")), new_folder(spark, "vocabulary"))
-        keys, counts = _commonest(vocabulary, head_words)
-        head, buckets = _Head(keys, counts, 1 + common_words), 4 * shuffle_partitions(spark)
-        words_by_unit, tokens_by_unit = _unit_sizes(vocabulary, keys[: head.own], counts[: head.own])
-
-        def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            units = (head.look_up(_tokens(part).values)[0] for _, part in text_slices(batches))
-            return (exchange.bigram_parcels(stretch, buckets) for stretch in _gathered(units))
-
-        clustering = exchange.cluster(texts.mapInArrow(count_bigrams, PARCEL_SCHEMA), tokens_by_unit, classes, sweeps)
-    scorer = _Scorer(head, clustering, words_by_unit)
-    return ClassModel(vocabulary, clustering, int(tokens_by_unit.sum()), int(words_by_unit.sum()), scorer)
+        counts = materialize(counted.agg(F.sum("times").alias("times")))
+        tokens, distinct = counts.selectExpr("coalesce(sum(times), 0)", "count(*)").first()
+        blocks, in_head = exchange.block_count(tokens), _commonest(counts, head_words)
+        words = materialize(_with_units(counts, least_count, blocks))
+        units = 1 + max(words.agg(F.max("unit")).first()[0] or 0, _ENDINGS)
+        bigrams = _bigrams(texts, words.withColumnRenamed("unit", "label"), in_head, blocks)
+        clustering = exchange.cluster(bigrams, units, classes, sweeps)
+        vocabulary = written(lookup(words, clustering.class_of, "unit").drop("unit"), new_folder(spark, "vocabulary"))
+    return ClassModel(vocabulary, clustering, tokens, distinct, _scorer(vocabulary, in_head, clustering))
 
 
 def _tokens(texts: Ragged) -> Ragged:
@@ -188,24 +209,74 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "times": times})
 
 
-def _commonest(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of the end and of at most ``most`` words, cut off by a histogram of the counts."""
+def _commonest(vocabulary: DataFrame, most: int) -> Column:
+    """Picks the end and at most ``most`` words, cut off by a histogram of the counts."""
     level = F.floor(8 * F.log2("times"))
     histogram = sorted(vocabulary.where("word != 0").groupBy(level).count().collect(), reverse=True)
     too_many = np.flatnonzero(np.cumsum([words for _, words in histogram]) > most)
     cut_off = histogram[too_many[0]][0] if len(too_many) else -1
-    table = vocabulary.where((level > cut_off) | (F.col("word") == 0)).toArrow()
-    keys, counts = table["word"].to_numpy().view(np.uint64), table["times"].to_numpy()
-    order = np.lexsort((keys, -counts))
-    order = order[keys[order] != 0]
-    return np.insert(keys[order], 0, 0), np.insert(counts[order], 0, counts[keys == 0].sum())
-
-
-def _unit_sizes(vocabulary: DataFrame, own_keys: np.ndarray, own_counts: np.ndarray) -> np.ndarray:
-    """The distinct words and the tokens of each unit: first those of their own, then the groups of endings."""
-    own, by_ending = np.column_stack([own_counts > 0, own_counts]), np.zeros((_ENDINGS, 2), np.int64)
-    groups = vocabulary.groupBy(F.shiftrightunsigned("word", _HASH_BITS)).agg(F.count("*"), F.sum("times"))
-    for ending, *sizes in groups.collect():
-        by_ending[ending] = sizes
-    np.subtract.at(by_ending, own_keys >> _HASH_BITS, own)
-    return np.vstack([own, by_ending]).T
+    return (level > cut_off) | (F.col("word") == 0)
+
+
+def _with_units(counts: DataFrame, least_count: int, groups: int) -> DataFrame:
+    """Add the ``unit``: 0 for the end, then the endings, then the words of their own, roughly commonest first."""
+    group = F.pmod(F.xxhash64("word"), F.lit(groups))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("times"), "word")).cast("bigint") - 1
+    by_ending, own = 1 + F.shiftrightunsigned("word", _HASH_BITS), 1 + _ENDINGS + rank * groups + group
+    unit = F.when(F.col("word") == 0, 0).when(F.col("times") < least_count, by_ending).otherwise(own)
+    return counts.withColumn("unit", unit)
+
+
+def _resolved(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Each ``unresolved`` word of each ``row`` with its ``times`` and ``label``, and the labels on either side.
+
+    ``after`` stays -1 if the next word is outside the head too, so that their bigram is listed once.
+    """
+    unresolved = texts.select("row", F.posexplode("unresolved")).select("row", "pos", "col.*")
+    found = lookup(unresolved, words, "word").selectExpr(
+        "row", "pos", "before", "after", "coalesce(label, by_ending) AS label", "coalesce(times, 0) AS times"
+    )
+    previous = F.lag("label").over(Window.partitionBy("row").orderBy("pos"))
+    return found.withColumn("before", F.when(F.col("before") < 0, previous).otherwise(F.col("before")))
+
+
+def _bigrams(texts: DataFrame, words: DataFrame, in_head: Column, blocks: int) -> DataFrame:
+    """Parcels of every bigram of units: those within the head from the tasks, and the others through a join."""
+    head = _Head(words.where(in_head), 1 + np.arange(_ENDINGS))
+    within = texts.mapInArrow(partial(_count_head_bigrams, head, blocks), exchange.BLOCK_SCHEMA)
+    if words.where(~in_head).isEmpty():
+        return within
+    unresolved = on_texts(partial(_outside_head, head), _UNRESOLVED, "text").alias("unresolved")
+    numbered = materialize(texts.select(unresolved).withColumn("row", F.monotonically_increasing_id()))
+    others = materialize(_resolved(numbered, words).select("before", "label", "after"))
+    return within.union(others.mapInArrow(partial(_count_other_bigrams, blocks), exchange.BLOCK_SCHEMA))
+
+
+def _outside_head(head: _Head, texts: Ragged) -> pa.ListArray:
+    tokens = _tokens(texts)
+    return head.unresolved(tokens, head.look_up(tokens.values)[0])
+
+
+def _count_head_bigrams(head: _Head, blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    streams = (head.look_up(_tokens(texts).values)[0] for _, texts in text_slices(batches))
+    return _count_bigrams(((np.roll(units, 1), units) for units in streams), blocks)
+
+
+def _count_other_bigrams(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _count_bigrams((ends for batch in batches for ends in pairwise(map(np.asarray, batch.columns))), blocks)
+
+
+def _count_bigrams(ends: Iterator[tuple[np.ndarray, np.ndarray]], blocks: int) -> Iterator[pa.RecordBatch]:
+    pairs = (exchange.paired(left, right)[(left >= 0) & (right >= 0)] for left, right in ends)
+    return (exchange.bigram_parcels(stretch, blocks) for stretch in _gathered(pairs))
+
+
+def _scorer(vocabulary: DataFrame, in_head: Column, clustering: exchange.Clustering) -> _Scorer:
+    size = len(clustering.transitions)
+    class_of, words_by_class = exchange.dealt(1 + _ENDINGS, size - 1), np.zeros(size)
+    for unit, label in clustering.class_of.where(F.col("unit") <= _ENDINGS).collect():
+        class_of[unit] = label
+    for label, words in vocabulary.groupBy("class").count().collect():
+        words_by_class[label] = words
+    head = _Head(vocabulary.where(in_head).withColumnRenamed("class", "label"), class_of[1:])
+    return _Scorer(head, _Probabilities(clustering.transitions, words_by_class))

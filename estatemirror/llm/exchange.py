@@ -1,10 +1,13 @@
 """Brown classes by distributed exchange clustering (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
 The bigrams of the whole corpus are counted once and stored in blocks, each with every bigram of
-its units. In a round, the tasks of a third of the blocks move each of their units to the class in
+its units. In a turn, the tasks of a third of the blocks move each of their units to the class in
 which it makes the corpus likeliest. Then the class bigrams are counted anew, and if the moves have
-got in each other's way, the less promising half is taken back. Only the assignment and the class
-bigrams travel, and their size does not depend on the corpus.
+got in each other's way, the less promising half is taken back.
+
+Bigrams, classes and moves are tables, and a larger corpus has more blocks. A task reads the classes
+from the shared folder, and holds a byte for each unit if there are fewer than 256 classes. Only the
+class bigrams and a histogram of the gains are collected, whose sizes do not depend on the corpus.
 
 Unit 0 is the boundary between texts. It is alone in class 0 and never moves.
 """
@@ -12,147 +15,236 @@ Unit 0 is the boundary between texts. It is alone in class 0 and never moves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatemirror.llm.arrays import mix, sum_by_key
-from estatemirror.llm.runtime import PARCEL_SCHEMA, parcels, unpacked
-from estatemirror.storage.scratch import materialize
+from estatemirror.errors import UsageError
+from estatemirror.llm.arrays import Ragged, mix, offsets_of, run_heads, sum_by_key
+from estatemirror.llm.runtime import stored_batches
+from estatemirror.storage.scratch import Iteration, materialize, new_folder, written
+
+UNIT_BITS = 32
+# The counted bigrams that begin with a unit of the block, and, turned round, those that end with one.
+BLOCK_SCHEMA = "block bigint, after binary, before binary"
 
-UNIT_BITS = 16
 # Units that move together do not see each other's moves, so they take turns.
-_TURNS, _BLOCKS = 3, 96
+_TURNS, _LEAST_BLOCKS, _BLOCK_TOKENS = 3, 96, 1 << 20
 _LEAST_GAIN = 1e-3
-_BIGRAM = np.dtype([("pair", "<u4"), ("count", "<i8")])
+_MOVES_SCHEMA = "unit bigint, home int, target int, priority int"
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The class of each unit, and how often each class follows each other."""
+    """The ``class`` of each ``unit`` that occurs, and how often each class follows each other."""
 
-    class_of: np.ndarray
+    class_of: DataFrame
     transitions: np.ndarray
 
     @property
     def log_likelihood(self) -> float:
         """That of the corpus under the class bigram model, less a term that no move changes."""
-        return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
+        return _log_likelihood(self.transitions)
+
+
+@dataclass(frozen=True)
+class _Assignment:
+    """Where a task finds the classes. By turn: the files of its moves, and the least priority of those made."""
+
+    units: int
+    classes: int
+    turns: dict[int, tuple[list[str], int]] = field(default_factory=dict)
+
+    @cached_property
+    def class_of(self) -> np.ndarray:
+        class_of = dealt(self.units, self.classes)
+        for files, least in self.turns.values():
+            for batch in stored_batches(files):
+                units, homes, targets, priorities = map(np.asarray, batch.columns)
+                class_of[units] = np.where(priorities >= least, targets, homes)
+        return class_of
+
 
+def block_count(tokens: int) -> int:
+    """How many blocks a corpus of so many tokens is stored in."""
+    return max(_LEAST_BLOCKS, tokens // _BLOCK_TOKENS)
 
-def bigram_parcels(units: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The counted bigrams of some whole texts, each of which ends with unit 0."""
-    units = units.astype(np.uint32)
-    pairs, counts = np.unique(np.roll(units, 1) << UNIT_BITS | units, return_counts=True)
-    return parcels(mix(pairs) % buckets, np.rec.fromarrays([pairs, counts], _BIGRAM))
 
+def dealt(units: int, classes: int) -> np.ndarray:
+    """The class in which each unit starts out."""
+    one_each = np.arange(1, classes + 1, dtype=np.min_scalar_type(classes))
+    return np.insert(np.tile(one_each, units // classes + 1)[: units - 1], 0, 0)
 
-def cluster(bigrams: DataFrame, unit_counts: np.ndarray, classes: int, sweeps: int) -> Clustering:
-    """The clustering after every unit has had ``sweeps`` chances to move. No round lowers the likelihood.
+
+def paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each bigram of units as one number."""
+    return left.astype(np.uint64) << UNIT_BITS | right.astype(np.uint64)
+
+
+def bigram_parcels(pairs: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Some ``paired`` bigrams, counted, in a row of ``BLOCK_SCHEMA`` for each block that they touch."""
+    sides = []
+    for side in (pairs, pairs << UNIT_BITS | pairs >> UNIT_BITS):
+        distinct, counts = np.unique(side, return_counts=True)
+        homes = ((distinct >> UNIT_BITS) % blocks).astype(np.min_scalar_type(blocks))
+        by_block = enumerate(Ragged(np.argsort(homes, kind="stable"), offsets_of(np.bincount(homes))))
+        sides.append({block: _packed(distinct[rows], counts[rows]) for block, rows in by_block if len(rows)})
+    touched = sorted(sides[0].keys() | sides[1].keys())
+    after, before = (pa.array(map(side.get, touched), pa.binary()) for side in sides)
+    return pa.record_batch({"block": pa.array(touched, pa.int64()), "after": after, "before": before})
+
+
+def cluster(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
+    """The clustering after every unit has had ``sweeps`` chances to move. No turn lowers the likelihood.
 
     Args:
         bigrams: The rows of ``bigram_parcels`` for the whole corpus.
-        unit_counts: How often each unit occurs. Units start out dealt to the classes in that order.
+        units: One more than the greatest unit. Units start out dealt to the classes in order.
     """
-    summed = bigrams.groupBy("bucket").applyInArrow(_sum_into_blocks, PARCEL_SCHEMA)
-    blocks = materialize(summed.groupBy(F.col("bucket").alias("block")).agg(F.collect_list("parcel").alias("parcels")))
+    if units > 1 << UNIT_BITS:
+        raise UsageError(f"Units are numbered in {UNIT_BITS} bits, which is too few for {units}.")
+    blocks = materialize(bigrams.groupBy("block").applyInArrow(_sum_block, BLOCK_SCHEMA))
 
-    def counted(class_of: np.ndarray) -> Clustering:
-        rows = blocks.mapInArrow(partial(_count_transitions, class_of, classes + 1), "counts binary").collect()
+    def counted(assignment: _Assignment) -> np.ndarray:
+        rows = blocks.select("after").mapInArrow(partial(_count_transitions, assignment), "counts binary").collect()
         total = sum((np.frombuffer(counts) for counts, in rows), np.zeros((classes + 1) ** 2))
-        return Clustering(class_of, total.reshape(classes + 1, classes + 1))
-
-    dealt = np.zeros(len(unit_counts), np.int64)
-    dealt[1 + np.argsort(-unit_counts[1:], kind="stable")] = 1 + np.arange(len(unit_counts) - 1) % classes
-    current = counted(dealt)
-    for turn in range(sweeps * _TURNS):
-        moving = blocks.where(F.col("block") % _TURNS == turn % _TURNS)
-        moves = sorted(moving.mapInArrow(partial(_moves, current), "gain double, unit bigint, target bigint").collect())
-        while moves:
-            class_of = current.class_of.copy()
-            class_of[[move.unit for move in moves]] = [move.target for move in moves]
-            if (moved := counted(class_of)).log_likelihood > current.log_likelihood:
-                current = moved
+        return total.reshape(classes + 1, classes + 1)
+
+    current, iterations = _Assignment(units, classes), [Iteration() for _ in range(_TURNS)]
+    transitions = counted(current)
+    for turn in list(range(_TURNS)) * sweeps:
+        moving = blocks.where(F.col("block") % _TURNS == turn)
+        moves, _ = iterations[turn].advance(moving.mapInArrow(partial(_moves, current, transitions), _MOVES_SCHEMA))
+        for least in _halvings(moves):
+            current = replace(current, turns=current.turns | {turn: (moves.inputFiles(), least)})
+            if _log_likelihood(moved := counted(current)) >= _log_likelihood(transitions):
                 break
-            moves = moves[(len(moves) + 1) // 2 :]
-    return current
+        transitions = moved
+    assigned = blocks.select("after").mapInArrow(partial(_classes, current), "unit bigint, class bigint")
+    return Clustering(written(assigned, new_folder(bigrams.sparkSession, "classes")), transitions)
+
 
+def move_gains(
+    transitions: np.ndarray, home: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """By class: how much the log likelihood rises if a unit alone leaves class ``home`` for it.
 
-def move_gains(transitions: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """By class: how much the log likelihood rises if a unit leaves class ``home`` for it.
+    The arguments after ``transitions`` describe one unit, or have a row for each of many.
 
     Args:
         after: How often each class follows the unit. ``before`` is the reverse. Neither counts ``loops``.
         loops: How often the unit follows itself.
     """
-    without, sizes, count = transitions.copy(), transitions.sum(axis=1), after.sum() + loops
-    without[home] -= after
-    without[:, home] -= before
-    without[home, home] -= loops
-    sizes[home] -= count
-
-    base = _x_log_x(without)
-    with_others = _x_log_x(without + after) - base + (_x_log_x(without + before[:, None]) - base).T
-    np.fill_diagonal(with_others, _x_log_x(without.diagonal() + after + before + loops) - base.diagonal())
-    gains = with_others.sum(axis=1) - 2 * (_x_log_x(sizes + count) - _x_log_x(sizes))
-    return gains - gains[home]
+    shape, (home, loops), (after, before) = after.shape, np.atleast_1d(home, loops), np.atleast_2d(after, before)
+    at_home = home[:, None] == np.arange(len(transitions))
+    within, count = after + before + loops[:, None], (after.sum(axis=1) + loops)[:, None]
+    gains = _rise(transitions.diagonal() - at_home * within, within)
+    gains -= 2 * _rise(transitions.sum(axis=1) - at_home * count, count)
+    for columns, outward, inward in ((transitions.T, after, before), (transitions, before, after)):
+        for other, column in enumerate(columns):
+            rows = np.flatnonzero(outward[:, other])
+            added, inside = outward[rows, other, None], home[rows] == other
+            without = column - at_home[rows] * added
+            without[inside] -= inward[rows[inside]]
+            with_other = _rise(without, added)
+            with_other[:, other] = 0
+            gains[rows] += with_other
+    return (gains - gains[at_home][:, None]).reshape(shape)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _sum_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
-    for batch in batches:
-        more = unpacked(batch["parcel"], _BIGRAM)
-        pairs, counts = sum_by_key(np.append(pairs, more["pair"]), np.append(counts, more["count"]))
-    bigrams, (left, right) = np.rec.fromarrays([pairs, counts], _BIGRAM), _units_of(pairs) % _BLOCKS
-    yield parcels(np.append(left, right[left != right]), np.append(bigrams, bigrams[left != right]))
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
+def _log_likelihood(transitions: np.ndarray) -> float:
+    return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
+
+
+def _halvings(moves: DataFrame) -> Iterator[int]:
+    """The least priority of all moves, then of their better half, and so on, until one that no move has."""
+    yield 1
+    histogram = sorted(moves.where("priority > 0").groupBy("priority").count().collect())
+    while histogram:
+        taken_back = np.cumsum([count for _, count in histogram])
+        middle = np.searchsorted(taken_back, taken_back[-1] / 2)
+        yield histogram[middle].priority + 1
+        histogram = histogram[middle + 1 :]
+
+
+def _packed(pairs: np.ndarray, counts: np.ndarray) -> bytes:
+    """The steps between sorted pairs and the counts are mostly small, so they compress well byte place by place."""
+    numbers = np.concatenate([pairs[:1], np.diff(pairs), counts.view(np.uint64)]).astype("<u8", copy=False)
+    places = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(places).to_bytes(8) + pa.compress(places, "zstd", asbytes=True)
 
 
-def _units_of(pairs: np.ndarray) -> np.ndarray:
-    return np.array([pairs >> UNIT_BITS, pairs & (1 << UNIT_BITS) - 1], np.int64)
+def _unpacked(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
+    places = np.frombuffer(pa.decompress(parcel[8:], int.from_bytes(parcel[:8]), "zstd", asbytes=True), np.uint8)
+    steps, counts = np.stack(places.reshape(8, -1), axis=1).view("<u8").reshape(2, -1)
+    return np.cumsum(steps), counts.astype(np.int64)
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each block's number, and the left units, right units and counts of its bigrams."""
+def _sum_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = dict.fromkeys(("after", "before"), (np.empty(0, np.uint64), np.empty(0, np.int64)))
     for batch in batches:
-        for block, packed in zip(batch["block"].to_pylist(), batch["parcels"]):
-            bigrams = unpacked(packed.values, _BIGRAM)
-            yield block, *_units_of(bigrams["pair"]), bigrams["count"].astype(np.float64)
+        for side, total in totals.items():
+            more = map(_unpacked, batch[side].drop_null().to_pylist())
+            totals[side] = sum_by_key(*map(np.concatenate, zip(total, *more)))
+    yield pa.record_batch({"block": [key[0].as_py()]} | {side: [_packed(*total)] for side, total in totals.items()})
 
 
-def _count_transitions(class_of: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, block_of = np.zeros(size * size), np.arange(len(class_of)) % _BLOCKS
-    for block, left, right, counts in _read_blocks(batches):
-        total += np.bincount(class_of[left] * size + class_of[right], counts * (block_of[left] == block), size * size)
+def _bigrams(parcel: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's own unit in each bigram of one side, in order, the unit at the other end, and the count."""
+    pairs, counts = _unpacked(parcel.as_py())
+    return (pairs >> UNIT_BITS).view(np.int64), (pairs & (1 << UNIT_BITS) - 1).view(np.int64), counts
+
+
+def _count_transitions(assignment: _Assignment, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = assignment.classes + 1
+    total = np.zeros(size * size)
+    for left, right, counts in (_bigrams(parcel) for batch in batches for parcel in batch["after"]):
+        cells = assignment.class_of[left].astype(np.int64) * size + assignment.class_of[right]
+        total += np.bincount(cells, counts, size * size)
     yield pa.record_batch({"counts": [total.tobytes()]})
 
 
-def _moves(current: Clustering, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    class_of, size = current.class_of, len(current.transitions)
-    for block, left, right, counts in _read_blocks(batches):
-        units = np.arange(block or _BLOCKS, len(class_of), _BLOCKS)
-        after, before = (_neighbours(units, *ends, counts, current) for ends in ((left, right), (right, left)))
-        gains = np.zeros((len(units), size))
-        for row in np.flatnonzero(after.any(axis=1)):
-            neighbours = after[row, :-1], before[row, :-1], after[row, -1]
-            gains[row, 1:] = move_gains(current.transitions, class_of[units[row]], *neighbours)[1:]
-        moves = pa.record_batch({"gain": gains.max(axis=1), "unit": units, "target": gains.argmax(axis=1)})
-        yield moves.filter(gains.max(axis=1) > _LEAST_GAIN)
+def _classes(assignment: _Assignment, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for own, _, _ in (_bigrams(parcel) for batch in batches for parcel in batch["after"]):
+        units = own[run_heads(own)]
+        yield pa.record_batch({"unit": units, "class": assignment.class_of[units].astype(np.int64)})
+
+
+def _moves(
+    assignment: _Assignment, transitions: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for sides in (sides for batch in batches for sides in zip(batch["after"], batch["before"])):
+        (units, after), (_, before) = (_neighbours(*_bigrams(side), assignment) for side in sides)
+        homes = assignment.class_of[units]
+        gains = move_gains(transitions, homes, after[:, :-1], before[:, :-1], after[:, -1])
+        gains[:, 0] = gains[units == 0] = 0
+        columns = {"home": homes, "target": gains.argmax(axis=1), "priority": _priorities(units, gains.max(axis=1))}
+        yield pa.record_batch({"unit": units} | {name: column.astype(np.int32) for name, column in columns.items()})
+
+
+def _priorities(units: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """Gains on a scale of eight steps to a doubling, with six bits to break ties, or 0 if not worth a move."""
+    steps = 1 + (8 * np.log2(np.maximum(gains / _LEAST_GAIN, 1))).astype(np.uint64)
+    return (steps << 6 | mix(units) >> 58) * (gains > _LEAST_GAIN)
 
 
 def _neighbours(
-    units: np.ndarray, own: np.ndarray, other: np.ndarray, counts: np.ndarray, current: Clustering
-) -> np.ndarray:
-    """For each of ``units``, its bigrams by the class at their other end. Loops have a last column."""
-    width = len(current.transitions) + 1
-    row_of = np.full(len(current.class_of), len(units))
-    row_of[units] = np.arange(len(units))
-    cells = row_of[own] * width + np.where(own == other, width - 1, current.class_of[other])
-    return np.bincount(cells, counts, (len(units) + 1) * width).reshape(-1, width)[: len(units)]
+    own: np.ndarray, other: np.ndarray, counts: np.ndarray, assignment: _Assignment
+) -> tuple[np.ndarray, np.ndarray]:
+    """The units of a block, and the bigrams of each by the class at their other end. Loops have a last column."""
+    width, heads = assignment.classes + 2, run_heads(own)
+    columns = np.where(own == other, np.int64(width - 1), assignment.class_of[other])
+    cells = (np.cumsum(heads) - 1) * width + columns
+    return own[heads], np.bincount(cells, counts, heads.sum() * width).reshape(-1, width)

@@ -14,6 +14,8 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -131,6 +133,14 @@ def unpacked(column: pa.Array | pa.ChunkedArray, record_type: np.dtype) -> np.nd
     return Ragged.of_bytes(column).values.view(record_type)
 
 
+def stored_batches(files: Iterable[str], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """For a task: the ``inputFiles`` of a table in the shared folder, at most ``rows`` rows at a time."""
+    for uri in files:
+        file_system, path = FileSystem.from_uri(uri)
+        with file_system.open_input_file(path) as file:
+            yield from pq.ParquetFile(file).iter_batches(rows, use_threads=False)
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

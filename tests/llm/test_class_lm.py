@@ -41,6 +41,16 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
         assert gains == pytest.approx(np.array(moved) - start.log_likelihood)
 
 
+def test_the_gains_of_many_units_are_those_of_each_alone():
+    chance = np.random.default_rng(1)
+    bigrams, class_of = chance.poisson(0.1, (30, 30)), chance.integers(0, 5, 30)
+    members, with_others = np.eye(5)[class_of], bigrams - np.diag(bigrams.diagonal())
+    transitions = members.T @ bigrams @ members
+    units = class_of, with_others @ members, with_others.T @ members, bigrams.diagonal()
+    alone = np.array([move_gains(transitions, *unit) for unit in zip(*units)])
+    assert move_gains(transitions, *units) == pytest.approx(alone)
+
+
 def test_scores_are_those_of_the_true_classes_worked_out_by_hand(spark, grammar_model):
     def class_of(token):
         return token and token[:-1]
@@ -75,7 +85,7 @@ def test_counts_are_exact_and_scores_do_not_depend_on_how_much_vocabulary_is_sen
     frames = [with_clashes(documents(spark, rows), "score", "row", "word") for rows in (training, scored)]
     scores = []
     for head_words in (1000, 100_000):
-        model = class_lm.fit(frames[0], classes=4, sweeps=1, common_words=20, head_words=head_words)
+        model = class_lm.fit(frames[0], classes=4, sweeps=1, head_words=head_words)
         rows = model.score(frames[1]).collect()
         assert (model.tokens, model.distinct) == (counts.total(), len(counts))
         assert_same_rows([(row.doc_id, row.n_tokens, row.n_known, round(row.base_score, 3)) for row in rows], expected)
@@ -83,6 +93,15 @@ def test_counts_are_exact_and_scores_do_not_depend_on_how_much_vocabulary_is_sen
     assert scores[0] == pytest.approx(scores[1]) and max(scores[0]) < 0
 
 
+def test_each_of_very_many_words_with_one_ending_finds_its_own_class(spark):
+    frames = ["the {}tion stands", "we {}tion it"]
+    rows = [(number, frames[number % 2].format(number)) for number in range(70_000)]
+    model = class_lm.fit(documents(spark, rows * 5), head_words=1000)
+    swapped = [(number, frames[1 - number % 2].format(number)) for number, _ in rows]
+    right, wrong = (model.score(documents(spark, texts)).toPandas().score for texts in (rows, swapped))
+    assert right.min() > wrong.max()
+
+
 def test_a_model_of_no_texts_still_scores(spark):
     model = class_lm.fit(documents(spark, []), sweeps=1)
     row = model.score(documents(spark, [(1, "two words")])).first()
