@@ -27,7 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove texts that have no letter or resemble none of the languages that the documents are labelled with."""
-    return language_id.keep_identified(docs, language_id.fit(docs))
+    return language_id.keep_like_labelled(docs, docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

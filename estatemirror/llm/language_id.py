@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,13 @@ PROFILE_SIZE = 500
 MOST_LANGUAGES = 300
 # Text in a script that no learned language uses scores about 0, and prose in a learned one far more.
 ACCEPT_FROM = 0.1
+# Another language in a learned script reaches about half of what nine in ten labelled texts of its length do.
+SHARE_OF_USUAL = 0.6
 
 _CHARACTER_BITS = 21
 _GAP = np.array([BLANK, BLANK], np.uint32)
 _STRETCH = 1 << 18
+_USUAL_QUANTILE, _LEAST_EXAMPLES = 0.1, 20
 
 
 class LanguageProfiles:
@@ -70,6 +73,20 @@ class LanguageProfiles:
         scores = np.where(nearest > 0, 1 - least / np.maximum(farthest, 1), 0.0)
         return struct_of(lang_pred=pa.array([UNDETERMINED, *self.languages]).take(nearest), score=scores)
 
+    def _with_length(self, texts: Ragged) -> pa.StructArray:
+        """The guess, and the ``length`` of each text: how many binary digits its number of letters has."""
+        (languages, scores), characters = self._nearest(texts).flatten(), code_points(texts)
+        letters = characters.holding(character_kinds().take(characters.values) == LETTER).reduce()
+        return struct_of(lang_pred=languages, score=scores, length=np.frexp(letters)[1])
+
+    def _accepted(self, thresholds: dict[str, list[tuple[int, float]]], texts: Ragged) -> pa.BooleanArray:
+        languages, scores, lengths = map(np.asarray, self._with_length(texts).flatten())
+        least = np.zeros(len(texts))
+        for language, points in thresholds.items():
+            rows = languages == language
+            least[rows] = np.interp(lengths[rows], *zip(*points), left=0)
+        return pa.array(scores >= np.maximum(least, ACCEPT_FROM))
+
 
 def fit(documents: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
     """Learn a profile for each value of ``lang`` from all of its ``text``.
@@ -109,6 +126,42 @@ def keep_identified(documents: DataFrame, profiles: LanguageProfiles, accept_fro
     return documents.where(profiles.guess("text")["score"] >= accept_from)
 
 
+def fit_thresholds(documents: DataFrame, profiles: LanguageProfiles) -> dict[str, list[tuple[int, float]]]:
+    """By language, the least score for each length of text, from all texts that are recognised as their ``lang``.
+
+    Each text counts whole and once more by an opening of 2 to 1024 characters, so that long texts show
+    what short ones score. Neighbouring lengths with too few examples each share the lowest of their thresholds.
+    """
+    labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
+    opening = F.expr("nullif(left(text, shiftleft(2, pmod(hash(text), 10))), text)")
+    examples = labelled.select("lang", F.explode(F.array("text", opening)).alias("text"))
+    guess = on_texts(profiles._with_length, "struct<lang_pred: string, score: double, length: int>", "text")
+    recognised = with_fields(examples, guess).where("lang_pred = lang")
+    # Rounding keeps the table of distinct scores behind an exact percentile small.
+    usual = F.percentile(F.round("score", 3), _USUAL_QUANTILE)
+    groups = recognised.groupBy("lang", "length").agg(usual, F.count("*"))
+    thresholds, waiting = defaultdict(list), defaultdict(list)
+    for language, *group in sorted(groups.collect()):
+        waiting[language].append(group)
+        lengths, scores, counts = zip(*waiting[language])
+        if sum(counts) >= _LEAST_EXAMPLES:
+            thresholds[language] += [(length, SHARE_OF_USUAL * min(scores)) for length in lengths]
+            del waiting[language]
+    return dict(thresholds)
+
+
+def keep_like_labelled(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Like ``keep_identified`` for the languages of ``labelled``, but other languages in their scripts go too.
+
+    A text must reach the threshold that ``fit_thresholds`` finds for its nearest language and its length.
+    Where there are too few examples of that language, or of texts so short, only ``ACCEPT_FROM`` applies.
+    """
+    profiles = fit(labelled)
+    if not profiles.languages:
+        return keep_identified(documents, profiles)
+    return documents.where(on_texts(partial(profiles._accepted, fit_thresholds(labelled, profiles)), "boolean", "text"))
+
+
 def _ngrams(letters: np.ndarray) -> np.ndarray:
     """The three n-grams that start at each but the last two letters, as integers, with 0 where there is none."""
     letters = letters.astype(np.uint64)

@@ -104,6 +104,23 @@ def test_the_pipeline_keeps_clean_documents_and_nothing_else(spark, corpus_dir,
     assert len(clean & set(result.doc_id)) > 0.98 * len(clean)
 
 
+def test_the_language_stage_drops_unlearned_languages_in_a_learned_script(spark, corpus_dir, corpus):
+    # All of these passages are made up for the test: Finnish, Polish, Turkish, Indonesian and random letters.
+    unlearned = [
+        "Talo seisoo kadun päässä, ja omistaja asuu siellä lastensa kanssa. Kesällä he käyvät järvellä uimassa.",
+        "Dom stoi na końcu ulicy, a właściciel mieszka w nim z dziećmi. Latem jeżdżą nad jezioro.",
+        "Ev sokağın sonunda duruyor ve sahibi orada çocuklarıyla birlikte yaşıyor. Yazın göle yüzmeye gidiyorlar.",
+        "Rumah itu berdiri di ujung jalan, dan pemiliknya tinggal di sana bersama anak-anaknya. Mereka suka berenang.",
+        "jcnpmh tgvly hseasquwemfdp hi xkrqz wboj ufgnvt lpyd",
+    ]
+    learned = ["the owner and the street", "der Eigentümer", "Thank you", "La maison est au bout de la rue."]
+    unlabelled = documents(spark, [(None, text, None) for text in (*unlearned, *learned)], "lang")
+    frame = queries.read_table(spark, corpus_dir, "documents").select(unlabelled.columns).union(unlabelled)
+    kept = corpus_pipeline.keep_known_languages(spark, frame, corpus_dir).collect()
+    assert sorted(row.text for row in kept if row.doc_id is None) == sorted(learned)
+    assert {row.doc_id for row in kept} >= set(corpus[corpus.quality != 0].doc_id)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, sample_dir, name, stage):
     rows = [(*row, [None, "en"][number % 2]) for number, row in enumerate(ODD_ROWS)]
