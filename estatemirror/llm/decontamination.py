@@ -8,9 +8,9 @@ Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z
 *window* is ``window`` consecutive words of an item, or all the words of a shorter one. A document
 word is *hit* if it lies in an occurrence of a window.
 
-The benchmark is searched in blocks of bounded size. A bounded number of them travel to the tasks
-together, and share one pass over the corpus and its suffix arrays. An item without words, or with a
-null text, matches nothing.
+Spark splits the benchmark into words and blocks of bounded size, and writes them to the shared folder.
+Each task reads them in turn against its suffix arrays, so a benchmark of any size takes one pass over
+the corpus. An item without words, or with a null text, matches nothing.
 """
 
 from __future__ import annotations
@@ -18,24 +18,25 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatemirror.errors import UsageError
 from estatemirror.llm.arrays import Ragged, offsets_of, ranges, struct_of
-from estatemirror.llm.runtime import on_texts, prepare, text_slices, unused_name, whole_text, with_fields
+from estatemirror.llm.runtime import on_texts, prepare, stored_batches, text_slices, whole_text, with_fields
 from estatemirror.llm.suffix_array import SuffixIndex
 from estatemirror.llm.texts import ASCII_NOT_ALPHANUMERIC, Words
-from estatemirror.operators.frames import union_all
-from estatemirror.storage.scratch import Iteration, materialize
+from estatemirror.storage.scratch import materialize
 
 SHARD_BYTES = 6 << 20
 
+_BLOCK_SCHEMA = "size bigint, items array<struct<item_id: string, words: array<binary>>>"
+# A reader holds a whole row group, so the writer looks after every block whether the group is full.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 _FINDINGS = (
     "struct<n_words: bigint, n_hit: bigint, contaminated: boolean,"
     " hit_spans: array<struct<start: int, end: int>>, item_ids: array<string>>"
@@ -50,7 +51,7 @@ class Rule:
         window: How many consecutive words of an item make a match.
         percent: The least share of a document's words that must be hit. At least one must be.
         block_characters: How much of the benchmark a task searches at a time. It does not affect results.
-        blocks_per_pass: How many such blocks are sent along on one pass over the corpus. Nor does this.
+        blocks_per_pass: How many stored blocks a task fetches in one go. Nor does this.
     """
 
     window: int = 13
@@ -70,14 +71,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Rule =
     hit words, counted from 0, the end excluded) and ``item_ids`` (as sorted strings). An id that several
     items share is listed once. An item with a null id hits but is not listed. A null text has no words.
     """
-    searched, findings = _with_findings(documents, benchmark, rule)
-    return with_fields(searched, F.col(findings)).drop(findings)
+    return with_fields(documents, _findings(benchmark, rule))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The rows that are not contaminated, with their columns as they are. Null and empty texts stay."""
-    searched, findings = _with_findings(documents, benchmark, rule)
-    return searched.where(~F.col(findings)["contaminated"]).drop(findings)
+    return documents.where(~_findings(benchmark, rule)["contaminated"])
 
 
 def longest_matches(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -87,25 +86,20 @@ def longest_matches(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rul
     of the match: ``doc_id`` and ``doc_word``. Of equally long matches it is the first in the document of
     least id, nulls last. Items that share an id share their rows.
     """
-    prepare(documents.sparkSession)
     texts = documents.select("doc_id", whole_text().alias("text"))
     schema = f"item_id string, item_word bigint, n_words bigint, doc_id {texts.dtypes[0][1]}, doc_word bigint"
     best = F.expr("min_by(struct(n_words, doc_id, doc_word), struct(-n_words, isnull(doc_id), doc_id, doc_word))")
-
-    def longest(matches: DataFrame) -> DataFrame:
-        return matches.groupBy("item_id", "item_word").agg(best.alias("best")).select("item_id", "item_word", "best.*")
-
-    searches = (partial(_longest_in_shards, blocks, rule) for blocks in _passes(benchmark, rule))
-    return longest(union_all(materialize(longest(texts.mapInArrow(search, schema))) for search in searches))
+    matches = texts.mapInArrow(partial(_longest_in_shards, _stored_blocks(benchmark, rule), rule), schema)
+    return matches.groupBy("item_id", "item_word").agg(best.alias("best")).select("item_id", "item_word", "best.*")
 
 
 class _Items:
     """One block of the benchmark."""
 
-    def __init__(self, rows: list[tuple[str | None, str]]):
-        self.ids = pa.array([item_id for item_id, _ in rows], pa.string())
-        words = Words.of(Ragged.of_bytes(pa.array([text for _, text in rows], pa.string())), ASCII_NOT_ALPHANUMERIC)
-        self.spellings, self.lengths = words.spellings(), np.diff(words.offsets)
+    def __init__(self, parts: list[pa.StructArray]):
+        self.ids = pa.chunked_array([part.field("item_id") for part in parts], pa.string()).combine_chunks()
+        words = pa.chunked_array([part.field("words") for part in parts], pa.list_(pa.binary())).combine_chunks()
+        self.spellings, self.lengths = words.flatten(), np.asarray(words.value_lengths(), np.int64)
 
 
 class _Shard:
@@ -141,49 +135,53 @@ class _Shard:
         return np.searchsorted(self.document_offsets, places, "right") - 1
 
 
-def _searched(texts: Ragged, blocks: Sequence[_Items], rule: Rule) -> Iterator[tuple[_Items, _Shard]]:
+def _searched(texts: Ragged, files: Sequence[str], rule: Rule) -> Iterator[tuple[_Items, _Shard]]:
     """Words are numbered as they first appear, the documents' first, so one suffix array serves every block."""
     order = None
-    for items in blocks:
+    for items in _blocks(files, rule):
         shard = _Shard(texts, items, rule, order)
         order = shard.index.order
         yield items, shard
 
 
-def _passes(benchmark: DataFrame, rule: Rule) -> Iterator[list[_Items]]:
-    blocks = _blocks(benchmark, rule)
-    while some := list(islice(blocks, rule.blocks_per_pass)):
-        yield some
-
-
-def _blocks(benchmark: DataFrame, rule: Rule) -> Iterator[_Items]:
-    """At least one block. A block exceeds its size only if a single item does."""
-    rows, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), whole_text()).toLocalIterator():
-        if rows and size + len(text) > rule.block_characters:
-            yield _Items(rows)
-            rows, size = [], 0
-        rows.append((item_id, text))
-        size += len(text) + 1
-    yield _Items(rows)
-
-
-def _with_findings(documents: DataFrame, benchmark: DataFrame, rule: Rule) -> tuple[DataFrame, str]:
-    """``documents`` with one more column, to which each block has added what it found, and its name."""
-    name, iteration = unused_name(documents, "findings"), Iteration()
-    searched = documents.withColumn(name, F.lit(None).cast(_FINDINGS))
-    for number, blocks in enumerate(_passes(benchmark, rule)):
-        if number:
-            # Parquet refuses some column names that a DataFrame may have.
-            stored, _ = iteration.advance(searched.toDF(*map(str, range(len(searched.columns)))))
-            searched = stored.toDF(*searched.columns)
-        kernel = partial(_after_pass, blocks, rule)
-        searched = searched.withColumn(name, on_texts(kernel, _FINDINGS, "text", F.col(name), size=SHARD_BYTES))
-    return searched, name
-
-
-def _after_pass(blocks: Sequence[_Items], rule: Rule, texts: Ragged, findings: pa.StructArray) -> pa.StructArray:
-    for items, shard in _searched(texts, blocks, rule):
+def _stored_blocks(benchmark: DataFrame, rule: Rule) -> list[str]:
+    """The files to which Spark has written the words of all items."""
+    prepare(benchmark.sparkSession)
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text"))
+    blocks = items.mapInArrow(partial(_split_items, rule), _BLOCK_SCHEMA)
+    return materialize(blocks, **_SMALL_ROW_GROUPS).inputFiles()
+
+
+def _split_items(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for columns, texts in text_slices(batches, rule.block_characters):
+        words = Words.of(texts, ASCII_NOT_ALPHANUMERIC)
+        spellings = Ragged(words.starts, words.offsets).to_lists(words.spellings())
+        items = pa.ListArray.from_arrays([0, len(texts)], struct_of(item_id=columns["item_id"], words=spellings))
+        yield pa.record_batch({"size": [len(texts.values) + len(texts)], "items": items})
+
+
+def _blocks(files: Sequence[str], rule: Rule) -> Iterator[_Items]:
+    """At least one block, with small stored ones joined. A block exceeds its size only if a single item does."""
+    parts, held = [], 0
+    for batch in stored_batches(files, rule.blocks_per_pass):
+        for size, items in zip(batch["size"].to_pylist(), batch["items"]):
+            if parts and held + size > rule.block_characters:
+                yield _Items(parts)
+                parts, held = [], 0
+            parts.append(items.values)
+            held += size
+    yield _Items(parts)
+
+
+def _findings(benchmark: DataFrame, rule: Rule) -> Column:
+    """What all blocks together find in the column ``text``."""
+    return on_texts(partial(_search_shard, _stored_blocks(benchmark, rule), rule), _FINDINGS, "text", size=SHARD_BYTES)
+
+
+def _search_shard(files: Sequence[str], rule: Rule, texts: Ragged) -> pa.StructArray:
+    spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    findings = struct_of(hit_spans=pa.nulls(len(texts), spans), item_ids=pa.nulls(len(texts), pa.list_(pa.string())))
+    for items, shard in _searched(texts, files, rule):
         findings = _add_findings(shard, items, rule, findings)
     return findings
 
@@ -229,11 +227,9 @@ def _item_ids(
     return pa.array([sorted(ids - {None}) for ids in found], pa.list_(pa.string()))
 
 
-def _longest_in_shards(
-    blocks: Sequence[_Items], rule: Rule, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _longest_in_shards(files: Sequence[str], rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for columns, texts in text_slices((batch.sort_by("doc_id") for batch in batches), SHARD_BYTES):
-        for items, shard in _searched(texts, blocks, rule):
+        for items, shard in _searched(texts, files, rule):
             matched = np.flatnonzero(shard.longest)
             first = shard.first_occurrences(matched)
             documents = shard.documents_at(first)

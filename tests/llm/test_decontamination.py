@@ -55,6 +55,17 @@ def test_the_blocks_of_one_pass_leave_the_corpus_unwritten(spark):
     assert_same_rows(found.select("doc_id", "n_hit"), [(number, 20) for number, _ in items])
 
 
+def test_a_benchmark_of_many_blocks_stays_on_the_executors_and_takes_one_pass(spark, monkeypatch):
+    items = [(number, prose(number, 20)) for number in range(30)]
+    rows, benchmark = documents(spark, items), documents(spark, items, key="item_id")
+    with monkeypatch.context() as patch:
+        for name in ("toLocalIterator", "collect", "toArrow", "toPandas"):
+            patch.setattr(type(benchmark), name, lambda *_: pytest.fail("Rows were collected."))
+        found = find_contamination(rows, benchmark, Rule(block_characters=1))
+    assert found.inputFiles() == []
+    assert sorted(found.select("doc_id", "n_hit", "item_ids").collect()) == [(n, 20, [str(n)]) for n, _ in items]
+
+
 def test_odd_rows_and_items(spark):
     items = [(1, None), (2, "?!"), (3, "SAME row"), (3, "SAME row"), (None, "no id"), (4, LONG_TEXT[5000:5400])]
     assert_findings(spark, ODD_ROWS, items, Rule())
