@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -163,12 +163,17 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return _read_ranks(Path(path or Path(os.environ[FOLDER_VARIABLE], DEFAULT_RANK_FILE)))
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode(documents: DataFrame, tokenizer: Tokenizer, derive: Callable[[Column], Column] | None = None) -> DataFrame:
     """Add ``token_ids``, the ids of the whole of ``text``, replacing a column of that name.
 
     Every row stays, repeated or not. A null or empty text gives an empty array.
+
+    ``derive`` maps the ids to a struct, whose fields are added instead. If it is an ``arrow_function``, it runs
+    in the worker that encodes. Prefer that to a Python step on the result: Spark feeds a task's second worker
+    without reading from it until their connection is full both ways, which can stall the task for good.
     """
-    return with_fields(documents, F.struct(tokenizer.encoded("text").alias("token_ids")))
+    ids = tokenizer.encoded("text")
+    return with_fields(documents, derive(ids) if derive else F.struct(ids.alias("token_ids")))
 
 
 def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:

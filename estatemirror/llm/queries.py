@@ -25,7 +25,7 @@ from estatemirror.llm import (
     training_shards,
     url_filter,
 )
-from estatemirror.llm.arrays import Ragged
+from estatemirror.llm.arrays import Ragged, struct_of
 from estatemirror.llm.runtime import arrow_function
 from estatemirror.operators.frames import spread
 from estatemirror.storage.scratch import materialize, new_folder
@@ -88,18 +88,24 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of the ids and the decoded bytes."""
     documents = read_table(spark, data_dir, "documents")
-    return encode_with_digests(documents, bpe.load_tokenizer(rank_file)).drop("token_ids")
+    return encode_with_digests(documents, bpe.load_tokenizer(rank_file), keep_ids=False)
 
 
-def encode_with_digests(documents: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
-    """The ids of every row, their digest as little-endian 32-bit integers, and that of what they decode to."""
-    return bpe.encode(documents, tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        arrow_function(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decoded("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+def encode_with_digests(documents: DataFrame, tokenizer: bpe.Tokenizer, *, keep_ids: bool = True) -> DataFrame:
+    """The ids of every row, their digest as little-endian 32-bit integers, and that of what they decode to.
+
+    One Python worker encodes, decodes and digests. The decoded bytes never leave it, the ids only with ``keep_ids``.
+    """
+    types = {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+    if keep_ids:
+        types["token_ids"] = "array<int>"
+
+    def describe(ids: pa.ListArray) -> pa.StructArray:
+        columns = ids.value_lengths(), _id_digests(ids), _byte_digests(tokenizer.decode(ids)), ids
+        return struct_of(**dict(zip(types, columns)))
+
+    described = arrow_function(describe, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return bpe.encode(documents, tokenizer, described).select("doc_id", *types)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
@@ -166,3 +172,7 @@ def _in_fold(fold: int, *, of: int) -> Column:
 
 def _id_digests(lists: pa.ListArray) -> pa.Array:
     return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in Ragged.of_lists(lists)])
+
+
+def _byte_digests(column: pa.BinaryArray) -> pa.Array:
+    return pa.array([None if data is None else hashlib.sha256(data).hexdigest() for data in column.to_pylist()])

@@ -1,4 +1,6 @@
+import struct
 import sys
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from estatemirror.errors import UsageError
-from estatemirror.llm import bpe
+from estatemirror.llm import bpe, queries
 from tests.llm.samples import FRAGMENTS, ODD_ROWS, documents, library_encoding, ragged, tokenizers, with_clashes
 
 
@@ -59,6 +61,38 @@ def test_odd_rows_make_the_round_trip(spark):
     assert bpe.encode(documents(spark, []), tokenizer).collect() == []
 
 
+def python_steps(frame) -> list[list[str]]:
+    """The types that each Python worker of a task sends back."""
+
+    def below(node) -> list[list[str]]:
+        steps = [step for place in range(node.children().size()) for step in below(node.children().apply(place))]
+        if node.nodeName() == "ArrowEvalPython":
+            results = node.resultAttrs()
+            steps.append([results.apply(place).dataType().simpleString() for place in range(results.size())])
+        return steps
+
+    return below(frame._jdf.queryExecution().sparkPlan())
+
+
+def test_the_round_trip_takes_one_worker_that_sends_back_neither_ids_nor_bytes(spark, tmp_path):
+    documents(spark, [(1, "One text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    steps = python_steps(queries.bpe_round_trip(spark, str(tmp_path)))
+    assert steps == [["struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"]]
+
+
+def test_ids_and_their_digests_come_from_one_encoding_in_one_worker(spark):
+    tokenizer, library = tokenizers()
+    result = queries.encode_with_digests(with_clashes(documents(spark, ODD_ROWS), "N_TOKENS", "token_ids"), tokenizer)
+    expected = []
+    for doc_id, text in ODD_ROWS:
+        ids = library.encode_ordinary(text or "")
+        digests = [sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode())]
+        expected.append((doc_id, len(ids), *digests, ids))
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+    assert result.collect() == expected
+    assert [len(step) for step in python_steps(result)] == [1]
+
+
 def test_broken_utf8_is_read_as_the_replacement_character(spark):
     tokenizer = tokenizers().own
     # The bytes are damaged on purpose.
