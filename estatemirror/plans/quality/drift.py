@@ -136,9 +136,10 @@ def _frozen_differences(stored: DataFrame, pages: DataFrame, spec: TableSpec) ->
         .selectExpr("id", *typed_columns(spec, names))
         .selectExpr("id", f"{as_text} AS source_value")
     )
+    # Spark sizes an array as one element, so it would take a large table for a small one and broadcast it.
     return (
         stored.selectExpr("id", f"{as_text} AS stored_value")
-        .join(source, "id")
+        .join(source.hint("merge"), "id")
         .where("stored_value != source_value")
         .withColumn("column_name", F.split(F.lit(" ".join(names)), " "))
         .selectExpr(f"'{spec.name}' AS table_name", "id", "inline(arrays_zip(column_name, stored_value, source_value))")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estatemirror.model.entities import OBJEKTS, SYNCED_TABLES, UNITS
 from estatemirror.model.runs import Run
+from estatemirror.operators.frames import is_small
 from estatemirror.operators.joins import cut_down_to
 from estatemirror.plans.catalog import jobs
 from estatemirror.sources.dataset import Dataset
@@ -38,6 +39,18 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(plan, name):
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|Broadcast", plan(name))
 
 
+def test_drift_broadcasts_no_table_that_only_looks_small_with_its_columns_in_one_array(spark, tables, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    keys = [f"{number * 0x9E3779B97F4A7C15 % 2**64:x}" for number in range(2000)]
+    pages = [page(1, UNITS, [record(UNITS, keys[0], bauart__c="wood")])]
+    folder = tables(api_pages=pages, units=[row(UNITS, key, bauart__c="brick") for key in keys])
+    assert not is_small(Dataset(spark, folder)["units"])
+
+    drift = jobs()["frozen_column_drift"](spark, folder)
+    assert ("units", keys[0], "bauart__c", "brick", "wood") in drift.collect()
+    assert "Broadcast" not in drift._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_join_checks_all_twelve_roles(plan):
     assert plan("check_role_keys").count("Join") == 1
 
