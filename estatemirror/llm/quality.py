@@ -10,7 +10,6 @@ Fitting sums moments over all labelled rows; only those sums are collected. Scor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -99,11 +98,7 @@ def fit(statistics: DataFrame, labels: DataFrame, pooling: float = 0.02, ridge:
     prepare(statistics.sparkSession)
     classes = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
     examples = lookup(statistics.select("doc_id", "statistics"), classes, "doc_id", "inner").drop("doc_id")
-    cells = examples.mapInArrow(_moment_cells, "quality bigint, cell bigint, total double").groupBy("quality", "cell")
-    size = len(STATISTICS)
-    moments = np.zeros((2, size + 1, size + 1))
-    for quality, cell, total in cells.sum("total").collect():
-        moments[quality].flat[cell] = total
+    size, moments = len(STATISTICS), _moments(examples)
 
     counts, sums, products = moments[:, 0, 0], moments[:, 0, 1:], moments[:, 1:, 1:]
     if not counts.all():
@@ -165,16 +160,19 @@ def _character_groups() -> np.ndarray:
     return groups
 
 
-def _moment_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's count, sums and sums of products for each class, as the cells of one matrix."""
-    moments = np.zeros((2, (len(STATISTICS) + 1) ** 2))
-    for batch in batches:
-        extended = np.insert(_as_matrix(batch["statistics"]), 0, 1, axis=1)
-        for quality in (0, 1):
-            rows = extended[batch["quality"].to_numpy() == quality]
-            moments[quality] += np.einsum("ni,nj->ij", rows, rows).ravel()
-    quality, cell = np.nonzero(moments)
-    yield pa.record_batch({"quality": quality, "cell": cell, "total": moments[quality, cell]})
+def _moments(examples: DataFrame) -> np.ndarray:
+    """The count, sums and sums of products of the statistics, as one matrix for each class.
+
+    Spark adds them up itself. A Python step could share its task with the one that makes the statistics,
+    and executors would then keep two workers for each core, with their memory, through all later jobs.
+    """
+    factors = [F.lit(1.0), *[F.col("statistics")[place] for place in range(len(STATISTICS))]]
+    terms = examples.select("quality", "statistics", F.posexplode(F.array(*factors)).alias("row", "factor"))
+    rows = terms.groupBy("quality", "row").agg(*[F.sum(F.col("factor") * other) for other in factors])
+    moments = np.zeros((2, len(factors), len(factors)))
+    for quality, row, *totals in rows.collect():
+        moments[quality, row] = totals
+    return moments
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:

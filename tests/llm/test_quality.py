@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -43,6 +45,19 @@ def test_scores_equal_those_of_the_textbook_formula(spark):
     assert scores == pytest.approx(densities[1] / sum(densities))
 
 
+def test_fitting_on_texts_takes_one_python_worker_for_each_task(spark, monkeypatch):
+    statistics = quality.statistics_of(documents(spark, [(0, BAD[0]), (1, GOOD[0])]))
+    collect, plans = type(statistics).collect, []
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return collect(frame)
+
+    monkeypatch.setattr(type(statistics), "collect", recording)
+    quality.fit(statistics, spark.createDataFrame([(0, 0), (1, 1)], LABEL_SCHEMA))
+    assert [re.findall(r"\w+(?:EvalPython|InArrow|InPandas)", plan) for plan in plans] == [["ArrowEvalPython"]]
+
+
 def test_new_junk_goes_and_new_prose_stays(spark, model):
     text = prose(99, 70)
     rows = [(1, text), (2, text.upper()), (3, "spam " * 70), (4, None), (5, " ")]
