@@ -33,9 +33,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def is_small(table: DataFrame) -> bool:
     """Whether all that a stored table is read from, with every column, is within Spark's broadcast limit."""
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
-    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _source_bytes(table) <= limit
+
+
+def is_as_large(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether ``rows`` are known to be read from at least as many bytes as a stored table."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return _source_bytes(table) <= _source_bytes(rows) < unknown
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -59,3 +64,8 @@ def concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[R
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(session)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatemirror.operators.frames import is_small
+from estatemirror.operators.frames import is_as_large, is_small
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -32,10 +32,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def cut_down_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Enough of a stored table to join ``batch`` with it on ``key``, so that the rest is scanned but not shuffled.
 
-    Spark broadcasts the batch's keys if it finds them few. A table that can itself be broadcast stays
-    whole, which spares two stages.
+    Spark broadcasts the batch's keys if it finds them few. A table stays whole if it can itself be
+    broadcast or is no larger than the batch, which spares two stages and a scan of the batch.
     """
-    return table if is_small(table) else table.join(batch.select(key).distinct(), key, "semi")
+    if is_small(table) or is_as_large(batch, table):
+        return table
+    return table.join(batch.select(key).distinct(), key, "semi")
 
 
 def with_parent(rows: DataFrame, key: str, parent: DataFrame, how: str = "left", **columns: str) -> DataFrame:

@@ -16,6 +16,7 @@ from estatemirror.sources.dataset import Dataset
 from estatemirror.sources.pages import PAGE_SCHEMA
 from estatemirror.storage.scratch import materialize, new_folder
 from estatemirror.storage.store import TableStore
+from estatemirror.streaming.replica_feed import ReplicaFeed
 from estatemirror.streaming.units import HELD_UNITS, LANDED_BUILDINGS, UnitRollup, UnitsAwaitingBuilding
 from estatemirror.sync.batches import sync_runs
 from estatemirror.sync.staging import newcomers, stage
@@ -111,6 +112,32 @@ def test_only_a_table_too_large_to_broadcast_is_cut_down_to_a_batch(spark, setti
     assert_same_rows(cut_down_to(table, batch, "id"), [(998,), (999,)])
 
 
+def test_a_table_stays_whole_only_for_a_batch_that_is_known_to_be_as_large(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    table = materialize(spark.range(1000))
+    assert cut_down_to(table, materialize(spark.range(5000)), "id") is table
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.parallelize([(7,)]), "id bigint")
+    assert_same_rows(cut_down_to(table, of_unknown_size, "id"), [(7,)])
+
+
+def test_a_backfill_is_merged_without_a_pass_for_its_keys(spark, tables, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    stored = [row(UNITS, key, bauart__c="brick") for key in ("idle", "known", "twice", "twice", None, None)]
+    new = [f"new {number}" for number in range(200)]
+    records = [record(UNITS, key, bauart__c="wood") for key in ("known", "twice", None, *new)]
+    pages = [page(1, UNITS, records), page(2, UNITS, [record(UNITS, new[0], bauart__c=None)]), page(3, UNITS)]
+    data = Dataset(spark, tables(api_pages=pages, units=stored))
+    feed = ReplicaFeed(data.working_copy(tmp_path, [UNITS]))
+    feed.process(data["api_pages"], 0)
+
+    merged = feed.replica.read("units")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("units_staged") == 2
+    kept = [(key, f"stored {key}", "brick") for key in ("idle", None, None)]
+    updated = [(key, f"fetched {key}", "brick") for key in ("known", "twice", "twice")]
+    inserted = [(key, f"fetched {key}", "wood") for key in new]
+    assert_same_rows(merged.select("id", "name", "bauart__c"), kept + updated + inserted)
+
+
 @pytest.mark.parametrize("stream_type", [UnitRollup, UnitsAwaitingBuilding])
 def test_a_one_page_batch_shuffles_no_stored_state_and_leaves_no_working_files(
     spark, tmp_path, monkeypatch, settings, stream_type
