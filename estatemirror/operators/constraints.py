create_tables: skip the full-row shuffle when ids are unique

Symptom: Loading 35 MB of tables shuffled 114 MB.
Evidence: distinct() sent every column of all four tables through a shuffle. Accounts, buildings and units made up 65 MB of it and lost no row.
Fix: Count the ids of those three tables first and run distinct() only if an id repeats. Ownership links, which never had a key, always go through it. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 341 s, shuffle 1.19 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1120 -> 911 s, shuffle 7.14 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.21 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 421 -> 330 s, shuffle 1.18 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -25,6 +25,16 @@ def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.where(F.when(F.col(KEY).isNull(), refusal).otherwise(F.col("row_count") > 1))
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a table whose ids are expected to be unique.
+
+    Copies share their id, so the ids alone are counted first, right away. Whole rows are shuffled only
+    if some id, null included, occurs more than once.
+    """
+    repeated = rows.groupBy(KEY).count().where("count > 1")
+    return rows if repeated.isEmpty() else rows.distinct()
+
+
 def violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``table_name``, ``id``, ``column_name`` and ``problem`` wherever typed rows break their table's rules."""
     rules = [(column.name, NULL_VALUE, f"{column.name} IS NULL") for column in spec.columns if column.required]

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatemirror.functions.columns import mapped
-from estatemirror.model.entities import ALL_TABLES
-from estatemirror.operators.constraints import violations
+from estatemirror.model.entities import ALL_TABLES, LINKS
+from estatemirror.operators.constraints import violations, without_copies
 from estatemirror.operators.frames import concurrently, union_all
 from estatemirror.operators.upsert import LINEAGE
 from estatemirror.sources.dataset import Dataset
@@ -29,7 +29,7 @@ def create_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """
     replica = Replica(spark, output_dir or new_folder(spark, "replica"))
     replica.create_tables()
-    replica.replace({name: rows.distinct() for name, rows in Dataset(spark, data_dir).tables().items()})
+    replica.replace(_distinct_rows(Dataset(spark, data_dir).tables()))
     reopened = Replica(spark, replica.store.root)
     reopened.create_tables()
     return describe_tables(reopened)
@@ -74,3 +74,11 @@ def write_validated(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     )
     found = F.coalesce(mapped(F.col("table_name"), breaches), F.lit(0)).cast("bigint")
     return sizes.select("table_name", found.alias("violations"), (found == 0).alias("accepted"), "rows_after")
+
+
+def _distinct_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def distinct(name: str) -> DataFrame:
+        # The links never had a key, so counting their ids first would only confirm that some repeat.
+        return tables[name].distinct() if name == LINKS.name else without_copies(tables[name])
+
+    return dict(zip(tables, concurrently(distinct, tables)))

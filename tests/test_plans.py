@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from estatemirror.model.entities import OBJEKTS, SYNCED_TABLES, UNITS
+from estatemirror.model.entities import LINKS, OBJEKTS, SYNCED_TABLES, UNITS
 from estatemirror.model.runs import Run
 from estatemirror.operators.frames import is_small
 from estatemirror.operators.joins import cut_down_to
@@ -87,6 +87,19 @@ def shuffled_rows(frame) -> int:
     return count(execution.executedPlan())
 
 
+def test_tables_with_unique_ids_are_loaded_without_shuffling_their_rows(spark, tables, monkeypatch):
+    unique = {spec.name: [row(spec, key) for key in ("a", "A", "b")] for spec in SYNCED_TABLES}
+    shuffled, write = {}, TableStore.write
+
+    def measured_write(store, name, rows):
+        shuffled[name] = shuffled_rows(rows)
+        return write(store, name, rows)
+
+    monkeypatch.setattr(TableStore, "write", measured_write)
+    jobs()["create_tables"](spark, tables(**unique, owner_relationships=[row(LINKS, "l1")] * 2))
+    assert shuffled == {"accounts": 0, "objekts": 0, "units": 0, "owner_relationships": 1}
+
+
 def test_a_small_batch_shuffles_only_the_stored_rows_that_it_names(spark, tables, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     keys = [f"{number * 0x9E3779B97F4A7C15 % 2**64:x}" for number in range(20_000)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from estatemirror.model.entities import ALL_TABLES, LINKS, OBJEKTS, UNITS
+from estatemirror.model.entities import ACCOUNTS, ALL_TABLES, LINKS, OBJEKTS, UNITS
 from estatemirror.plans.loads.tables import create_tables, write_validated
 from estatemirror.sources.dataset import Dataset
 from estatemirror.storage.replica import Replica
@@ -95,6 +95,21 @@ def test_created_tables_describe_themselves_and_survive_a_second_creation(spark,
     assert schema["created_date"].metadata["default_value"] == "localtimestamp()"
 
 
+def test_created_tables_drop_exact_copies_and_keep_rows_that_only_share_an_id(spark, tables, tmp_path):
+    folder = tables(
+        accounts=[row(ACCOUNTS, None), row(ACCOUNTS, None), row(ACCOUNTS, None, name=None), row(ACCOUNTS, "a1")],
+        objekts=[row(OBJEKTS, key, name=None) for key in ("b1", "B1", "", None)],
+        units=[row(UNITS, "u1"), row(UNITS, "u1"), row(UNITS, "u1", bauart__c="wood")],
+        owner_relationships=[row(LINKS, "l1"), row(LINKS, "l1"), row(LINKS, "l1", owner__c="a1")],
+    )
+    described = create_tables(spark, folder, output_dir=tmp_path)
+
+    sizes = {"accounts": 3, "objekts": 4, "units": 2, "owner_relationships": 2}
+    assert_same_rows(described.select("table_name", "row_count").distinct(), sizes.items())
+    for name, rows in Dataset(spark, folder).tables().items():
+        assert_same_rows(Replica(spark, tmp_path).read(name), rows.distinct())
+
+
 def test_declared_tables_match_the_stored_files(spark, sample_dir):
     for spec in ALL_TABLES:
         stored = spark.read.parquet(str(Path(sample_dir) / f"{spec.name}.parquet"))
