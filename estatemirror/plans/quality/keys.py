check_ownership_links: drop links that cannot overlap early

Symptom: Checking 24 MB of links and units shuffled 87 MB.
Evidence: The overlap search sent every dated link through six shuffles (77 MB), although a link can only clash with another of the same unit and owner.
Fix: Count links per unit and owner, search only the pairs that repeat, and join back only the start days that clash. The joins can still be split on a hot key, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 289 -> 258 s, shuffle 1.00 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 403 -> 160 MB; at 6 GB of input CPU 888 -> 611 s, shuffle 6.19 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.15 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 314 -> 264 s, shuffle 1.00 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 403 -> 160 MB.

@@ -62,25 +62,26 @@ def check_parent_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_ownership_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that end before they start, name another building than their unit, or overlap.
 
-    Only two links of the same owner and unit are in conflict. A link overlaps another if one starts
-    on the same day, an earlier one reaches its start, or the next one starts within it. So no two
-    links are ever paired up.
+    Only two links of the same owner and unit are in conflict, so a link that is the only one of its
+    owner and unit is left out of that search. A link overlaps another if one starts on the same day,
+    an earlier one reaches its start, or the next one starts within it. So no two links are ever paired up.
     """
     data = Dataset(spark, data_dir)
     links = data["owner_relationships"]
     housed = with_parent(links, "unit__c", data["units"], "inner", unit_building="objekt__c")
 
     holding = ["unit__c", "owner__c"]
-    held = links.dropna(subset=holding).where(LINK_PERIOD.has_days())
-    held = held.select("id", *holding, LINK_PERIOD.start, LINK_PERIOD.end).distinct()
-    starts = by_starting_day(held, holding, LINK_PERIOD).drop("last_day")
-    placed = lookup(held.withColumn("first_day", LINK_PERIOD.first_day), starts, [*holding, "first_day"], "inner")
-    overlaps = F.expr("periods > 1 OR covered_to >= first_day") | (F.col("next_start") <= LINK_PERIOD.last_day)
+    held = links.where("unit__c IS NOT NULL AND owner__c IS NOT NULL").where(LINK_PERIOD.has_days())
+    held = held.select("id", *holding, LINK_PERIOD.start, LINK_PERIOD.end)
+    repeated = held.groupBy(*holding).count().where("count > 1")
+    rivals = lookup(held, repeated, holding, "semi").distinct().withColumn("first_day", LINK_PERIOD.first_day)
+    starts = by_starting_day(rivals, holding, LINK_PERIOD)
+    clashes = starts.where("periods > 1 OR covered_to >= first_day OR next_start <= last_day")
 
     problems = {
         "end_before_start": links.where("end_date__c < start_date__c"),
         "building_mismatch": housed.where("parent_objekt__c != unit_building"),
-        "same_owner_overlap": placed.where(overlaps),
+        "same_owner_overlap": lookup(rivals, clashes, [*holding, "first_day"], "semi"),
     }
     return union_all(rows.selectExpr("id", f"'{name}' AS problem") for name, rows in problems.items()).distinct()
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -100,6 +101,17 @@ def test_tables_with_unique_ids_are_loaded_without_shuffling_their_rows(spark, t
     assert shuffled == {"accounts": 0, "objekts": 0, "units": 0, "owner_relationships": 1}
 
 
+def test_only_links_that_share_unit_and_owner_are_searched_for_overlaps(spark, tables, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    held = {"owner__c": "a1", "start_date__c": date(2025, 1, 1)}
+    links = [row(LINKS, f"l{number}", unit__c=f"u{number % 1000}", **held) for number in range(1001)]
+    problems = jobs()["check_ownership_links"](spark, tables(owner_relationships=links))
+
+    # A link that stands alone is shuffled once to be counted and once to be dropped.
+    assert shuffled_rows(problems) < 2 * len(links) + 20
+    assert_same_rows(problems, [("l0", "same_owner_overlap"), ("l1000", "same_owner_overlap")])
+
+
 def test_a_small_batch_shuffles_only_the_stored_rows_that_it_names(spark, tables, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     keys = [f"{number * 0x9E3779B97F4A7C15 % 2**64:x}" for number in range(20_000)]
